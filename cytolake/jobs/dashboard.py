@@ -1,16 +1,17 @@
-"""The dashboard's data: every section, computed for all saved cohorts at once."""
+"""The dashboard's data: every section, for one cohort or for all saved cohorts at once."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cytolake.jobs.batch import write_outputs
-from cytolake.operators.browsing import facets, page_rows, with_page_bounds
+from cytolake.operators.browsing import facets, one_page, page_rows, with_page_bounds
 from cytolake.operators.cohort_sizes import cohort_sizes
-from cytolake.operators.cohorts import cohort_members, cohort_samples, match_filters, saved_filters
-from cytolake.operators.frequencies import sorted_frequencies
+from cytolake.operators.cohorts import Cohort, cohort_members, cohort_samples, match_filters, saved_filters
+from cytolake.operators.frequencies import sorted_frequencies, wide_counts
 from cytolake.operators.hierarchy import sample_view
 from cytolake.operators.responders import dashboard_panels, response_counts
 from cytolake.operators.summaries import population_summary
@@ -22,6 +23,16 @@ from cytolake.sources.store import Store, Tables
 PER_COHORT = ("cohort_id",)
 SIZE_COLUMNS = ("cohort_id", "sample_count", "subject_count", "row_count", "total_pages", "first_row", "last_row")
 
+# Each section for one cohort chosen on the spot, from the tables, the cohort and the page asked for.
+COHORT_SECTIONS: dict[str, Callable[[Tables, Cohort, int], DataFrame]] = {
+    "summary": lambda tables, cohort, page: population_summary(cohort.samples(tables)).orderBy("population"),
+    "counts": lambda tables, cohort, page: wide_counts(cohort.samples(tables)),
+    "download": lambda tables, cohort, page: sorted_frequencies(cohort.samples(tables)),
+    "page": lambda tables, cohort, page: one_page(cohort.samples(tables), page),
+    "boxes": lambda tables, cohort, page: boxes_over_time(cohort.samples(tables)),
+    "panels": lambda tables, cohort, page: dashboard_panels(response_counts(cohort.subjects(tables))),
+}
+
 
 def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFrame:
     """Write each section as a table under ``output``, replacing earlier ones; return the cohorts' sizes and paging.

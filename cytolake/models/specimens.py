@@ -32,7 +32,7 @@ def predict_types(samples: DataFrame, labels: Sequence[str] = SPECIMEN_TYPES) ->
     scores = ", ".join(dot_sql(f"weights[{i}]", _TERMS) for i in range(len(labels)))
     scored = profiles.selectExpr("*", f"{array_sql(weights)}[fold] as weights").selectExpr("*", f"array({scores}) as scores")
     winner = F.expr("int(array_position(scores, nullif(array_max(scores), double('-inf'))))")
-    predicted = F.element_at(F.array(*map(F.lit, labels)), winner)
+    predicted = F.try_element_at(F.array(*map(F.lit, labels)), winner)
     return scored.select("sample_id", "sample_type", "fold", predicted.alias("predicted_type"))
 
 

@@ -18,6 +18,7 @@ from cytolake.models.linear import array_sql, cross_products, mean_and_scatter,
 from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.neighbors import nearest
+from cytolake.operators.tuning import filter_in_place
 from cytolake.schema import POPULATIONS
 from cytolake.sources.scratch import stage
 from cytolake.study import SPECIMEN_TYPES
@@ -89,7 +90,8 @@ def _subject_centres(profiles: DataFrame) -> DataFrame:
 
 
 def _suspects(profiles: DataFrame, centres: DataFrame, offsets: Mapping[int, np.ndarray], noise: float) -> DataFrame:
-    gaps = [f"({axis} - centre_{axis})" for axis in LOG_RATIOS]
+    """The samples that are far from their subject's centre and stay so under every innocent explanation."""
+    gaps = [f"gap_{name}" for name in POPULATIONS]
     squares = [f"pow({gap}, 2)" for gap in gaps]
     as_other_type = [
         " + ".join(f"pow({gap} + offset[{i}] - {array_sql(offset[i])}, 2)" for i, gap in enumerate(gaps))
@@ -97,14 +99,18 @@ def _suspects(profiles: DataFrame, centres: DataFrame, offsets: Mapping[int, np.
     ]
     # Leaving one count out removes its gap, and with it the shift that it gave the other four.
     without_worst = f"{' + '.join(squares)} - greatest({', '.join(squares)}) * {len(gaps)} / {len(gaps) - 1}"
-    judged = (
+    unexplained = " and ".join(f"({excuse}) / scale > {PLAUSIBLE_BELOW}" for excuse in (without_worst, *as_other_type))
+    measured = (
         join_lookup(profiles, centres.where(F.col("draws") >= MIN_DRAWS), ["subject_id"], spread_by="sample_id")
-        .selectExpr("*", f"{array_sql(noise)} * (1 + 1 / (draws - 1)) as scale")
+        .selectExpr(
+            "*",
+            *(f"{axis} - centre_{axis} as {gap}" for axis, gap in zip(LOG_RATIOS, gaps)),
+            f"{array_sql(noise)} * (1 + 1 / (draws - 1)) as scale",
+        )
         .selectExpr("*", f"({' + '.join(squares)}) / scale as own_misfit")
-        .where(f"own_misfit > {SUSPECT_ABOVE}")
-        .where(" and ".join(f"({excuse}) / scale > {PLAUSIBLE_BELOW}" for excuse in (without_worst, *as_other_type)))
     )
-    return judged.select("sample_id", "subject_id", "own_misfit", "scale", *LOG_RATIOS, *POPULATIONS)
+    suspects = filter_in_place(measured, F.expr(f"own_misfit > {SUSPECT_ABOVE} and {unexplained}"))
+    return suspects.select("sample_id", "subject_id", "own_misfit", "scale", *LOG_RATIOS, *POPULATIONS)
 
 
 def _copy_sources(profiles: DataFrame, suspects: DataFrame) -> DataFrame:

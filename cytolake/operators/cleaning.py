@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from cytolake.functions.cells import is_whole, parse_id, parse_number, unless_missing
 from cytolake.functions.predicates import all_of
-from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS, WHOLE_COLUMNS
+from cytolake.operators.tuning import filter_in_place
+from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, POPULATIONS, TEXT_COLUMNS, WHOLE_COLUMNS
+
+_DECISIVE = (*(entity.key for entity in ENTITIES), *WHOLE_COLUMNS)
 
 
 def blank_missing(flat: DataFrame, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
@@ -30,14 +33,12 @@ def clean(flat: DataFrame) -> DataFrame:
     Age, time and the counts become doubles. Other columns pass through, and ``loadable`` is added.
     """
     typed = flat.withColumns(dict(_typed_columns())).drop(*(entity.name for entity in ENTITIES))
-    return typed.withColumn("loadable", _fits_store(F.col))
+    return typed.withColumn("loadable", is_loadable(F.col))
 
 
 def only_loadable(cleaned: DataFrame) -> DataFrame:
     """The loadable rows of ``clean``'s result, with the column types of the store."""
-    # Catalyst would push a `where` below the parsing and so parse every tested cell several times.
-    # An explode that gives one row or none stays where it is put.
-    kept = cleaned.withColumn("loadable", F.expr("explode(if(loadable, array(true), null))")).drop("loadable")
+    kept = filter_in_place(cleaned, F.col("loadable")).drop("loadable")
     return kept.withColumns({column: F.col(column).try_cast("bigint") for column in WHOLE_COLUMNS})
 
 
@@ -48,18 +49,19 @@ def loadable_rows(flat: DataFrame) -> DataFrame:
 
 def unloadable_lines(flat: DataFrame) -> DataFrame:
     """The lines that a load sets aside, exactly as they were delivered."""
-    return flat.where(~is_loadable(F.col))
+    parsed = {f"_parsed_{name}": _typed_columns()[name] for name in _DECISIVE}
+    unloadable = ~is_loadable(lambda name: F.col(f"_parsed_{name}"))
+    return filter_in_place(flat.withColumns(parsed), unloadable).drop(*parsed)
 
 
-def is_loadable(cell: Callable[[str], Column]) -> Column:
-    """Whether a raw line can be loaded; ``cell`` gives the text of a flat column by its name."""
-    parsed = {entity.key: parse_id(cell(entity.name), entity.prefix) for entity in ENTITIES}
-    parsed |= {column: parse_number(cell(column)) for column in WHOLE_COLUMNS}
-    return _fits_store(parsed.__getitem__)
+def decisive_values(cell: Callable[[str], Column]) -> dict[str, Column]:
+    """The five values that decide whether a line can be loaded; ``cell`` gives a flat column's text."""
+    ids = {entity.key: parse_id(cell(entity.name), entity.prefix) for entity in ENTITIES}
+    return ids | {column: parse_number(cell(column)) for column in WHOLE_COLUMNS}
 
 
-def _fits_store(value: Callable[[str], Column]) -> Column:
-    """All three ids exist, and neither age nor time would have to be truncated."""
+def is_loadable(value: Callable[[str], Column]) -> Column:
+    """Whether all three ids exist and neither age nor time would be truncated; ``value`` gives each by name."""
     has_ids = [value(entity.key).isNotNull() for entity in ENTITIES]
     are_whole = [F.coalesce(is_whole(value(column)), F.lit(True)) for column in WHOLE_COLUMNS]
     return all_of(has_ids + are_whole)
@@ -69,8 +71,8 @@ def _fits_store(value: Callable[[str], Column]) -> Column:
 def _typed_columns() -> Mapping[str, Column]:
     """Built once, because a streaming load would otherwise rebuild them for every batch."""
     return {
-        **{entity.key: parse_id(F.col(entity.name), entity.prefix) for entity in ENTITIES},
+        **decisive_values(F.col),
         **{entity.label: unless_missing(F.col(entity.name)) for entity in ENTITIES},
         **{column: unless_missing(F.col(column)) for column in TEXT_COLUMNS},
-        **{column: parse_number(F.col(column)) for column in NUMBER_COLUMNS},
+        **{column: parse_number(F.col(column)) for column in POPULATIONS},
     }

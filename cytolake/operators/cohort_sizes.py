@@ -11,22 +11,22 @@ from cytolake.functions.predicates import in_range, label_nulls
 from cytolake.operators.cohorts import itself_and_any, match_filters, saved_filters
 from cytolake.schema import SUBJECT_TRAITS, TIME
 from cytolake.sources.store import Tables
-from cytolake.study import ENROLMENT_AGES
+from cytolake.study import ANY_VALUE, ENROLMENT_AGES
 
 SAMPLE_FILTERS = ("sample_type", TIME)
 SIZES = ["sample_count", "subject_count"]
 
-# The steps of an attrition table, and the columns of `saved_filters` that each one switches on.
+# The steps of an attrition table. Each has the columns of its filter, with SQL for the value that switches it off.
 ATTRITION_STEPS = {
-    "start": (),
-    "project": ("want_project_name",),
-    "condition": ("want_condition",),
-    "treatment": ("want_treatment",),
-    "response": ("want_response",),
-    "sample_type": ("want_sample_type",),
-    "time": (f"want_{TIME}",),
-    "age": ("min_age", "max_age"),
-    "sex": ("want_sex",),
+    "start": {},
+    "project": {"project_names": "array()"},
+    "condition": {"condition": f"'{ANY_VALUE}'"},
+    "treatment": {"treatment": f"'{ANY_VALUE}'"},
+    "response": {"response": f"'{ANY_VALUE}'"},
+    "sample_type": {"sample_type": f"'{ANY_VALUE}'"},
+    "time": {"time_point": "null"},
+    "age": {"min_age": "null", "max_age": "null"},
+    "sex": {"sex": f"'{ANY_VALUE}'"},
 }
 
 
@@ -45,12 +45,12 @@ def attrition(tables: Tables, cohorts: DataFrame) -> DataFrame:
     so the work on samples doesn't grow with the number of cohorts.
     """
     step = F.posexplode(F.array(*map(F.lit, ATTRITION_STEPS))).alias("step", "filter_name")
-    reached = {
-        column: F.when(F.col("step") >= number, F.col(column))
+    so_far = {
+        column: F.expr(f"if(step >= {number}, {column}, {off})")
         for number, columns in enumerate(ATTRITION_STEPS.values())
-        for column in columns
+        for column, off in columns.items()
     }
-    filters = saved_filters(cohorts).select("*", step).withColumns(reached).distinct()
+    filters = saved_filters(cohorts.select("*", step).withColumns(so_far), carry=["step"])
     segments = _segments(tables, ["project_name", *SUBJECT_TRAITS])
     sizes = (
         match_filters(segments, filters, exact=SAMPLE_FILTERS)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import Missing, all_of, equals, in_range, one_of
 from cytolake.operators.hierarchy import sample_view, subject_view
+from cytolake.operators.tuning import use_all_cores
 from cytolake.schema import SUBJECT_TRAITS, TIME
 from cytolake.sources.store import Tables
 from cytolake.study import (
@@ -70,7 +71,7 @@ CHOICES = ("project_name", "condition", "treatment", "response", "sample_type",
 _JOIN_KEYS = ("project_name", "condition")
 
 
-def saved_filters(cohorts: DataFrame) -> DataFrame:
+def saved_filters(cohorts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Saved cohorts as one row per cohort and wanted project.
 
     The wanted values are in ``want_<column>``, ``min_age`` and ``max_age``. Null means any value.
@@ -81,6 +82,7 @@ def saved_filters(cohorts: DataFrame) -> DataFrame:
     texts = ("condition", "treatment", "response", "sample_type", "sex")
     return cohorts.select(
         "cohort_id",
+        *carry,
         F.explode(projects).alias("want_project_name"),
         *(F.nullif(column, F.lit(ANY_VALUE)).alias(f"want_{column}") for column in texts),
         F.col("time_point").alias(f"want_{TIME}"),
@@ -118,7 +120,8 @@ def match_filters(rows: DataFrame, filters: DataFrame, exact: Sequence[str] = ()
 
 def cohort_samples(tables: Tables, cohorts: DataFrame) -> DataFrame:
     """Per saved cohort and matching sample, the ``cohort_id`` and the columns of ``sample_view``."""
-    return match_filters(sample_view(tables), saved_filters(cohorts))
+    dealt = replace(tables, samples=use_all_cores(tables.samples, "sample_id"))
+    return match_filters(sample_view(dealt), saved_filters(cohorts))
 
 
 def cohort_members(tables: Tables, cohorts: DataFrame) -> DataFrame:

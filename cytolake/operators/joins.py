@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import all_of
+from cytolake.operators.tuning import planned_size
 
 HOT_KEY_ROWS_SETTING = "spark.cytolake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -56,7 +57,7 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return planned_size(table) <= threshold
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

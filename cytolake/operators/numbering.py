@@ -14,45 +14,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.operators.joins import join_matching_nulls
+from cytolake.operators.tuning import planned_size
 from cytolake.sources.scratch import stage
 
-ID_SLICE_BITS = 16
-BLOCK_BITS = 24
+ID_BITS_PER_SLICE = 12
 HASH_SLICE_BITS = 14
+# One task may sum a group's slices if there can be no more than 2^20, or if all counts fit in this many bytes.
+WINDOW_BITS = 20
+WINDOW_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
 class SlicedOrder:
-    """A total order on rows, and the number of the slice that a row falls in, which rises with it."""
+    """A total order on rows, and a row's ``slice``, a number of ``slice_bits`` bits that rises with it."""
 
     sort_keys: Sequence[Column]
     slice: Column
-    few_slices: bool
+    slice_bits: int
 
 
 def by_id(column: str) -> SlicedOrder:
-    """Ascending order of a unique integer. However the ids lie, a slice has at most 65,536 rows."""
-    return SlicedOrder([F.col(column)], F.shiftright(column, ID_SLICE_BITS), few_slices=False)
+    """Ascending order of a unique integer. However the ids lie, a slice has at most 4,096 rows."""
+    return SlicedOrder([F.col(column)], F.shiftright(column, ID_BITS_PER_SLICE), 64 - ID_BITS_PER_SLICE)
 
 
 def at_random(column: str, seed: int) -> SlicedOrder:
     """A repeatable random order of a unique column, in 16,384 slices of nearly equal size."""
     lot = F.xxhash64(F.lit(seed), column)
-    return SlicedOrder([lot, F.col(column)], F.shiftright(lot, 64 - HASH_SLICE_BITS), few_slices=True)
+    return SlicedOrder([lot, F.col(column)], F.shiftright(lot, 64 - HASH_SLICE_BITS), HASH_SLICE_BITS)
 
 
 def count_slices(rows: DataFrame, keys: Sequence[str], order: SlicedOrder) -> DataFrame:
     """Per group and ``slice``: its ``slice_rows``, the ``rows_before`` it, and the ``group_rows`` in all."""
     sizes = rows.groupBy(*keys, order.slice.alias("slice")).agg(F.count("*").alias("slice_rows"))
-    if order.few_slices:
-        return _running_sum(sizes, keys, "slice")
-    # Sparse ids make as many slices as rows. Summing in two levels keeps each window within 2^24 rows.
-    sizes = sizes.withColumn("block", F.shiftright("slice", BLOCK_BITS))
-    blocks = _running_sum(sizes.groupBy(*keys, "block").agg(F.sum("slice_rows").alias("slice_rows")), keys, "block")
-    blocks = blocks.select(*keys, "block", F.col("rows_before").alias("before_block"), "group_rows")
-    within_block = _running_sum(sizes, [*keys, "block"], "slice").drop("group_rows")
-    placed = join_matching_nulls(within_block, blocks, [*keys, "block"])
-    return placed.withColumn("rows_before", F.expr("before_block + rows_before")).drop("block", "before_block")
+    return _place_slices(sizes, keys, order.slice_bits)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: SlicedOrder, slices: DataFrame | None = None) -> DataFrame:
@@ -76,13 +71,25 @@ def number_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     place = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     placed = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))
     sizes = placed.groupBy("slice").agg(F.count("*").alias("slice_rows"), F.min("place").alias("first_place"))
-    numbered = placed.join(_running_sum(sizes, [], "slice"), "slice")
+    numbered = placed.join(_running_sum(sizes, []), "slice")
     return numbered.select(*rows.columns, F.expr("rows_before + place - first_place + 1").alias("row_no"))
 
 
-def _running_sum(sizes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _place_slices(sizes: DataFrame, keys: Sequence[str], slice_bits: int) -> DataFrame:
+    """Sparse ids make as many slices as rows. Too many slices are themselves summed in blocks, level by level."""
+    if slice_bits <= WINDOW_BITS or planned_size(sizes := stage(sizes)) <= WINDOW_BYTES:
+        return _running_sum(sizes, keys)
+    sizes = sizes.withColumn("block", F.shiftright("slice", WINDOW_BITS))
+    blocks = sizes.groupBy(*keys, F.col("block").alias("slice")).agg(F.sum("slice_rows").alias("slice_rows"))
+    blocks = _place_slices(blocks, keys, slice_bits - WINDOW_BITS)
+    blocks = blocks.selectExpr(*keys, "slice as block", "rows_before as before_block", "group_rows")
+    placed = join_matching_nulls(_running_sum(sizes, [*keys, "block"]).drop("group_rows"), blocks, [*keys, "block"])
+    return placed.withColumn("rows_before", F.expr("before_block + rows_before")).drop("block", "before_block")
+
+
+def _running_sum(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = Window.partitionBy(*keys)
     total = F.sum("slice_rows")
     return sizes.withColumns(
-        {"rows_before": total.over(group.orderBy(order)) - F.col("slice_rows"), "group_rows": total.over(group)}
+        {"rows_before": total.over(group.orderBy("slice")) - F.col("slice_rows"), "group_rows": total.over(group)}
     )

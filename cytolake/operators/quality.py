@@ -9,25 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.cells import is_whole, parse_id, parse_number, unless_missing
-from cytolake.operators.cleaning import unloadable_lines
 from cytolake.operators.frequencies import usable
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.normalize import new_rows
-from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, POPULATIONS, WHOLE_COLUMNS, Entity
+from cytolake.operators.tuning import filter_in_place
+from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, POPULATIONS, PROJECT, WHOLE_COLUMNS, Entity
 from cytolake.sources.store import Tables
 
 
-def faulty_cells(flat: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def faulty_cells(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every cell that makes its line unloadable, with the ``reason`` and the text as delivered."""
     columns = [*(entity.name for entity in ENTITIES), *WHOLE_COLUMNS]
-    cells = unloadable_lines(flat).unpivot(["src_row", *carry], columns, "column_name", "raw_value")
+    cells = lines.unpivot(["src_row", *carry], columns, "column_name", "raw_value")
     raw = F.col("raw_value")
     reason = (
         F.when(F.col("column_name").isin(*WHOLE_COLUMNS), F.when(~is_whole(parse_number(raw)), "not_whole"))
         .when(unless_missing(raw).isNull(), "missing")
         .when(_is_unreadable(raw), "malformed")
     )
-    return cells.select("src_row", "column_name", reason.alias("reason"), "raw_value", *carry).dropna(subset="reason")
+    judged = cells.select("src_row", "column_name", reason.alias("reason"), "raw_value", *carry)
+    return filter_in_place(judged, F.isnotnull("reason"))
 
 
 def column_profile(flat: DataFrame) -> DataFrame:
@@ -35,16 +36,15 @@ def column_profile(flat: DataFrame) -> DataFrame:
 
     Equal texts are counted first, so each is judged only once.
     """
-    project = ENTITIES[0]
-    lines = flat.withColumn(project.key, parse_id(F.col(project.name), project.prefix))
+    lines = flat.withColumn(PROJECT.key, parse_id(F.col(PROJECT.name), PROJECT.prefix))
     texts = (
-        lines.unpivot(project.key, list(FLAT_COLUMNS), "column_name", "raw_value")
-        .groupBy(project.key, "column_name", "raw_value")
+        lines.unpivot(PROJECT.key, list(FLAT_COLUMNS), "column_name", "raw_value")
+        .groupBy(PROJECT.key, "column_name", "raw_value")
         .agg(F.count("*").alias("cells"))
         .withColumn("text", unless_missing(F.col("raw_value")))
         .withColumn("invalid", F.col("text").isNotNull() & _is_unreadable(F.col("text")))
     )
-    return texts.groupBy(project.key, "column_name").agg(
+    return texts.groupBy(PROJECT.key, "column_name").agg(
         F.sum("cells").alias("row_count"),
         F.expr("sum(if(text is null, cells, 0))").alias("missing_count"),
         F.expr("sum(if(invalid, cells, 0))").alias("invalid_count"),
@@ -116,10 +116,7 @@ def spelling_collisions(loadable: DataFrame, tables: Tables) -> DataFrame:
 
 
 def missed_updates(loadable: DataFrame, stored: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Per id and column, the input lines whose value a load ignores although it differs from the kept one.
-
-    ``loadable`` is read twice per entity, so it should be cheap to read.
-    """
+    """Per id and column, the input lines whose value a load ignores although it differs from the kept one."""
     return reduce(DataFrame.union, (_missed_updates(loadable, table, entity) for entity, table in stored.items()))
 
 

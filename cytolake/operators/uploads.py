@@ -1,7 +1,7 @@
 """Uploaded CSV files, each with its own header, as one flat table.
 
-A file is a row, so it is judged and cut into records where it is scanned. Nothing is shuffled, and
-the same code serves a batch and a stream.
+A file is a row, so it is judged and cut into records within that row. No grouping by file is needed,
+and the same code serves a batch and a stream.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions import csv_text
-from cytolake.operators.cleaning import blank_missing, is_loadable, loadable_rows
+from cytolake.operators.cleaning import blank_missing, decisive_values, is_loadable, loadable_rows
+from cytolake.operators.tuning import use_all_cores
 from cytolake.schema import FLAT_COLUMNS
 
 UNREADABLE, REFUSED, LOADED = "unreadable", "refused", "loaded"
@@ -34,9 +35,8 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
     file and upload it again.
     """
     files = _split_records(uploads)
-    all_loadable = F.forall(
-        F.transform("records", csv_text.raw_fields), lambda fields: is_loadable(partial(_cell, fields))
-    )
+    decisive = F.transform(F.transform("records", csv_text.fields), _decisive_values)
+    all_loadable = F.forall(decisive, lambda values: is_loadable(values.getField))
     status = F.when(F.isnull("records"), UNREADABLE).when(all_loadable, LOADED).otherwise(REFUSED)
     return files.withColumns({"status": status, "record_count": F.array_size("records").cast("bigint")})
 
@@ -50,7 +50,7 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
 def _split_records(uploads: DataFrame) -> DataFrame:
     """Per file, the 1-based ``places`` of the flat columns and its ``records``, null if unreadable."""
     content, header = F.col("content"), F.col("header")
-    files = uploads.withColumn("header", csv_text.header(content))
+    files = use_all_cores(uploads, "file_id").withColumn("header", csv_text.fields(csv_text.first_record(content)))
     files = files.withColumn("places", F.array(*(F.array_position(header, column) for column in FLAT_COLUMNS)))
     readable = (F.array_min("places") > 0) & csv_text.is_well_formed(content, F.size(header))
     files = files.select("file_id", "places", F.when(readable, csv_text.records(content)).alias("records"))
@@ -59,7 +59,7 @@ def _split_records(uploads: DataFrame) -> DataFrame:
 
 def _flat_lines(files: DataFrame, records: Column) -> DataFrame:
     lines = files.select("file_id", "places", F.posexplode(records).alias("index", "record"))
-    lines = lines.withColumn("fields", csv_text.raw_fields(F.col("record")))
+    lines = lines.withColumn("fields", csv_text.fields(F.col("record")))
     return lines.select(
         "file_id",
         (F.col("index") + 1).cast("bigint").alias("record_no"),
@@ -67,7 +67,11 @@ def _flat_lines(files: DataFrame, records: Column) -> DataFrame:
     )
 
 
+def _decisive_values(fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in decisive_values(partial(_cell, fields)).items()))
+
+
 def _cell(fields: Column, column: str) -> Column:
     """The text of a flat column in a record; null if the record is too short to have it."""
     place = F.expr(f"int(places[{FLAT_COLUMNS.index(column)}])")
-    return csv_text.unquote(F.try_element_at(fields, place))
+    return F.try_element_at(fields, place)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.schema import CELL_COUNTS, COHORTS, COUNT_FILES, FLAT_COLUMNS
+from cytolake.session import small_table
 from cytolake.sources.scratch import stage
 
 
@@ -58,6 +59,19 @@ def read_flat(spark: SparkSession, path: str, *, multiline: bool = True) -> Data
     return lines
 
 
+def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Uploads from a Parquet table if the path ends in ``.parquet``, else from a folder of CSV files.
+
+    Files count as uploaded in the order of their paths.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(COUNT_FILES).parquet(path)
+    files = spark.read.text(path, wholetext=True).selectExpr("input_file_name() as file_name", "value as content")
+    # Numbering Spark's own listing costs no pass over the data, and it has the empty files that a scan skips.
+    listing = small_table(spark, enumerate(sorted(files.inputFiles()), 1), COUNT_FILES[:2])
+    return listing.join(files, "file_name", "left").fillna({"content": ""}).select(COUNT_FILES.names)
+
+
 def _require_columns(lines: DataFrame, wanted: tuple[str, ...], path: str) -> None:
     absent = [column for column in wanted if column not in lines.columns]
     if absent:
