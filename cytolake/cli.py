@@ -12,6 +12,7 @@ from cytolake.jobs.batch import run_batch
 from cytolake.jobs.dashboard import COHORT_SECTIONS, refresh_dashboard
 from cytolake.jobs.load import backfill_responses, load_uploads
 from cytolake.operators.cohorts import Cohort
+from cytolake.operators.constraints import audit
 from cytolake.plans.catalog import named_queries
 from cytolake.schema import CELL_COUNTS, COHORTS, COUNT_FILES, SAMPLE
 from cytolake.session import build_session
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__.splitlines()[0]}")
         return
-    result = args.run(build_session(args.master), args)
+    result = args.run(build_session(args.master, dict(setting.split("=", 1) for setting in args.conf)), args)
     if args.save:
         (write_parquet if args.save.endswith(".parquet") else write_csv)(result, args.save)
     else:
@@ -65,6 +66,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return backfill_responses(read_flat(spark, args.input), Store(spark, args.store))
 
 
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the store's small files, and audit its constraints."""
+    store = Store(spark, args.store)
+    store.compact()
+    return audit(store.tables())
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write every dashboard section for a Parquet table of saved cohorts."""
     return refresh_dashboard(Store(spark, args.store), spark.read.schema(COHORTS).parquet(args.cohorts), args.output)
@@ -110,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
         options.add_argument("--master", help="Spark master; leave it out under spark-submit")
+        options.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         options.add_argument("--save", metavar="PATH", help="write the whole result: Parquet for *.parquet, else CSV")
         return options
 
@@ -118,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
     command("uploads", _uploads, "input", "store")
     command("backfill", _backfill, "input", "store")
+    command("compact", _compact, "store")
     command("dashboard", _dashboard, "store", "cohorts", "output")
 
     cohort = command("cohort", _cohort, "store")

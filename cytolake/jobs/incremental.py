@@ -114,5 +114,5 @@ class PublishedMedians:
 def median_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two readings of ``PublishedMedians`` side by side. A new group has no samples and no median before."""
     keys = PublishedMedians.KEYS
-    moves = after.toDF(*keys, "n_after", "median_after").join(before.toDF(*keys, "n_before", "median_before"), keys, "left")
-    return moves.select(*keys, "n_before", "median_before", "n_after", "median_after").fillna({"n_before": 0})
+    before, after = before.toDF(*keys, "n_before", "median_before"), after.toDF(*keys, "n_after", "median_after")
+    return before.join(after, keys, "right").fillna({"n_before": 0})

@@ -94,7 +94,9 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     variance = max(float(f"{np.trace(scatter) / products[0, 0]:.3g}"), 1e-12)
     importance = f"1 + ({_squared_distance_sql(array_sql(np.round(mean, 3)))}) / {array_sql(variance)}"
     uniform = f"(shiftrightunsigned(xxhash64({seed}, first_id), 11) + 1) / {2**53}"
-    ranked = points.selectExpr("weight", f"weight * ({importance}) as mass", f"mass / ({uniform}) as priority", *POPULATIONS)
+    ranked = points.selectExpr(
+        "weight", f"weight * ({importance}) as mass", f"mass / ({uniform}) as priority", *POPULATIONS
+    )
     drawn = np.array(ranked.orderBy(F.desc("priority")).take(CORESET_SIZE + 1))
 
     # Priority sampling: the first priority that was left out tells each drawn point's chance.
@@ -106,7 +108,9 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     return min(runs, key=lambda run: run[0])[1]
 
 
-def _weighted_k_means(sample: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _weighted_k_means(
+    sample: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of one run with k-means++ seeding."""
     columns = np.ascontiguousarray(sample.T)
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytolake.functions.reshape import stack
 from cytolake.models.linear import array_sql, cross_products, dot_sql, mean_and_scatter, steady
 from cytolake.schema import POPULATIONS, TIME
 from cytolake.study import SPECIMEN_TYPES
@@ -34,10 +35,10 @@ def impute_counts(samples: DataFrame) -> DataFrame:
     )
     products = cross_products(described.where("lacking = 0 and not held_out"), _TERMS, ["kind"])
 
-    targets = ", ".join(f"{i}, '{name}', {name}" for i, name in enumerate(POPULATIONS))
+    targets = [f"{i}, '{name}', {name}" for i, name in enumerate(POPULATIONS)]
     wanted = (
         described.where("lacking = 1 or (lacking = 0 and held_out)")
-        .selectExpr("*", f"stack({len(POPULATIONS)}, {targets}) as (target, population, actual_count)")
+        .select("*", stack(targets, "target", "population", "actual_count"))
         .where("lacking = 0 or actual_count is null")
     )
     columns = ("sample_id", "population", "actual_count")

@@ -47,7 +47,8 @@ def fit_logistic(
     """
     terms = ["1", *features]
     searches = [_NewtonSearch(len(terms), ridge, tolerance) for _ in training_sets]
-    per_model = rows.selectExpr("*", f"posexplode(array({', '.join(training_sets)})) as (model, trains)").where("trains")
+    memberships = f"posexplode(array({', '.join(training_sets)})) as (model, trains)"
+    per_model = rows.selectExpr("*", memberships).where("trains")
     for _ in range(MAX_PASSES):
         products = _weighted_products(per_model, terms, np.array([search.trial for search in searches]))
         for model, search in enumerate(searches):

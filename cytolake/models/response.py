@@ -91,8 +91,8 @@ def cross_validate(baselines: DataFrame, ridge: float = 1.0) -> tuple[ResponseMo
     training_sets = [*(f"fold != {fold}" for fold in range(FOLDS)), "true"]
     fits = fit_logistic(encoded.dropna(subset="label"), features, training_sets, ridge=ridge, tolerance=1e-2)
     *held_out, final = (steady(fit.coefficients) if fit else np.zeros(len(features) + 1) for fit in fits)
-    predictions = _score(encoded, f"{array_sql(held_out)}[fold]", treatments)
-    return ResponseModel(treatments, tuple(final.tolist())), predictions.select("subject_id", "fold", "label", "probability")
+    scored = _score(encoded, f"{array_sql(held_out)}[fold]", treatments)
+    return ResponseModel(treatments, tuple(final.tolist())), scored.select("subject_id", "fold", "label", "probability")
 
 
 def fold_quality(predictions: DataFrame) -> DataFrame:
@@ -100,7 +100,9 @@ def fold_quality(predictions: DataFrame) -> DataFrame:
 
     For the area, probabilities are taken to four decimals, which keeps their histogram small.
     """
-    labelled = predictions.dropna(subset="label").selectExpr("*", "label = 1 as responded", "rint(probability * 1e4) as bin")
+    labelled = predictions.dropna(subset="label").selectExpr(
+        "*", "label = 1 as responded", "rint(probability * 1e4) as bin"
+    )
     areas = mann_whitney(response_histogram(labelled, ["fold"], "bin"), ["fold"])
     errors = labelled.groupBy("fold").agg(F.expr("avg(pow(probability - label, 2))").alias("brier_score"))
     return areas.join(errors, "fold").selectExpr(
@@ -113,10 +115,12 @@ def _features(treatments: Sequence[str]) -> list[str]:
 
 
 def _encode(subjects: DataFrame, treatments: Sequence[str]) -> DataFrame:
-    values = [*map(F.expr, _FEATURES.values()), *(F.col("treatment").eqNullSafe(each).cast("int") for each in treatments)]
+    indicators = [F.col("treatment").eqNullSafe(each).cast("int") for each in treatments]
+    values = [*map(F.expr, _FEATURES.values()), *indicators]
     return subjects.withColumns(dict(zip(_features(treatments), values)))
 
 
 def _score(encoded: DataFrame, weights: str, treatments: Sequence[str]) -> DataFrame:
     log_odds = dot_sql("weights", ["1", *_features(treatments)])
-    return encoded.selectExpr("*", f"{weights} as weights").selectExpr("*", f"1 / (1 + exp(-({log_odds}))) as probability")
+    weighted = encoded.selectExpr("*", f"{weights} as weights")
+    return weighted.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) as probability")

@@ -26,11 +26,14 @@ def predict_types(samples: DataFrame, labels: Sequence[str] = SPECIMEN_TYPES) ->
     the models of all folds, and a second pass scores.
     """
     roots = (f"{root} as {name}" for name, root in ROOT_SHARES.items())
-    profiles = as_shares(usable(samples)).selectExpr("sample_id", "sample_type", f"pmod(subject_id, {FOLDS}) as fold", *roots)
+    profiles = as_shares(usable(samples)).selectExpr(
+        "sample_id", "sample_type", f"pmod(subject_id, {FOLDS}) as fold", *roots
+    )
     products = cross_products(profiles.where(F.col("sample_type").isin(*labels)), _TERMS, ["fold", "sample_type"])
     weights = [_discriminants(products, labels, held_out=fold) for fold in range(FOLDS)]
     scores = ", ".join(dot_sql(f"weights[{i}]", _TERMS) for i in range(len(labels)))
-    scored = profiles.selectExpr("*", f"{array_sql(weights)}[fold] as weights").selectExpr("*", f"array({scores}) as scores")
+    weighted = profiles.selectExpr("*", f"{array_sql(weights)}[fold] as weights")
+    scored = weighted.selectExpr("*", f"array({scores}) as scores")
     winner = F.expr("int(array_position(scores, nullif(array_max(scores), double('-inf'))))")
     predicted = F.try_element_at(F.array(*map(F.lit, labels)), winner)
     return scored.select("sample_id", "sample_type", "fold", predicted.alias("predicted_type"))

@@ -117,4 +117,5 @@ def _copy_sources(profiles: DataFrame, suspects: DataFrame) -> DataFrame:
     """For the counts of suspects, the lowest subject that has them on an unsuspected sample."""
     wanted = suspects.select(*POPULATIONS).distinct()
     twins = join_lookup(profiles, wanted, POPULATIONS, "left_semi", spread_by="sample_id")
-    return twins.join(suspects, "sample_id", "left_anti").groupBy(*POPULATIONS).agg(F.min("subject_id").alias("source_id"))
+    unsuspected = twins.join(suspects, "sample_id", "left_anti")
+    return unsuspected.groupBy(*POPULATIONS).agg(F.min("subject_id").alias("source_id"))

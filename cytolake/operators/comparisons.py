@@ -18,9 +18,9 @@ from cytolake.study import ALL_STUDIES, MELANOMA, NON_RESPONDER, RESPONDER
 
 def assessed(subjects: DataFrame, condition: str | None = MELANOMA, treatment: str | None = None) -> DataFrame:
     """The subjects of a condition and treatment whose response is a plain yes or no, as ``responded``."""
-    chosen = equals("condition", condition) & equals("treatment", treatment)
     response = F.col("response")
-    return subjects.where(chosen & response.isin(RESPONDER, NON_RESPONDER)).withColumn("responded", response == RESPONDER)
+    chosen = equals("condition", condition) & equals("treatment", treatment) & response.isin(RESPONDER, NON_RESPONDER)
+    return subjects.where(chosen).withColumn("responded", response == RESPONDER)
 
 
 def response_histogram(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.schema import ENTITIES, Entity
+from cytolake.functions.reshape import stack
+from cytolake.schema import ENTITIES, STRING, Entity, struct_of
+from cytolake.session import small_table
 from cytolake.sources.store import Tables
 
+# What can be wrong with one id, in SQL over the numbers of rows that hold it, lack a name, or point to it.
+_FAULTS = {
+    "repeated": "if(id is not null and holders > 1, holders - 1, 0)",
+    "unnamed": "unnamed_holders",
+    "parentless": "if(id is null, children, 0)",
+    "orphaned": "if(id is not null and holders = 0, children, 0)",
+}
+_RULES = struct_of(scope=STRING, table_name=STRING, column_name=STRING, rule=STRING, entity=STRING, fault=STRING)
+
 
 def audit(tables: Tables, cleaned: DataFrame | None = None) -> DataFrame:
     """The violations of each constraint, zeros included.
@@ -19,46 +30,42 @@ def audit(tables: Tables, cleaned: DataFrame | None = None) -> DataFrame:
     shows what appending its every line to all three tables, unchecked, would do.
 
     Every use of an id, as a row's own key or as its parent's, goes through one aggregation by that
-    id. All ten rules are read off the result, with no join and one scan per table.
+    id. All ten rules are read off the result, so each table is scanned once and none are joined.
     """
-    scopes = {"stored": "stored"} if cleaned is None else {"stored": "stored", "staged": "true"}
-    uses = [_id_uses(tables[entity], [entity], stored=True) for entity in ENTITIES]
+    scopes = ["stored"] if cleaned is None else ["stored", "staged"]
+    uses = [_id_uses(tables[entity], [entity], scopes) for entity in ENTITIES]
     if cleaned is not None:
-        uses.append(_id_uses(cleaned, ENTITIES, stored=False))
-    tallies = ", ".join(
-        f"named_struct('scope', '{scope}', 'holders', count_if({included} and own), "
-        f"'children', count_if({included} and not own), 'unnamed', count_if({included} and unnamed))"
-        for scope, included in scopes.items()
+        uses.append(_id_uses(cleaned, ENTITIES, ["staged"]))
+    faults = (
+        reduce(DataFrame.union, uses)
+        .groupBy("scope", "entity", "id")
+        .agg(
+            F.count_if("own").alias("holders"),
+            F.count_if("unnamed").alias("unnamed_holders"),
+            F.count_if(~F.col("own")).alias("children"),
+        )
+        .groupBy("scope", "entity")
+        .agg(*(F.expr(f"sum({count}) as {fault}") for fault, count in _FAULTS.items()))
+        .unpivot(["scope", "entity"], list(_FAULTS), "fault", "violations")
     )
-    per_id = reduce(DataFrame.union, uses).groupBy("level", "id").agg(F.expr(f"array({tallies}) as tallies"))
-    # A row of zeros per scope keeps the report whole when the tables are empty.
-    zeros = ", ".join(f"(0, 0L, '{scope}', 0L, 0L, 0L)" for scope in scopes)
-    counted = per_id.selectExpr("level", "id", "inline(tallies)").union(per_id.sparkSession.sql(f"values {zeros}"))
-    rules = ", ".join(rule for entity in ENTITIES for rule in _rules(entity))
-    return counted.groupBy("scope").agg(F.expr(f"array({rules}) as rules")).selectExpr("scope", "inline(rules)")
-
+    rules = small_table(faults.sparkSession, [(scope, *rule) for scope in scopes for rule in _rules()], _RULES)
+    report = rules.join(faults, ["scope", "entity", "fault"], "left").fillna({"violations": 0})
+    return report.select("scope", "table_name", "column_name", "rule", "violations")
 
-def _id_uses(rows: DataFrame, entities: Sequence[Entity], *, stored: bool) -> DataFrame:
-    """A row for each id that ``rows`` hold or point to when they are read as tables of the ``entities``."""
-    uses = [f"{ENTITIES.index(each)}, {each.key}, true, {each.label} is null" for each in entities]
-    uses += [f"{ENTITIES.index(each.parent)}, {each.parent.key}, false, false" for each in entities if each.parent]
-    return rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) as (level, id, own, unnamed)", f"{stored} as stored")
 
+def _rules() -> Iterator[tuple[str, ...]]:
+    """Each constraint's table, column and kind, and the entity and fault by which it is counted."""
+    for entity in ENTITIES:
+        yield entity.table, entity.key, "primary_key", entity.name, "repeated"
+        yield entity.table, entity.label, "not_null", entity.name, "unnamed"
+        if parent := entity.parent:
+            yield entity.table, parent.key, "not_null", parent.name, "parentless"
+            yield entity.table, parent.key, "foreign_key", parent.name, "orphaned"
 
-def _rules(entity: Entity) -> list[str]:
-    """SQL for the report rows of one table, as aggregates over the tallies per id."""
-
-    def rule(column: str, name: str, ids_of: Entity, violations: str) -> str:
-        return (
-            f"named_struct('table_name', '{entity.table}', 'column_name', '{column}', 'rule', '{name}', "
-            f"'violations', sum(if(level = {ENTITIES.index(ids_of)}, {violations}, 0)))"
-        )
 
-    rules = [
-        rule(entity.key, "primary_key", entity, "if(id is not null and holders > 1, holders - 1, 0)"),
-        rule(entity.label, "not_null", entity, "unnamed"),
-    ]
-    if parent := entity.parent:
-        rules.append(rule(parent.key, "not_null", parent, "if(id is null, children, 0)"))
-        rules.append(rule(parent.key, "foreign_key", parent, "if(id is not null and holders = 0, children, 0)"))
-    return rules
+def _id_uses(rows: DataFrame, entities: Sequence[Entity], scopes: Sequence[str]) -> DataFrame:
+    """Per scope, a row for each id that ``rows`` hold or point to when read as tables of the ``entities``."""
+    own = [f"'{each.name}', {each.key}, true, {each.label} is null" for each in entities]
+    parents = [f"'{each.parent.name}', {each.parent.key}, false, false" for each in entities if each.parent]
+    uses = stack(own + parents, "entity", "id", "own", "unnamed")
+    return rows.select(uses).withColumn("scope", F.explode(F.lit(list(scopes))))

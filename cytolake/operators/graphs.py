@@ -77,13 +77,17 @@ def mixup_groups(loadable: DataFrame, samples: DataFrame) -> DataFrame:
     """
     claim = ["sample_id", "subject_id"]
     claims = samples.select(claim).union(stage(loadable.select(claim)))
-    claimants = claims.groupBy("sample_id").agg(F.min("subject_id").alias("lowest"), F.max("subject_id").alias("highest"))
+    claimants = claims.groupBy("sample_id").agg(
+        F.min("subject_id").alias("lowest"), F.max("subject_id").alias("highest")
+    )
     disputed = stage(claimants.where("lowest < highest").drop("highest"))
     edges = join_lookup(claims, disputed, ["sample_id"], spread_by="subject_id")
     members = connected_components(edges.selectExpr("subject_id as a", "lowest as b").distinct())
 
     disputes = disputed.groupBy(F.col("lowest").alias("node")).agg(F.count("*").alias("disputes"))
     members = stage(members.join(disputes, "node", "left").toDF("subject_id", "group_id", "disputes"))
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("disputes").alias("disputed_samples"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.sum("disputes").alias("disputed_samples")
+    )
     described = join_lookup(members, groups, ["group_id"], spread_by="subject_id")
     return described.select("subject_id", "group_id", "group_size", "disputed_samples")

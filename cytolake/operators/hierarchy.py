@@ -54,3 +54,19 @@ def roster(tables: Tables) -> DataFrame:
         "subject_id", "project_name", "condition", "treatment", label_nulls("response").alias("response_label")
     )
     return enrolled.join(history, "subject_id", "left").fillna(0, ["sample_count", "time_count"])
+
+
+def project_holdings(tables: Tables) -> DataFrame:
+    """Per project its subjects, their samples and the sum of all counts, as a checksum of a store."""
+    cells = " + ".join(f"coalesce({name}, 0)" for name in POPULATIONS)
+    drawn = tables.samples.groupBy("subject_id").agg(F.count("*").alias("draws"), F.expr(f"sum({cells}) as cells"))
+    holdings = (
+        tables.subjects.join(drawn, "subject_id", "left")
+        .groupBy("project_id")
+        .agg(
+            F.count("*").alias("subject_count"),
+            F.sum("draws").alias("sample_count"),
+            F.sum("cells").alias("cell_sum"),
+        )
+    )
+    return tables.projects.join(holdings, "project_id", "left").fillna(0)

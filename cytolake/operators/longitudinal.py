@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytolake.functions.reshape import stack
 from cytolake.functions.statistics import sample_std, scatter
 from cytolake.operators.frequencies import as_hundredths, to_long, usable
 from cytolake.operators.hierarchy import subject_view
@@ -62,8 +63,9 @@ def changes_from_baseline(samples: DataFrame) -> DataFrame:
     """Each usable follow-up sample against its subject's baseline of the same type, if there is one."""
     series = ["subject_id", "sample_type"]
     starts = lowest_id_samples(samples.where(F.col(TIME) == BASELINE_TIME), series)
-    follow_ups = usable(samples).where(F.col(TIME) > BASELINE_TIME)
-    return _against_baseline(follow_ups, starts, series, "left").selectExpr(
+    follow_ups = as_hundredths(usable(samples).where(F.col(TIME) > BASELINE_TIME))
+    paired = join_lookup(follow_ups, _as_baseline(starts), series, "left", spread_by="sample_id")
+    return _per_population(paired).selectExpr(
         *("sample_id", "population", "subject_id", TIME),
         "hundredths / 100 as percentage",
         "baseline_sample_id",
@@ -74,17 +76,19 @@ def changes_from_baseline(samples: DataFrame) -> DataFrame:
 
 def visit_changes(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per subject, later visit and population: the subject's columns and the ``change`` in hundredths."""
-    later = visits(samples.where(F.col(TIME) > BASELINE_TIME))
-    paired = _against_baseline(later, baselines(samples, subjects), ["subject_id"], "inner")
-    return paired.withColumn("change", F.expr("hundredths - baseline"))
+    later = as_hundredths(visits(samples.where(F.col(TIME) > BASELINE_TIME)))
+    paired = later.join(_as_baseline(baselines(samples, subjects)), "subject_id")
+    return _per_population(paired).withColumn("change", F.expr("hundredths - baseline"))
 
 
-def _against_baseline(later: DataFrame, starts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _as_baseline(starts: DataFrame) -> DataFrame:
+    return as_hundredths(starts).withColumnsRenamed({name: f"baseline_{name}" for name in ("sample_id", *POPULATIONS)})
+
+
+def _per_population(paired: DataFrame) -> DataFrame:
     """Per later sample and population, its ``hundredths`` beside those at ``baseline``."""
-    starts = as_hundredths(starts).withColumnsRenamed({name: f"baseline_{name}" for name in ("sample_id", *POPULATIONS)})
-    paired = join_lookup(as_hundredths(later), starts, keys, how, spread_by="sample_id")
-    values = ", ".join(f"'{name}', {name}, baseline_{name}" for name in POPULATIONS)
-    return paired.selectExpr("*", f"stack({len(POPULATIONS)}, {values}) as (population, hundredths, baseline)")
+    values = [f"'{name}', {name}, baseline_{name}" for name in POPULATIONS]
+    return paired.select("*", stack(values, "population", "hundredths", "baseline"))
 
 
 def paired_tests(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

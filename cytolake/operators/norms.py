@@ -9,8 +9,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytolake.functions.reshape import stack
 from cytolake.operators.distributions import histogram, outside_limits, percentage_histogram, quantiles, with_ranks
-from cytolake.operators.frequencies import as_hundredths, long_hundredths, to_long
+from cytolake.operators.frequencies import as_hundredths, long_hundredths, to_long, usable
 from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.longitudinal import lowest_id_samples
@@ -51,7 +52,8 @@ def standardize(samples: DataFrame, peers: Sequence[str]) -> DataFrame:
     """
     keys = [*peers, "population"]
     group = Window.partitionBy(keys)
-    values = long_hundredths(samples, ["sample_id", *peers])
+    profiles = stage(as_hundredths(usable(samples).select("sample_id", *peers, *POPULATIONS)))
+    values = to_long(profiles, ["sample_id", *peers], "hundredths")
     bins = with_ranks(histogram(values, keys), keys)
     bins = bins.withColumn("deviation", F.col("value") - F.expr("sum(value * weight)").over(group) / F.col("n"))
     scores = bins.withColumn("squares", F.expr("sum(deviation * deviation * weight)").over(group)).selectExpr(
@@ -61,7 +63,9 @@ def standardize(samples: DataFrame, peers: Sequence[str]) -> DataFrame:
         "at_most / n as percentile",
     )
     scored = join_lookup(values, stage(scores), [*keys, "hundredths"], spread_by="sample_id", nulls_match=True)
-    return scored.selectExpr("sample_id", "population", *peers, "hundredths / 100 as percentage", "z_score", "percentile")
+    return scored.selectExpr(
+        "sample_id", "population", *peers, "hundredths / 100 as percentage", "z_score", "percentile"
+    )
 
 
 def correlations(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,9 +89,7 @@ def correlations(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"'{a}', '{b}', hundredths_{a}, hundredths_{b}, rank_{a}, rank_{b}"
         for a, b in combinations(sorted(POPULATIONS), 2)
     ]
-    paired = wide.selectExpr(
-        *keys, f"stack({len(pairs)}, {', '.join(pairs)}) as (population_a, population_b, a, b, rank_a, rank_b)"
-    )
+    paired = wide.select(*keys, stack(pairs, "population_a", "population_b", "a", "b", "rank_a", "rank_b"))
     return paired.groupBy(*keys, "population_a", "population_b").agg(
         F.count("*").alias("n"),
         F.expr(_correlation("a", "b")).alias("pearson"),

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.cells import is_whole, parse_id, parse_number, unless_missing
+from cytolake.functions.reshape import stack
 from cytolake.operators.frequencies import usable
 from cytolake.operators.joins import join_lookup
-from cytolake.operators.normalize import new_rows
+from cytolake.operators.normalize import first_rows, new_rows
 from cytolake.operators.tuning import filter_in_place
 from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, POPULATIONS, PROJECT, WHOLE_COLUMNS, Entity
+from cytolake.sources.scratch import stage
 from cytolake.sources.store import Tables
 
 
@@ -63,61 +65,54 @@ def _is_unreadable(raw: Column) -> Column:
 def reconcile_deliveries(cleaned: DataFrame, samples: DataFrame) -> DataFrame:
     """Per delivery, how many lines a load rejects, finds stored, finds repeated, and inserts.
 
-    One pass counts the lines per sample id and delivery. The two finer outcomes come from those
-    counts, and the repeated lines are what is left.
+    No line is labelled one by one. Lines are counted per delivery and sample id, each new sample is
+    credited to the delivery of its first line, and the repeated lines are what is left.
     """
     claims = cleaned.groupBy("delivery_id", F.expr("if(loadable, sample_id, null)").alias("sample_id")).agg(
         F.count("*").alias("lines"), F.min("src_row").alias("src_row")
     )
-    looked_up = claims.join(samples.select("sample_id", F.lit(True).alias("stored")), "sample_id", "left")
-    # A claim is tallied under its delivery and, if its sample is new, also competes to be the first.
-    contest = F.expr("explode(if(sample_id is null or stored, array(null), array(null, sample_id)))")
-    tallies = (
-        looked_up.withColumn("contest", contest)
-        .groupBy("contest", F.expr("if(contest is null, delivery_id, null)").alias("tallied"))
-        .agg(
-            F.min_by("delivery_id", "src_row").alias("delivery_id"),
-            F.expr("sum(if(contest is null, lines, 0))").alias("row_count"),
-            F.expr("sum(if(sample_id is null, lines, 0))").alias("rejected"),
-            F.expr("sum(if(stored, lines, 0))").alias("already_stored"),
-        )
+    claims = stage(claims.join(samples.selectExpr("sample_id", "true as stored"), "sample_id", "left"))
+    delivered = claims.groupBy("delivery_id").agg(
+        F.sum("lines").alias("row_count"),
+        F.expr("sum(if(sample_id is null, lines, 0))").alias("rejected"),
+        F.expr("sum(if(stored, lines, 0))").alias("already_stored"),
     )
-    totals = tallies.groupBy("delivery_id").agg(
-        *(F.sum(column).alias(column) for column in ("row_count", "rejected", "already_stored")),
-        F.count("contest").alias("inserted"),
+    new_claims = claims.where("sample_id is not null and stored is null").select("sample_id", "delivery_id", "src_row")
+    inserted = first_rows(new_claims, ["sample_id"]).groupBy("delivery_id").agg(F.count("*").alias("inserted"))
+    return (
+        delivered.join(inserted, "delivery_id", "left")
+        .fillna({"inserted": 0})
+        .withColumn("repeated", F.expr("row_count - rejected - already_stored - inserted"))
+        .select("delivery_id", "row_count", "rejected", "already_stored", "repeated", "inserted")
     )
-    repeated = "row_count - rejected - already_stored - inserted as repeated"
-    return totals.selectExpr("delivery_id", "row_count", "rejected", "already_stored", repeated, "inserted")
 
 
 def spelling_collisions(loadable: DataFrame, tables: Tables) -> DataFrame:
     """Ids that go by several names, such as ``sbj7`` and ``sbj007``, and the name that a load keeps."""
 
-    def mentions(rows: DataFrame, entities: Sequence[Entity], precedence: str, lines: int) -> DataFrame:
-        names = ", ".join(f"'{entity.name}', {entity.key}, {entity.label}" for entity in entities)
-        return rows.selectExpr(
-            f"stack({len(entities)}, {names}) as (entity, entity_id, name)",
-            f"{precedence} as src_row",
-            f"{lines} as lines",
-        )
+    def names_of(*entities: Entity) -> Column:
+        return stack([f"'{each.name}', {each.key}, {each.label}" for each in entities], "entity", "entity_id", "name")
 
-    stored = [mentions(tables[entity], [entity], "null", 0) for entity in ENTITIES]
-    spellings = (
-        reduce(DataFrame.union, stored, mentions(loadable, ENTITIES, "src_row", 1))
-        .groupBy("entity", "entity_id", "name")
-        .agg(F.sum("lines").alias("lines"), F.struct(F.min("lines"), F.min("src_row")).alias("precedence"))
+    mentions = loadable.select(names_of(*ENTITIES), "src_row")
+    for entity in ENTITIES:
+        mentions = mentions.unionByName(tables[entity].select(names_of(entity)), allowMissingColumns=True)
+    # Only a stored name has a mention without a line. It comes first, and then the earliest line's.
+    precedence = F.struct(F.every(F.isnotnull("src_row")), F.min("src_row"))
+    spellings = mentions.groupBy("entity", "entity_id", "name").agg(
+        F.count("src_row").alias("lines"), precedence.alias("precedence")
     )
-    ids = spellings.groupBy("entity", "entity_id").agg(
+    ids = spellings.groupBy("entity_id", "entity").agg(
         F.count("*").alias("spellings"),
         F.min_by("name", "precedence").alias("kept_name"),
         (F.sum("lines") - F.min_by("lines", "precedence")).alias("other_rows"),
     )
-    return ids.where("spellings > 1")
+    return ids.where("spellings > 1").select("entity", "entity_id", "spellings", "kept_name", "other_rows")
 
 
 def missed_updates(loadable: DataFrame, stored: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per id and column, the input lines whose value a load ignores although it differs from the kept one."""
-    return reduce(DataFrame.union, (_missed_updates(loadable, table, entity) for entity, table in stored.items()))
+    parsed = stage(loadable.select("src_row", *dict.fromkeys(name for entity in stored for name in entity.columns)))
+    return reduce(DataFrame.union, (_missed_updates(parsed, table, entity) for entity, table in stored.items()))
 
 
 def _missed_updates(loadable: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
@@ -125,15 +120,15 @@ def _missed_updates(loadable: DataFrame, stored: DataFrame, entity: Entity) -> D
     kept = after_load.select(entity.key, *(F.col(column).alias(f"kept_{column}") for column in entity.attributes))
     lines = loadable.select("src_row", entity.key, *entity.attributes)
     differs = {column: f"not {column} <=> kept_{column}" for column in entity.attributes}
-    comparisons = ", ".join(f"'{column}', {test}, kept_{column} is null" for column, test in differs.items())
+    comparisons = [f"'{column}', {test}, kept_{column} is null" for column, test in differs.items()]
     differences = (
         join_lookup(lines, kept, [entity.key], spread_by="src_row")
         .where(" or ".join(differs.values()))
-        .selectExpr(
-            f"'{entity.name}' as entity",
-            f"{entity.key} as entity_id",
+        .select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.key).alias("entity_id"),
             "src_row",
-            f"stack({len(differs)}, {comparisons}) as (column_name, differs, kept_is_null)",
+            stack(comparisons, "column_name", "differs", "kept_is_null"),
         )
         .where("differs")
     )

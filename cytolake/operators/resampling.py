@@ -11,6 +11,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+from numpy.random import Generator
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ def bootstrap_median_gaps(
     )
 
 
-def permutation_tests(changes: DataFrame, within: str = "project_id", shuffles: int = 2_000, seed: int = 0) -> DataFrame:
+def permutation_tests(
+    changes: DataFrame, within: str = "project_id", shuffles: int = 2_000, seed: int = 0
+) -> DataFrame:
     """Per population, the gap in mean ``change`` between the responses, and how often chance matches it.
 
     Responses are shuffled ``within`` each stratum. A shuffle matters only through the responders'
@@ -107,7 +110,7 @@ def _median(values: np.ndarray, at_most: np.ndarray) -> float:
     return values[np.searchsorted(at_most, [(n + 1) // 2, n // 2 + 1])].mean()
 
 
-def _resampled_medians(values: np.ndarray, at_most: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+def _resampled_medians(values: np.ndarray, at_most: np.ndarray, size: int, random: Generator) -> np.ndarray:
     """Medians of ``size`` resamples with replacement, drawn without making the resamples.
 
     A resample is n uniform numbers sent through the inverse distribution function. The k-th smallest
@@ -120,7 +123,7 @@ def _resampled_medians(values: np.ndarray, at_most: np.ndarray, size: int, rando
     return values[np.searchsorted(at_most, np.clip(np.ceil([lower * n, upper * n]), 1, n))].mean(axis=0)
 
 
-def _drawn_sums(values: np.ndarray, weights: np.ndarray, drawn: int, size: int, random: np.random.Generator) -> np.ndarray:
+def _drawn_sums(values: np.ndarray, weights: np.ndarray, drawn: int, size: int, random: Generator) -> np.ndarray:
     """``size`` sums of ``drawn`` values taken without replacement from a histogram."""
     n, total = int(weights.sum()), values @ weights
     if drawn > n - drawn:

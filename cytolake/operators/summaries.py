@@ -22,7 +22,6 @@ _MOMENTS = {
     "pct_min": ("min(hundredths)", "min"),
     "pct_max": ("max(hundredths)", "max"),
 }
-MOMENT_COLUMNS = tuple(_MOMENTS)
 STATISTICS = ("avg_count", "mean_pct", "std_pct", "min_pct", "max_pct")
 
 
@@ -30,7 +29,8 @@ def population_moments(samples: DataFrame, keys: Sequence[str] = ()) -> DataFram
     """Per ``keys`` and population, the sums from which ``with_statistics`` makes a summary."""
     counts = to_long(samples.withColumn("total_count", total_count()), [*keys, "total_count"], "count")
     values = counts.withColumn("hundredths", hundredths(share(F.col("count"), F.col("total_count"))))
-    return values.groupBy(*keys, "population").agg(*(F.expr(f"{take} as {name}") for name, (take, _) in _MOMENTS.items()))
+    taken = (F.expr(f"{take} as {name}") for name, (take, _) in _MOMENTS.items())
+    return values.groupBy(*keys, "population").agg(*taken)
 
 
 def merge_moments(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

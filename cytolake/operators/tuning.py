@@ -1,30 +1,16 @@
-"""Helpers that change how Spark runs a step, never what it returns."""
+"""Helpers for steering how Spark runs a step. They never change what it returns."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark's file scans give a task no less than this many bytes.
-SMALLEST_SPLIT = 4 * 2**20
-
 
 def planned_size(table: DataFrame) -> int:
     """The planner's size of ``table`` in bytes. It is close for a scan and far too high for a join."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def use_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Deal a stored table out by a unique ``key`` if it is too small to give every core a split.
-
-    This pays before a step that multiplies rows. A large table is returned as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.isStreaming or planned_size(table) >= cores * SMALLEST_SPLIT / 2:
-        return table
-    return table.repartition(cores, key)
-
-
 def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
     """The same rows as ``rows.where(condition)``, with the condition tested on the finished columns.
 

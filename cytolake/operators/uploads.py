@@ -1,7 +1,7 @@
 """Uploaded CSV files, each with its own header, as one flat table.
 
-A file is a row, so it is judged and cut into records within that row. No grouping by file is needed,
-and the same code serves a batch and a stream.
+A file is a row, so it is judged and cut into records within that row. Nothing is shuffled, and the
+same code serves a batch and a stream.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cytolake.functions import csv_text
 from cytolake.operators.cleaning import blank_missing, decisive_values, is_loadable, loadable_rows
-from cytolake.operators.tuning import use_all_cores
 from cytolake.schema import FLAT_COLUMNS
 
 UNREADABLE, REFUSED, LOADED = "unreadable", "refused", "loaded"
@@ -50,7 +49,7 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
 def _split_records(uploads: DataFrame) -> DataFrame:
     """Per file, the 1-based ``places`` of the flat columns and its ``records``, null if unreadable."""
     content, header = F.col("content"), F.col("header")
-    files = use_all_cores(uploads, "file_id").withColumn("header", csv_text.fields(csv_text.first_record(content)))
+    files = uploads.withColumn("header", csv_text.fields(csv_text.first_record(content)))
     files = files.withColumn("places", F.array(*(F.array_position(header, column) for column in FLAT_COLUMNS)))
     readable = (F.array_min("places") > 0) & csv_text.is_well_formed(content, F.size(header))
     files = files.select("file_id", "places", F.when(readable, csv_text.records(content)).alias("records"))

@@ -57,7 +57,8 @@ def responder_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_responder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline difference between melanoma responders and non-responders per study, and pooled."""
     tables = Store(spark, data_dir).tables()
-    return comparisons.pooled_effects(baselines(tables.samples, assessed(tables.subjects)).join(tables.projects, "project_id"))
+    patients = baselines(tables.samples, assessed(tables.subjects))
+    return comparisons.pooled_effects(patients.join(tables.projects, "project_id"))
 
 
 def matched_responder_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ from cytolake.jobs.dashboard import PER_COHORT, export_downloads, refresh_dashbo
 from cytolake.operators.browsing import facets, page_index, page_rows
 from cytolake.operators.cohort_sizes import attrition, overlap, selection_cube
 from cytolake.operators.cohorts import Cohort, cohort_members, cohort_samples
+from cytolake.operators.distributions import box_outliers
 from cytolake.operators.frequencies import wide_counts
 from cytolake.operators.responders import dashboard_panels, response_counts
 from cytolake.operators.sketches import approximate_quartiles
 from cytolake.operators.summaries import population_summary
 from cytolake.operators.trends import boxes_over_time
+from cytolake.schema import TIME
 from cytolake.sources.inputs import read_cohorts
 from cytolake.sources.scratch import new_location
 from cytolake.sources.store import Store, Tables
@@ -54,6 +56,11 @@ def cohort_box_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes_over_time(cohort_samples(*_inputs(spark, data_dir)), PER_COHORT)
 
 
+def cohort_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples beyond the whiskers of each saved cohort's box plots over time."""
+    return box_outliers(cohort_samples(*_inputs(spark, data_dir)), [*PER_COHORT, "population", TIME, "response"])
+
+
 def cohort_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved cohort's subjects: those with at least one matching sample."""
     members = cohort_members(*_inputs(spark, data_dir))

@@ -13,6 +13,7 @@ from cytolake.jobs.incremental import PublishedMedians, median_moves, refresh_fr
 from cytolake.jobs.load import backfill_responses, load, load_uploads
 from cytolake.operators.cleaning import clean, coerce_numbers, loadable_rows
 from cytolake.operators.frequencies import FREQUENCY_COLUMNS
+from cytolake.operators.hierarchy import project_holdings
 from cytolake.operators.normalize import entity_rows, mark_added, new_rows, subject_versions
 from cytolake.operators.uploads import upload_records
 from cytolake.schema import (
@@ -134,16 +135,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(InterruptedError):
             load(flat, store, quarantine, sample_commits=2, on_commit=_stop_after(last_written))
     load(flat, store, quarantine)
-
-    tables = store.tables()
-    cells = " + ".join(f"coalesce({name}, 0)" for name in POPULATIONS)
-    drawn = tables.samples.groupBy("subject_id").agg(F.count("*").alias("draws"), F.expr(f"sum({cells}) as cells"))
-    holdings = (
-        tables.subjects.join(drawn, "subject_id", "left")
-        .groupBy("project_id")
-        .agg(F.count("*").alias("subject_count"), F.sum("draws").alias("sample_count"), F.sum("cells").alias("cell_sum"))
-    )
-    return tables.projects.join(holdings, "project_id", "left").fillna(0)
+    return project_holdings(store.tables())
 
 
 def backfill_late_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,5 +73,5 @@ def sample_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of single missing counts, and of held-out known counts to judge them by."""
+    """Estimates of single missing counts, and of held-out known counts that show their accuracy."""
     return impute_counts(Store(spark, data_dir).read(SAMPLE))

@@ -14,7 +14,7 @@ from cytolake.operators.frequencies import frequencies
 from cytolake.operators.hierarchy import known_samples, roster, sample_view
 from cytolake.operators.summaries import population_summary, subset_mean
 from cytolake.operators.trends import medians_over_time, rank_trend_gaps
-from cytolake.schema import ENTITIES, POPULATIONS, PROJECT, SAMPLE, SUBJECT, TIME, Entity
+from cytolake.schema import ENTITIES, PROJECT, SAMPLE, SUBJECT, Entity
 from cytolake.sources.exports import write_parquet
 from cytolake.sources.scratch import new_location
 from cytolake.sources.store import Store
@@ -77,10 +77,14 @@ def melanoma_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_outliers(_melanoma_samples(spark, data_dir), batch.BOX_KEYS)
 
 
+def melanoma_time_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples beyond the whiskers of the melanoma box plots over time."""
+    return box_outliers(_melanoma_samples(spark, data_dir), batch.BOX_KEYS_OVER_TIME)
+
+
 def melanoma_frequencies_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the melanoma frequency table with a slice per study, and return what reads back."""
-    rows = frequencies(_melanoma_samples(spark, data_dir), ["project_name", "response", TIME])
-    return batch.write_by_study(rows, new_location(spark, "melanoma"))
+    return batch.export_frequencies_by_study(_melanoma_samples(spark, data_dir), new_location(spark, "melanoma"))
 
 
 def melanoma_responder_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,3 @@
-WITH sorted AS (
-    SELECT cohort_id, population, time_from_treatment_start, response,
-           count(*) AS n, list(hundredths ORDER BY hundredths) AS v
-    FROM matched_cells
-    WHERE time_from_treatment_start IS NOT NULL AND response IS NOT NULL AND hundredths IS NOT NULL
-    GROUP BY ALL
-), boxes AS (
-    SELECT *,
-           [v[floor(r)::INT] + (r - floor(r)) * (v[ceil(r)::INT] - v[floor(r)::INT])
-            FOR r IN [least(greatest(n * p + 0.5, 1), n) FOR p IN [0.25, 0.5, 0.75]]] AS q,
-           q[1] - 1.5 * (q[3] - q[1]) AS low,
-           q[3] + 1.5 * (q[3] - q[1]) AS high
-    FROM sorted
-)
 SELECT cohort_id, population, time_from_treatment_start, response,
        dense_rank() OVER (
            PARTITION BY cohort_id ORDER BY time_from_treatment_start NOT IN (0, 10, 20), time_from_treatment_start
@@ -20,4 +6,4 @@ SELECT cohort_id, population, time_from_treatment_start, response,
        least(list_min([x FOR x IN v IF x >= low]), q[1]) / 100 AS lower_whisker,
        greatest(list_max([x FOR x IN v IF x <= high]), q[3]) / 100 AS upper_whisker,
        len([x FOR x IN v IF x < low OR x > high]) AS n_outliers
-FROM boxes
+FROM cohort_boxes

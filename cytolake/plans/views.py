@@ -101,7 +101,8 @@ def treated_melanoma_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treated_melanoma_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The treated melanoma cohort's subjects per study and response, with the totals over studies."""
-    return with_totals(response_counts(treated_melanoma_subjects(spark, data_dir))).fillna({"project_name": ALL_STUDIES})
+    counts = response_counts(treated_melanoma_subjects(spark, data_dir))
+    return with_totals(counts).fillna({"project_name": ALL_STUDIES})
 
 
 def melanoma_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def opening_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_page_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caption of that page: how many rows and pages there are, and which rows it shows."""
-    size = default_cohort_samples(spark, data_dir).agg(F.count("*").alias("sample_count"), F.lit(1).cast("bigint").alias("page"))
+    size = default_cohort_samples(spark, data_dir).agg(F.count("*").alias("sample_count"), F.expr("1L as page"))
     return with_page_bounds(size).select("row_count", "total_pages", "first_row", "last_row")
 
 

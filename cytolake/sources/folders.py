@@ -32,9 +32,20 @@ class Folder:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def create_until_exit(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+
+class TemporaryFolder(Folder):
+    """A folder that is created here and now, and removed when the application ends at the latest.
+
+    It refuses a path that exists, so it can never remove anything but its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
         self._files.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        self._files.delete(self._handle, True)
+        self._files.cancelDeleteOnExit(self._handle)

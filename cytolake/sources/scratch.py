@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytolake.sources.folders import Folder
+from cytolake.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without the setting."""
@@ -40,8 +44,24 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and it tells the planner
     the table's real size. The files go when the application ends.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, new_location(spark, "staged"))
-    folder.create_until_exit()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write_into(_new_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A ``stage`` whose files go at the end of the block, for work that a long-lived application repeats."""
+    folder = _new_folder(spark)
+    try:
+        yield lambda rows: _write_into(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, new_location(spark, "staged"))
+
+
+def _write_into(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{unique_name('table')}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

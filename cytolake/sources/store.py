@@ -45,6 +45,9 @@ class Store:
         latest = revisions.latest()
         return f"{self.root}/{entity.table}.parquet" if latest is None else revisions.location(latest)
 
+    def has(self, entity: Entity) -> bool:
+        return Folder(self.spark, self.location(entity)).exists()
+
     def read(self, entity: Entity) -> DataFrame:
         return self.spark.read.schema(entity.schema).parquet(self.location(entity))
 
@@ -53,9 +56,9 @@ class Store:
 
     def create(self, entities: Sequence[Entity] = ENTITIES) -> None:
         """Create the tables that are absent, empty but typed. Existing tables keep their rows."""
-        for entity in entities:
-            if not Folder(self.spark, self.location(entity)).exists():
-                self.append(entity, self.spark.range(0).select().to(entity.schema))
+        no_rows = self.spark.range(0).select()
+        absent = [entity for entity in entities if not self.has(entity)]
+        run_together(self.spark, {each: partial(self.append, each, no_rows.to(each.schema)) for each in absent})
 
     def append(self, entity: Entity, rows: DataFrame) -> None:
         """Add ``rows`` as they are. Keeping keys unique is the task of the load."""
@@ -65,10 +68,18 @@ class Store:
         """Swap the table for ``rows``. If this stops part-way, readers still get the old table."""
         self._revisions(entity).publish(rows.select(entity.columns).to(entity.schema))
 
+    def compact(self) -> None:
+        """Rewrite the tables in key order, to merge the many small files that frequent loads leave.
+
+        Each file then covers one range of ids, so a scan for certain ids can skip the others.
+        """
+        for entity in ENTITIES:
+            self.replace(entity, self.read(entity).orderBy(entity.key))
+
     def working_copy(self, entities: Sequence[Entity] = ENTITIES) -> Store:
         """A copy in the shared scratch folder, on which a change can be tried out."""
         copy = Store(self.spark, new_location(self.spark, "store"))
-        run_together(self.spark, {each.table: partial(copy.append, each, self.read(each)) for each in entities})
+        run_together(self.spark, {each: partial(copy.append, each, self.read(each)) for each in entities})
         return copy
 
     def register(self, database: str) -> None:

@@ -24,18 +24,20 @@ class Inbox:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        self.spark = spark
+        self.pending, self.delivered = f"{root}/pending", f"{root}/delivered"
+        Folder(spark, self.delivered).create()
 
     def stream(self, schema: StructType) -> DataFrame:
-        Folder(self.spark, f"{self.root}/delivered").create()
-        return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{self.root}/delivered")
+        return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.delivered)
 
     def prepare(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.root}/pending/{name}")
+        """Write a delivery where the stream doesn't see it yet."""
+        rows.write.parquet(f"{self.pending}/{name}")
 
     def release(self, name: str) -> None:
-        Folder(self.spark, f"{self.root}/delivered").create()
-        Folder(self.spark, f"{self.root}/pending/{name}").move_to(Folder(self.spark, f"{self.root}/delivered/{name}"))
+        """Hand a prepared delivery to the stream in one step."""
+        Folder(self.spark, f"{self.pending}/{name}").move_to(Folder(self.spark, f"{self.delivered}/{name}"))
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         self.prepare(name, rows)

@@ -26,7 +26,7 @@ from cytolake.sources.store import Store
 from cytolake.sources.versions import VersionedTable
 from cytolake.streaming.sinks import BatchLog, RunningAggregate
 from cytolake.streaming.state import first_arrivals
-from cytolake.study import BASELINE_TIME, MELANOMA, PLANNED_TIMES
+from cytolake.study import MELANOMA, PLANNED_TIMES
 
 LATE_AFTER_HOURS = 168
 
@@ -180,18 +180,15 @@ class VisitCompletion(StreamJob):
     def _announce(self, samples: DataFrame, batch_id: int) -> None:
         arrived = self.visits.append(self._earliest(samples, "cd4"), batch_id)
         history = self.visits.read().join(arrived, self.SERIES, "left_semi")
-
-        def cd4_at(time: int) -> str:
-            return f"max(if({TIME} = {time}, cd4, null))"
-
+        baseline, *later = (f"max(if({TIME} = {time}, cd4, null))" for time in PLANNED_TIMES)
         series = (
             self._earliest(history, "cd4", "batch")
             .groupBy(self.SERIES)
             .agg(
                 F.expr(f"count(*) = {len(PLANNED_TIMES)} and max(batch) = {batch_id}").alias("just_completed"),
                 F.max("src_row").alias("completed_src_row"),
-                F.expr(f"{cd4_at(BASELINE_TIME)} / 100 as cd4_baseline"),
-                *(F.expr(f"({cd4_at(time)} - {cd4_at(BASELINE_TIME)}) / 100 as delta_{time}") for time in PLANNED_TIMES[1:]),
+                F.expr(f"{baseline} / 100 as cd4_baseline"),
+                *(F.expr(f"({cd4} - {baseline}) / 100 as delta_{time}") for time, cd4 in zip(PLANNED_TIMES[1:], later)),
             )
         )
         self.completed.append(series.where("just_completed").drop("just_completed"), batch_id)

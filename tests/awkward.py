@@ -15,9 +15,12 @@ from cytolake.schema import FLAT_COLUMNS, POPULATIONS, TIME
 from tests.support import MONDAY, cohort, csv_text, line, project, sample, subject, upload
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
-ODD_TEXTS = [None, "", "All", "N/A", "none", " padded ", 'a, "b"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "#1", "黒色腫"]
-ODD_NUMBERS = [None, "", "NA", " 7 ", "7.", "+7", "70E-1", "-0", ".5", "1e30", "1e999", "7f", "7\n", "inf", "0x1F", "７", "-"]
-ODD_NAMES = [None, "NULL", "{0}", "{0}{0}7", "7", "{0}007", "{0} 7\t", "7{0}", "{0}-7", "{0}7.0", "{0}7\n", "{0}" + str(2**63)]
+ODD_TEXTS = [None, "", "All", "N/A", "none", " padded "]
+ODD_TEXTS += ['a, "b"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "#1", "黒色腫"]
+ODD_NUMBERS = [None, "", "NA", " 7 ", "7.", "+7", "70E-1", "-0", ".5"]
+ODD_WHOLE_NUMBERS = [*ODD_NUMBERS, "1e30", "1e999", "7f", "7\n", "inf", "0x1F", "７", "-"]
+ODD_NAMES = [None, "NULL", "{0}", "{0}{0}7", "7", "{0}007", "{0} 7\t", "7{0}", "{0}-7", "{0}7.0", "{0}7\n"]
+ODD_NAMES += ["{0}" + str(HIGHEST + 1)]
 COPIED = (100.0, 200.0, 300.0, 150.0, 250.0)
 ODD_COUNTS = [
     (0.0, 0.0, 0.0, 0.0, 0.0),
@@ -51,10 +54,10 @@ def awkward_tables(seed=7):
             cohort(5, page=LOWEST, min_age=70, max_age=60),
             cohort(6, project_names=["prj10", None, "prj1", "prj10", "nowhere"], page=2),
             cohort(7, project_names=[None]),
-            cohort(8, condition="melanoma", treatment="miraclib", response="yes", sample_type="PBMC", time_point=0, sex="M"),
+            cohort(8, condition="melanoma", treatment="miraclib", response="yes", sample_type="PBMC", time_point=0),
             cohort(9, condition="N/A"),
             cohort(10, sample_type="", min_age=0),
-            cohort(11, time_point=7, project_names=["031 ", "prj2"]),
+            cohort(11, time_point=7, project_names=["031 ", "prj2"], sex="M"),
         ],
     }
 
@@ -78,7 +81,8 @@ def _subject(random, subject_id):
 
 
 def _counts(random):
-    return _mostly(random, [COPIED, *([float(random.randint(1, 6) * 40) for _ in POPULATIONS] for _ in "ab")], ODD_COUNTS)
+    coarse = [[random.randint(1, 6) * 40.0 for _ in POPULATIONS] for _ in range(2)]
+    return _mostly(random, [COPIED, *coarse], ODD_COUNTS)
 
 
 def _sample(random, sample_id):
@@ -102,11 +106,11 @@ def _line(random, src_row, dirt=0.05):
         project=name("prj", random.choice([1, 1, 2, 7, 40])),
         subject=name("sbj", random.choice([1, random.randint(80, 110), random.randint(80, 110)])),
         sample=name("sample", _mostly(random, range(900), [5000], 0.3)),
-        age=_mostly(random, ["60", "60.0", "61"], ODD_NUMBERS, 2 * dirt),
+        age=_mostly(random, ["60", "60.0", "61"], ODD_WHOLE_NUMBERS, 2 * dirt),
         sample_type=_mostly(random, ["PBMC"], ["WB", *ODD_TEXTS]),
         note=random.choice(ODD_TEXTS),
-        **{TIME: _mostly(random, ["0", "7", "14"], ODD_NUMBERS, 2 * dirt)},
-        **{column: _mostly(random, [str(count)], ODD_NUMBERS[:9], 0.03) for column, count in zip(POPULATIONS, _counts(random))},
+        **{TIME: _mostly(random, ["0", "7", "14"], ODD_WHOLE_NUMBERS, 2 * dirt)},
+        **{each: _mostly(random, [str(n)], ODD_NUMBERS, 0.03) for each, n in zip(POPULATIONS, _counts(random))},
         **_traits(random),
     )
 
@@ -115,4 +119,5 @@ def _file(random):
     columns = random.sample([*FLAT_COLUMNS, "note"], _mostly(random, [16], [14]))
     lines = [_line(random, 0, dirt=0.01) for _ in range(random.choice([0, 1, 5, 20]))]
     text = csv_text(lines, columns, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-    return _mostly(random, [""], ["\N{BYTE ORDER MARK}", "\n\r\n"]) + text + _mostly(random, [""], ['"open', "," * 20, "\n"])
+    start = _mostly(random, [""], ["\N{BYTE ORDER MARK}", "\n\r\n"])
+    return start + text + _mostly(random, [""], ['"open', "," * 20, "\n"])

@@ -33,8 +33,8 @@ def project(project_id):
 
 
 def subject(subject_id, **traits):
-    usual = {"project_id": 1, "condition": "melanoma", "age": 60, "sex": "M", "treatment": "miraclib", "response": "yes"}
-    return {"subject_id": subject_id, "subject_name": f"sbj{subject_id}", **usual, **traits}
+    usual = {"condition": "melanoma", "age": 60, "sex": "M", "treatment": "miraclib", "response": "yes"}
+    return {"subject_id": subject_id, "project_id": 1, "subject_name": f"sbj{subject_id}", **usual, **traits}
 
 
 def sample(sample_id, subject_id=1, counts=(100, 200, 300, 150, 250), time=0, sample_type="PBMC"):
@@ -66,16 +66,20 @@ def upload(file_id, content):
     return {"file_id": file_id, "file_name": "counts.csv", "content": content}
 
 
+def arrow_table(name, rows):
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
+
+
 def table(spark, name, rows):
     """The dicts in ``rows`` as a DataFrame with the schema of the table ``name``."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])))
+    return spark.createDataFrame(arrow_table(name, rows))
 
 
 def write_data_folder(folder, **tables):
     """Write all six tables, empty unless their rows are given, and return the folder's path."""
     Path(folder).mkdir(exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema)), f"{folder}/{name}.parquet")
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, ())), f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -109,7 +113,8 @@ def data_files(folder):
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table):
     """Equal columns, types and rows in any order. Doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]

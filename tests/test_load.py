@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -48,10 +50,10 @@ def test_registered_tables_answer_sql_and_follow_the_store(spark, store, load_li
 
 def test_first_line_wins_whole_and_stored_rows_win_over_it(store, load_lines):
     load_lines([line(9, sample="sample4", response="no"), line(2, sample="sample004", response="NA", b_cell="oops")])
-    added = load_lines([line(1, sample="4", project="prj2")])
+    load_lines([line(1, sample="4", project="prj2")])
     assert tuples(store.read(SAMPLE), "sample_id", "sample_name", "b_cell") == [(4, "sample004", None)]
     assert tuples(store.read(SUBJECT), "project_id", "response") == [(1, None)]
-    assert [rows.count() for rows in added.values()] == [1, 0, 0]
+    assert sizes(store) == [2, 1, 1]
 
 
 def test_second_load_adds_nothing_and_rewrites_nothing(store, load_lines):
@@ -63,6 +65,22 @@ def test_second_load_adds_nothing_and_rewrites_nothing(store, load_lines):
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
+def test_load_leaves_no_scratch_files(spark, load_lines):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    load_lines([line(1)])
+    assert set(shared.iterdir()) == before
+
+
+def test_compaction_merges_files_and_keeps_every_row(store, load_lines):
+    for number in (3, 1, 2):
+        load_lines([line(number)])
+    rows = tuples(store.read(SAMPLE))
+    store.compact()
+    assert len(store.read(SAMPLE).inputFiles()) == 1
+    assert list(map(tuple, store.read(SAMPLE).collect())) == rows
+
+
 def test_unloadable_lines_are_quarantined_unchanged(spark, store, load_lines, tmp_path):
     faulty = [line(2, subject="SBJ2", age="60.5", note="both\nwrong"), line(3, sample="NA")]
     load_lines([line(1), *faulty])
@@ -70,10 +88,10 @@ def test_unloadable_lines_are_quarantined_unchanged(spark, store, load_lines, tm
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine")) == tuples(table(spark, "cell_counts", faulty))
 
 
-def test_strict_load_adds_nothing_if_any_line_is_unloadable(store, load_lines):
+def test_strict_load_writes_nothing_if_any_line_is_unloadable(store, load_lines):
     with pytest.raises(UnloadableInput, match="1 lines"):
         load_lines([line(1), line(2, project="project")], strict=True)
-    assert sizes(store) == [0, 0, 0]
+    assert not any(map(store.has, ENTITIES))
 
 
 def test_load_that_fails_after_any_commit_is_finished_by_the_next(store, load_lines):

@@ -133,8 +133,8 @@ def mixed_deviance(rows, values, parameters):
     time, responded = rows[TIME].to_numpy(), (rows.response == "yes").to_numpy()
     residuals, deviance = values - with_intercept(time, responded, responded * time) @ coefficients, 0
     for members in rows.groupby("subject_id").indices.values():
-        covariance = subject_var + residual_var * np.eye(len(members))
-        deviance += np.linalg.slogdet(covariance)[1] + residuals[members] @ np.linalg.solve(covariance, residuals[members])
+        own, covariance = residuals[members], subject_var + residual_var * np.eye(len(members))
+        deviance += np.linalg.slogdet(covariance)[1] + own @ np.linalg.solve(covariance, own)
     return deviance
 
 
@@ -150,7 +150,8 @@ def test_no_nudge_improves_the_mixed_models_likelihood(case):
         best = np.array(fit[3:])
         least = mixed_deviance(rows, values, best)
         nudges = np.diag(1e-4 * np.maximum(np.abs(best), 1))
-        assert all(mixed_deviance(rows, values, each) >= least - 1e-9 for each in best + [*nudges, *-nudges] if each[4] >= 0)
+        allowed = [each for each in best + [*nudges, *-nudges] if each[4] >= 0]
+        assert all(mixed_deviance(rows, values, each) >= least - 1e-9 for each in allowed)
 
 
 @pytest.mark.parametrize(
@@ -164,7 +165,8 @@ def test_no_nudge_improves_the_mixed_models_likelihood(case):
 )
 def test_mixed_model_without_a_unique_maximum_has_no_rows(spark, times, responses):
     random = np.random.default_rng(0)
-    samples = [sample(10 * n + i, n, random.uniform(1, 9, 5), time) for n in range(12) for i, time in enumerate(times(n))]
+    draws = [(n, time) for n in range(12) for time in times(n)]
+    samples = [sample(i, n, random.uniform(1, 9, 5), time) for i, (n, time) in enumerate(draws)]
     subjects = table(spark, "subjects", [subject(n, response=responses[n % 2]) for n in range(12)])
     assert fit_trends(table(spark, "samples", samples), assessed(subjects)).isEmpty()
 
@@ -184,7 +186,8 @@ def test_clusters_are_settled_and_as_tight_as_the_best_of_ten_runs(case):
     assert [row[:2] for row in found] == list(zip(rows.subject_id, rows.sample_id))
     places, numbers = shares_of(rows), np.array([row[2] for row in found])
     assert pd.unique(numbers).tolist() == [1, 2, 3, 4]
-    distances = np.linalg.norm(places[:, None] - [places[numbers == each].mean(axis=0) for each in (1, 2, 3, 4)], axis=2)
+    means = [places[numbers == each].mean(axis=0) for each in (1, 2, 3, 4)]
+    distances = np.linalg.norm(places[:, None] - means, axis=2)
     own = distances[np.arange(len(places)), numbers - 1]
     np.testing.assert_allclose([row[3] for row in found], own, rtol=1e-9, atol=1e-9)
     assert (own <= distances.min(axis=1)).mean() >= 0.99
@@ -232,7 +235,8 @@ def test_every_usable_sample_gets_a_type(case):
 
 
 def test_type_prediction_is_as_good_as_plain_regression(spark, trial_dir):
-    rows = fetch(trial_dir, f"SELECT * FROM totalled_samples WHERE total_count <> 0 AND sample_type IN {SPECIMEN_TYPES}")
+    labelled = f"SELECT * FROM totalled_samples WHERE total_count <> 0 AND sample_type IN {SPECIMEN_TYPES}"
+    rows = fetch(trial_dir, labelled)
     found = rows.merge(frame(modelling.sample_type_prediction(spark, trial_dir)))
     scores = [held_out_log_odds(rows, (rows.sample_type == each).to_numpy(), found.fold) for each in SPECIMEN_TYPES]
     plain = np.array(SPECIMEN_TYPES)[np.argmax(scores, axis=0)]

@@ -36,7 +36,7 @@ def store(spark, tmp_path):
     store = Store(spark, tmp_path / "store")
     store.append(PROJECT, table(spark, "projects", [project(1)]))
     store.append(SUBJECT, table(spark, "subjects", [subject(1), subject(3, project_id=2), subject(4, response=None)]))
-    store.append(SAMPLE, table(spark, "samples", [sample(n, n, (10.0 * n, 100 - 10.0 * n, 0, 0, 0)) for n in range(1, 5)]))
+    store.append(SAMPLE, table(spark, "samples", [sample(n, n, (n, 10 - n, 0, 0, 0)) for n in range(1, 5)]))
     return store
 
 
@@ -52,7 +52,8 @@ def test_other_tools_can_read_the_exported_store(spark, awkward_dir, tmp_path):
 def test_downloads_are_sorted_across_files_and_replace_earlier_ones(strained, awkward_dir, tmp_path):
     tables = Store(strained, awkward_dir).tables()
     export_downloads(tables, table(strained, "cohorts", [cohort(99)]), str(tmp_path))
-    export_downloads(tables, table(strained, "cohorts", [cohort(1), cohort(2, sex="F"), cohort(3, sex="?")]), str(tmp_path))
+    cohorts = [cohort(1), cohort(2, sex="F"), cohort(3, sex="?")]
+    export_downloads(tables, table(strained, "cohorts", cohorts), str(tmp_path))
     assert sorted(path.name for path in tmp_path.glob("cohort_id=*")) == ["cohort_id=1", "cohort_id=2"]
     parts = csv_parts(tmp_path / "cohort_id=1")
     assert len(parts) > 1 and all(part[0] == list(FREQUENCY_COLUMNS) for part in parts)
@@ -70,7 +71,8 @@ def test_dashboard_sections_hold_the_rows_of_their_queries(spark, awkward_dir, t
     store = Store(spark, awkward_dir)
     refresh_dashboard(store, table(spark, "cohorts", [cohort(99)]), str(tmp_path))
     refresh_dashboard(store, read_cohorts(spark, awkward_dir), str(tmp_path))
-    for name in ("filter_options", "cohort_summary", "cohort_page_rows", "cohort_box_by_time", "cohort_responder_panels"):
+    sections = ["filter_options", "cohort_summary", "cohort_page_rows", "cohort_box_by_time", "cohort_responder_panels"]
+    for name in sections:
         assert_same_rows(pq.read_table(tmp_path / name), run_sql(awkward_dir, statement(name)))
 
 
@@ -108,5 +110,5 @@ def test_medians_take_in_samples_once_their_parents_and_response_arrive(spark, s
 
     files = data_files(tmp_path / "medians")
     assert refreshed() == final and data_files(tmp_path / "medians") == files
-    store.replace(SAMPLE, store.read(SAMPLE).coalesce(1))
+    store.compact()
     assert refreshed() == final

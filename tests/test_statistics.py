@@ -90,7 +90,7 @@ def test_permutation_test_agrees_with_shuffling_the_subjects(case):
 
 def test_permutation_test_counts_ties_like_the_full_enumeration(spark):
     studies = {1: [10, 0, 0, 30], 2: [500, 500, 520]}
-    rows = [(study, "b_cell", float(change), i == 0) for study, each in studies.items() for i, change in enumerate(each)]
+    rows = [(key, "b_cell", float(change), i == 0) for key in studies for i, change in enumerate(studies[key])]
     changes = spark.createDataFrame(pd.DataFrame(rows, columns=["project_id", "population", "change", "responded"]))
     total = sum(map(sum, studies.values()))
     gaps = [abs(Fraction(sum(chosen), 2) - Fraction(total - sum(chosen), 5)) for chosen in product(*studies.values())]
@@ -127,12 +127,14 @@ def test_pairs_use_up_the_smaller_side_of_every_stratum(case):
 
 
 def test_draw_takes_a_tenth_of_every_stratum_rounded_up(case):
-    select = "SELECT subject_id, project_id, response, count(sample_id) FROM subjects LEFT JOIN samples USING (subject_id)"
-    known = {row["subject_id"]: tuple(row.values())[1:] for row in run_sql(case[1], f"{select} GROUP BY ALL").to_pylist()}
+    select = """SELECT subject_id, project_id, response, count(sample_id)
+        FROM subjects LEFT JOIN samples USING (subject_id) GROUP BY ALL"""
+    known = {row["subject_id"]: tuple(row.values())[1:] for row in run_sql(case[1], select).to_pylist()}
     strata = [each[:2] for each in known.values()]
     drawn = tuples(analyses.stratified_subject_sample(*case))
     sizes = {stratum: strata.count(stratum) for stratum in set(strata)}
-    assert {row[:4] for row in drawn} == {(*key, i + 1, n) for key, n in sizes.items() for i in range(math.ceil(n / 10))}
+    places = {(*key, i + 1, n) for key, n in sizes.items() for i in range(math.ceil(n / 10))}
+    assert {row[:4] for row in drawn} == places
     assert all(known[row[4]] == (*row[:2], row[5]) for row in drawn)
     assert len({row[4] for row in drawn}) == len(drawn)
 
@@ -157,7 +159,8 @@ def test_approximate_quartiles_are_within_their_rank_error(case):
         assert (*row[:4], row[7]) == (*key, n, values.min(), values.max())
         assert list(row[3:]) == sorted(row[3:])
         for p, quartile in zip((0.25, 0.5, 0.75), row[4:7]):
-            assert (values < quartile).sum() <= (p + 0.002) * n + 1 and (values <= quartile).sum() >= (p - 0.002) * n - 1
+            assert (values < quartile).sum() <= (p + 0.002) * n + 1
+            assert (values <= quartile).sum() >= (p - 0.002) * n - 1
 
 
 def test_subject_counts_are_exact_while_they_fit_the_sketch(case):

@@ -88,7 +88,8 @@ def test_uploaded_sample_is_published_once_in_the_batch_that_brings_it(spark, tm
 
 
 def test_loader_keeps_the_rejects_of_every_batch(spark, tmp_path):
-    inbox, job = Inbox(spark, f"{tmp_path}/inbox"), jobs.StoreLoader(Store(spark, tmp_path / "store"), f"{tmp_path}/job")
+    inbox = Inbox(spark, f"{tmp_path}/inbox")
+    job = jobs.StoreLoader(Store(spark, tmp_path / "store"), f"{tmp_path}/job")
     for number in range(2):
         inbox.deliver(str(number), table(spark, "cell_counts", [line(number, subject="?")]))
         catch_up(job, inbox)

@@ -50,11 +50,13 @@ def test_syntax_from_examples(spark):
         "": [],
     }
     found = tuples(upload_records(table(spark, "count_files", map(upload, range(len(examples)), examples))))
-    assert [[row[2:4] for row in found if row[0] == number] for number in range(len(examples))] == list(examples.values())
+    for file_id, wanted in enumerate(examples.values()):
+        assert [row[2:4] for row in found if row[0] == file_id] == wanted
 
 
 def test_random_text_is_read_as_by_hand(spark):
-    random, pieces = Random(1), ["a", "a", ",", ",", '"', '""', '"x"', "\n", "\r\n", "\r", "NA", "\N{BYTE ORDER MARK}", "😀"]
+    random = Random(1)
+    pieces = ["a", "a", ",", ",", '"', '""', '"x"', "\n", "\r\n", "\r", "NA", "\N{BYTE ORDER MARK}", "😀"]
     contents = [HEADER + "\n" + "".join(random.choices(pieces, k=random.randint(0, 12))) for _ in range(3000)]
     found = upload_records(table(spark, "count_files", map(upload, range(len(contents)), contents)))
     assert tuples(found) == listed(dict(enumerate(map(records_of, contents))))
@@ -103,14 +105,16 @@ def test_files_on_disk_count_in_the_order_of_their_paths(spark, tmp_path):
     contents = {"a 100%.csv": csv_text([line(1)]), "b.csv": "", "c.csv": csv_text([line(2)], FLAT_COLUMNS[::-1])}
     for name, content in contents.items():
         (tmp_path / name).write_text(content, newline="")
-    assert tuples(read_upload_files(spark, str(tmp_path)), "file_id", "content") == list(enumerate(contents.values(), 1))
+    uploads = read_upload_files(spark, str(tmp_path))
+    assert tuples(uploads, "file_id", "content") == list(enumerate(contents.values(), 1))
 
 
 def test_streamed_frequencies_come_from_each_samples_first_sound_record(case):
     winners = {}
     for file_id, records in files_of(case[1]).items():
         for record in records if records and all(map(can_load, records)) else []:
-            winners.setdefault(id_of(record["sample"], "sample"), (file_id, [number_of(record[each]) for each in POPULATIONS]))
+            counts = [number_of(record[name]) for name in POPULATIONS]
+            winners.setdefault(id_of(record["sample"], "sample"), (file_id, counts))
     wanted = []
     for sample_id, (file_id, counts) in winners.items():
         total = None if None in counts else float(np.add.accumulate(counts)[-1])

@@ -68,7 +68,8 @@ def test_subject_stays_in_its_first_project_with_all_its_samples(tables):
 
 
 def test_frequency_export_is_sorted_by_number_and_name(folder):
-    lines = [line for path in data_files(folder / "output/frequency_report") for line in path.read_text().splitlines()[1:]]
+    parts = data_files(folder / "output/frequency_report")
+    lines = [line for path in parts for line in path.read_text().splitlines()[1:]]
     assert [int(line.split(",")[0]) for line in lines[::5]] == [1, 2, 3, 4, 5, 6, 7, 8, 10]
     assert lines[15:21] == [
         "4,800.0,b_cell,1.0,0.12",
