@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.functions.predicates import MISSING
 from cytolake.jobs.batch import run_batch
-from cytolake.jobs.dashboard import COHORT_SECTIONS, refresh_dashboard
+from cytolake.jobs.dashboard import COHORT_SECTIONS, cohort_section, refresh_dashboard
 from cytolake.jobs.load import backfill_responses, load_uploads
 from cytolake.operators.cohorts import Cohort
 from cytolake.operators.constraints import audit
@@ -17,6 +17,7 @@ from cytolake.plans.catalog import named_queries
 from cytolake.schema import CELL_COUNTS, COHORTS, COUNT_FILES, SAMPLE
 from cytolake.session import build_session
 from cytolake.sources.exports import write_csv, write_parquet
+from cytolake.sources.folders import Folder
 from cytolake.sources.inputs import read_flat, read_upload_files
 from cytolake.sources.store import Store
 from cytolake.streaming import jobs
@@ -25,13 +26,15 @@ from cytolake.study import ENROLMENT_AGES, NOT_ASSESSED, PAGE_SIZE
 
 Arguments = argparse.Namespace
 
-STREAM_JOBS: dict[str, Callable[[Store, str], jobs.StreamJob]] = {
+STREAM_JOBS: dict[str, Callable[[SparkSession, str], jobs.StreamJob]] = {
+    "frequencies": jobs.FrequencyFeed,
+    "summary": jobs.PopulationSummary,
+    "responders": jobs.ResponderCounts,
+    "intake": jobs.DailyIntake,
+    "visits": jobs.VisitCompletion,
+}
+STREAM_JOBS_ON_STORE: dict[str, Callable[[Store, str], jobs.StreamJob]] = {
     "load": jobs.StoreLoader,
-    "frequencies": lambda store, folder: jobs.FrequencyFeed(store.spark, folder),
-    "summary": lambda store, folder: jobs.PopulationSummary(store.spark, folder),
-    "responders": lambda store, folder: jobs.ResponderCounts(store.spark, folder),
-    "intake": lambda store, folder: jobs.DailyIntake(store.spark, folder),
-    "visits": lambda store, folder: jobs.VisitCompletion(store.spark, folder),
     "alerts": lambda store, folder: jobs.OutlierAlerts(store.read(SAMPLE), folder),
 }
 
@@ -43,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__.splitlines()[0]}")
         return
-    result = args.run(build_session(args.master, dict(setting.split("=", 1) for setting in args.conf)), args)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    if args.save and Folder(spark, args.save).exists():
+        raise SystemExit(f"{args.save} exists already")
+    result = args.run(spark, args)
     if args.save:
         (write_parquet if args.save.endswith(".parquet") else write_csv)(result, args.save)
     else:
@@ -90,15 +96,23 @@ def _cohort(spark: SparkSession, args: Arguments) -> DataFrame:
         age=None if args.any_age else tuple(args.age),
         sex=args.sex,
     )
-    return COHORT_SECTIONS[args.section](Store(spark, args.store).tables(), cohort, args.page)
+    return cohort_section(Store(spark, args.store).tables(), cohort, args.section, args.page)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job on an inbox: until it has caught up, or for good with --every."""
-    job = STREAM_JOBS[args.job](Store(spark, args.store), args.output)
+    if args.job in STREAM_JOBS:
+        job = STREAM_JOBS[args.job](spark, args.output)
+    elif args.store:
+        job = STREAM_JOBS_ON_STORE[args.job](Store(spark, args.store), args.output)
+    else:
+        raise SystemExit(f"the {args.job} job needs --store")
     schema = COUNT_FILES if isinstance(job, jobs.FrequencyFeed) else CELL_COUNTS
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(Inbox(spark, args.inbox).stream(schema), **trigger).awaitTermination()
+    if not job.has_output():
+        print(f"nothing has arrived in {args.inbox} yet")
+        raise SystemExit
     return job.read()
 
 
@@ -119,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
         options.add_argument("--master", help="Spark master; leave it out under spark-submit")
         options.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-        options.add_argument("--save", metavar="PATH", help="write the whole result: Parquet for *.parquet, else CSV")
+        options.add_argument("--save", metavar="PATH", help="a new folder for the whole result: *.parquet, else CSV")
         return options
 
     batch = command("batch", _batch, "input", "store", "output")
@@ -141,8 +155,9 @@ def _parser() -> argparse.ArgumentParser:
     cohort.add_argument("--any-age", action="store_true", help="switch the age filter off")
     cohort.add_argument("--page", type=int, default=1)
 
-    stream = command("stream", _stream, "inbox", "store", "output")
-    stream.add_argument("job", choices=STREAM_JOBS)
+    stream = command("stream", _stream, "inbox", "output")
+    stream.add_argument("job", choices=[*STREAM_JOBS_ON_STORE, *STREAM_JOBS])
+    stream.add_argument("--store", metavar="PATH", help=f"needed by {' and '.join(STREAM_JOBS_ON_STORE)}")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
 
     command("query", _query, "data").add_argument("name", choices=named_queries(), metavar="NAME")

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytolake.jobs.batch import write_outputs
 from cytolake.operators.browsing import facets, one_page, page_rows, with_page_bounds
-from cytolake.operators.cohort_sizes import cohort_sizes
-from cytolake.operators.cohorts import Cohort, cohort_members, cohort_samples, match_filters, saved_filters
+from cytolake.operators.cohorts import Cohort, cohort_members, cohort_samples, match_samples
 from cytolake.operators.frequencies import sorted_frequencies, wide_counts
 from cytolake.operators.hierarchy import sample_view
 from cytolake.operators.responders import dashboard_panels, response_counts
-from cytolake.operators.summaries import population_summary
+from cytolake.operators.summaries import population_moments, population_summary, summary_of
 from cytolake.operators.trends import boxes_over_time
 from cytolake.session import cached
 from cytolake.sources.exports import write_csv, write_parquet
@@ -22,16 +21,25 @@ from cytolake.sources.store import Store, Tables
 
 PER_COHORT = ("cohort_id",)
 SIZE_COLUMNS = ("cohort_id", "sample_count", "subject_count", "row_count", "total_pages", "first_row", "last_row")
+COHORT_SECTIONS = ("summary", "counts", "download", "page", "boxes", "panels")
 
-# Each section for one cohort chosen on the spot, from the tables, the cohort and the page asked for.
-COHORT_SECTIONS: dict[str, Callable[[Tables, Cohort, int], DataFrame]] = {
-    "summary": lambda tables, cohort, page: population_summary(cohort.samples(tables)).orderBy("population"),
-    "counts": lambda tables, cohort, page: wide_counts(cohort.samples(tables)),
-    "download": lambda tables, cohort, page: sorted_frequencies(cohort.samples(tables)),
-    "page": lambda tables, cohort, page: one_page(cohort.samples(tables), page),
-    "boxes": lambda tables, cohort, page: boxes_over_time(cohort.samples(tables)),
-    "panels": lambda tables, cohort, page: dashboard_panels(response_counts(cohort.subjects(tables))),
-}
+
+def cohort_section(tables: Tables, cohort: Cohort, section: str, page: int = 1) -> DataFrame:
+    """One of the ``COHORT_SECTIONS`` for a cohort that is chosen on the spot, in the order of its display."""
+    match section:
+        case "summary":
+            return population_summary(cohort.samples(tables)).orderBy("population")
+        case "counts":
+            return wide_counts(cohort.samples(tables))
+        case "download":
+            return sorted_frequencies(cohort.samples(tables))
+        case "page":
+            return one_page(cohort.samples(tables), page)
+        case "boxes":
+            return boxes_over_time(cohort.samples(tables)).orderBy("population", "time_position", "response")
+        case "panels":
+            return dashboard_panels(response_counts(cohort.subjects(tables))).orderBy("panel", F.desc("response"))
+    raise ValueError(f"section must be one of {', '.join(COHORT_SECTIONS)}, not {section!r}")
 
 
 def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFrame:
@@ -41,15 +49,17 @@ def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFram
     """
     tables = store.tables()
     described = sample_view(tables).drop("sample_name", "subject_name", "subject_id", "project_id")
-    with cached(described), cached(cohort_members(tables, cohorts)) as members:
-        samples = match_filters(described, saved_filters(cohorts))
+    samples = match_samples(described, cohorts)
+    moments = population_moments(samples, PER_COHORT)
+    counts = response_counts(cohort_members(tables, cohorts), PER_COHORT)
+    with cached(described), cached(moments), cached(counts):
         sections = {
             "filter_options": lambda: facets(tables),
-            "cohort_summary": lambda: population_summary(samples, PER_COHORT),
+            "cohort_summary": lambda: summary_of(moments, PER_COHORT),
             "cohort_page_rows": lambda: page_rows(samples, cohorts, PER_COHORT),
             "cohort_box_by_time": lambda: boxes_over_time(samples, PER_COHORT),
-            "cohort_responder_panels": lambda: dashboard_panels(response_counts(members, PER_COHORT), PER_COHORT),
-            "cohort_sizes": lambda: with_page_bounds(cohort_sizes(members, cohorts)).select(*SIZE_COLUMNS),
+            "cohort_responder_panels": lambda: dashboard_panels(counts, PER_COHORT),
+            "cohort_sizes": lambda: _sizes(cohorts, moments, counts),
         }
 
         def write_section(name: str, path: str) -> DataFrame:
@@ -62,3 +72,11 @@ def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFram
 def export_downloads(tables: Tables, cohorts: DataFrame, output: str) -> DataFrame:
     """Write each cohort's whole sorted frequency table as CSV under ``output/cohort_id=N``, and read it back."""
     return write_csv(sorted_frequencies(cohort_samples(tables, cohorts), PER_COHORT), output, split_by=PER_COHORT)
+
+
+def _sizes(cohorts: DataFrame, moments: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every cohort's size and paging, read off the small tables behind its summary and its panels."""
+    samples = moments.groupBy("cohort_id").agg(F.max("sample_count").alias("sample_count"))
+    subjects = counts.groupBy("cohort_id").agg(F.sum("subject_count").alias("subject_count"))
+    sizes = cohorts.join(samples, "cohort_id", "left").join(subjects, "cohort_id", "left")
+    return with_page_bounds(sizes.fillna(0, ["sample_count", "subject_count"])).select(*SIZE_COLUMNS)

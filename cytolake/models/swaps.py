@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cytolake.models.components import LOG_RATIOS, with_log_ratios
 from cytolake.models.linear import array_sql, cross_products, mean_and_scatter, steady
-from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.neighbors import nearest
 from cytolake.operators.tuning import filter_in_place
@@ -40,8 +39,8 @@ def detect_swaps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     subjects some stranger always fits, so a match on the profile alone is a lead and no proof.
     """
     columns = ["sample_id", "subject_id", "own_misfit", "owner_id", "owner_misfit"]
-    profiles, offsets = _type_adjusted(known_samples(samples, subjects))
-    centres = stage(_subject_centres(profiles))
+    profiles, offsets = _type_adjusted(samples)
+    centres = stage(_subject_centres(profiles).join(subjects, "subject_id", "left_semi"))
     (spread,) = centres.where(F.col("draws") >= MIN_DRAWS).agg(F.percentile_approx("spread", 0.5)).first()
     noise = max(float(f"{spread or 0:.2g}") / (len(LOG_RATIOS) - 1), MIN_NOISE)
     suspects = stage(_suspects(profiles, centres, offsets, noise))
@@ -51,9 +50,10 @@ def detect_swaps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     by_profile = nearest(suspects.withColumn("query_id", F.col("sample_id")), owners, LOG_RATIOS, k=2).withColumn(
         "other", F.expr("get(filter(nearest, each -> each.point_id != subject_id), 0)")
     )
+    sources = stage(_copy_sources(samples, subjects, suspects))
     copied = "source_id != subject_id"
     proposals = stage(
-        join_lookup(by_profile, _copy_sources(profiles, suspects), POPULATIONS, "left", spread_by="sample_id")
+        join_lookup(by_profile, sources, POPULATIONS, "left", spread_by="sample_id")
         .selectExpr(
             *("sample_id", "subject_id", "own_misfit"),
             f"if({copied}, source_id, other.point_id) as owner_id",
@@ -113,9 +113,9 @@ def _suspects(profiles: DataFrame, centres: DataFrame, offsets: Mapping[int, np.
     return suspects.select("sample_id", "subject_id", "own_misfit", "scale", *LOG_RATIOS, *POPULATIONS)
 
 
-def _copy_sources(profiles: DataFrame, suspects: DataFrame) -> DataFrame:
-    """For the counts of suspects, the lowest subject that has them on an unsuspected sample."""
+def _copy_sources(samples: DataFrame, subjects: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For the counts of suspects, the lowest of the ``subjects`` that has them on an unsuspected sample."""
     wanted = suspects.select(*POPULATIONS).distinct()
-    twins = join_lookup(profiles, wanted, POPULATIONS, "left_semi", spread_by="sample_id")
-    unsuspected = twins.join(suspects, "sample_id", "left_anti")
-    return unsuspected.groupBy(*POPULATIONS).agg(F.min("subject_id").alias("source_id"))
+    twins = join_lookup(samples, wanted, POPULATIONS, "left_semi", spread_by="sample_id")
+    holders = twins.join(suspects, "sample_id", "left_anti").select("subject_id", *POPULATIONS).distinct()
+    return holders.join(subjects, "subject_id").groupBy(*POPULATIONS).agg(F.min("subject_id").alias("source_id"))

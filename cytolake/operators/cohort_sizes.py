@@ -1,4 +1,4 @@
-"""How large cohorts are: on their own, filter by filter, in pairs, and for every possible selection."""
+"""How large cohorts are: filter by filter, in pairs, and for every possible selection."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import in_range, label_nulls
-from cytolake.operators.cohorts import itself_and_any, match_filters, saved_filters
+from cytolake.operators.cohorts import itself_and_any, match_subjects, saved_filters
 from cytolake.schema import SUBJECT_TRAITS, TIME
 from cytolake.sources.store import Tables
 from cytolake.study import ANY_VALUE, ENROLMENT_AGES
@@ -30,14 +30,6 @@ ATTRITION_STEPS = {
 }
 
 
-def cohort_sizes(members: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Every saved cohort with the ``sample_count`` and ``subject_count`` of its ``cohort_members``."""
-    sizes = members.groupBy("cohort_id").agg(
-        F.sum("sample_count").alias("sample_count"), F.count("*").alias("subject_count")
-    )
-    return cohorts.join(sizes, "cohort_id", "left").fillna(0, SIZES)
-
-
 def attrition(tables: Tables, cohorts: DataFrame) -> DataFrame:
     """The samples and subjects left after each filter of each saved cohort.
 
@@ -53,7 +45,8 @@ def attrition(tables: Tables, cohorts: DataFrame) -> DataFrame:
     filters = saved_filters(cohorts.select("*", step).withColumns(so_far), carry=["step"])
     segments = _segments(tables, ["project_name", *SUBJECT_TRAITS])
     sizes = (
-        match_filters(segments, filters, exact=SAMPLE_FILTERS)
+        match_subjects(segments, filters)
+        .where(f"want_sample_type <=> sample_type and want_time <=> {TIME}")
         .groupBy("cohort_id", "step")
         .agg(*(F.sum(size).alias(size) for size in SIZES))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import Missing, all_of, equals, in_range, one_of
 from cytolake.operators.hierarchy import sample_view, subject_view
-from cytolake.schema import SUBJECT_TRAITS, TIME
+from cytolake.schema import TIME
 from cytolake.sources.store import Tables
 from cytolake.study import (
     ANY_VALUE,
@@ -65,15 +65,23 @@ MALE_RESPONDERS_AT_BASELINE = Cohort(
     condition=MELANOMA, treatment=STUDY_DRUG, response=RESPONDER, sample_type=PBMC, time=BASELINE_TIME, sex=MALE
 )
 
-# The filters that ask for one value, and those among them that serve as join keys.
-CHOICES = ("project_name", "condition", "treatment", "response", "sample_type", TIME, "sex")
-_JOIN_KEYS = ("project_name", "condition")
+# SQL for whether a row of `saved_filters` accepts a subject, and whether it accepts one of the subject's samples.
+_ACCEPTS_SUBJECT = f"""
+    want_project_name <=> seek_project_name and want_condition <=> seek_condition
+    and (want_treatment is null or want_treatment = treatment)
+    and (want_response is null or nullif(want_response, '{NOT_ASSESSED}') <=> response)
+    and (want_sex is null or want_sex = sex)
+    and (min_age is null or age between min_age and max_age)
+"""
+_ACCEPTS_SAMPLE = f"""
+    (want_sample_type is null or want_sample_type = sample_type) and (want_time is null or want_time = {TIME})
+"""
 
 
 def saved_filters(cohorts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Saved cohorts as one row per cohort and wanted project.
 
-    The wanted values are in ``want_<column>``, ``min_age`` and ``max_age``. Null means any value.
+    The wanted values are in the ``want_`` columns, ``min_age`` and ``max_age``. Null means any value.
     """
     projects = F.when(F.size("project_names") == 0, F.array(F.lit(None).cast("string"))).otherwise(
         F.array_distinct(F.array_compact("project_names"))
@@ -84,7 +92,7 @@ def saved_filters(cohorts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         *carry,
         F.explode(projects).alias("want_project_name"),
         *(F.nullif(column, F.lit(ANY_VALUE)).alias(f"want_{column}") for column in texts),
-        F.col("time_point").alias(f"want_{TIME}"),
+        F.col("time_point").alias("want_time"),
         "min_age",
         "max_age",
     )
@@ -95,42 +103,36 @@ def itself_and_any(column: str) -> Column:
     return F.expr(f"explode(if({column} is null, array(null), array({column}, null)))")
 
 
-def match_filters(rows: DataFrame, filters: DataFrame, exact: Sequence[str] = ()) -> DataFrame:
-    """Each row once for every row of ``saved_filters`` that accepts it, in one pass over ``rows``.
+def match_subjects(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each row that describes a subject, beside every row of ``saved_filters`` that accepts the subject.
 
-    This is an equi-join. A row looks filters up under its own project and condition and under "any"
-    for each, and the remaining filters are tested on what it finds. The ``exact`` columns already
-    hold a filter setting, with null for off, and have to equal the wanted one.
+    This is one pass and an equi-join. A row looks filters up under its own project and condition and
+    under "any" for each, and the remaining filters are tested on what it finds.
     """
-    tests = ["(min_age is null or age between min_age and max_age)"]
-    for column in CHOICES:
-        if column in _JOIN_KEYS:
-            rows = rows.withColumn(f"seek_{column}", itself_and_any(column))
-            tests.append(f"want_{column} <=> seek_{column}")
-        elif column in exact:
-            tests.append(f"want_{column} <=> {column}")
-        elif column == "response":
-            tests.append(f"(want_response is null or response <=> nullif(want_response, '{NOT_ASSESSED}'))")
-        else:
-            tests.append(f"(want_{column} is null or want_{column} = {column})")
-    helpers = [f"{role}_{column}" for role in ("seek", "want") for column in CHOICES]
-    return rows.join(filters, F.expr(" and ".join(tests))).drop(*helpers, "min_age", "max_age")
+    for column in ("project_name", "condition"):
+        rows = rows.withColumn(f"seek_{column}", itself_and_any(column))
+    return rows.join(filters, F.expr(_ACCEPTS_SUBJECT))
+
+
+def match_samples(described: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each row of a ``sample_view`` once for every saved cohort that it matches, with the ``cohort_id``."""
+    matched = match_subjects(described, saved_filters(cohorts)).where(_ACCEPTS_SAMPLE)
+    return matched.select("cohort_id", *described.columns)
 
 
 def cohort_samples(tables: Tables, cohorts: DataFrame) -> DataFrame:
-    """Per saved cohort and matching sample, the ``cohort_id`` and the columns of ``sample_view``."""
-    return match_filters(sample_view(tables), saved_filters(cohorts))
+    """Per saved cohort, its samples with their subject and project."""
+    return match_samples(sample_view(tables), cohorts)
 
 
 def cohort_members(tables: Tables, cohorts: DataFrame) -> DataFrame:
-    """Per saved cohort and subject with a matching sample, its traits and its ``sample_count`` there.
+    """Per saved cohort, the subjects with at least one matching sample, each once.
 
-    Samples are counted per subject, type and time first, which leaves few rows of any one subject.
+    Samples are reduced to distinct types and times first, which leaves few rows of any one subject.
+    Subjects are shuffled before they multiply by their cohorts, and the semi-join reuses that shuffle.
     """
-    visits = tables.samples.groupBy("subject_id", "sample_type", TIME).agg(F.count("*").alias("draws"))
-    described = visits.join(tables.subjects, "subject_id").join(tables.projects, "project_id")
-    return (
-        match_filters(described, saved_filters(cohorts))
-        .groupBy("cohort_id", "subject_id", "project_name", *SUBJECT_TRAITS)
-        .agg(F.sum("draws").alias("sample_count"))
-    )
+    subjects = subject_view(tables.subjects, tables.projects).repartition("subject_id")
+    visits = tables.samples.selectExpr("subject_id as sampled_id", "sample_type", TIME).distinct()
+    has_sample = F.expr(f"subject_id = sampled_id and {_ACCEPTS_SAMPLE}")
+    members = match_subjects(subjects, saved_filters(cohorts)).join(visits, has_sample, "left_semi")
+    return members.select("cohort_id", *subjects.columns)

@@ -76,7 +76,7 @@ def mixup_groups(loadable: DataFrame, samples: DataFrame) -> DataFrame:
     as linking all pairs would, with one link per claim.
     """
     claim = ["sample_id", "subject_id"]
-    claims = samples.select(claim).union(stage(loadable.select(claim)))
+    claims = samples.select(claim).union(stage(loadable.select(claim).distinct()))
     claimants = claims.groupBy("sample_id").agg(
         F.min("subject_id").alias("lowest"), F.max("subject_id").alias("highest")
     )

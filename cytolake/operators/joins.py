@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import all_of
-from cytolake.operators.tuning import planned_size
+from cytolake.operators.tuning import fits_broadcast, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.cytolake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -40,7 +40,7 @@ def join_lookup(
     hot_keys = _hot_key_hashes(rows, keys)
     if not hot_keys:
         return join(rows, lookup, keys, how)
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     ways = F.when(F.xxhash64(*keys).isin(hot_keys), salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -54,12 +54,6 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return planned_size(table) <= threshold
-
-
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the heaviest keys, judged from a sample. A misjudged key changes speed, not results."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.operators.joins import join_lookup
+from cytolake.operators.tuning import shuffle_partitions
 from cytolake.sources.scratch import stage
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -97,9 +98,8 @@ def most_similar(profiles: DataFrame, axes: Sequence[str], k: int = 5, cell_poin
 
 def _cut_space(places: DataFrame, cell_points: int) -> _MedianCuts:
     """Cuts for at least one cell per shuffle partition, from a sample of at most 2^20 distinct places."""
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = places.count()
-    wanted = SAMPLED_PER_CELL * min(MAX_CELLS, max(partitions, math.ceil(count / cell_points)))
+    wanted = SAMPLED_PER_CELL * min(MAX_CELLS, max(shuffle_partitions(places), math.ceil(count / cell_points)))
     drawn = places.sample(min(1.0, 2 * wanted / max(count, 1)), seed=0).distinct().take(wanted)
     return _MedianCuts(np.array(drawn).reshape(-1, len(places.columns)), SAMPLED_PER_CELL)
 

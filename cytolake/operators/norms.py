@@ -77,7 +77,7 @@ def correlations(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranks = with_ranks(histogram(values, group), group).selectExpr(
         *group, "value as hundredths", "double(2 * at_most - weight - n) as rank"
     )
-    ranked = join_lookup(values, ranks, [*group, "hundredths"], spread_by="sample_id", nulls_match=True)
+    ranked = join_lookup(values, stage(ranks), [*group, "hundredths"], spread_by="sample_id", nulls_match=True)
     wide = ranked.groupBy("sample_id", *keys).agg(
         *(
             F.expr(f"max(if(population = '{name}', {measure}, null)) as {measure}_{name}")

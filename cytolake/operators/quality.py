@@ -12,7 +12,7 @@ from cytolake.functions.cells import is_whole, parse_id, parse_number, unless_mi
 from cytolake.functions.reshape import stack
 from cytolake.operators.frequencies import usable
 from cytolake.operators.joins import join_lookup
-from cytolake.operators.normalize import first_rows, new_rows
+from cytolake.operators.normalize import first_rows
 from cytolake.operators.tuning import filter_in_place
 from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, POPULATIONS, PROJECT, WHOLE_COLUMNS, Entity
 from cytolake.sources.scratch import stage
@@ -111,18 +111,25 @@ def spelling_collisions(loadable: DataFrame, tables: Tables) -> DataFrame:
 
 def missed_updates(loadable: DataFrame, stored: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per id and column, the input lines whose value a load ignores although it differs from the kept one."""
-    parsed = stage(loadable.select("src_row", *dict.fromkeys(name for entity in stored for name in entity.columns)))
+    compared = dict.fromkeys(column for entity in stored for column in (entity.key, *entity.attributes))
+    parsed = stage(loadable.select("src_row", *compared))
     return reduce(DataFrame.union, (_missed_updates(parsed, table, entity) for entity, table in stored.items()))
 
 
 def _missed_updates(loadable: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
-    after_load = stored.unionByName(new_rows(loadable, stored, entity).drop("src_row"))
-    kept = after_load.select(entity.key, *(F.col(column).alias(f"kept_{column}") for column in entity.attributes))
-    lines = loadable.select("src_row", entity.key, *entity.attributes)
-    differs = {column: f"not {column} <=> kept_{column}" for column in entity.attributes}
-    comparisons = [f"'{column}', {test}, kept_{column} is null" for column, test in differs.items()]
+    lines, values = loadable.select("src_row", entity.key, *entity.attributes), F.struct(*entity.attributes)
+    # The only line of a new id is the kept row itself, so most ids need no comparison.
+    kept = (
+        lines.groupBy(entity.key)
+        .agg(F.min_by(values, "src_row").alias("first"), F.count("*").alias("lines"))
+        .join(stored.select(entity.key, values.alias("stored")), entity.key, "left")
+        .where("lines > 1 or stored is not null")
+        .select(entity.key, F.coalesce("stored", "first").alias("kept"))
+    )
+    differs = {column: f"not {column} <=> kept.{column}" for column in entity.attributes}
+    comparisons = [f"'{column}', {test}, kept.{column} is null" for column, test in differs.items()]
     differences = (
-        join_lookup(lines, kept, [entity.key], spread_by="src_row")
+        join_lookup(lines, stage(kept), [entity.key], spread_by="src_row")
         .where(" or ".join(differs.values()))
         .select(
             F.lit(entity.name).alias("entity"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.operators.comparisons import percentages_by_response, response_histogram
+from cytolake.operators.tuning import shuffle_partitions
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,7 +80,7 @@ def permutation_tests(
         response_histogram(changes, [within, "population"], "change")
         .withColumn("seed", _seed_of(seed, within, "population"))
         # The histograms are small for the work they cause, so their partitions must not be merged.
-        .repartition(int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions")), within, "population")
+        .repartition(shuffle_partitions(changes), within, "population")
         .groupBy(within, "population")
         .applyInPandas(
             shuffled_sums,

@@ -58,12 +58,17 @@ def with_statistics(moments: DataFrame, *, rounded: bool) -> DataFrame:
     )
 
 
+def summary_of(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Only the rounded ``STATISTICS`` of a table of moments."""
+    return with_statistics(moments, rounded=True).select(*keys, "population", *STATISTICS)
+
+
 def population_summary(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The dashboard's summary: per population the mean count, and mean, spread and range of the percentage.
 
     Every sample weighs the same. One without percentages still adds its counts to ``avg_count``.
     """
-    return with_statistics(population_moments(samples, keys), rounded=True).select(*keys, "population", *STATISTICS)
+    return summary_of(population_moments(samples, keys), keys)
 
 
 def subset_mean(samples: DataFrame, population: str) -> DataFrame:

@@ -11,6 +11,16 @@ def planned_size(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return planned_size(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(table: DataFrame) -> int:
+    """How many partitions a shuffle of ``table`` has, which is how the session states the cluster's size."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
     """The same rows as ``rows.where(condition)``, with the condition tested on the finished columns.
 

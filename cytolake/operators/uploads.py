@@ -1,7 +1,8 @@
 """Uploaded CSV files, each with its own header, as one flat table.
 
 A file is a row, so it is judged and cut into records within that row. Nothing is shuffled, and the
-same code serves a batch and a stream.
+same code serves a batch and a stream. One task's share of a sender's work is thus bounded by the
+size of a cell. Input that is too large for one belongs in a plain load, where Spark splits it.
 """
 
 from __future__ import annotations
@@ -34,8 +35,7 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
     file and upload it again.
     """
     files = _split_records(uploads)
-    decisive = F.transform(F.transform("records", csv_text.fields), _decisive_values)
-    all_loadable = F.forall(decisive, lambda values: is_loadable(values.getField))
+    all_loadable = F.forall("records", _is_loadable_record)
     status = F.when(F.isnull("records"), UNREADABLE).when(all_loadable, LOADED).otherwise(REFUSED)
     return files.withColumns({"status": status, "record_count": F.array_size("records").cast("bigint")})
 
@@ -66,8 +66,14 @@ def _flat_lines(files: DataFrame, records: Column) -> DataFrame:
     )
 
 
-def _decisive_values(fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in decisive_values(partial(_cell, fields)).items()))
+def _is_loadable_record(record: Column) -> Column:
+    """A lambda can't name intermediate values. Passing them on in one-element arrays computes each only once."""
+
+    def parse(fields: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in decisive_values(partial(_cell, fields)).items()))
+
+    parsed = F.transform(F.array(csv_text.fields(record)), parse)
+    return F.forall(parsed, lambda values: is_loadable(values.getField))
 
 
 def _cell(fields: Column, column: str) -> Column:

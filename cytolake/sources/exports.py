@@ -4,28 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+
+from cytolake.sources.folders import Folder
+
+# Standard CSV: a quote is escaped by doubling it, a backslash is plain text, and nothing is trimmed.
+# Left at its default, the escape of the escape is the NUL character, which would then be lost from the data.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
+}
+# How the names of data files, markers, checksums and unfinished work begin.
+_WRITTEN_BY_SPARK = ("part-", "_", ".part-", "._", ".spark-staging")
 
 
 def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
-    """Write CSV with a header, doubled quotes and untrimmed text, one folder per ``split_by`` value.
+    """Write CSV with a header, one folder per ``split_by`` value.
 
     Every value reads back as it was, except that empty text reads back as null.
     """
-    _replacing(rows, split_by).csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
-    written = rows.sparkSession.read.schema(rows.schema).csv(path, header=True, escape='"', multiLine=True)
-    return written.select(rows.columns)
+    return _replace(rows, path, split_by, "csv", **CSV_DIALECT)
 
 
 def write_parquet(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet, one folder per ``split_by`` value."""
-    _replacing(rows, split_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return _replace(rows, path, split_by, "parquet")
 
 
-def _replacing(rows: DataFrame, split_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that also drops slices which the new rows no longer have, whatever the session says."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*split_by) if split_by else writer
+def _replace(rows: DataFrame, path: str, split_by: Sequence[str], kind: str, **options: str | bool) -> DataFrame:
+    """Replace an earlier output whole, stale slices included, whatever the session's overwrite mode.
+
+    Spark's overwrite empties the folder first, so a path that holds anything else is refused.
+    """
+    spark = rows.sparkSession
+    own = (*_WRITTEN_BY_SPARK, *(f"{column}=" for column in split_by))
+    foreign = [name for name in Folder(spark, path).names() if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+    rows.write.save(path, kind, "overwrite", list(split_by) or None, partitionOverwriteMode="static", **options)
+    written = spark.read.load(path, kind, rows.schema, **options)
+    # The columns that name the folders are read back last.
+    return written.select(rows.columns) if split_by else written

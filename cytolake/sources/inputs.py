@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cytolake.schema import CELL_COUNTS, COHORTS, COUNT_FILES, FLAT_COLUMNS
 from cytolake.session import small_table
+from cytolake.sources.exports import CSV_DIALECT
 from cytolake.sources.scratch import stage
 
 
@@ -35,7 +36,7 @@ def read_flat_csv(spark: SparkSession, path: str, *, multiline: bool = True) ->
     Spark can only split a file among tasks if no field holds a line break. Pass ``multiline=False``
     for large files of which that is known.
     """
-    lines = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    lines = spark.read.options(**CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
     _require_columns(lines, FLAT_COLUMNS, path)
     if "src_row" in lines.columns:
         return lines.withColumn("src_row", F.col("src_row").cast("bigint"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cytolake.sources.exports import write_parquet
 from cytolake.sources.folders import Folder
 
 
@@ -38,7 +39,7 @@ class VersionedTable:
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Write and commit ``rows``, by default as the next version."""
         version = self.next_version() if version is None else version
-        rows.write.mode("overwrite").parquet(self.location(version))
+        write_parquet(rows, self.location(version))
         self.commit(version)
 
     def read(self, schema: StructType | None = None) -> DataFrame:

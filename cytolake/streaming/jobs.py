@@ -22,6 +22,7 @@ from cytolake.operators.responders import response_counts, with_totals
 from cytolake.operators.summaries import STATISTICS, merge_moments, population_moments, with_statistics
 from cytolake.operators.uploads import accepted_rows, judge_uploads
 from cytolake.schema import POPULATIONS, SAMPLE, TIME
+from cytolake.sources.folders import Folder
 from cytolake.sources.store import Store
 from cytolake.sources.versions import VersionedTable
 from cytolake.streaming.sinks import BatchLog, RunningAggregate
@@ -42,9 +43,13 @@ class StreamJob(ABC):
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def has_output(self) -> bool:
+        """Whether any batch has been completed, in this run or an earlier one."""
+        return bool(Folder(self.spark, f"{self.folder}/checkpoint/commits").names())
+
     @abstractmethod
     def read(self) -> DataFrame:
-        """The output so far."""
+        """The output so far, once there is any."""
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...

@@ -40,13 +40,13 @@ class RunningAggregate:
         latest = self.versions.latest()
         if latest is not None and latest > batch_id:
             raise RuntimeError(f"{self.versions.root} is ahead of the stream's checkpoint")
-        if latest == batch_id:
+        if batch_id == 0:
+            self.versions.publish(self.merge(rows), batch_id)
+        elif batch_id == latest:
             # Already merged. The batch must still be computed, or Spark wouldn't commit its state.
             rows.write.format("noop").mode("append").save()
-            return
-        if latest is not None:
-            rows = rows.unionByName(self.versions.read(self.merge(rows).schema), allowMissingColumns=True)
-        self.versions.publish(self.merge(rows), batch_id)
+        else:
+            self.versions.publish(self.merge(rows.union(self.versions.read(rows.schema))), batch_id)
 
     def read(self) -> DataFrame:
         return self.versions.read()

@@ -26,8 +26,9 @@ SAVED_COUNTERPARTS = {
 @pytest.fixture
 def run(spark, tmp_path):
     def saved_result(command):
-        main([*command.split(), "--save", f"{tmp_path}/result.parquet"])
-        return pq.read_table(tmp_path / "result.parquet")
+        result = tmp_path / f"{command.split()[0]}.parquet"
+        main([*command.split(), "--save", str(result)])
+        return pq.read_table(result)
 
     return saved_result
 
@@ -43,6 +44,11 @@ def test_query_prints_its_result(spark, awkward_dir, capsys):
     assert "All Studies" in capsys.readouterr().out
 
 
+def test_result_is_never_saved_over_an_existing_path(spark, awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="exists already"):
+        main(["query", "filter_options", "--data", awkward_dir, "--save", str(tmp_path)])
+
+
 @pytest.mark.parametrize("section", COHORT_SECTIONS)
 def test_cohort_given_by_options_equals_the_same_cohort_saved(run, tmp_path, section):
     saved = cohort(1, project_names=["prj1", "prj10"], condition="melanoma", sample_type="PBMC", min_age=55, page=2)
@@ -53,7 +59,7 @@ def test_cohort_given_by_options_equals_the_same_cohort_saved(run, tmp_path, sec
     assert_same_rows(run(f"cohort {section} --store {folder} {options}"), wanted)
 
 
-def test_uploads_then_backfill_then_batch_then_dashboard(run, awkward_dir, tmp_path):
+def test_a_store_from_first_upload_to_dashboard(run, awkward_dir, tmp_path):
     (tmp_path / "uploads").mkdir()
     (tmp_path / "uploads/site1.csv").write_text(csv_text([line(1, response="")]), newline="")
     (tmp_path / "later.csv").write_text(csv_text([line(2, response="no")]), newline="")
@@ -63,13 +69,19 @@ def test_uploads_then_backfill_then_batch_then_dashboard(run, awkward_dir, tmp_p
     assert run(f"backfill {store} --input {tmp_path}/later.csv")["subject_id"].to_pylist() == [1]
     outputs = run(f"batch {store} --input {tmp_path}/later.csv --output {tmp_path}/reports --strict --single-line")
     assert {"output_name": "samples", "row_count": 2, "null_cells": 0} in outputs.to_pylist()
+    assert set(run(f"compact {store}")["violations"].to_pylist()) == {0}
     sizes = run(f"dashboard {store} --cohorts {awkward_dir}/cohorts.parquet --output {tmp_path}/sections")
-    assert {row["cohort_id"]: row["sample_count"] for row in sizes.to_pylist() if row["sample_count"]} == dict.fromkeys(
-        (1, 2, 4, 6), 2
-    )
+    occupied = {row["cohort_id"]: row["sample_count"] for row in sizes.to_pylist() if row["sample_count"]}
+    assert occupied == {1: 2, 2: 2, 4: 2, 6: 2}
 
 
 def test_stream_catches_up_and_stops(spark, run, tmp_path):
     Inbox(spark, f"{tmp_path}/inbox").deliver("monday", table(spark, "cell_counts", [line(1), line(2)]))
     samples = run(f"stream load --inbox {tmp_path}/inbox --store {tmp_path}/store --output {tmp_path}/job")
     assert sorted(samples["sample_id"].to_pylist()) == [1, 2]
+
+
+def test_stream_on_an_empty_inbox_says_so(run, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stop:
+        run(f"stream summary --inbox {tmp_path}/inbox --output {tmp_path}/job")
+    assert not stop.value.code and "nothing has arrived" in capsys.readouterr().out

@@ -115,9 +115,10 @@ def test_file_order_decides_when_a_csv_is_split_among_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     (tmp_path / "input").mkdir()
+    columns = ["note", "lab no.", "sample_id", *FLAT_COLUMNS[::-1]]
     for name, start in (("a.csv", 0), ("b.csv", 300)):
         lines = [line(0, sample=f"sample{n // 70}", b_cell=str(n), note="x") for n in range(start, start + 300)]
-        (tmp_path / "input" / name).write_text(csv_text(lines, ["note", *FLAT_COLUMNS[::-1]]), newline="")
+        (tmp_path / "input" / name).write_text(csv_text(lines, columns), newline="")
     store = Store(session, tmp_path / "store")
     load(read_flat(session, f"{tmp_path}/input", multiline=False), store, f"{tmp_path}/quarantine")
     assert tuples(store.read(SAMPLE), "sample_id", "b_cell") == [(n, 70.0 * n) for n in range(9)]
@@ -129,6 +130,13 @@ def test_csv_without_a_flat_column_is_refused(spark, tmp_path):
         read_flat(spark, f"{tmp_path}/input.csv")
 
 
+def test_csv_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_text([line(1)]))
+    (tmp_path / "b.csv").write_text(csv_text([line(2)], FLAT_COLUMNS[::-1]))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_flat(spark, str(tmp_path))
+
+
 def test_backfill_fills_only_nulls_and_a_second_run_writes_nothing(spark, store, load_lines):
     load_lines([line(1, response=""), line(2, subject="sbj2", response="no")])
     later = table(spark, "cell_counts", [line(5, response="no"), line(4, response="yes"), line(6, subject="sbj2")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from fractions import Fraction
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,9 @@ from cytolake.jobs.incremental import PublishedMedians, refresh_frequencies
 from cytolake.jobs.load import backfill_responses
 from cytolake.operators.frequencies import FREQUENCY_COLUMNS
 from cytolake.plans.statements import statement
-from cytolake.schema import ENTITIES, PROJECT, SAMPLE, SUBJECT
+from cytolake.schema import DOUBLE, ENTITIES, PROJECT, SAMPLE, STRING, SUBJECT, struct_of
+from cytolake.session import small_table
+from cytolake.sources.exports import write_csv
 from cytolake.sources.inputs import read_cohorts
 from tests.support import assert_same_rows, cohort, data_files, line, project, run_sql, sample, subject, table, tuples
 
@@ -40,6 +43,15 @@ def store(spark, tmp_path):
     return store
 
 
+def test_any_text_and_any_double_survive_a_csv_round_trip(spark, tmp_path):
+    random = Random(0)
+    characters = 'ab ,"\'\\#\t\r\n\0\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}é😀'
+    texts = ["".join(random.choices(characters, k=random.randint(1, 6))) for _ in range(4000)] + ["x\n" * 10**6]
+    rows = [(text, random.uniform(-1, 1) * 10.0 ** random.randint(-320, 308), text) for text in texts]
+    written = write_csv(small_table(spark, rows, struct_of(first=STRING, number=DOUBLE, last=STRING)), str(tmp_path))
+    assert set(tuples(written)) ^ set(rows) == set()
+
+
 def test_other_tools_can_read_the_exported_store(spark, awkward_dir, tmp_path):
     export_store(Store(spark, awkward_dir), str(tmp_path))
     for entity in ENTITIES:
@@ -67,6 +79,14 @@ def test_rewriting_by_study_leaves_no_stale_slice(strained, tmp_path):
     assert pq.read_table(tmp_path / "project_name=prj2")["project_id"].to_pylist() == [2]
 
 
+def test_folder_that_is_no_earlier_output_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_by_study(table(spark, "projects", [project(1)]), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_dashboard_sections_hold_the_rows_of_their_queries(spark, awkward_dir, tmp_path):
     store = Store(spark, awkward_dir)
     refresh_dashboard(store, table(spark, "cohorts", [cohort(99)]), str(tmp_path))

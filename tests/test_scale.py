@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from cytolake import Cohort, Store
 from cytolake.operators import numbering
 from cytolake.operators.browsing import one_page, page_index, with_page_bounds
+from cytolake.operators.cleaning import loadable_rows
 from cytolake.operators.distributions import box_statistics, histogram, quantiles
 from cytolake.operators.frequencies import sorted_frequencies
 from cytolake.operators.joins import join_lookup
+from cytolake.operators.normalize import new_rows
 from cytolake.plans import analyses, dashboard, reports
-from cytolake.schema import DOUBLE, LONG, struct_of
+from cytolake.schema import DOUBLE, LONG, SAMPLE, struct_of
 from cytolake.session import small_table
 from cytolake.sources.scratch import shared_folder, stage
-from tests.support import sample, table, tuples
+from tests.support import line, sample, table, tuples
 
 
 def plan_of(rows):
@@ -56,6 +58,13 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark):
     assert "BroadcastHashJoin" not in joined_to(10**9)
 
 
+def test_small_load_does_not_shuffle_a_large_table(spark):
+    stored = spark.range(5_000_000).selectExpr("2 * id as sample_id")
+    added = new_rows(loadable_rows(table(spark, "cell_counts", map(line, range(4)))), stored, SAMPLE)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(added)
+    assert tuples(added, "sample_id") == [(1,), (3,)]
+
+
 @pytest.mark.parametrize("order", [lambda: numbering.by_id("id"), lambda: numbering.at_random("id", seed=3)])
 @pytest.mark.parametrize("ids", ["id - 4500", "xxhash64(id)"])
 def test_sliced_numbering_equals_one_window_per_group(strained, monkeypatch, order, ids):
