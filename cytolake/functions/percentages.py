@@ -33,7 +33,7 @@ def hundredths(value: Column) -> Column:
 
 
 def round2(value: Column) -> Column:
-    """``value`` to two decimals, as numpy rounds: 0.125 gives 0.12 and 0.545 gives 0.55.
+    """``value`` to two decimals, as numpy does it: 0.125 gives 0.12 and 0.545 gives 0.55.
 
     Spark's ``round`` and ``bround`` work on the decimal text and each differ on one of these.
     """

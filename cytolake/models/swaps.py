@@ -38,12 +38,9 @@ def detect_swaps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     counts, ``mutual`` if one of the owner's samples points back, and else ``profile``. Among many
     subjects some stranger always fits, so a match on the profile alone is a lead and no proof.
     """
-    columns = ["sample_id", "subject_id", "own_misfit", "owner_id", "owner_misfit"]
     profiles, offsets = _type_adjusted(samples)
     centres = stage(_subject_centres(profiles).join(subjects, "subject_id", "left_semi"))
-    (spread,) = centres.where(F.col("draws") >= MIN_DRAWS).agg(F.percentile_approx("spread", 0.5)).first()
-    noise = max(float(f"{spread or 0:.2g}") / (len(LOG_RATIOS) - 1), MIN_NOISE)
-    suspects = stage(_suspects(profiles, centres, offsets, noise))
+    suspects = stage(_suspects(profiles, centres, offsets, _noise(centres)))
 
     owners = centres.selectExpr("subject_id as point_id", *(f"centre_{axis} as {axis}" for axis in LOG_RATIOS))
     # The two nearest subjects include the nearest one other than the sample's own.
@@ -65,7 +62,7 @@ def detect_swaps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     reverse = proposals.selectExpr("owner_id as subject_id", "subject_id as owner_id", "true as mutual").distinct()
     evidence = "case when copied then 'identical_counts' when mutual then 'mutual' else 'profile' end as evidence"
     paired = join_lookup(proposals, reverse, ["subject_id", "owner_id"], "left", spread_by="sample_id")
-    return paired.selectExpr(*columns, evidence)
+    return paired.selectExpr("sample_id", "subject_id", "own_misfit", "owner_id", "owner_misfit", evidence)
 
 
 def _type_adjusted(samples: DataFrame) -> tuple[DataFrame, dict[int, np.ndarray]]:
@@ -89,6 +86,12 @@ def _subject_centres(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _noise(centres: DataFrame) -> float:
+    """The variance per free axis between the draws of a typical subject, to the two digits that it is good for."""
+    (spread,) = centres.where(F.col("draws") >= MIN_DRAWS).agg(F.percentile_approx("spread", 0.5)).first()
+    return max(float(f"{spread or 0:.2g}") / (len(LOG_RATIOS) - 1), MIN_NOISE)
+
+
 def _suspects(profiles: DataFrame, centres: DataFrame, offsets: Mapping[int, np.ndarray], noise: float) -> DataFrame:
     """The samples that are far from their subject's centre and stay so under every innocent explanation."""
     gaps = [f"gap_{name}" for name in POPULATIONS]

@@ -55,7 +55,7 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the heaviest keys, judged from a sample. A misjudged key changes speed, not results."""
+    """Hashes of the heaviest keys, estimated from a sample. A wrong estimate changes speed, not results."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()

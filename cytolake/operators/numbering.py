@@ -63,7 +63,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: SlicedOrder, slices
 
 
 def number_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``row_no``, which counts all rows from 1 in an order on any columns.
+    """Add ``row_no``, which counts all rows from 1 in an ``order`` of any columns that has no ties.
 
     The slices are the partitions of a distributed sort. They come from a random sample, so the
     sorted rows are written down before they are counted.
@@ -77,7 +77,10 @@ def number_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _place_slices(sizes: DataFrame, keys: Sequence[str], slice_bits: int) -> DataFrame:
     """Sparse ids make as many slices as rows. Too many slices are themselves summed in blocks, level by level."""
-    if slice_bits <= WINDOW_BITS or planned_size(sizes := stage(sizes)) <= WINDOW_BYTES:
+    if slice_bits <= WINDOW_BITS:
+        return _running_sum(sizes, keys)
+    sizes = stage(sizes)
+    if planned_size(sizes) <= WINDOW_BYTES:
         return _running_sum(sizes, keys)
     sizes = sizes.withColumn("block", F.shiftright("slice", WINDOW_BITS))
     blocks = sizes.groupBy(*keys, F.col("block").alias("slice")).agg(F.sum("slice_rows").alias("slice_rows"))

@@ -29,14 +29,14 @@ def faulty_cells(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         .when(unless_missing(raw).isNull(), "missing")
         .when(_is_unreadable(raw), "malformed")
     )
-    judged = cells.select("src_row", "column_name", reason.alias("reason"), "raw_value", *carry)
-    return filter_in_place(judged, F.isnotnull("reason"))
+    explained = cells.select("src_row", "column_name", reason.alias("reason"), "raw_value", *carry)
+    return filter_in_place(explained, F.isnotnull("reason"))
 
 
 def column_profile(flat: DataFrame) -> DataFrame:
     """Per project and flat column: cells that are missing, cells that cleaning nulls, and distinct texts.
 
-    Equal texts are counted first, so each is judged only once.
+    Equal texts are counted first, so each is tested only once.
     """
     lines = flat.withColumn(PROJECT.key, parse_id(F.col(PROJECT.name), PROJECT.prefix))
     texts = (

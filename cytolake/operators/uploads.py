@@ -1,8 +1,8 @@
 """Uploaded CSV files, each with its own header, as one flat table.
 
-A file is a row, so it is judged and cut into records within that row. Nothing is shuffled, and the
-same code serves a batch and a stream. One task's share of a sender's work is thus bounded by the
-size of a cell. Input that is too large for one belongs in a plain load, where Spark splits it.
+A file is a row, so it is checked and cut into records within that row. Nothing is shuffled, and the
+same code serves a batch and a stream. The size of a cell bounds what one task has to do. A file too
+large for a cell belongs in a plain load, where Spark can split it.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     return blank_missing(_flat_lines(_split_records(uploads), F.col("records")))
 
 
-def judge_uploads(uploads: DataFrame) -> DataFrame:
+def screen_uploads(uploads: DataFrame) -> DataFrame:
     """Per file, its ``status`` and ``record_count``, and its records for ``accepted_rows``.
 
     One record that can't be loaded has the whole file refused, so that its sender can correct the
@@ -40,9 +40,9 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
     return files.withColumns({"status": status, "record_count": F.array_size("records").cast("bigint")})
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
-    """The typed rows of the files that ``judge_uploads`` accepts, ordered by file and then record."""
-    lines = _flat_lines(judged, F.when(F.col("status") == LOADED, F.col("records")))
+def accepted_rows(screened: DataFrame) -> DataFrame:
+    """The typed rows of the files that ``screen_uploads`` accepts. ``src_row`` is the file and record."""
+    lines = _flat_lines(screened, F.when(F.col("status") == LOADED, F.col("records")))
     return loadable_rows(lines.withColumn("src_row", F.struct("file_id", "record_no")))
 
 

@@ -18,6 +18,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._handle)
+
     def create(self) -> None:
         if not self._files.mkdirs(self._handle):
             raise OSError(f"cannot create {self.path}")

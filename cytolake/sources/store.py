@@ -62,6 +62,9 @@ class Store:
 
     def append(self, entity: Entity, rows: DataFrame) -> None:
         """Add ``rows`` as they are. Keeping keys unique is the task of the load."""
+        if Folder(self.spark, self.location(entity)).is_file():
+            # A table that another tool wrote as a single file can't grow, so it first becomes a folder.
+            self.replace(entity, self.read(entity))
         rows.select(entity.columns).to(entity.schema).write.mode("append").parquet(self.location(entity))
 
     def replace(self, entity: Entity, rows: DataFrame) -> None:

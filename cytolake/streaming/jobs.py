@@ -20,7 +20,7 @@ from cytolake.operators.frequencies import FREQUENCY_COLUMNS, as_hundredths, fre
 from cytolake.operators.normalize import first_rows
 from cytolake.operators.responders import response_counts, with_totals
 from cytolake.operators.summaries import STATISTICS, merge_moments, population_moments, with_statistics
-from cytolake.operators.uploads import accepted_rows, judge_uploads
+from cytolake.operators.uploads import accepted_rows, screen_uploads
 from cytolake.schema import POPULATIONS, SAMPLE, TIME
 from cytolake.sources.folders import Folder
 from cytolake.sources.store import Store
@@ -84,7 +84,7 @@ class FrequencyFeed(StreamJob):
         self.table = BatchLog(spark, f"{folder}/frequencies")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        samples = first_arrivals(accepted_rows(judge_uploads(stream)), "sample_id", ["file_id", *POPULATIONS])
+        samples = first_arrivals(accepted_rows(screen_uploads(stream)), "sample_id", ["file_id", *POPULATIONS])
         return frequencies(samples, ["file_id"]).writeStream.outputMode("update").foreachBatch(self.table.append)
 
     def read(self) -> DataFrame:
@@ -208,7 +208,7 @@ class VisitCompletion(StreamJob):
 class OutlierAlerts(StreamJob):
     """Appends an alert for each arriving percentage outside the box-plot fences of the stored ``samples``.
 
-    The fences are fixed when the job first starts, so a restart judges lines as before.
+    The fences are fixed when the job first starts, so a restart treats lines as before.
     """
 
     KEYS = ["sample_type", "population"]

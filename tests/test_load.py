@@ -13,7 +13,7 @@ from cytolake.jobs.load import UnloadableInput, backfill_responses
 from cytolake.operators.constraints import audit
 from cytolake.schema import ENTITIES, FLAT_COLUMNS, PROJECT, SAMPLE, SUBJECT
 from cytolake.sources.inputs import read_flat
-from tests.support import csv_text, data_files, line, table, tuples
+from tests.support import csv_text, data_files, line, sample, table, tuples, write_data_folder
 
 
 @pytest.fixture
@@ -65,6 +65,12 @@ def test_second_load_adds_nothing_and_rewrites_nothing(store, load_lines):
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
+def test_store_of_single_files_can_be_loaded_into(store, load_lines):
+    write_data_folder(store.root, samples=[sample(1)])
+    load_lines([line(1), line(2)])
+    assert sizes(store) == [1, 1, 2]
+
+
 def test_load_leaves_no_scratch_files(spark, load_lines):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
