@@ -84,7 +84,7 @@ class PublishedMedians:
             candidates = candidates.union(self.spark.read.schema(SAMPLE.schema).parquet(*unread))
         placed = join_lookup(candidates, tables.subjects, ["subject_id"], "left", spread_by="sample_id")
         placed = placed.where(F.isnull("project_id") | (F.col("condition") == MELANOMA))
-        placed = placed.join(tables.projects, "project_id", "left")
+        placed = join_lookup(placed, tables.projects, ["project_id"], "left", spread_by="sample_id")
         gained = stage(percentage_histogram(placed, self.KEYS))
         if version is not None and not unread and gained.isEmpty():
             return self.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cytolake.functions.predicates import label_nulls
 from cytolake.operators.frequencies import FREQUENCY_COLUMNS, frequencies
 from cytolake.operators.numbering import by_id, count_slices, number_rows
+from cytolake.operators.tuning import broadcast_if_small
 from cytolake.schema import POPULATIONS, TIME
 from cytolake.sources.scratch import stage
 from cytolake.sources.store import Tables
@@ -104,7 +105,7 @@ def _rows_on_page(samples: DataFrame, slices: DataFrame, keys: Sequence[str], pa
     order = by_id("sample_id")
     first_page = _page_of(f"rows_before * {ROWS_PER_SAMPLE} + 1", page_size)
     last_page = _page_of(f"(rows_before + slice_rows) * {ROWS_PER_SAMPLE}", page_size)
-    touched = stage(slices.where(f"page between {first_page} and {last_page}"))
+    touched = broadcast_if_small(stage(slices.where(f"page between {first_page} and {last_page}")))
     # This semi-join needs only the sample id, so Catalyst moves it below the joins that made `samples`.
     nearby = samples.join(touched.selectExpr("slice as touched"), order.slice == F.col("touched"), "left_semi")
     rows = frequencies(number_rows(nearby, keys, order, touched), [*keys, "page", "row_no"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import in_range, label_nulls
 from cytolake.operators.cohorts import itself_and_any, match_subjects, saved_filters
+from cytolake.operators.hierarchy import with_projects
 from cytolake.schema import SUBJECT_TRAITS, TIME
 from cytolake.sources.store import Tables
 from cytolake.study import ANY_VALUE, ENROLMENT_AGES
@@ -45,7 +46,7 @@ def attrition(tables: Tables, cohorts: DataFrame) -> DataFrame:
     filters = saved_filters(cohorts.select("*", step).withColumns(so_far), carry=["step"])
     segments = _segments(tables, ["project_name", *SUBJECT_TRAITS])
     sizes = (
-        match_subjects(segments, filters)
+        match_subjects(segments, filters, spread_by="age")
         .where(f"want_sample_type <=> sample_type and want_time <=> {TIME}")
         .groupBy("cohort_id", "step")
         .agg(*(F.sum(size).alias(size) for size in SIZES))
@@ -84,7 +85,7 @@ def _segments(tables: Tables, traits: Sequence[str], population: str = "b_cell")
     per_subject = passing.groupBy("subject_id", *SAMPLE_FILTERS).agg(
         F.count("*").alias("sample_count"), F.sum(population).alias("cells"), F.count(population).alias("counted")
     )
-    described = per_subject.join(tables.subjects, "subject_id").join(tables.projects, "project_id")
+    described = with_projects(per_subject.join(tables.subjects, "subject_id"), tables.projects)
     return described.groupBy(*traits, *SAMPLE_FILTERS).agg(
         F.count("*").alias("subject_count"),
         *(F.sum(column).alias(column) for column in ("sample_count", "cells", "counted")),

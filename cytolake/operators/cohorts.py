@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import Missing, all_of, equals, in_range, one_of
 from cytolake.operators.hierarchy import sample_view, subject_view
+from cytolake.operators.joins import join_lookup
 from cytolake.schema import TIME
 from cytolake.sources.store import Tables
 from cytolake.study import (
@@ -65,10 +66,10 @@ MALE_RESPONDERS_AT_BASELINE = Cohort(
     condition=MELANOMA, treatment=STUDY_DRUG, response=RESPONDER, sample_type=PBMC, time=BASELINE_TIME, sex=MALE
 )
 
-# SQL for whether a row of `saved_filters` accepts a subject, and whether it accepts one of the subject's samples.
+# A row of `saved_filters` is looked up by two of its filters. SQL tests the others, on the subject and on a sample.
+_LOOKED_UP = {"want_project_name": "project_name", "want_condition": "condition"}
 _ACCEPTS_SUBJECT = f"""
-    want_project_name <=> seek_project_name and want_condition <=> seek_condition
-    and (want_treatment is null or want_treatment = treatment)
+    (want_treatment is null or want_treatment = treatment)
     and (want_response is null or nullif(want_response, '{NOT_ASSESSED}') <=> response)
     and (want_sex is null or want_sex = sex)
     and (min_age is null or age between min_age and max_age)
@@ -103,20 +104,20 @@ def itself_and_any(column: str) -> Column:
     return F.expr(f"explode(if({column} is null, array(null), array({column}, null)))")
 
 
-def match_subjects(rows: DataFrame, filters: DataFrame) -> DataFrame:
+def match_subjects(rows: DataFrame, filters: DataFrame, spread_by: str) -> DataFrame:
     """Each row that describes a subject, beside every row of ``saved_filters`` that accepts the subject.
 
     This is one pass and an equi-join. A row looks filters up under its own project and condition and
     under "any" for each, and the remaining filters are tested on what it finds.
     """
-    for column in ("project_name", "condition"):
-        rows = rows.withColumn(f"seek_{column}", itself_and_any(column))
-    return rows.join(filters, F.expr(_ACCEPTS_SUBJECT))
+    for wanted, column in _LOOKED_UP.items():
+        rows = rows.withColumn(wanted, itself_and_any(column))
+    return join_lookup(rows, filters, list(_LOOKED_UP), spread_by=spread_by, nulls_match=True).where(_ACCEPTS_SUBJECT)
 
 
 def match_samples(described: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Each row of a ``sample_view`` once for every saved cohort that it matches, with the ``cohort_id``."""
-    matched = match_subjects(described, saved_filters(cohorts)).where(_ACCEPTS_SAMPLE)
+    matched = match_subjects(described, saved_filters(cohorts), "sample_id").where(_ACCEPTS_SAMPLE)
     return matched.select("cohort_id", *described.columns)
 
 
@@ -134,5 +135,5 @@ def cohort_members(tables: Tables, cohorts: DataFrame) -> DataFrame:
     subjects = subject_view(tables.subjects, tables.projects).repartition("subject_id")
     visits = tables.samples.selectExpr("subject_id as sampled_id", "sample_type", TIME).distinct()
     has_sample = F.expr(f"subject_id = sampled_id and {_ACCEPTS_SAMPLE}")
-    members = match_subjects(subjects, saved_filters(cohorts)).join(visits, has_sample, "left_semi")
+    members = match_subjects(subjects, saved_filters(cohorts), "subject_id").join(visits, has_sample, "left_semi")
     return members.select("cohort_id", *subjects.columns)

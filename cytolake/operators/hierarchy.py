@@ -1,7 +1,7 @@
 """Joins along project, subject and sample. Rows whose parent isn't stored drop out.
 
-A control donor can own a large share of all samples, so samples meet subjects through
-``join_lookup``. Projects are joined plainly: Spark broadcasts them while their files are small.
+A control donor can own a large share of all samples, and one study a large share of all subjects,
+so both steps go through ``join_lookup``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,11 @@ def with_subjects(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     return join_lookup(samples, subjects, ["subject_id"], spread_by="sample_id")
 
 
+def with_projects(rows: DataFrame, projects: DataFrame, spread_by: str = "subject_id") -> DataFrame:
+    """Each of the ``rows`` that belongs to one of the ``projects``, with that project's name."""
+    return join_lookup(rows, projects, ["project_id"], spread_by=spread_by)
+
+
 def known_samples(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     """The samples that belong to one of the ``subjects``."""
     known = join_lookup(samples, subjects.select("subject_id"), ["subject_id"], "left_semi", spread_by="sample_id")
@@ -28,12 +33,12 @@ def known_samples(samples: DataFrame, subjects: DataFrame) -> DataFrame:
 
 def subject_view(subjects: DataFrame, projects: DataFrame) -> DataFrame:
     """Each subject with the name of its project, whether it has samples or not."""
-    return subjects.join(projects, "project_id").select(*subjects.columns, "project_name")
+    return with_projects(subjects, projects).select(*subjects.columns, "project_name")
 
 
 def sample_view(tables: Tables) -> DataFrame:
     """Each sample with all columns of its subject and project."""
-    joined = with_subjects(tables.samples, tables.subjects).join(tables.projects, "project_id")
+    joined = with_projects(with_subjects(tables.samples, tables.subjects), tables.projects, spread_by="sample_id")
     return joined.select(
         *("sample_id", "sample_name", "sample_type", TIME, *POPULATIONS),
         *("subject_id", "subject_name", *SUBJECT_TRAITS),

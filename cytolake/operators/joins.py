@@ -1,4 +1,4 @@
-"""A many-to-one join that holds up when one key owns a large part of the rows."""
+"""A join to a lookup table that holds up when one key owns a large part of the rows."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A key that misses this list has under a thousandth of the rows. It is joined without a salt.
 MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
-SALTS_PER_PARTITION = 4
+# Parts fall into partitions by a hash, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 
 
 def join_lookup(
@@ -27,21 +28,21 @@ def join_lookup(
     spread_by: str,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, as an inner, left, semi or anti join.
+    """Join ``rows`` to a table with one or a few rows per key, as an inner, left, semi or anti join.
 
-    The lookup is broadcast if its size is within the session's broadcast threshold. Otherwise both
-    sides are shuffled, and the rows of each hot key are dealt over all partitions by the hash of
-    their ``spread_by`` column, where each finds a copy of its lookup row. The salt is a function of
-    the row, so a task that is run again sends its rows to the same place.
+    The lookup is broadcast if its size allows. Otherwise both sides are shuffled, and the rows of
+    each hot key are dealt over all partitions by the hash of their ``spread_by`` column, where each
+    finds a copy of its lookup rows. The salt is a function of the row, so a task that is run again
+    sends its rows to the same place.
     """
     join = join_matching_nulls if nulls_match else _join_plainly
     if fits_broadcast(lookup):
         return join(rows, F.broadcast(lookup), keys, how)
-    hot_keys = _hot_key_hashes(rows, keys)
-    if not hot_keys:
+    salts = _salts_of_hot_keys(rows, keys)
+    if not salts:
         return join(rows, lookup, keys, how)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    ways = F.when(F.xxhash64(*keys).isin(hot_keys), salts).otherwise(1)
+    key = F.xxhash64(*keys)
+    ways = F.when(key.isin(*salts), F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))[key]).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join(dealt, copies, [*keys, "_salt"], how).drop("_salt")
@@ -54,13 +55,18 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the heaviest keys, estimated from a sample. A wrong estimate changes speed, not results."""
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hash of each hot key, into how many parts its rows are dealt.
+
+    A key gets a part for each of its rows in a small sample, so its copies in the lookup are always
+    far fewer than its rows. A wrong estimate changes speed, not results.
+    """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     heaviest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"), "key")
-    return [row.key for row in heaviest.take(MAX_HOT_KEYS)]
+    most = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    return {key: min(sampled, most) for key, sampled in heaviest.take(MAX_HOT_KEYS)}
 
 
 def _join_plainly(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cytolake.functions.reshape import stack
 from cytolake.functions.statistics import sample_std, scatter
 from cytolake.operators.frequencies import as_hundredths, to_long, usable
-from cytolake.operators.hierarchy import subject_view
+from cytolake.operators.hierarchy import subject_view, with_projects
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.normalize import first_rows
 from cytolake.operators.numbering import number_sorted
@@ -121,7 +121,7 @@ def largest_moves(tables: Tables, top: int = 10, sample_type: str = PBMC) -> Dat
         )
         .where("first_time < last_time")
     )
-    placed = spans.join(tables.subjects, "subject_id").join(tables.projects, "project_id")
+    placed = with_projects(spans.join(tables.subjects, "subject_id"), tables.projects)
     moves = to_long(placed, ["project_name", "subject_id", "first_time", "last_time"], "change")
     # Spark plans a filtered row_number as a group limit: each task keeps its own top rows before the shuffle.
     by_size = Window.partitionBy("project_name", "population").orderBy(F.abs("change").desc(), "subject_id")

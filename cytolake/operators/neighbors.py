@@ -28,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL_POINTS = 250_000
 MAX_CELLS = 2**15
 SAMPLED_PER_CELL = 32
-LEAF_POINTS = 24
-QUERIES_AT_ONCE = 4_096
+LEAF_POINTS = 32
+QUERIES_AT_ONCE = 1_024
 # Radii are widened by a hair, so that rounding never cuts off a point that lies exactly on one.
 SLACK = 1 + 1e-9
 
@@ -152,10 +152,11 @@ class _Cell:
         places, ids = _matrix(residents.place), residents.point_id.to_numpy()
         self.k = k
         self.cuts = _MedianCuts(places, max(LEAF_POINTS, k))
-        shape = len(self.cuts.leaves), max(map(len, self.cuts.leaves))
-        self.places, self.ids = np.full((*shape, places.shape[1]), np.nan), np.zeros(shape, dtype=np.int64)
+        leaves, width = len(self.cuts.leaves), max(map(len, self.cuts.leaves))
+        self.places = np.full((leaves, places.shape[1], width), np.nan)
+        self.ids = np.zeros((leaves, width), dtype=np.int64)
         for leaf, rows in enumerate(self.cuts.leaves):
-            self.places[leaf, : len(rows)], self.ids[leaf, : len(rows)] = places[rows], ids[rows]
+            self.places[leaf, :, : len(rows)], self.ids[leaf, : len(rows)] = places[rows].T, ids[rows]
 
     def sure_reach(self, places: np.ndarray) -> np.ndarray:
         """For each place, a squared distance within which its own leaf has ``k`` points."""
@@ -179,5 +180,7 @@ class _Cell:
         return hits.iloc[np.lexsort([hits.point_id, hits.distance])].groupby("asker").head(self.k)
 
     def _squares(self, places: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        offsets = self.places[leaves] - places[:, None, :]
-        return np.einsum("qpa,qpa->qp", offsets, offsets)
+        """The squared distances from each place to all points of the leaf that goes with it."""
+        offsets = self.places[leaves]
+        offsets -= places[:, :, None]
+        return np.einsum("qap,qap->qp", offsets, offsets)

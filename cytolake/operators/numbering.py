@@ -71,7 +71,8 @@ def number_sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     place = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     placed = stage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))
     sizes = placed.groupBy("slice").agg(F.count("*").alias("slice_rows"), F.min("place").alias("first_place"))
-    numbered = placed.join(_running_sum(sizes, []), "slice")
+    # There is one small row per shuffle partition, however large the table.
+    numbered = placed.join(F.broadcast(_running_sum(sizes, [])), "slice")
     return numbered.select(*rows.columns, F.expr("rows_before + place - first_place + 1").alias("row_no"))
 
 

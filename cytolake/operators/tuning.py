@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A table of up to this many bytes is broadcast even where automatic broadcasts are switched off.
+TINY_TABLE_SETTING = "spark.cytolake.tinyTableBytes"
+DEFAULT_TINY_TABLE_BYTES = 256 * 2**10
+
 
 def planned_size(table: DataFrame) -> int:
     """The planner's size of ``table`` in bytes. It is close for a scan and far too high for a join."""
@@ -12,8 +16,15 @@ def planned_size(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return planned_size(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``table`` is tiny or within ``spark.sql.autoBroadcastJoinThreshold``, by the planner's size."""
+    spark = table.sparkSession
+    tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(DEFAULT_TINY_TABLE_BYTES)))
+    return planned_size(table) <= max(tiny, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for broadcast if it ``fits_broadcast``, and else leave it to a shuffle join."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def shuffle_partitions(table: DataFrame) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cytolake.jobs.extracts import extract_subjects
 from cytolake.operators import comparisons, longitudinal, norms, resampling
 from cytolake.operators.comparisons import assessed
-from cytolake.operators.hierarchy import sample_view, subject_view
+from cytolake.operators.hierarchy import sample_view, subject_view, with_projects
 from cytolake.operators.longitudinal import baselines
 from cytolake.operators.responders import describe_arms
 from cytolake.schema import PROJECT, SAMPLE, SUBJECT, TIME
@@ -58,7 +58,7 @@ def pooled_responder_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline difference between melanoma responders and non-responders per study, and pooled."""
     tables = Store(spark, data_dir).tables()
     patients = baselines(tables.samples, assessed(tables.subjects))
-    return comparisons.pooled_effects(patients.join(tables.projects, "project_id"))
+    return comparisons.pooled_effects(with_projects(patients, tables.projects))
 
 
 def matched_responder_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.operators.hierarchy import with_subjects
+from cytolake.operators.joins import join_lookup
 from cytolake.schema import POPULATIONS, PROJECT, SAMPLE, SUBJECT, TIME
 from cytolake.sources.inputs import read_cell_counts, read_uploads
 from cytolake.sources.scratch import new_location
@@ -19,9 +20,8 @@ def stream_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = original.working_copy()
     samples = _replay_lines(jobs.StoreLoader(store, new_location(spark, "loader")), data_dir)
     added = with_subjects(samples.join(original.read(SAMPLE), "sample_id", "left_anti"), store.read(SUBJECT))
-    return added.join(store.read(PROJECT), "project_id", "left").select(
-        "sample_id", "subject_id", "sample_type", TIME, *POPULATIONS, "response", "project_name"
-    )
+    placed = join_lookup(added, store.read(PROJECT), ["project_id"], "left", spread_by="sample_id")
+    return placed.select("sample_id", "subject_id", "sample_type", TIME, *POPULATIONS, "response", "project_name")
 
 
 def stream_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

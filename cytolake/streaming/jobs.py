@@ -20,6 +20,7 @@ from cytolake.operators.frequencies import FREQUENCY_COLUMNS, as_hundredths, fre
 from cytolake.operators.normalize import first_rows
 from cytolake.operators.responders import response_counts, with_totals
 from cytolake.operators.summaries import STATISTICS, merge_moments, population_moments, with_statistics
+from cytolake.operators.tuning import broadcast_if_small
 from cytolake.operators.uploads import accepted_rows, screen_uploads
 from cytolake.schema import POPULATIONS, SAMPLE, TIME
 from cytolake.sources.folders import Folder
@@ -222,7 +223,7 @@ class OutlierAlerts(StreamJob):
         if self.fences.latest() is None:
             self.fences.publish(fences(self.samples, self.KEYS))
         values = to_long(as_hundredths(loadable_rows(stream)), ["src_row", "sample_id", "sample_type"], "hundredths")
-        alerts = outside_limits(values.join(self.fences.read(), self.KEYS)).selectExpr(
+        alerts = outside_limits(values.join(broadcast_if_small(self.fences.read()), self.KEYS)).selectExpr(
             "src_row", "population", "sample_id", "percentage", "q1 / 100 as q1", "q3 / 100 as q3", "side"
         )
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")

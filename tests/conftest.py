@@ -6,6 +6,7 @@ import pytest
 
 from cytolake import build_session
 from cytolake.operators.joins import HOT_KEY_ROWS_SETTING
+from cytolake.operators.tuning import TINY_TABLE_SETTING
 from tests.awkward import awkward_tables
 from tests.support import write_data_folder
 
@@ -33,6 +34,7 @@ def strained(spark):
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TINY_TABLE_SETTING, "-1")
     session.conf.set(HOT_KEY_ROWS_SETTING, "10")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

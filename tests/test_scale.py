@@ -20,6 +20,7 @@ from cytolake.operators.distributions import box_statistics, histogram, quantile
 from cytolake.operators.frequencies import sorted_frequencies
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.normalize import new_rows
+from cytolake.operators.tuning import TINY_TABLE_SETTING
 from cytolake.plans import analyses, dashboard, reports
 from cytolake.schema import DOUBLE, LONG, SAMPLE, struct_of
 from cytolake.session import small_table
@@ -58,6 +59,14 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark):
     assert "BroadcastHashJoin" not in joined_to(10**9)
 
 
+def test_projects_and_cohorts_are_broadcast_even_without_automatic_broadcasts(spark, trial_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TINY_TABLE_SETTING, "20000")
+    joins = re.findall(r"^\(\d+\) (\w+Join)", plan_of(dashboard.cohort_wide_counts(session, trial_dir)), re.MULTILINE)
+    assert joins == ["SortMergeJoin", "BroadcastHashJoin", "BroadcastHashJoin"]
+
+
 def test_small_load_does_not_shuffle_a_large_table(spark):
     stored = spark.range(5_000_000).selectExpr("2 * id as sample_id")
     added = new_rows(loadable_rows(table(spark, "cell_counts", map(line, range(4)))), stored, SAMPLE)
