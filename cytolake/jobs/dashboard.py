@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.jobs.batch import write_outputs
 from cytolake.operators.browsing import facets, one_page, page_rows, with_page_bounds
 from cytolake.operators.cohorts import Cohort, cohort_members, cohort_samples, match_samples
 from cytolake.operators.frequencies import sorted_frequencies, wide_counts
@@ -16,7 +15,7 @@ from cytolake.operators.responders import dashboard_panels, response_counts
 from cytolake.operators.summaries import population_moments, population_summary, summary_of
 from cytolake.operators.trends import boxes_over_time
 from cytolake.session import cached
-from cytolake.sources.exports import write_csv, write_parquet
+from cytolake.sources.exports import write_csv, write_outputs, write_parquet
 from cytolake.sources.store import Store, Tables
 
 PER_COHORT = ("cohort_id",)

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.jobs.batch import write_outputs
-from cytolake.operators.distributions import percentage_histogram
+from cytolake.operators.distributions import merge_bins, percentage_histogram
 from cytolake.operators.frequencies import frequencies
 from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.trends import medians
+from cytolake.operators.tuning import broadcast_if_small
 from cytolake.schema import DOUBLE, LONG, POPULATIONS, SAMPLE, STRING, SUBJECT, TIME, struct_of
 from cytolake.session import small_table
-from cytolake.sources.exports import write_parquet
+from cytolake.sources.exports import write_outputs, write_parquet
 from cytolake.sources.folders import Folder
 from cytolake.sources.scratch import stage
-from cytolake.sources.store import Store
+from cytolake.sources.store import Store, Tables
 from cytolake.sources.versions import VersionedTable
 from cytolake.study import MELANOMA
 
@@ -37,7 +38,9 @@ def refresh_frequencies(store: Store, path: str, label: str) -> DataFrame:
     samples = store.read(SAMPLE)
     if Folder(store.spark, path).exists():
         listed = reader.parquet(path).where(F.col("population") == POPULATIONS[0]).selectExpr("sample as sample_id")
-        samples = samples.join(listed, "sample_id", "left_anti")
+        # Only ids are shuffled to find the unlisted samples, which are few after a routine load.
+        unlisted = stage(samples.select("sample_id").join(listed, "sample_id", "left_anti"))
+        samples = samples.join(broadcast_if_small(unlisted), "sample_id", "left_semi")
     lacking = frequencies(known_samples(samples, store.read(SUBJECT))).withColumn("refresh", F.lit(label))
     # Without a limit on rows per file, a sample's five rows share a file and are committed together.
     lacking.write.mode("append").option("maxRecordsPerFile", 0).parquet(path)
@@ -73,37 +76,42 @@ class PublishedMedians:
         """Merge the groups that have gained samples into the published medians, and return them all."""
         tables = self.store.tables()
         files = set(tables.samples.inputFiles())
+        version, unread = self._starting_point(files)
+        candidates = self._part("waiting", version)
+        if unread:
+            candidates = candidates.union(self.spark.read.schema(SAMPLE.schema).parquet(*map(unquote, unread)))
+        placed = _maybe_melanoma(candidates, tables)
+        gained = stage(percentage_histogram(placed, self.KEYS))
+        if version is None or unread or not gained.isEmpty():
+            waiting = placed.where("project_name is null or response is null").select(SAMPLE.columns)
+            self._publish(version, gained, waiting, files)
+        return self.read()
+
+    def _starting_point(self, files: set[str]) -> tuple[int | None, list[str]]:
+        """The version to build on, if any, and the sample files that it hasn't read."""
         version = self.versions.latest()
         already_read = {row.path for row in self._part("files", version).collect()}
         if not already_read <= files:
             # The samples were rewritten, by a compaction say, so file names no longer tell what is new.
-            version, already_read = None, set()
-
-        candidates = self._part("waiting", version)
-        if unread := sorted(files - already_read):
-            candidates = candidates.union(self.spark.read.schema(SAMPLE.schema).parquet(*unread))
-        placed = join_lookup(candidates, tables.subjects, ["subject_id"], "left", spread_by="sample_id")
-        placed = placed.where(F.isnull("project_id") | (F.col("condition") == MELANOMA))
-        placed = join_lookup(placed, tables.projects, ["project_id"], "left", spread_by="sample_id")
-        gained = stage(percentage_histogram(placed, self.KEYS))
-        if version is not None and not unread and gained.isEmpty():
-            return self.read()
-
-        following = self.versions.next_version()
-        folder = self.versions.location(following)
-        bins = self._part("histogram", version).union(gained).groupBy(*self.KEYS, "value")
-        histogram = write_parquet(bins.agg(F.sum("weight").alias("weight")), f"{folder}/histogram")
+            return None, sorted(files)
+        return version, sorted(files - already_read)
+
+    def _publish(self, base: int | None, gained: DataFrame, waiting: DataFrame, files: set[str]) -> None:
+        """Commit version ``base`` plus the ``gained`` histogram. Only the groups in that get new medians."""
+        version = self.versions.next_version()
+        folder = self.versions.location(version)
+        merged = merge_bins(self._part("histogram", base).union(gained), self.KEYS)
+        histogram = write_parquet(merged, f"{folder}/histogram")
         touched = gained.select(self.KEYS).distinct()
         changed = medians(histogram.join(touched, self.KEYS, "left_semi"), self.KEYS)
-        unchanged = self._part("medians", version).join(touched, self.KEYS, "left_anti")
+        unchanged = self._part("medians", base).join(touched, self.KEYS, "left_anti")
         parts = {
             "medians": unchanged.union(changed.withColumn("median", F.col("median") / 100)),
-            "waiting": placed.where("project_name is null or response is null").select(SAMPLE.columns),
+            "waiting": waiting,
             "files": small_table(self.spark, [(path,) for path in sorted(files)], self._PARTS["files"]),
         }
         write_outputs(self.spark, {name: partial(write_parquet, rows) for name, rows in parts.items()}, folder)
-        self.versions.commit(following)
-        return self.read()
+        self.versions.commit(version)
 
     def _part(self, name: str, version: int | None) -> DataFrame:
         if version is None:
@@ -116,3 +124,10 @@ def median_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     keys = PublishedMedians.KEYS
     before, after = before.toDF(*keys, "n_before", "median_before"), after.toDF(*keys, "n_after", "median_after")
     return before.join(after, keys, "right").fillna({"n_before": 0})
+
+
+def _maybe_melanoma(samples: DataFrame, tables: Tables) -> DataFrame:
+    """The samples whose subject has melanoma or isn't stored yet, with what is known of subject and project."""
+    described = join_lookup(samples, tables.subjects, ["subject_id"], "left", spread_by="sample_id")
+    undecided_or_melanoma = described.where(F.isnull("project_id") | (F.col("condition") == MELANOMA))
+    return join_lookup(undecided_or_melanoma, tables.projects, ["project_id"], "left", spread_by="sample_id")

@@ -42,6 +42,11 @@ def percentage_histogram(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return histogram(long_hundredths(samples.dropna(subset=carry), carry), keys)
 
 
+def merge_bins(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One histogram per ``keys``, from several histograms or from one with finer groups."""
+    return bins.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+
+
 def with_ranks(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A histogram with its group's size ``n`` and the number of rows ``at_most`` each value."""
     group = Window.partitionBy(*keys)

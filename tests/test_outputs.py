@@ -36,7 +36,7 @@ def csv_parts(folder):
 @pytest.fixture
 def store(spark, tmp_path):
     """A store with an orphan sample (2), a subject without a project (3) and one without a response (4)."""
-    store = Store(spark, tmp_path / "store")
+    store = Store(spark, tmp_path / "the store")
     store.append(PROJECT, table(spark, "projects", [project(1)]))
     store.append(SUBJECT, table(spark, "subjects", [subject(1), subject(3, project_id=2), subject(4, response=None)]))
     store.append(SAMPLE, table(spark, "samples", [sample(n, n, (n, 10 - n, 0, 0, 0)) for n in range(1, 5)]))
