@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:34}{query.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("cytolake").setLevel(logging.INFO)
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     if args.save and Folder(spark, args.save).exists():
         raise SystemExit(f"{args.save} exists already")

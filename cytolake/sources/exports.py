@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cytolake.session import run_together
 from cytolake.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # Standard CSV: a quote is escaped by doubling it, a backslash is plain text, and nothing is trimmed.
 # Left at its default, the escape of the escape is the NUL character, which would then be lost from the data.
 CSV_DIALECT = {
@@ -55,6 +58,7 @@ def _replace(rows: DataFrame, path: str, split_by: Sequence[str], kind: str, **o
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
     rows.write.save(path, kind, "overwrite", list(split_by) or None, partitionOverwriteMode="static", **options)
+    log.info("wrote %s", path)
     written = spark.read.load(path, kind, rows.schema, **options)
     # The columns that name the folders are read back last.
     return written.select(rows.columns) if split_by else written

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from cytolake.sources.folders import Folder
 from cytolake.sources.scratch import new_location
 from cytolake.sources.versions import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -66,6 +69,7 @@ class Store:
             # A table that another tool wrote as a single file can't grow, so it first becomes a folder.
             self.replace(entity, self.read(entity))
         rows.select(entity.columns).to(entity.schema).write.mode("append").parquet(self.location(entity))
+        log.info("appended to %s in %s", entity.table, self.root)
 
     def replace(self, entity: Entity, rows: DataFrame) -> None:
         """Swap the table for ``rows``. If this stops part-way, readers still get the old table."""
