@@ -52,6 +52,8 @@ def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFram
     moments = population_moments(samples, PER_COHORT)
     counts = response_counts(cohort_members(tables, cohorts), PER_COHORT)
     with cached(described), cached(moments), cached(counts):
+        # Filling the cache first keeps the sections from each running the join at the same time.
+        described.count()
         sections = {
             "filter_options": lambda: facets(tables),
             "cohort_summary": lambda: summary_of(moments, PER_COHORT),

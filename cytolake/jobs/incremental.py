@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.operators.distributions import merge_bins, percentage_histogram
+from cytolake.operators.distributions import percentage_histogram
 from cytolake.operators.frequencies import frequencies
 from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
@@ -81,7 +81,7 @@ class PublishedMedians:
         if unread:
             candidates = candidates.union(self.spark.read.schema(SAMPLE.schema).parquet(*map(unquote, unread)))
         placed = _maybe_melanoma(candidates, tables)
-        gained = stage(percentage_histogram(placed, self.KEYS))
+        gained = percentage_histogram(placed, self.KEYS)
         if version is None or unread or not gained.isEmpty():
             waiting = placed.where("project_name is null or response is null").select(SAMPLE.columns)
             self._publish(version, gained, waiting, files)
@@ -100,9 +100,11 @@ class PublishedMedians:
         """Commit version ``base`` plus the ``gained`` histogram. Only the groups in that get new medians."""
         version = self.versions.next_version()
         folder = self.versions.location(version)
-        merged = merge_bins(self._part("histogram", base).union(gained), self.KEYS)
+        earlier = self._part("histogram", base)
+        bins = earlier.selectExpr("*", "false as new").union(gained.selectExpr("*", "true as new"))
+        merged = bins.groupBy(*self.KEYS, "value").agg(F.sum("weight").alias("weight"), F.bool_or("new").alias("grew"))
         histogram = write_parquet(merged, f"{folder}/histogram")
-        touched = gained.select(self.KEYS).distinct()
+        touched = histogram.where("grew").select(self.KEYS).distinct()
         changed = medians(histogram.join(touched, self.KEYS, "left_semi"), self.KEYS)
         unchanged = self._part("medians", base).join(touched, self.KEYS, "left_anti")
         parts = {

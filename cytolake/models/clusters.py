@@ -91,8 +91,9 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     if products is None:
         return np.empty((0, len(POPULATIONS)))
     mean, scatter = mean_and_scatter(products)
-    variance = max(float(f"{np.trace(scatter) / products[0, 0]:.3g}"), 1e-12)
-    importance = f"1 + ({_squared_distance_sql(array_sql(np.round(mean, 3)))}) / {array_sql(variance)}"
+    # Both are cut short, so that the last digits of a distributed sum can't change the draw.
+    mean, variance = np.round(mean, 3), max(float(f"{np.trace(scatter) / products[0, 0]:.3g}"), 1e-12)
+    importance = f"1 + ({_squared_distance_sql(array_sql(mean))}) / {array_sql(variance)}"
     uniform = f"(shiftrightunsigned(xxhash64({seed}, first_id), 11) + 1) / {2**53}"
     ranked = points.selectExpr(
         "weight", f"weight * ({importance}) as mass", f"mass / ({uniform}) as priority", *POPULATIONS
@@ -122,14 +123,15 @@ def _weighted_k_means(
         centres = np.vstack([centres, sample[random.choice(len(sample), p=chance / chance.sum())]])
         chance = weight * squares(centres).min(axis=0)
     cost = np.inf
-    while True:
+    for _ in range(MAX_STEPS):
         distances = squares(centres)
         cost, previous = distances.min(axis=0) @ weight, cost
         if cost >= previous * (1 - 1e-4):
-            return cost, centres
+            break
         membership = (distances.argmin(axis=0) == np.arange(k)[:, None]) * weight
         sizes = membership.sum(axis=1, keepdims=True)
         np.divide(membership @ sample, sizes, out=centres, where=sizes > 0)
+    return cost, centres
 
 
 def _squared_distance_sql(centre: str) -> str:

@@ -88,6 +88,7 @@ def page_index(samples: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
     pages = f"sequence({_page_of('starts', page_size)}, {_page_of('ends', page_size)})"
     placed = numbered.selectExpr(f"explode({pages}) as page", "ends", "sample_id")
+    # Page 1 exists even without rows. This one changes no aggregate of a page that has some.
     first_page = samples.sparkSession.sql("select 1L as page, 0L as ends, bigint(null) as sample_id")
     return (
         placed.union(first_page)

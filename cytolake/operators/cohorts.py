@@ -42,11 +42,17 @@ class Cohort:
     age: tuple[int, int] | None = ENROLMENT_AGES
     sex: str | Missing | None = None
 
+    def __post_init__(self) -> None:
+        if isinstance(self.projects, str):
+            raise TypeError("projects must be a list of names, not one name")
+
     def accepts_subject(self) -> Column:
+        """The six filters on a subject and its project."""
         choices = [equals(trait, getattr(self, trait)) for trait in ("condition", "treatment", "response", "sex")]
         return all_of([one_of("project_name", self.projects), in_range("age", self.age), *choices])
 
     def accepts_sample(self) -> Column:
+        """The two filters on a sample itself."""
         return equals("sample_type", self.sample_type) & equals(TIME, self.time)
 
     def samples(self, tables: Tables) -> DataFrame:

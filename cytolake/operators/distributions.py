@@ -43,7 +43,7 @@ def percentage_histogram(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_bins(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One histogram per ``keys``, from several histograms or from one with finer groups."""
+    """The histogram per ``keys``, from one with finer groups."""
     return bins.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
 
 

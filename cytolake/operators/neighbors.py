@@ -47,25 +47,28 @@ def nearest(
     """
     place = F.array(*axes).alias("place")
     asked = stage(queries.groupBy(*axes).agg(F.min("query_id").alias("asker")))
+    # Spark plans a filtered row_number as a group limit, so tasks drop surplus copies before the shuffle.
     copy_no = F.row_number().over(Window.partitionBy(*axes).orderBy("point_id"))
     offered = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).select("point_id", place)
 
-    cells = _cut_space(asked.select(*axes).union(points.select(*axes)), cell_points)
+    cells, landmarks = _cut_space(asked.select(*axes), points.select(*axes), cell_points)
     cell_of = F.pandas_udf(lambda places: pd.Series(cells.leaf_of(_matrix(places))), "bigint")
-    by_cell = stage(offered.withColumn("cell", cell_of("place")))
+    by_cell = offered.withColumn("cell", cell_of("place"))
 
     def address(askers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if askers.empty:
             return askers.assign(reach=0.0)
         places = _matrix(askers.place)
-        reach = _Cell(residents, k).sure_reach(places) if len(residents) >= k else np.full(len(askers), np.inf)
+        # Any k points give a radius. A cell that is nearly all queries takes them from the sample.
+        known = _matrix(residents.place) if len(residents) >= k else landmarks
+        reach = _Points(known, np.arange(len(known)), k).sure_reach(places)
         asker, cell = cells.leaves_within(places, reach)
         return askers.iloc[asker].assign(cell=cell, reach=reach[asker])
 
     def answer(requests: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if requests.empty or residents.empty:
             return pd.DataFrame()
-        cell = _Cell(residents, k)
+        cell = _Points(_matrix(residents.place), residents.point_id.to_numpy(), k)
         starts = range(0, len(requests), QUERIES_AT_ONCE)
         return pd.concat(cell.search(requests.iloc[start : start + QUERIES_AT_ONCE]) for start in starts)
 
@@ -96,12 +99,17 @@ def most_similar(profiles: DataFrame, axes: Sequence[str], k: int = 5, cell_poin
     )
 
 
-def _cut_space(places: DataFrame, cell_points: int) -> _MedianCuts:
-    """Cuts for at least one cell per shuffle partition, from a sample of at most 2^20 distinct places."""
+def _cut_space(queries: DataFrame, points: DataFrame, cell_points: int) -> tuple[_MedianCuts, np.ndarray]:
+    """Cuts for at least one cell per shuffle partition, and the points in the sample that they are made from.
+
+    The sample has at most 2^20 distinct places. It covers the queries too, so the cuts share out both sides.
+    """
+    places = queries.withColumn("is_point", F.lit(0.0)).union(points.withColumn("is_point", F.lit(1.0)))
     count = places.count()
     wanted = SAMPLED_PER_CELL * min(MAX_CELLS, max(shuffle_partitions(places), math.ceil(count / cell_points)))
     drawn = places.sample(min(1.0, 2 * wanted / max(count, 1)), seed=0).distinct().take(wanted)
-    return _MedianCuts(np.array(drawn).reshape(-1, len(places.columns)), SAMPLED_PER_CELL)
+    sample = np.array(drawn).reshape(-1, len(places.columns))
+    return _MedianCuts(sample[:, :-1], SAMPLED_PER_CELL), sample[sample[:, -1] == 1, :-1]
 
 
 def _matrix(places: pd.Series) -> np.ndarray:
@@ -145,11 +153,10 @@ class _MedianCuts:
         return index, node - 2**self.depth
 
 
-class _Cell:
-    """The points of one cell, cut further into leaves of at least ``k`` points and padded to equal width."""
+class _Points:
+    """The points that one task holds, cut further into leaves, which are padded to equal width."""
 
-    def __init__(self, residents: pd.DataFrame, k: int):
-        places, ids = _matrix(residents.place), residents.point_id.to_numpy()
+    def __init__(self, places: np.ndarray, ids: np.ndarray, k: int):
         self.k = k
         self.cuts = _MedianCuts(places, max(LEAF_POINTS, k))
         leaves, width = len(self.cuts.leaves), max(map(len, self.cuts.leaves))
@@ -159,14 +166,17 @@ class _Cell:
             self.places[leaf, :, : len(rows)], self.ids[leaf, : len(rows)] = places[rows].T, ids[rows]
 
     def sure_reach(self, places: np.ndarray) -> np.ndarray:
-        """For each place, a squared distance within which its own leaf has ``k`` points."""
+        """Per place, a squared distance within which its own leaf has ``k`` points; infinite if it has fewer."""
+        if self.ids.shape[1] < self.k:
+            return np.full(len(places), np.inf)
         parts = np.array_split(places, math.ceil(len(places) / QUERIES_AT_ONCE))
         kth = [np.sort(self._squares(part, self.cuts.leaf_of(part)))[:, self.k - 1] * SLACK for part in parts]
         return np.concatenate(kth)
 
     def search(self, requests: pd.DataFrame) -> pd.DataFrame:
         """For each request, the cell's ``k`` closest points within its reach."""
-        places, reach = _matrix(requests.place), requests.reach.to_numpy()
+        places = _matrix(requests.place)
+        reach = np.minimum(requests.reach.to_numpy(), self.sure_reach(places))
         request, leaf = self.cuts.leaves_within(places, reach)
         squares = self._squares(places[request], leaf)
         pair, slot = np.nonzero(squares <= reach[request, None])

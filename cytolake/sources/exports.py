@@ -48,17 +48,21 @@ def write_outputs(
 
 
 def _replace(rows: DataFrame, path: str, split_by: Sequence[str], kind: str, **options: str | bool) -> DataFrame:
-    """Replace an earlier output whole, stale slices included, whatever the session's overwrite mode.
-
-    Spark's overwrite empties the folder first, so a path that holds anything else is refused.
-    """
+    """Replace an earlier output whole, stale slices included, whatever the session's overwrite mode."""
     spark = rows.sparkSession
-    own = (*_WRITTEN_BY_SPARK, *(f"{column}=" for column in split_by))
-    foreign = [name for name in Folder(spark, path).names() if not name.startswith(own)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+    _refuse_foreign_folder(spark, path, split_by)
     rows.write.save(path, kind, "overwrite", list(split_by) or None, partitionOverwriteMode="static", **options)
     log.info("wrote %s", path)
     written = spark.read.load(path, kind, rows.schema, **options)
     # The columns that name the folders are read back last.
     return written.select(rows.columns) if split_by else written
+
+
+def _refuse_foreign_folder(spark: SparkSession, path: str, split_by: Sequence[str]) -> None:
+    """Spark's overwrite empties the folder first, so it must be absent or a finished or unfinished output."""
+    if Folder(spark, f"{path}/_SUCCESS").exists():
+        return
+    own = (*_WRITTEN_BY_SPARK, *(f"{column}=" for column in split_by))
+    foreign = [name for name in Folder(spark, path).names() if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")

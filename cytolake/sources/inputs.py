@@ -39,7 +39,8 @@ def read_flat_csv(spark: SparkSession, path: str, *, multiline: bool = True) ->
     lines = spark.read.options(**CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
     _require_columns(lines, FLAT_COLUMNS, path)
     if "src_row" in lines.columns:
-        return lines.withColumn("src_row", F.col("src_row").cast("bigint"))
+        unnumbered = F.raise_error(f"{path} has a line whose src_row is not an integer")
+        return lines.withColumn("src_row", F.coalesce(F.col("src_row").try_cast("bigint"), unnumbered))
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

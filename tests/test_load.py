@@ -136,6 +136,12 @@ def test_csv_without_a_flat_column_is_refused(spark, tmp_path):
         read_flat(spark, f"{tmp_path}/input.csv")
 
 
+def test_csv_that_numbers_only_some_lines_is_refused(spark, tmp_path):
+    (tmp_path / "input.csv").write_text(csv_text([line(1), line(None)], ["src_row", *FLAT_COLUMNS]))
+    with pytest.raises(PySparkException, match="src_row is not an integer"):
+        read_flat(spark, f"{tmp_path}/input.csv")
+
+
 def test_csv_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text(csv_text([line(1)]))
     (tmp_path / "b.csv").write_text(csv_text([line(2)], FLAT_COLUMNS[::-1]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cytolake import Cohort, Store
 from cytolake.operators import numbering
 from cytolake.operators.browsing import one_page, page_index, with_page_bounds
-from cytolake.operators.cleaning import loadable_rows
+from cytolake.operators.cleaning import loadable_rows, unloadable_lines
 from cytolake.operators.distributions import box_statistics, histogram, quantiles
 from cytolake.operators.frequencies import sorted_frequencies
 from cytolake.operators.joins import join_lookup
@@ -24,6 +24,7 @@ from cytolake.operators.tuning import TINY_TABLE_SETTING
 from cytolake.plans import analyses, dashboard, reports
 from cytolake.schema import DOUBLE, LONG, SAMPLE, struct_of
 from cytolake.session import small_table
+from cytolake.sources.inputs import read_cell_counts
 from cytolake.sources.scratch import shared_folder, stage
 from tests.support import line, sample, table, tuples
 
@@ -150,6 +151,12 @@ def test_scans_read_only_the_columns_in_use(spark, trial_dir):
     assert "b_cell" in read and not re.search("monocyte|_name", read)
 
 
+def test_each_cell_is_parsed_only_once(spark, trial_dir):
+    flat = read_cell_counts(spark, trial_dir)
+    assert plan_of(loadable_rows(flat)).count("RLIKE") == 10
+    assert plan_of(unloadable_lines(flat)).count("RLIKE") == 5
+
+
 def test_top_movers_are_cut_down_before_the_shuffle(spark, trial_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(analyses.top_movers(spark, trial_dir)))
 

@@ -10,7 +10,7 @@ import pytest
 
 from cytolake.models.swaps import detect_swaps
 from cytolake.operators.graphs import connected_components
-from cytolake.operators.neighbors import most_similar
+from cytolake.operators.neighbors import most_similar, nearest
 from cytolake.plans import modelling, quality
 from cytolake.schema import LONG, struct_of
 from cytolake.session import small_table
@@ -45,6 +45,16 @@ def test_ties_go_to_the_lower_id_across_many_cells(spark, count):
     assert [row[2] for row in found] == wanted.ravel().tolist()
 
 
+@pytest.mark.parametrize("point_count", [2, 800])
+def test_queries_far_from_every_point_find_the_true_nearest(spark, point_count):
+    random, axes = np.random.default_rng(0), list("xyz")
+    asked, offered = random.normal(50, 1, (800, 3)), random.normal(0, 1, (point_count, 3))
+    queries = spark.createDataFrame(pd.DataFrame(asked, columns=axes).reset_index(names="query_id"))
+    points = spark.createDataFrame(pd.DataFrame(offered, columns=axes).reset_index(names="point_id"))
+    found = tuples(nearest(queries, points, axes, k=3, cell_points=100), "query_id", "nearest.point_id")
+    assert [row[1] for row in found] == np.argsort(np.linalg.norm(asked[:, None] - offered, axis=2))[:, :3].tolist()
+
+
 def test_components_of_long_chains_a_hub_and_random_edges(strained):
     random = Random(0)
     shuffled = random.sample(range(1000, 1150), 150)

@@ -18,6 +18,7 @@ from cytolake.operators.comparisons import assessed, match_pairs, rank_tests
 from cytolake.operators.longitudinal import drift
 from cytolake.operators.sampling import draw_by_stratum
 from cytolake.operators.sketches import weekly_enrolment
+from cytolake.operators.trends import medians_over_time
 from cytolake.plans import analyses, dashboard, quality
 from cytolake.plans.statements import statement
 from cytolake.schema import SUBJECT, TIME
@@ -32,6 +33,13 @@ def arms(rows, value="hundredths"):
     return (rows[rows.response == response][value].to_numpy() for response in ("yes", "no"))
 
 
+def test_changes_of_medians_are_exact_decimals(spark):
+    cd4_of_10000 = {0: 2981, 7: 3069, 14: 3152}
+    samples = [sample(time, 1, (10_000 - cd4, 0, cd4, 0, 0), time) for time, cd4 in cd4_of_10000.items()]
+    trend = medians_over_time(table(spark, "samples", samples), ["population"]).where("population = 'cd4_t_cell'")
+    assert [row[3:] for row in tuples(trend)] == [(29.81, None, 0), (30.69, 0.88, 0.88), (31.52, 0.83, 1.71)]
+
+
 def test_rank_test_equals_counting_all_pairs(case):
     visits = fetch(case[1], f"SELECT * FROM visit_cells JOIN subjects USING (subject_id) WHERE {TREATED}")
     keys, tests = [], []

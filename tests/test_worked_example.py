@@ -105,6 +105,11 @@ def test_cohorts(tables, cohort, sample_ids):
     assert [row[0] for row in tuples(cohort.samples(tables), "sample_id")] == sample_ids
 
 
+def test_one_project_name_is_not_mistaken_for_a_list_of_letters():
+    with pytest.raises(TypeError):
+        Cohort(projects="prj1")
+
+
 def test_subjects_count_once_however_many_samples_match(tables):
     counts = tuples(response_counts(Cohort().subjects(tables)))
     assert counts == [(None, "prj2", 1), ("no", "prj1", 1), ("yes", "prj1", 1), ("yes", "prj2", 1)]
