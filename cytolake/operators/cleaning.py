@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cytolake.functions.cells import is_whole, parse_id, parse_number, unless_missing
 from cytolake.functions.predicates import all_of
 from cytolake.operators.tuning import filter_in_place
-from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, POPULATIONS, TEXT_COLUMNS, WHOLE_COLUMNS
+from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS, WHOLE_COLUMNS
 
+# The values that decide whether a line can be loaded.
 _DECISIVE = (*(entity.key for entity in ENTITIES), *WHOLE_COLUMNS)
 
 
@@ -33,7 +34,7 @@ def clean(flat: DataFrame) -> DataFrame:
     Age, time and the counts become doubles. Other columns pass through, and ``loadable`` is added.
     """
     typed = flat.withColumns(dict(_typed_columns())).drop(*(entity.name for entity in ENTITIES))
-    return typed.withColumn("loadable", is_loadable(F.col))
+    return typed.withColumn("loadable", _is_loadable(F.col))
 
 
 def only_loadable(cleaned: DataFrame) -> DataFrame:
@@ -50,17 +51,11 @@ def loadable_rows(flat: DataFrame) -> DataFrame:
 def unloadable_lines(flat: DataFrame) -> DataFrame:
     """The lines that a load sets aside, exactly as they were delivered."""
     parsed = {f"_parsed_{name}": _typed_columns()[name] for name in _DECISIVE}
-    unloadable = ~is_loadable(lambda name: F.col(f"_parsed_{name}"))
+    unloadable = ~_is_loadable(lambda name: F.col(f"_parsed_{name}"))
     return filter_in_place(flat.withColumns(parsed), unloadable).drop(*parsed)
 
 
-def decisive_values(cell: Callable[[str], Column]) -> dict[str, Column]:
-    """The five values that decide whether a line can be loaded; ``cell`` gives a flat column's text."""
-    ids = {entity.key: parse_id(cell(entity.name), entity.prefix) for entity in ENTITIES}
-    return ids | {column: parse_number(cell(column)) for column in WHOLE_COLUMNS}
-
-
-def is_loadable(value: Callable[[str], Column]) -> Column:
+def _is_loadable(value: Callable[[str], Column]) -> Column:
     """Whether all three ids exist and neither age nor time would be truncated; ``value`` gives each by name."""
     has_ids = [value(entity.key).isNotNull() for entity in ENTITIES]
     are_whole = [F.coalesce(is_whole(value(column)), F.lit(True)) for column in WHOLE_COLUMNS]
@@ -71,8 +66,8 @@ def is_loadable(value: Callable[[str], Column]) -> Column:
 def _typed_columns() -> Mapping[str, Column]:
     """Built once, because a streaming load would otherwise rebuild them for every batch."""
     return {
-        **decisive_values(F.col),
+        **{entity.key: parse_id(F.col(entity.name), entity.prefix) for entity in ENTITIES},
         **{entity.label: unless_missing(F.col(entity.name)) for entity in ENTITIES},
         **{column: unless_missing(F.col(column)) for column in TEXT_COLUMNS},
-        **{column: parse_number(F.col(column)) for column in POPULATIONS},
+        **{column: parse_number(F.col(column)) for column in NUMBER_COLUMNS},
     }

@@ -1,22 +1,23 @@
 """Uploaded CSV files, each with its own header, as one flat table.
 
-A file is a row, so it is checked and cut into records within that row. Nothing is shuffled, and the
-same code serves a batch and a stream. The size of a cell bounds what one task has to do. A file too
-large for a cell belongs in a plain load, where Spark can split it.
+A file is a row, so one task finds its records. The costly part, splitting and typing them, stays in
+that task for an ordinary file. The records of a large file are dealt over all partitions first.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions import csv_text
-from cytolake.operators.cleaning import blank_missing, decisive_values, is_loadable, loadable_rows
+from cytolake.operators.cleaning import blank_missing, clean, only_loadable
+from cytolake.operators.joins import join_lookup
+from cytolake.operators.tuning import filter_in_place, shuffle_partitions
 from cytolake.schema import FLAT_COLUMNS
+from cytolake.sources.scratch import Stage, stage
 
 UNREADABLE, REFUSED, LOADED = "unreadable", "refused", "loaded"
+LARGE_FILE_BYTES = 2**20
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
@@ -25,58 +26,41 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     A file is unreadable if its header lacks a flat column, a record is longer than the header, or a
     quoted field isn't closed at its end. ``record_no`` counts a file's records from 1.
     """
-    return blank_missing(_flat_lines(_split_records(uploads), F.col("records")))
+    return blank_missing(filter_in_place(_all_lines(uploads), F.col("record_no") > 0))
 
 
-def screen_uploads(uploads: DataFrame) -> DataFrame:
-    """Per file, its ``status`` and ``record_count``, and its records for ``accepted_rows``.
+def screen_uploads(uploads: DataFrame, keep: Stage = stage) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``status`` and ``record_count``, and the typed rows of the files that can be loaded.
 
     One record that can't be loaded has the whole file refused, so that its sender can correct the
-    file and upload it again.
+    file and upload it again. A row's ``src_row`` is its file and record.
     """
-    files = _split_records(uploads)
-    all_loadable = F.forall("records", _is_loadable_record)
-    status = F.when(F.isnull("records"), UNREADABLE).when(all_loadable, LOADED).otherwise(REFUSED)
-    return files.withColumns({"status": status, "record_count": F.array_size("records").cast("bigint")})
-
-
-def accepted_rows(screened: DataFrame) -> DataFrame:
-    """The typed rows of the files that ``screen_uploads`` accepts. ``src_row`` is the file and record."""
-    lines = _flat_lines(screened, F.when(F.col("status") == LOADED, F.col("records")))
-    return loadable_rows(lines.withColumn("src_row", F.struct("file_id", "record_no")))
-
-
-def _split_records(uploads: DataFrame) -> DataFrame:
-    """Per file, the 1-based ``places`` of the flat columns and its ``records``, null if unreadable."""
-    content, header = F.col("content"), F.col("header")
-    files = uploads.withColumn("header", csv_text.fields(csv_text.first_record(content)))
-    files = files.withColumn("places", F.array(*(F.array_position(header, column) for column in FLAT_COLUMNS)))
-    readable = (F.array_min("places") > 0) & csv_text.is_well_formed(content, F.size(header))
-    files = files.select("file_id", "places", F.when(readable, csv_text.records(content)).alias("records"))
-    return files.withColumn("records", F.slice("records", 2, F.size("records")))
-
-
-def _flat_lines(files: DataFrame, records: Column) -> DataFrame:
-    lines = files.select("file_id", "places", F.posexplode(records).alias("index", "record"))
-    lines = lines.withColumn("fields", csv_text.fields(F.col("record")))
-    return lines.select(
-        "file_id",
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        *(_cell(F.col("fields"), column).alias(column) for column in FLAT_COLUMNS),
+    lines = keep(clean(_all_lines(uploads)))
+    status = (
+        F.when(F.max("record_no").isNull(), UNREADABLE)
+        .when(F.expr("every(loadable or record_no = 0)"), LOADED)
+        .otherwise(REFUSED)
     )
+    files = keep(lines.groupBy("file_id").agg(status.alias("status"), F.max("record_no").alias("record_count")))
+    refused = files.where(F.col("status") == REFUSED).select("file_id")
+    rows = join_lookup(only_loadable(lines), refused, ["file_id"], "left_anti", spread_by="record_no")
+    return files, rows.withColumn("src_row", F.struct("file_id", "record_no"))
 
 
-def _is_loadable_record(record: Column) -> Column:
-    """A lambda can't name intermediate values. Passing them on in one-element arrays computes each only once."""
-
-    def parse(fields: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in decisive_values(partial(_cell, fields)).items()))
+def _all_lines(uploads: DataFrame) -> DataFrame:
+    """The flat columns of every record. The header is record 0, and an unreadable file has one line of nulls."""
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    dealt = _records(uploads.where(is_large)).repartition(shuffle_partitions(uploads), "file_id", "record_no")
+    lines = _records(uploads.where(~is_large)).union(dealt).withColumn("fields", csv_text.fields(F.col("record")))
+    cells = (f"get(fields, get(places, {i})) as {column}" for i, column in enumerate(FLAT_COLUMNS))
+    return lines.selectExpr("file_id", "bigint(record_no) as record_no", *cells)
 
-    parsed = F.transform(F.array(csv_text.fields(record)), parse)
-    return F.forall(parsed, lambda values: is_loadable(values.getField))
 
-
-def _cell(fields: Column, column: str) -> Column:
-    """The text of a flat column in a record; null if the record is too short to have it."""
-    place = F.expr(f"int(places[{FLAT_COLUMNS.index(column)}])")
-    return F.try_element_at(fields, place)
+def _records(uploads: DataFrame) -> DataFrame:
+    """Each file's records, beside the 0-based ``places`` that its header gives the flat columns."""
+    content, header = F.col("content"), F.col("header")
+    places = F.transform(F.lit(list(FLAT_COLUMNS)), lambda column: F.array_position(header, column).cast("int") - 1)
+    files = uploads.withColumn("header", csv_text.fields(csv_text.first_record(content))).withColumn("places", places)
+    readable = (F.array_min("places") >= 0) & csv_text.is_well_formed(content, F.size(header))
+    records = F.posexplode_outer(F.when(readable, csv_text.records(content)))
+    return files.select("file_id", "places", records.alias("record_no", "record"))

@@ -17,13 +17,14 @@ from cytolake.jobs.load import load
 from cytolake.operators.cleaning import clean, loadable_rows
 from cytolake.operators.distributions import fences, outside_limits
 from cytolake.operators.frequencies import FREQUENCY_COLUMNS, as_hundredths, frequencies, to_long
-from cytolake.operators.normalize import first_rows
+from cytolake.operators.normalize import entity_rows, first_rows, new_rows
 from cytolake.operators.responders import response_counts, with_totals
 from cytolake.operators.summaries import STATISTICS, merge_moments, population_moments, with_statistics
 from cytolake.operators.tuning import broadcast_if_small
-from cytolake.operators.uploads import accepted_rows, screen_uploads
+from cytolake.operators.uploads import screen_uploads
 from cytolake.schema import POPULATIONS, SAMPLE, TIME
 from cytolake.sources.folders import Folder
+from cytolake.sources.scratch import staging
 from cytolake.sources.store import Store
 from cytolake.sources.versions import VersionedTable
 from cytolake.streaming.sinks import BatchLog, RunningAggregate
@@ -85,8 +86,18 @@ class FrequencyFeed(StreamJob):
         self.table = BatchLog(spark, f"{folder}/frequencies")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        samples = first_arrivals(accepted_rows(screen_uploads(stream)), "sample_id", ["file_id", *POPULATIONS])
-        return frequencies(samples, ["file_id"]).writeStream.outputMode("update").foreachBatch(self.table.append)
+        return stream.writeStream.foreachBatch(self._publish)
+
+    def _publish(self, uploads: DataFrame, batch_id: int) -> None:
+        with staging(self.spark) as stage_for_now:
+            _, rows = screen_uploads(uploads, stage_for_now)
+            new = new_rows(rows, self._published_before(batch_id), SAMPLE) if batch_id else entity_rows(rows, SAMPLE)
+            self.table.append(frequencies(new.select("*", "src_row.file_id"), ["file_id"]), batch_id)
+
+    def _published_before(self, batch_id: int) -> DataFrame:
+        """What a failed attempt at this batch wrote doesn't count, since it is about to be replaced."""
+        earlier = self.table.read().where((F.col("batch") < batch_id) & (F.col("population") == POPULATIONS[0]))
+        return earlier.select(F.col("sample").alias("sample_id"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*FREQUENCY_COLUMNS, "file_id")

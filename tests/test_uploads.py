@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cytolake import Store, load_uploads
 from cytolake.operators.uploads import upload_records
@@ -62,11 +63,12 @@ def test_random_text_is_read_as_by_hand(spark):
     assert tuples(found) == listed(dict(enumerate(map(records_of, contents))))
 
 
-def test_very_long_fields_and_files_are_read_whole(spark):
+def test_very_long_fields_and_files_are_read_whole_by_several_tasks(spark):
     long_text = 'say "hi",\n' * 100_000
     content = csv_text([line(0, condition=long_text), *map(line, range(1, 30_000))])
-    records = upload_records(table(spark, "count_files", [upload(1, content)])).toArrow()
-    assert records.num_rows == 30_000
+    records = upload_records(table(spark, "count_files", [upload(1, content)]))
+    records = records.withColumn("task", F.spark_partition_id()).toArrow()
+    assert records.num_rows == 30_000 and len(records["task"].unique()) == 8
     assert records.sort_by("record_no")["condition"][0].as_py() == long_text
 
 
