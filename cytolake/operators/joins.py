@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import all_of
 from cytolake.operators.tuning import fits_broadcast, shuffle_partitions
+from cytolake.schema import LONG, struct_of
+from cytolake.session import small_table
 
 HOT_KEY_ROWS_SETTING = "spark.cytolake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# A key that misses this list has under a thousandth of the rows. It is joined without a salt.
-MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 # Parts fall into partitions by a hash, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 16
@@ -41,10 +41,15 @@ def join_lookup(
     salts = _salts_of_hot_keys(rows, keys)
     if not salts:
         return join(rows, lookup, keys, how)
-    key = F.xxhash64(*keys)
-    ways = F.when(key.isin(*salts), F.map_from_arrays(F.lit([*salts]), F.lit([*salts.values()]))[key]).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    hot = F.broadcast(small_table(rows.sparkSession, salts.items(), struct_of(_hot_key=LONG, _ways=LONG)))
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_ways")
+
+    dealt = salted(rows, F.pmod(F.hash(spread_by), ways))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return join(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -60,13 +65,16 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     A key gets a part for each of its rows in a small sample, so its copies in the lookup are always
     far fewer than its rows. A wrong estimate changes speed, not results.
+
+    The list is bounded by the cluster and not by the data: a key that isn't among the heaviest
+    ``SALTS_PER_PARTITION`` per partition is no larger than one part, so it needs no salt.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     heaviest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"), "key")
     most = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    return {key: min(sampled, most) for key, sampled in heaviest.take(MAX_HOT_KEYS)}
+    return {key: min(sampled, most) for key, sampled in heaviest.take(most)}
 
 
 def _join_plainly(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can reach. Only names are handled here, never data."""
+"""Folders on any file system that Spark can reach. Tables never pass through here."""
 
 from __future__ import annotations
 
@@ -31,6 +31,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a new small file, such as a model, and return its full URI."""
+        target = self._files.makeQualified(self._handle.suffix(f"/{name}"))
+        stream = self._files.create(target, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return target.toUri().toString()
+
     def move_to(self, target: Folder) -> None:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")

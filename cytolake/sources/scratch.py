@@ -57,6 +57,13 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         folder.remove()
 
 
+def share_file(spark: SparkSession, purpose: str, content: bytes) -> str:
+    """Give every present and future executor a local copy of ``content``, and return its name in ``SparkFiles``."""
+    name = unique_name(purpose)
+    spark.sparkContext.addFile(_new_folder(spark).add_file(name, content))
+    return name
+
+
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, new_location(spark, "staged"))
 
