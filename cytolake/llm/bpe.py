@@ -18,7 +18,8 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytolake.llm.arrays import byte_strings, in_chunks, list_lengths, lists, offsets_of, text_chunks, utf8
+from cytolake.llm.arrays import byte_strings, chunk_slices, list_lengths, lists, offsets_of, text_chunks, utf8
+from cytolake.llm.frames import with_fields
 from cytolake.llm.pretokenizer import Pretokenizer
 from cytolake.llm.transducer import Transducer, compile_transducer
 from cytolake.llm.vocabulary import Vocabulary
@@ -45,8 +46,7 @@ class Codec:
         """The token ids of the whole text; none for null. The spelling of an added token becomes its id."""
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(self.vocabulary.value, Transducer(SparkFiles.get(self.lexicon_file)))
-            return (in_chunks(encoder.encode, texts, chunk_bytes=_CHUNK_BYTES) for texts in batches)
+            return map(self._encoder().encode, _chunks(batches))
 
         return F.arrow_udf(encode_batches, "array<int>")(text)
 
@@ -54,11 +54,23 @@ class Codec:
         """The text of the ids; empty for null. Null and unknown ids are skipped, and broken UTF-8 gives U+FFFD."""
 
         def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array([*self.vocabulary.value.tokens, b""], pa.large_binary())
-            return (pa.array(_decode(tokens, batch), pa.string()) for batch in batches)
+            return map(Decoder(self.vocabulary.value).decode, batches)
 
         return F.arrow_udf(decode_batches, "string")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` and the text ``decoded`` from them. It takes one Python worker instead of two."""
+
+        def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decoder = Decoder(self.vocabulary.value)
+            for ids in map(self._encoder().encode, _chunks(batches)):
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        return F.arrow_udf(convert_batches, "ids array<int>, decoded string")(text)
+
+    def _encoder(self) -> Encoder:
+        return Encoder(self.vocabulary.value, Transducer(SparkFiles.get(self.lexicon_file)))
+
 
 def build_codec(docs: DataFrame, vocabulary: Vocabulary, *, lexicon_words: int = 250_000) -> Codec:
     """Count the words of every ``text``, and compile the ``lexicon_words`` most frequent that occur twice or more."""
@@ -86,9 +98,14 @@ def build_codec(docs: DataFrame, vocabulary: Vocabulary, *, lexicon_words: int =
     return Codec(shared, share_file(docs.sparkSession, "lexicon", image))
 
 
-def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
-    """Add the token ``ids`` of each whole text and their number, ``n_tokens``. A null text has none."""
-    return docs.withColumn("ids", codec.encode(F.col("text"))).withColumn("n_tokens", F.size("ids").cast("bigint"))
+def encode_documents(docs: DataFrame, codec: Codec, *, decode: bool = False) -> DataFrame:
+    """Add the token ``ids`` of each whole text, ``n_tokens`` and, if asked for, the text ``decoded`` from the ids.
+
+    A null or empty text has no tokens and decodes to the empty text.
+    """
+    text = F.col("text")
+    encoded = with_fields(docs, codec.round_trip(text)) if decode else docs.withColumn("ids", codec.encode(text))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 class Encoder:
@@ -115,6 +132,21 @@ class Encoder:
         return pa.ListArray.from_arrays(per_piece.offsets.take(bounds), per_piece.values)
 
 
+class Decoder:
+    """What a task needs to turn ids into texts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        return pa.array(_decode(self._tokens, id_lists), pa.string())
+
+
+def _chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each chunk is handed back as soon as it is done, since ids take several times the room of their text."""
+    return (texts[rows] for texts in batches for rows in chunk_slices(texts, _CHUNK_BYTES))
+
+
 def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     if not counts:
         return []

@@ -70,12 +70,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     docs = _texts(spark, data_dir)
-    codec = build_codec(docs, load_vocabulary())
-    return encode_documents(docs, codec).select(
+    return encode_documents(docs, build_codec(docs, load_vocabulary()), decode=True).select(
         "doc_id",
         "n_tokens",
         _sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
-        _sha256(codec.decode(F.col("ids"))).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 

@@ -73,7 +73,8 @@ def test_documents_are_encoded_and_decoded_whole(strained, library):
     codec = build_codec(docs, load_vocabulary(), lexicon_words=200)
     result = encode_documents(docs, codec).withColumn("decoded", codec.decode(F.col("ids")))
     expected = [(doc_id, text or "", ids := library.encode(text or "").ids, len(ids)) for doc_id, text in rows]
-    assert tuples(result, "doc_id", "decoded", "ids", "n_tokens") == in_order(expected)
+    for either_way in (result, encode_documents(docs, codec, decode=True)):
+        assert tuples(either_way, "doc_id", "decoded", "ids", "n_tokens") == in_order(expected)
 
 
 def test_empty_table_and_ids_that_no_text_gives(spark, library):
