@@ -48,9 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, and say whether decoding them gives it back."""
-    codec = build_codec(docs, load_vocabulary())
-    round_trip = codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encode_documents(_documents(docs), codec).withColumn("round_trip", round_trip).drop("text")
+    encoded = encode_documents(_documents(docs), build_codec(docs, load_vocabulary()), decode=True)
+    return encoded.withColumn("round_trip", F.expr("decoded = coalesce(text, '')")).drop("text", "decoded")
 
 
 STAGES = [
