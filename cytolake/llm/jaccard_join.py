@@ -22,15 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.llm import partenum
-from cytolake.llm.arrays import changes, in_chunks, lists
+from cytolake.llm.arrays import changes, group_numbers, in_chunks, lists
 from cytolake.llm.collisions import Layout, find_collisions
-from cytolake.llm.frames import digest, filter_by_keys, total
+from cytolake.llm.frames import digest, filter_by_keys, total, with_fields
 from cytolake.operators.graphs import connected_components
 from cytolake.operators.joins import join_lookup
 from cytolake.sources.scratch import stage
 
 # A bucket of more texts than this is crowded.
 SMALL_BUCKET = 8
+# A set's sketch has this many 64-bit words. Each shingle flips one bit of it.
+SKETCH_WORDS = 8
 _SIGNATURE = Layout((("quorum", "<u4"),), keep_spares=False)
 
 
@@ -82,10 +84,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
     sets = stage(_sets(filter_by_keys(texts, [F.col("key")], wanted, "semi"), similarity))
     roots = stage(connected_components(_verify(pairs, sets, similarity)))
     if not crowd.isEmpty():
-        members = sets.join(crowd, "key", "semi").join(roots, "node", "left")
-        missed = stage(_verify(_pairs_across_components(members, similarity), sets, similarity))
-        if not missed.isEmpty():
-            roots = connected_components(missed.union(roots))
+        roots = _complete_crowd(sets.join(crowd, "key", "semi"), roots, similarity)
 
     linked = stage(sets.select("node", "digest", "doc_id").join(roots, "node"))
     lowest = linked.groupBy("root").agg(F.min("doc_id").alias("lowest"))
@@ -154,16 +153,19 @@ def _followers(crowded_buckets: DataFrame, crowd: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text: its ``key``, ``digest``, lowest ``doc_id``, ``shingles`` and a unique ``node`` number."""
+    """Per distinct text: its ``key``, ``digest``, lowest ``doc_id``, ``shingles``, ``sketch`` and a unique ``node``."""
 
-    def shingles_of(texts: pa.Array) -> pa.Array:
+    def describe(texts: pa.Array) -> pa.Array:
         sets = similarity.sets(texts)
-        return lists(sets.sizes, sets.shingles.view(np.int64))
+        shingles, sketches = sets.shingles.view(np.int64), np.zeros((len(texts), SKETCH_WORDS), np.int64)
+        np.bitwise_xor.at(sketches, (group_numbers(sets.sizes), (shingles >> 6) % SKETCH_WORDS), 1 << (shingles & 63))
+        fields = [lists(sets.sizes, shingles), lists(np.full(len(texts), SKETCH_WORDS), sketches.ravel())]
+        return pa.StructArray.from_arrays(fields, ["shingles", "sketch"])
 
-    shingles = F.arrow_udf(lambda texts: in_chunks(shingles_of, texts), "array<bigint>")
+    described = F.arrow_udf(lambda texts: in_chunks(describe, texts), "shingles array<bigint>, sketch array<bigint>")
     distinct = texts.groupBy("key", "text").agg(F.min("doc_id").alias("doc_id"))
     node = F.monotonically_increasing_id().alias("node")
-    return distinct.select("key", _text_digest(), "doc_id", shingles("text").alias("shingles"), node)
+    return with_fields(distinct, described("text")).select("key", _text_digest(), "doc_id", "shingles", "sketch", node)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,31 +180,66 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     return linked.selectExpr("node_a as a", "node_b as b")
 
 
-def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys that include every link between two components of the crowd.
+def _complete_crowd(sets: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``roots`` once every link between two components of the crowd is taken in.
 
-    The first shingle that a linked pair shares is a ``_leading_shingles`` of both, and each is small
-    enough for the other. At least one of them is a *stranger* to the component that dominates that
-    shingle. Strangers first look up which sizes could suit them, so that the holders of a shingle whom
-    they could never match are not even enumerated.
+    The first shingle that a linked pair shares is a ``_leading_shingles`` of both, and at least one of
+    the two is a *stranger* to the component that dominates that shingle. Strangers first try only the
+    likeliest holders, which takes most of those that belong into their component. The remaining ones are
+    then held against every holder that the bounds can't rule out.
     """
+    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = stage(rooted.withColumn("size", F.size("shingles")))
     leading = stage(_leading_shingles(members, similarity))
-    holders = leading.selectExpr("shingle", "size as b_size", "largest as b_largest", "key as b", "root as b_root")
-    sizes = holders.groupBy("shingle", "b_size").agg(F.max("b_largest").alias("b_largest"))
-    strangers = leading.where("stranger").withColumnRenamed("key", "a")
-    suited = join_lookup(strangers, sizes, ["shingle"], spread_by="a").where("b_size <= largest and size <= b_largest")
-    met = join_lookup(holders, suited.drop("b_largest"), ["shingle", "b_size"], spread_by="b")
-    return stage(met.where("root != b_root and size <= b_largest").select("a", "b").distinct())
+
+    likeliest = _suited_sizes(leading).where("root != best.b_root").select("a", "best.b").distinct()
+    links = stage(_verify(stage(likeliest), members, similarity))
+    if not links.isEmpty():
+        roots = stage(connected_components(links.union(roots)))
+        for column in ("root", "dominant"):
+            merged = join_lookup(leading, roots.toDF(column, "merged"), [column], "left", spread_by="key")
+            leading = merged.withColumn(column, F.coalesce("merged", column)).drop("merged")
+        leading = stage(leading)
+
+    links = stage(_verify(stage(_possible_partners(leading, similarity)), members, similarity))
+    return roots if links.isEmpty() else connected_components(links.union(roots))
+
+
+def _holders(leading: DataFrame) -> DataFrame:
+    renamed = (f"{column} as b_{column}" for column in ("size", "largest", "root", "sketch"))
+    return leading.selectExpr("shingle", "key as b", *renamed)
+
+
+def _suited_sizes(leading: DataFrame) -> DataFrame:
+    """Each stranger ``a`` to a shingle, with every size of holder that could suit it and the ``best`` of that size."""
+    best = F.max(F.struct("b_largest", "b", "b_root")).alias("best")
+    sizes = _holders(leading).groupBy("shingle", "b_size").agg(best)
+    strangers = leading.where("root != dominant").withColumnRenamed("key", "a")
+    met = join_lookup(strangers, sizes, ["shingle"], spread_by="a")
+    return met.where("b_size <= largest and size <= best.b_largest")
+
+
+def _possible_partners(leading: DataFrame, similarity: Similarity) -> DataFrame:
+    """Strangers ``a`` with the holders ``b`` that they may be linked to.
+
+    Two sets differ in at least as many shingles as their sketches do in bits (Sandes, Teodoro and Melo,
+    "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
+    """
+    met = join_lookup(_holders(leading), _suited_sizes(leading), ["shingle", "b_size"], spread_by="b")
+    differing = " + ".join(f"bit_count(sketch[{word}] ^ b_sketch[{word}])" for word in range(SKETCH_WORDS))
+    most_shared = F.expr(f"(size + b_size - ({differing})) div 2")
+    possible = met.where("root != b_root and size <= b_largest")
+    close = possible.where(F.col("b_size") <= similarity.largest_partner(F.col("size"), most_shared))
+    return close.select("a", "b").distinct()
 
 
 def _leading_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's rarest shingles that another component has too.
+    """Each set's rarest shingles that another component has too, and the largest such component, the ``dominant``.
 
     If such a shingle is the first that a pair shares, they share no more than it and those after it.
     That limits the partner to a ``largest`` size (Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection", 2008), and the list ends where too few are left for any partner.
     """
-    members = stage(members.selectExpr("key", "coalesce(root, node) as root", "size(shingles) as size", "shingles"))
     strengths = members.groupBy("root").agg(F.count("*").alias("strength"))
     weighed = join_lookup(members, strengths, ["root"], spread_by="key")
     uses = weighed.selectExpr("root", "strength", "explode(shingles) as shingle")
@@ -211,16 +248,16 @@ def _leading_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.max_by("root", "strength").alias("dominant"),
         (F.min("root") < F.max("root")).alias("crosses"),
     )
-    held = members.selectExpr("key", "root", "size", "explode(shingles) as shingle")
-    crossing = join_lookup(held, stage(usage.where("crosses")), ["shingle"], spread_by="key")
-    entry = F.struct("holders", "shingle", (F.col("root") != F.col("dominant")).alias("stranger"))
-    ranked = crossing.groupBy("key", "root", "size").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    held = members.selectExpr("node", "explode(shingles) as shingle")
+    crossing = join_lookup(held, stage(usage.where("crosses")), ["shingle"], spread_by="node")
+    entries = F.sort_array(F.collect_list(F.struct("holders", "shingle", "dominant"))).alias("entries")
+    ranked = crossing.groupBy("node").agg(entries).join(members.drop("shingles"), "node")
 
     top, bottom = similarity.ratio.as_integer_ratio()
     usable = F.expr(f"greatest(0, size(entries) - (size * {top}L + {bottom - 1}) div {bottom} + 1)").cast("int")
     listed = ranked.withColumn("shared", F.size("entries")).select("*", F.posexplode(F.slice("entries", 1, usable)))
     largest = similarity.largest_partner(F.col("size"), F.col("shared") - F.col("pos"))
-    return listed.select("key", "root", "size", "col.shingle", "col.stranger", largest.alias("largest"))
+    return listed.select("key", "root", "size", "sketch", "col.shingle", "col.dominant", largest.alias("largest"))
 
 
 def _text_digest() -> Column:
