@@ -90,7 +90,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
     lowest = linked.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     reached = join_lookup(linked, lowest, ["root"], spread_by="node").select("digest", "lowest")
     by_text = reached.union(census.select("digest", "doc_id")).groupBy("digest").agg(F.min("lowest").alias("lowest"))
-    return join_lookup(census, by_text, ["digest"], spread_by="doc_id").selectExpr(
+    return join_lookup(census, stage(by_text), ["digest"], spread_by="doc_id").selectExpr(
         "doc_id", "key as text_key", "n_shingles", "if(n_shingles = 0, doc_id, lowest) as component_id"
     )
 
