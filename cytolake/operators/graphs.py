@@ -17,18 +17,28 @@ from cytolake.sources.scratch import stage
 # The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task combines about this many links at a time.
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` on an edge from ``a`` to a different ``b``, the lowest node it is connected to, as ``root``.
+    """For every ``node`` on an edge from ``a`` to a different ``b``, the lowest node that it reaches, as ``root``."""
+    return stars(stage(edges)).selectExpr("explode(array(node, root)) as node", "root").distinct()
+
+
+def stars(edges: DataFrame) -> DataFrame:
+    """The ``connected_components`` of staged edges as a staged table, without the rows of the roots themselves.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star. Chains shrink by a factor in each
     pass, and no step gathers a node's neighbours, so neither long chains nor hubs are a problem.
     """
-    links = stage(_combine(edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as parent")))
+    tasks = edges.count() // LINKS_PER_TASK + 1
+    downward = edges.where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as parent")
+    links = stage(_combine(downward, tasks))
     while not _are_stars(links):
-        links = stage(_combine(_small_star(stage(_large_star(links)))))
-    return links.selectExpr("explode(array(node, parent)) as node", "parent as root").distinct()
+        links = stage(_combine(_small_star(stage(_large_star(links))), tasks))
+    return links.withColumnRenamed("parent", "root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -51,14 +61,25 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.expr("bool_or(has_parent) and count(*) > 1 as open")).where("open").isEmpty()
 
 
-def _combine(links: DataFrame) -> DataFrame:
-    """Like a map-side combine: turn the links of each Arrow batch into stars, which saves whole passes."""
-    return links.mapInArrow(_stars_per_batch, "node bigint, parent bigint")
+def _combine(links: DataFrame, tasks: int) -> DataFrame:
+    """Like a map-side combine: each task turns its own links into stars, which saves whole passes."""
+    return links.coalesce(tasks).mapInArrow(_stars_per_portion, "node bigint, parent bigint")
 
 
-def _stars_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    gathered: list[pa.RecordBatch] = []
     for batch in batches:
-        ids, ends = np.unique(np.concatenate([batch["node"], batch["parent"]]), return_inverse=True)
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= LINKS_PER_TASK:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def _stars_per_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for portion in _portions(batches):
+        ids, ends = np.unique(np.concatenate([portion["node"], portion["parent"]]), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(ids))
         while (root[ends[0]] != root[ends[1]]).any():

@@ -55,7 +55,8 @@ def test_queries_far_from_every_point_find_the_true_nearest(spark, point_count):
     assert [row[1] for row in found] == np.argsort(np.linalg.norm(asked[:, None] - offered, axis=2))[:, :3].tolist()
 
 
-def test_components_of_long_chains_a_hub_and_random_edges(strained):
+def test_components_of_long_chains_a_hub_and_random_edges(strained, monkeypatch):
+    monkeypatch.setattr("cytolake.operators.graphs.LINKS_PER_TASK", 7)
     random = Random(0)
     shuffled = random.sample(range(1000, 1150), 150)
     edges = [
