@@ -25,7 +25,7 @@ from cytolake.llm import partenum
 from cytolake.llm.arrays import changes, group_numbers, in_chunks, lists
 from cytolake.llm.collisions import Layout, find_collisions
 from cytolake.llm.frames import digest, filter_by_keys, total, with_fields
-from cytolake.operators.graphs import connected_components
+from cytolake.operators.graphs import stars
 from cytolake.operators.joins import join_lookup
 from cytolake.sources.scratch import stage
 
@@ -82,11 +82,11 @@ def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
     pairs, crowd = _candidates(_buckets(texts, similarity, total(census, F.col("n_shingles"))))
     wanted = stage(pairs.selectExpr("explode(array(a, b)) as key").union(crowd).distinct())
     sets = stage(_sets(filter_by_keys(texts, [F.col("key")], wanted, "semi"), similarity))
-    roots = stage(connected_components(_verify(pairs, sets, similarity)))
+    roots = stars(stage(_verify(pairs, sets, similarity)))
     if not crowd.isEmpty():
         roots = _complete_crowd(sets.join(crowd, "key", "semi"), roots, similarity)
 
-    linked = stage(sets.select("node", "digest", "doc_id").join(roots, "node"))
+    linked = stage(_with_root(sets.select("node", "digest", "doc_id"), roots))
     lowest = linked.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     reached = join_lookup(linked, lowest, ["root"], spread_by="node").select("digest", "lowest")
     by_text = reached.union(census.select("digest", "doc_id")).groupBy("digest").agg(F.min("lowest").alias("lowest"))
@@ -188,21 +188,20 @@ def _complete_crowd(sets: DataFrame, roots: DataFrame, similarity: Similarity) -
     likeliest holders, which takes most of those that belong into their component. The remaining ones are
     then held against every holder that the bounds can't rule out.
     """
-    rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = stage(rooted.withColumn("size", F.size("shingles")))
+    members = stage(_with_root(sets, roots).withColumn("size", F.size("shingles")))
     leading = stage(_leading_shingles(members, similarity))
 
     likeliest = _suited_sizes(leading).where("root != best.b_root").select("a", "best.b").distinct()
     links = stage(_verify(stage(likeliest), members, similarity))
     if not links.isEmpty():
-        roots = stage(connected_components(links.union(roots)))
+        roots = stars(links.union(roots))
         for column in ("root", "dominant"):
             merged = join_lookup(leading, roots.toDF(column, "merged"), [column], "left", spread_by="key")
             leading = merged.withColumn(column, F.coalesce("merged", column)).drop("merged")
         leading = stage(leading)
 
     links = stage(_verify(stage(_possible_partners(leading, similarity)), members, similarity))
-    return roots if links.isEmpty() else connected_components(links.union(roots))
+    return roots if links.isEmpty() else stars(links.union(roots))
 
 
 def _holders(leading: DataFrame) -> DataFrame:
@@ -260,5 +259,9 @@ def _leading_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return listed.select("key", "root", "size", "sketch", "col.shingle", "col.dominant", largest.alias("largest"))
 
 
+def _with_root(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    return sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _text_digest() -> Column:
     return digest(F.col("text")).alias("digest")
