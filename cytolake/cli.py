@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -61,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _batch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load flat input, export the store, and write the frequency table and the melanoma reports."""
-    return run_batch(spark, args.input, args.store, args.output, strict=args.strict, multiline=not args.single_line)
+    return run_batch(spark, args.input, args.store, args.output, strict=args.strict)
 
 
 def _uploads(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -121,7 +122,12 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a data folder, which stays unchanged."""
-    return named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    if args.output is None:
+        return query(spark, args.data)
+    if "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} saves no model")
+    return query(spark, args.data, output=args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,7 +147,6 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = command("batch", _batch, "input", "store", "output")
     batch.add_argument("--strict", action="store_true", help="load nothing if any line is unloadable")
-    batch.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
     command("uploads", _uploads, "input", "store")
     command("backfill", _backfill, "input", "store")
     command("compact", _compact, "store")
@@ -163,5 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", metavar="PATH", help=f"needed by {' and '.join(STREAM_JOBS_ON_STORE)}")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say")
 
-    command("query", _query, "data").add_argument("name", choices=named_queries(), metavar="NAME")
+    query = command("query", _query, "data")
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--output", metavar="PATH", help="where a query that fits a model saves it")
     return parser

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.operators.browsing import facets, one_page, page_rows, with_page_bounds
-from cytolake.operators.cohorts import Cohort, cohort_members, cohort_samples, match_samples
+from cytolake.operators.cohorts import Cohort, cohort_samples, tagged_samples
 from cytolake.operators.frequencies import sorted_frequencies, wide_counts
-from cytolake.operators.hierarchy import sample_view
 from cytolake.operators.responders import dashboard_panels, response_counts
 from cytolake.operators.summaries import population_moments, population_summary, summary_of
 from cytolake.operators.trends import boxes_over_time
 from cytolake.session import cached
 from cytolake.sources.exports import write_csv, write_outputs, write_parquet
+from cytolake.sources.scratch import staging
 from cytolake.sources.store import Store, Tables
 
 PER_COHORT = ("cohort_id",)
 SIZE_COLUMNS = ("cohort_id", "sample_count", "subject_count", "row_count", "total_pages", "first_row", "last_row")
-COHORT_SECTIONS = ("summary", "counts", "download", "page", "boxes", "panels")
+COHORT_SECTIONS = ("summary", "counts", "download", "page", "caption", "boxes", "panels")
 
 
 def cohort_section(tables: Tables, cohort: Cohort, section: str, page: int = 1) -> DataFrame:
@@ -34,6 +34,9 @@ def cohort_section(tables: Tables, cohort: Cohort, section: str, page: int = 1)
             return sorted_frequencies(cohort.samples(tables))
         case "page":
             return one_page(cohort.samples(tables), page)
+        case "caption":
+            sizes = ("count(*) as sample_count", "count(distinct subject_id) as subject_count", f"{page:d}L as page")
+            return with_page_bounds(cohort.samples(tables).selectExpr(*sizes)).drop("page")
         case "boxes":
             return boxes_over_time(cohort.samples(tables)).orderBy("population", "time_position", "response")
         case "panels":
@@ -44,16 +47,14 @@ def cohort_section(tables: Tables, cohort: Cohort, section: str, page: int = 1)
 def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFrame:
     """Write each section as a table under ``output``, replacing earlier ones; return the cohorts' sizes and paging.
 
-    Samples are joined to their subjects once, and the sections match the cohorts against that.
+    Samples are joined to their subjects once, and only those that match a cohort are kept for the sections.
     """
     tables = store.tables()
-    described = sample_view(tables).drop("sample_name", "subject_name", "subject_id", "project_id")
-    samples = match_samples(described, cohorts)
-    moments = population_moments(samples, PER_COHORT)
-    counts = response_counts(cohort_members(tables, cohorts), PER_COHORT)
-    with cached(described), cached(moments), cached(counts):
-        # Filling the cache first keeps the sections from each running the join at the same time.
-        described.count()
+    with staging(store.spark) as stage_for_now, cached(tagged_samples(tables, cohorts, stage_for_now)) as tagged:
+        samples = tagged.withColumn("cohort_id", F.explode("cohort_ids")).drop("cohort_ids")
+        moments = population_moments(samples, PER_COHORT)
+        members = samples.select("cohort_id", "subject_id", "project_name", "response").distinct()
+        counts = response_counts(members, PER_COHORT)
         sections = {
             "filter_options": lambda: facets(tables),
             "cohort_summary": lambda: summary_of(moments, PER_COHORT),
@@ -66,7 +67,8 @@ def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFram
         def write_section(name: str, path: str) -> DataFrame:
             return write_parquet(sections[name](), path)
 
-        written = write_outputs(store.spark, {name: partial(write_section, name) for name in sections}, output)
+        with cached(moments), cached(counts):
+            written = write_outputs(store.spark, {name: partial(write_section, name) for name in sections}, output)
     return written["cohort_sizes"]
 
 

@@ -12,6 +12,7 @@ from cytolake.functions.cells import is_whole, parse_id, parse_number, unless_mi
 from cytolake.functions.predicates import all_of
 from cytolake.operators.tuning import filter_in_place
 from cytolake.schema import ENTITIES, FLAT_COLUMNS, NUMBER_COLUMNS, TEXT_COLUMNS, WHOLE_COLUMNS
+from cytolake.sources.scratch import Stage
 
 # The values that decide whether a line can be loaded.
 _DECISIVE = (*(entity.key for entity in ENTITIES), *WHOLE_COLUMNS)
@@ -55,6 +56,14 @@ def unloadable_lines(flat: DataFrame) -> DataFrame:
     return filter_in_place(flat.withColumns(parsed), unloadable).drop(*parsed)
 
 
+def parse_once(flat: DataFrame, columns: Sequence[str], keep: Stage) -> tuple[DataFrame, DataFrame]:
+    """These ``columns`` of the ``loadable_rows``, and the ``unloadable_lines``, from one pass that ``keep`` stores."""
+    cleaned = clean(flat.withColumn("_line", F.struct("*")))
+    typed = dict.fromkeys(["src_row", "loadable", *WHOLE_COLUMNS, *columns])
+    parsed = keep(cleaned.select(*typed, F.when(~F.col("loadable"), F.col("_line")).alias("_line")))
+    return only_loadable(parsed.drop("_line")), parsed.where("not loadable").select("_line.*")
+
+
 def _is_loadable(value: Callable[[str], Column]) -> Column:
     """Whether all three ids exist and neither age nor time would be truncated; ``value`` gives each by name."""
     has_ids = [value(entity.key).isNotNull() for entity in ENTITIES]

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import Missing, all_of, equals, in_range, one_of
-from cytolake.operators.hierarchy import sample_view, subject_view
+from cytolake.operators.hierarchy import sample_view, subject_view, with_subjects
 from cytolake.operators.joins import join_lookup
-from cytolake.schema import TIME
+from cytolake.operators.tuning import filter_in_place
+from cytolake.schema import POPULATIONS, TIME
+from cytolake.sources.scratch import Stage
 from cytolake.sources.store import Tables
 from cytolake.study import (
     ANY_VALUE,
@@ -57,7 +59,9 @@ class Cohort:
 
     def samples(self, tables: Tables) -> DataFrame:
         """The matching samples with their subject and project. Every filter reaches its table's scan."""
-        return sample_view(tables).where(self.accepts_subject() & self.accepts_sample())
+        projects = tables.projects.where(one_of("project_name", self.projects))
+        subjects = tables.subjects.where(replace(self, projects=()).accepts_subject())
+        return sample_view(Tables(projects, subjects, tables.samples.where(self.accepts_sample())))
 
     def subjects(self, tables: Tables) -> DataFrame:
         """The subjects with at least one matching sample, each once."""
@@ -132,6 +136,36 @@ def cohort_samples(tables: Tables, cohorts: DataFrame) -> DataFrame:
     return match_samples(sample_view(tables), cohorts)
 
 
+def within_any_cohort(tables: Tables, filters: DataFrame) -> Tables:
+    """The tables cut down, at their scans, to the range of values that the ``saved_filters`` ask for together."""
+    bounds = {name: (f"want_{name}",) * 2 for name in ("condition", "treatment", "sex", "sample_type")}
+    bounds |= {"age": ("min_age", "max_age"), TIME: ("want_time",) * 2}
+    spans = (f"if(count({low}) = count(*), array(min({low}), max({high})), null)" for low, high in bounds.values())
+    asked = dict(zip(bounds, filters.selectExpr(*spans).first()))
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        return table.where(all_of(in_range(name, asked.get(name)) for name in table.columns))
+
+    return Tables(tables.projects, narrowed(tables.subjects), narrowed(tables.samples))
+
+
+def tagged_samples(tables: Tables, cohorts: DataFrame, keep: Stage) -> DataFrame:
+    """The samples that match any saved cohort, each once with its ``cohort_ids``, study and response.
+
+    Cohorts are matched once per subject. A sample then only tests the two filters that concern itself.
+    """
+    filters = saved_filters(cohorts)
+    tables = within_any_cohort(tables, filters)
+    matches = match_subjects(subject_view(tables.subjects, tables.projects), filters, "subject_id")
+    wishes = F.collect_list(F.struct("cohort_id", "want_sample_type", "want_time")).alias("wishes")
+    subjects = keep(matches.groupBy("subject_id", "project_name", "response").agg(wishes))
+    granted = f"filter(wishes, wish -> {_ACCEPTS_SAMPLE.replace('want_', 'wish.want_')}).cohort_id as cohort_ids"
+    tagged = with_subjects(tables.samples, subjects).selectExpr(
+        "sample_id", "subject_id", "project_name", "response", TIME, *POPULATIONS, granted
+    )
+    return filter_in_place(tagged, F.size("cohort_ids") > 0)
+
+
 def cohort_members(tables: Tables, cohorts: DataFrame) -> DataFrame:
     """Per saved cohort, the subjects with at least one matching sample, each once.
 

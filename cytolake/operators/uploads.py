@@ -6,7 +6,7 @@ that task for an ordinary file. The records of a large file are dealt over all p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.functions import csv_text
@@ -23,8 +23,8 @@ LARGE_FILE_BYTES = 2**20
 def upload_records(uploads: DataFrame) -> DataFrame:
     """The records of all readable files as text, with missing markers as null.
 
-    A file is unreadable if its header lacks a flat column, a record is longer than the header, or a
-    quoted field isn't closed at its end. ``record_no`` counts a file's records from 1.
+    A file is unreadable if its header lacks a flat column, a record is longer than the header, or it
+    ends inside a quoted field. ``record_no`` counts a file's records from 1.
     """
     return blank_missing(filter_in_place(_all_lines(uploads), F.col("record_no") > 0))
 
@@ -47,6 +47,36 @@ def screen_uploads(uploads: DataFrame, keep: Stage = stage) -> tuple[DataFrame,
     return files, rows.withColumn("src_row", F.struct("file_id", "record_no"))
 
 
+def upload_faults(uploads: DataFrame) -> DataFrame:
+    """Every fault in the syntax of each file, with its record and line. Only a repeated column isn't ``fatal``."""
+    content, passage = F.col("content"), F.col("passage")
+    uses = F.transform(F.lit(list(FLAT_COLUMNS)), lambda name: F.size(F.filter("header", lambda each: each == name)))
+    files = uploads.withColumn("header", csv_text.fields(csv_text.first_record(content))).withColumn("uses", uses)
+    sound = F.forall("uses", lambda count: count == 1) & csv_text.is_well_formed(content, F.size("header"))
+    cut = F.posexplode_outer(csv_text.passages(content)).alias("record_no", "passage")
+    passages = filter_in_place(files, ~sound).select("file_id", "uses", F.size("header").alias("width"), cut)
+
+    record = F.regexp_replace(passage, r"\A(?:\r?\n)++", "")
+    too_long = F.size(csv_text.fields(record)) > F.col("width")
+    fault = F.when(csv_text.ends_in_quotes(record), "unclosed_quote").when(too_long, "long_record")
+    feeds, own_feeds = (F.regexp_count(text, F.lit("\n")) for text in (passage, record))
+    judged = passages.withColumns({"fault": fault, "feeds": feeds, "own_feeds": own_feeds}).fillna(0, "record_no")
+    line_no = 1 + F.sum("feeds").over(Window.partitionBy("file_id").orderBy("record_no")) - F.col("own_feeds")
+
+    of_columns = F.zip_with(
+        "uses",
+        F.lit(list(FLAT_COLUMNS)),
+        lambda count, name: F.array(F.when(count == 0, "missing_column").when(count > 1, "repeated_column"), name),
+    )
+    is_closed_header = F.expr("record_no = 0 and fault is null")
+    faults = F.when(is_closed_header, of_columns).otherwise(F.expr("array(array(fault, null))"))
+    listed = judged.withColumn("line_no", line_no).withColumn("found", F.explode(faults)).where("found[0] is not null")
+    return listed.selectExpr(
+        *("file_id", "bigint(record_no) as record_no", "found[0] as fault", "found[1] as column_name", "line_no"),
+        "found[0] != 'repeated_column' as fatal",
+    )
+
+
 def _all_lines(uploads: DataFrame) -> DataFrame:
     """The flat columns of every record. The header is record 0, and an unreadable file has one line of nulls."""
     is_large = F.octet_length("content") > LARGE_FILE_BYTES

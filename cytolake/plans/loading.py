@@ -15,7 +15,7 @@ from cytolake.operators.cleaning import clean, coerce_numbers, loadable_rows
 from cytolake.operators.frequencies import FREQUENCY_COLUMNS
 from cytolake.operators.hierarchy import project_holdings
 from cytolake.operators.normalize import entity_rows, mark_added, new_rows, subject_versions
-from cytolake.operators.uploads import upload_records
+from cytolake.operators.uploads import upload_faults, upload_records
 from cytolake.schema import (
     ENTITIES,
     NUMBER_COLUMNS,
@@ -28,7 +28,7 @@ from cytolake.schema import (
     Entity,
 )
 from cytolake.sources.inputs import read_cell_counts, read_uploads
-from cytolake.sources.scratch import new_location, unique_name
+from cytolake.sources.scratch import new_location, stage, unique_name
 from cytolake.sources.store import Store
 
 
@@ -37,6 +37,11 @@ def read_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_records(read_uploads(spark, data_dir))
 
 
+def refuse_malformed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sender of each upload has to mend: every fault of its syntax or header, and the line where it lies."""
+    return upload_faults(read_uploads(spark, data_dir))
+
+
 def clean_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input line typed, with junk as null and a flag for whether it can be loaded."""
     keys = [entity.key for entity in ENTITIES]
@@ -100,7 +105,10 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for entity in ENTITIES
     )
-    return reduce(DataFrame.union, sizes)
+    try:
+        return stage(reduce(DataFrame.union, sizes))
+    finally:
+        spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database})
 
 
 def append_projects(spark: SparkSession, data_dir: str) -> DataFrame:

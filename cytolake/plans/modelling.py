@@ -1,4 +1,7 @@
-"""Fitted models of the response, of trends, and of the profiles themselves."""
+"""Fitted models of the response, of trends, and of the profiles themselves.
+
+What a query saves goes to its ``output``, by default a new folder in the shared one.
+"""
 
 from __future__ import annotations
 
@@ -29,9 +32,9 @@ def response_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_odds(baselines(store.read(SAMPLE), treated))
 
 
-def response_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_prediction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each melanoma patient's held-out probability of responding. The model and its quality per fold are saved."""
-    store, output = Store(spark, data_dir), new_location(spark, "response")
+    store, output = Store(spark, data_dir), output or new_location(spark, "response")
     patients = store.read(SUBJECT).where(equals("condition", MELANOMA))
     model, predictions = cross_validate(baselines(store.read(SAMPLE), patients))
     model.save(spark, f"{output}/model")
@@ -46,11 +49,11 @@ def trend_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_trends(samples, assessed(store.read(SUBJECT)))
 
 
-def immune_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def immune_profile_clusters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Each subject's immune type, one of four. The types' mean profiles and sizes are saved."""
     store = Store(spark, data_dir)
     members, clusters = cluster_profiles(baselines(store.read(SAMPLE), store.read(SUBJECT)))
-    write_parquet(clusters, new_location(spark, "clusters"))
+    write_parquet(clusters, output or new_location(spark, "clusters"))
     return members
 
 
@@ -60,10 +63,10 @@ def similar_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_similar(as_shares(baselines(store.read(SAMPLE), store.read(SUBJECT))), POPULATIONS)
 
 
-def profile_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_components(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Every sample's place on the two main axes of variation. The axes are saved."""
     scores, axes = principal_components(Store(spark, data_dir).read(SAMPLE))
-    write_parquet(axes, new_location(spark, "axes"))
+    write_parquet(axes, output or new_location(spark, "axes"))
     return scores
 
 

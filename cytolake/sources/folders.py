@@ -33,13 +33,15 @@ class Folder:
 
     def add_file(self, name: str, content: bytes) -> str:
         """Write a new small file, such as a model, and return its full URI."""
-        target = self._files.makeQualified(self._handle.suffix(f"/{name}"))
-        stream = self._files.create(target, False)
+        stream = self._files.create(self._handle.suffix(f"/{name}"), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        return target.toUri().toString()
+        return self.uri_of(name)
+
+    def uri_of(self, name: str) -> str:
+        return self._files.makeQualified(self._handle.suffix(f"/{name}")).toUri().toString()
 
     def move_to(self, target: Folder) -> None:
         if not self._files.rename(self._handle, target._handle):

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytolake.functions import csv_text
+from cytolake.operators.joins import join_lookup
 from cytolake.schema import CELL_COUNTS, COHORTS, COUNT_FILES, FLAT_COLUMNS
 from cytolake.session import small_table
-from cytolake.sources.exports import CSV_DIALECT
-from cytolake.sources.scratch import stage
+from cytolake.sources.csv_records import read_records
+from cytolake.sources.folders import Folder
+from cytolake.sources.scratch import stage, staging
+
+# An error message names this many faulty records.
+FAULTS_NAMED = 10
+
+
+class MalformedInput(ValueError):
+    """Flat input can't be read without losing or shifting values, so none of it is."""
 
 
 def read_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,55 +39,89 @@ def read_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(COHORTS).parquet(f"{data_dir}/cohorts.parquet")
 
 
-def read_flat_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
     """Flat input from a CSV file, or a folder of files with one header, as text plus ``src_row``.
 
-    Columns are found by name. ``src_row`` decides which of two lines came first: it is the file's
-    own column of that name if there is one, else the line's place in the files. A file whose header
-    differs from the others fails the read; such files are loaded as uploads instead.
+    Columns are found by name, and of a repeated name the first counts. ``src_row`` decides which of two
+    lines came first: it is the file's own column of that name if there is one, else the file and line.
 
-    Spark can only split a file among tasks if no field holds a line break. Pass ``multiline=False``
-    for large files of which that is known.
+    The whole input is checked before anything is returned. A record with more fields than the header, a
+    quote that is never closed, a missing column and differing headers each raise ``MalformedInput``.
+    A short record's absent fields are null. A large file is read by many tasks.
     """
-    lines = spark.read.options(**CSV_DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
-    _require_columns(lines, FLAT_COLUMNS, path)
-    if "src_row" in lines.columns:
+    if hidden := _hidden_files(spark, path):
+        raise MalformedInput(f"Spark cannot read {hidden[0]}, as its name starts with a dot or an underscore")
+    with staging(spark) as stage_for_now:
+        records = read_records(spark, path, stage_for_now)
+        split = stage(records.withColumn("fields", csv_text.fields(F.col("record"))).drop("record"))
+    first = F.min(F.struct("line", "fields")).alias("header")
+    headers = stage(split.groupBy("file").agg(first))
+    placed = join_lookup(split, headers, ["file"], spread_by="line")
+    _refuse_faulty_records(placed)
+    names = _column_names(headers, path)
+
+    cells = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(names))]
+    columns = dict(zip(names, cells))
+    if "src_row" in columns:
         unnumbered = F.raise_error(f"{path} has a line whose src_row is not an integer")
-        return lines.withColumn("src_row", F.coalesce(F.col("src_row").try_cast("bigint"), unnumbered))
-    place = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    return lines.withColumn("src_row", place)
-
+        columns["src_row"] = F.coalesce(columns["src_row"].try_cast("bigint"), unnumbered)
+    columns.setdefault("src_row", F.struct("file", "line"))
+    lines = placed.where("line > header.line").select(*(cell.alias(name) for name, cell in columns.items()))
+    if "src_row" in names:
+        lines.agg(F.max("src_row")).collect()
+    return lines
 
-def read_flat(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Flat input for a load: Parquet if the path ends in ``.parquet``, else CSV.
 
-    A load scans its input several times, so CSV is parsed once and staged as Parquet.
-    """
+def read_flat(spark: SparkSession, path: str) -> DataFrame:
+    """Flat input for a load: Parquet if the path ends in ``.parquet``, else CSV."""
     if not path.rstrip("/").endswith(".parquet"):
-        return stage(read_flat_csv(spark, path, multiline=multiline))
+        return read_flat_csv(spark, path)
     lines = spark.read.parquet(path)
-    _require_columns(lines, ("src_row", *FLAT_COLUMNS), path)
+    _require_columns(lines.columns, ("src_row", *FLAT_COLUMNS), path)
     return lines
 
 
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """Uploads from a Parquet table if the path ends in ``.parquet``, else from a folder of CSV files.
 
-    Files count as uploaded in the order of their paths.
+    Files count as uploaded in the order of their paths. Spark can't read one whose name starts with a
+    dot or an underscore. It is listed without content, so that a load reports it as unreadable.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(COUNT_FILES).parquet(path)
     files = spark.read.text(path, wholetext=True).selectExpr("input_file_name() as file_name", "value as content")
     # Numbering Spark's own listing costs no pass over the data, and it has the empty files that a scan skips.
-    listing = small_table(spark, enumerate(sorted(files.inputFiles()), 1), COUNT_FILES[:2])
+    paths = sorted([*files.inputFiles(), *_hidden_files(spark, path)])
+    listing = small_table(spark, enumerate(paths, 1), COUNT_FILES[:2])
     return listing.join(files, "file_name", "left").fillna({"content": ""}).select(COUNT_FILES.names)
 
 
-def _require_columns(lines: DataFrame, wanted: tuple[str, ...], path: str) -> None:
-    absent = [column for column in wanted if column not in lines.columns]
+def _hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The entries that Spark's readers pass over for their names, other than Spark's own markers and checksums."""
+    folder = Folder(spark, path)
+    hidden = (name for name in folder.names() if name.startswith(("_", ".")))
+    return [folder.uri_of(name) for name in hidden if name != "_SUCCESS" and not name.endswith(".crc")]
+
+
+def _refuse_faulty_records(records: DataFrame) -> None:
+    fault = "if(unclosed, 'a quote is never closed', 'more fields than the header')"
+    faulty = records.where("unclosed or size(fields) > size(header.fields)").selectExpr("file", "line", fault)
+    if faults := faulty.orderBy("file", "line").take(FAULTS_NAMED):
+        raise MalformedInput("; ".join(f"{file}, line {line}: {what}" for file, line, what in faults))
+
+
+def _column_names(headers: DataFrame, path: str) -> list[str]:
+    """The one header of all files. A name that Spark couldn't tell from another gets its column's number."""
+    header, *others = [row[0] for row in headers.select("header.fields").distinct().take(2)] or [[]]
+    if others:
+        raise MalformedInput(f"a CSV header does not conform to the others in {path}; load such files as uploads")
+    _require_columns(header, FLAT_COLUMNS, path)
+    wanted = {header.index(name) for name in (*FLAT_COLUMNS, "src_row") if name in header}
+    uses = Counter(["", "src_row", *map(str.lower, header)])
+    return [name if at in wanted or uses[name.lower()] == 1 else f"{name}_{at + 1}" for at, name in enumerate(header)]
+
+
+def _require_columns(present: Sequence[str], wanted: Sequence[str], path: str) -> None:
+    absent = [column for column in wanted if column not in present]
     if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+        raise MalformedInput(f"{path} lacks the columns {', '.join(absent)}")

@@ -44,13 +44,13 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and it tells the planner
     the table's real size. The files go when the application ends.
     """
-    return _write_into(_new_folder(rows.sparkSession), rows)
+    return _write_into(temporary_folder(rows.sparkSession), rows)
 
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """A ``stage`` whose files go at the end of the block, for work that a long-lived application repeats."""
-    folder = _new_folder(spark)
+    folder = temporary_folder(spark)
     try:
         yield lambda rows: _write_into(folder, rows)
     finally:
@@ -60,12 +60,13 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 def share_file(spark: SparkSession, purpose: str, content: bytes) -> str:
     """Give every present and future executor a local copy of ``content``, and return its name in ``SparkFiles``."""
     name = unique_name(purpose)
-    spark.sparkContext.addFile(_new_folder(spark).add_file(name, content))
+    spark.sparkContext.addFile(temporary_folder(spark).add_file(name, content))
     return name
 
 
-def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, new_location(spark, "staged"))
+def temporary_folder(spark: SparkSession, purpose: str = "staged") -> TemporaryFolder:
+    """A new folder in the shared one, which goes when the application ends unless it is removed before."""
+    return TemporaryFolder(spark, new_location(spark, purpose))
 
 
 def _write_into(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cytolake.schema import ENTITIES, Entity
 from cytolake.session import run_together
 from cytolake.sources.folders import Folder
-from cytolake.sources.scratch import new_location
+from cytolake.sources.scratch import temporary_folder
 from cytolake.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -84,21 +84,21 @@ class Store:
             self.replace(entity, self.read(entity).orderBy(entity.key))
 
     def working_copy(self, entities: Sequence[Entity] = ENTITIES) -> Store:
-        """A copy in the shared scratch folder, on which a change can be tried out."""
-        copy = Store(self.spark, new_location(self.spark, "store"))
+        """A copy in the shared scratch folder, on which a change can be tried out. It goes with the application."""
+        copy = Store(self.spark, temporary_folder(self.spark, "store").path)
         run_together(self.spark, {each: partial(copy.append, each, self.read(each)) for each in entities})
         return copy
 
     def register(self, database: str) -> None:
         """Make the tables known to Spark SQL as ``database.projects`` and so on, creating absent ones.
 
-        The tables are external, so dropping them keeps the files. Register again after a load.
+        The tables are external, and the database has an empty folder of its own, so dropping either keeps
+        the files. Register again after a load.
         """
         self.create()
         catalog = self.spark.catalog
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": database, "path": self.root}
-        )
+        declaration = {"name": database, "path": f"{self.root}/_databases/{database}"}
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", declaration)
         for entity in ENTITIES:
             name, path = f"{database}.{entity.table}", self.location(entity)
             if catalog.tableExists(name):

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cytolake.session import run_together
 from cytolake.sources.folders import Folder
-from cytolake.sources.scratch import new_location
+from cytolake.sources.scratch import temporary_folder
 from cytolake.streaming.jobs import StreamJob
 
 
@@ -51,7 +51,8 @@ def replay(job: StreamJob, table: DataFrame, order: str, runs: Sequence[int] = (
     between runs the query is stopped, and the next one resumes from the job's checkpoint.
     """
     spark = table.sparkSession
-    inbox = Inbox(spark, new_location(spark, "inbox"))
+    folder = temporary_folder(spark, "inbox")
+    inbox = Inbox(spark, folder.path)
     deliveries = {f"{number:05d}": rows for number, rows in enumerate(_consecutive_parts(table, order, sum(runs)))}
     run_together(spark, {name: partial(inbox.prepare, name, rows) for name, rows in deliveries.items()})
     waiting = iter(deliveries)
@@ -63,6 +64,7 @@ def replay(job: StreamJob, table: DataFrame, order: str, runs: Sequence[int] = (
                 query.processAllAvailable()
         finally:
             query.stop()
+    folder.remove()
     return job.read()
 
 

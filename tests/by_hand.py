@@ -51,8 +51,6 @@ def _rows_of(text):
             field, state = "", "start"
         elif token == '"' and state != "plain":
             field, state = field + token * (state == "closed"), "quoted"
-        elif state == "closed":
-            return None
         else:
             field, state = field + token, "plain"
     return rows

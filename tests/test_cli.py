@@ -18,6 +18,7 @@ SAVED_COUNTERPARTS = {
     "counts": "cohort_wide_counts",
     "download": "cohort_frequency_export",
     "page": "cohort_page_rows",
+    "caption": "dashboard_refresh",
     "boxes": "cohort_box_by_time",
     "panels": "cohort_responder_panels",
 }
@@ -67,7 +68,7 @@ def test_a_store_from_first_upload_to_dashboard(run, awkward_dir, tmp_path):
     assert run(f"uploads {store} --input {tmp_path}/uploads")["samples_added"].to_pylist() == [1]
     assert run(f"cohort counts {store} --response N/A --any-age")["sample"].to_pylist() == [1]
     assert run(f"backfill {store} --input {tmp_path}/later.csv")["subject_id"].to_pylist() == [1]
-    outputs = run(f"batch {store} --input {tmp_path}/later.csv --output {tmp_path}/reports --strict --single-line")
+    outputs = run(f"batch {store} --input {tmp_path}/later.csv --output {tmp_path}/reports --strict")
     assert {"output_name": "samples", "row_count": 2, "null_cells": 0} in outputs.to_pylist()
     assert set(run(f"compact {store}")["violations"].to_pylist()) == {0}
     sizes = run(f"dashboard {store} --cohorts {awkward_dir}/cohorts.parquet --output {tmp_path}/sections")
@@ -75,6 +76,11 @@ def test_a_store_from_first_upload_to_dashboard(run, awkward_dir, tmp_path):
     assert occupied == {1: 2, 2: 2, 4: 2, 6: 2}
 
 
+def test_model_is_saved_where_the_caller_says(run, awkward_dir, tmp_path):
+    run(f"query profile_components --data {awkward_dir} --output {tmp_path}/axes")
+    assert sorted(pq.read_table(tmp_path / "axes")["component"].to_pylist()) == ["pc1", "pc2"]
+
+
 def test_stream_catches_up_and_stops(spark, run, tmp_path):
     Inbox(spark, f"{tmp_path}/inbox").deliver("monday", table(spark, "cell_counts", [line(1), line(2)]))
     samples = run(f"stream load --inbox {tmp_path}/inbox --store {tmp_path}/store --output {tmp_path}/job")

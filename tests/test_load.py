@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cytolake import Store, load
+from cytolake import Store, load, run_batch
 from cytolake.jobs.load import UnloadableInput, backfill_responses
 from cytolake.operators.constraints import audit
+from cytolake.plans.loading import catalog_tables
 from cytolake.schema import ENTITIES, FLAT_COLUMNS, PROJECT, SAMPLE, SUBJECT
-from cytolake.sources.inputs import read_flat
+from cytolake.sources.inputs import MalformedInput, read_flat
 from tests.support import csv_text, data_files, line, sample, table, tuples, write_data_folder
 
 
@@ -48,6 +50,23 @@ def test_registered_tables_answer_sql_and_follow_the_store(spark, store, load_li
     assert tuples(joined) == [(1, "no")]
 
 
+def test_dropping_the_database_keeps_the_store(spark, store, load_lines):
+    load_lines([line(1)])
+    databases = spark.catalog.listDatabases()
+    store.register("doomed")
+    spark.sql("DROP DATABASE doomed CASCADE")
+    assert tuples(catalog_tables(spark, store.root), "row_count") == [(1,)] * 3
+    assert spark.catalog.listDatabases() == databases
+
+
+def test_input_is_read_once(spark, store, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    lines = table(spark, "cell_counts", [line(1), line(2, subject="?")])
+    counted = lines.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), lines.schema)
+    load(counted, store, f"{tmp_path}/quarantine")
+    assert reads.value == 2
+
+
 def test_first_line_wins_whole_and_stored_rows_win_over_it(store, load_lines):
     load_lines([line(9, sample="sample4", response="no"), line(2, sample="sample004", response="NA", b_cell="oops")])
     load_lines([line(1, sample="4", project="prj2")])
@@ -126,10 +145,44 @@ def test_file_order_decides_when_a_csv_is_split_among_tasks(spark, tmp_path):
         lines = [line(0, sample=f"sample{n // 70}", b_cell=str(n), note="x") for n in range(start, start + 300)]
         (tmp_path / "input" / name).write_text(csv_text(lines, columns), newline="")
     store = Store(session, tmp_path / "store")
-    load(read_flat(session, f"{tmp_path}/input", multiline=False), store, f"{tmp_path}/quarantine")
+    load(read_flat(session, f"{tmp_path}/input"), store, f"{tmp_path}/quarantine")
     assert tuples(store.read(SAMPLE), "sample_id", "b_cell") == [(n, 70.0 * n) for n in range(9)]
 
 
+def test_one_csv_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    session, random = spark.newSession(), Random(0)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    notes = ["x" + "".join(random.choices(['"', ",", "\n", "\r\n", "a"], k=number % 9)) for number in range(150)]
+    notes[70] = 'spans several splits, "really"\n\n' * 90
+    content = csv_text([line(number, note=note) for number, note in enumerate(notes)], ["note", *FLAT_COLUMNS])
+    (tmp_path / "input.csv").write_text(f'\N{BYTE ORDER MARK}{content}5" tube\n\n"a"b"c', newline="")
+    assert session.read.text(f"{tmp_path}/input.csv").rdd.getNumPartitions() > 10
+    found = tuples(read_flat(session, f"{tmp_path}/input.csv"), "src_row", "note", "sample")
+    wanted = [(note, f"sample{number}") for number, note in enumerate(notes)]
+    assert [row[1:] for row in found] == [*wanted, ('5" tube', None), ('ab"c', None)]
+
+
+@pytest.mark.parametrize(
+    ("counts", "fault"),
+    [('1,2,3,4,5,"tube cracked', "a quote is never closed"), ("1,000,200,300,150,250,", "more fields than the header")],
+)
+def test_malformed_csv_is_refused_before_any_write(spark, tmp_path, counts, fault):
+    # The broken records are made up for the test.
+    start = "prj1,sbj1,melanoma,60,M,miraclib,yes,sample1,PBMC,0"
+    records = [f"{','.join(FLAT_COLUMNS)},note", f'{start},1,2,3,4,5,"two\nlines"', f"{start},{counts}", start]
+    (tmp_path / "input.csv").write_text("\n".join(records))
+    with pytest.raises(MalformedInput, match=f"input.csv, line 4: {fault}$"):
+        run_batch(spark, f"{tmp_path}/input.csv", f"{tmp_path}/store", f"{tmp_path}/output")
+    assert [path.name for path in tmp_path.iterdir()] == ["input.csv"]
+
+
+def test_of_a_repeated_column_name_the_first_counts(spark, store, tmp_path):
+    header, record = csv_text([line(1)]).splitlines()
+    (tmp_path / "input.csv").write_text(f"Age,age,{header}\n1,55,{record}")
+    load(read_flat(spark, f"{tmp_path}/input.csv"), store, f"{tmp_path}/quarantine")
+    assert tuples(store.read(SUBJECT), "age") == [(55,)]
+
+
 def test_csv_without_a_flat_column_is_refused(spark, tmp_path):
     (tmp_path / "input.csv").write_text(csv_text([line(1)], FLAT_COLUMNS[:-1]))
     with pytest.raises(ValueError, match="lacks the columns monocyte"):

@@ -16,6 +16,7 @@ from cytolake import Cohort, Store
 from cytolake.operators import numbering
 from cytolake.operators.browsing import one_page, page_index, with_page_bounds
 from cytolake.operators.cleaning import loadable_rows, unloadable_lines
+from cytolake.operators.cohorts import tagged_samples
 from cytolake.operators.distributions import box_statistics, histogram, quantiles
 from cytolake.operators.frequencies import sorted_frequencies
 from cytolake.operators.joins import join_lookup
@@ -26,6 +27,7 @@ from cytolake.schema import DOUBLE, LONG, SAMPLE, struct_of
 from cytolake.session import small_table
 from cytolake.sources.inputs import read_cell_counts
 from cytolake.sources.scratch import shared_folder, stage
+from tests.support import cohort as saved_cohort
 from tests.support import line, sample, table, tuples
 
 
@@ -48,7 +50,8 @@ def test_salted_join_equals_the_plain_one(strained, how):
 def test_hot_key_is_dealt_over_all_partitions(strained):
     joined = join_lookup(skewed(strained), strained.range(1000).toDF("key"), ["key"], spread_by="id")
     loads = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("key") == 0))
-    assert "Broadcast" not in plan_of(joined)
+    # Only the table of salts is broadcast, once to each side.
+    assert re.findall(r"\w+Join \w+", plan_of(joined)) == ["SortMergeJoin Inner", *["BroadcastHashJoin LeftOuter"] * 2]
     assert [0 < hot_rows < 4_000 for _, hot_rows in tuples(loads)] == [True] * 3
 
 
@@ -146,6 +149,14 @@ def test_every_cohort_filter_reaches_its_scan(spark, trial_dir):
         assert wanted in pushed
 
 
+def test_dashboard_scans_only_what_some_cohort_asks_for(spark, trial_dir):
+    saved = [saved_cohort(time, condition="melanoma", sample_type="PBMC", time_point=time) for time in (0, 7)]
+    tagged = tagged_samples(Store(spark, trial_dir).tables(), table(spark, "cohorts", saved), lambda rows: rows)
+    pushed = " ".join(re.findall(r"PushedFilters: .*", plan_of(tagged)))
+    for wanted in ("condition,melanoma", "sample_type,PBMC", "start,0", "start,7", "age,50"):
+        assert wanted in pushed
+
+
 def test_scans_read_only_the_columns_in_use(spark, trial_dir):
     read = " ".join(re.findall(r"ReadSchema: .*", plan_of(reports.baseline_subset_mean(spark, trial_dir))))
     assert "b_cell" in read and not re.search("monocyte|_name", read)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cytolake import Store, load_uploads
-from cytolake.operators.uploads import upload_records
+from cytolake.operators.uploads import upload_faults, upload_records
 from cytolake.plans import loading, streams
 from cytolake.schema import ENTITIES, FLAT_COLUMNS, POPULATIONS, SAMPLE
 from cytolake.sources.inputs import read_upload_files
@@ -46,7 +46,8 @@ def test_syntax_from_examples(spark):
         f"{HEADER}\nlone\rreturn\r": [("lone\rreturn\r", None)],
         f"{HEADER}\nfine\n{HEADER},extra": [],
         f'{HEADER}\nfine\n"never closed': [],
-        f'{HEADER}\nfine\n"closed" early': [],
+        f'{HEADER}\nfine\n"closed" early': [("fine", None), ("closed early", None)],
+        f'{HEADER}\n"a"b"c,d': [('ab"c', "d")],
         f"{HEADER.replace('age', 'Age')}\nfine": [],
         "": [],
     }
@@ -59,8 +60,44 @@ def test_random_text_is_read_as_by_hand(spark):
     random = Random(1)
     pieces = ["a", "a", ",", ",", '"', '""', '"x"', "\n", "\r\n", "\r", "NA", "\N{BYTE ORDER MARK}", "😀"]
     contents = [HEADER + "\n" + "".join(random.choices(pieces, k=random.randint(0, 12))) for _ in range(3000)]
-    found = upload_records(table(spark, "count_files", map(upload, range(len(contents)), contents)))
-    assert tuples(found) == listed(dict(enumerate(map(records_of, contents))))
+    uploads = table(spark, "count_files", map(upload, range(len(contents)), contents))
+    files = dict(enumerate(map(records_of, contents)))
+    assert tuples(upload_records(uploads)) == listed(files)
+    assert tuples(upload_faults(uploads), "file_id") == [(file_id,) for file_id in files if files[file_id] is None]
+
+
+def test_faults_are_named_with_their_record_and_line(spark):
+    # The broken files are made up for the test.
+    contents = [
+        f'\n{HEADER}\r\n"two\nlines"\n\n{"," * 15}\nshort\n{"," * 20}"open\n,,',
+        HEADER.replace("sex", "age"),
+        '\n"project\n',
+        "\r\n",
+        HEADER,
+    ]
+    assert tuples(upload_faults(table(spark, "count_files", map(upload, range(5), contents)))) == [
+        (0, 2, "long_record", None, 6, True),
+        (0, 4, "unclosed_quote", None, 8, True),
+        (1, 0, "missing_column", "sex", 1, True),
+        (1, 0, "repeated_column", "age", 1, False),
+        (2, 0, "unclosed_quote", None, 2, True),
+        *((3, 0, "missing_column", name, None, True) for name in sorted(FLAT_COLUMNS)),
+    ]
+
+
+def test_exactly_the_unreadable_files_have_a_fatal_fault(case):
+    refused = tuples(loading.refuse_malformed_csv(*case).where("fatal").select("file_id").distinct())
+    assert refused == [(file_id,) for file_id, records in files_of(case[1]).items() if records is None]
+
+
+def test_file_that_spark_passes_over_is_reported(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in ("_lab.csv", "site.csv"):
+        (tmp_path / "in" / name).write_text(csv_text([line(1)]), newline="")
+    uploads = read_upload_files(spark, f"{tmp_path}/in")
+    report = uploads.join(load_uploads(uploads, Store(spark, tmp_path / "store")), "file_id")
+    names = F.substring_index("file_name", "/", -1)
+    assert tuples(report, names, "status") == [("_lab.csv", "unreadable"), ("site.csv", "loaded")]
 
 
 def test_very_long_fields_and_files_are_read_whole_by_several_tasks(spark):
