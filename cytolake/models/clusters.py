@@ -1,25 +1,27 @@
 """Immune types: k-means over subjects' baseline shares.
 
-One run of k-means can end in a poor local optimum, and many runs over all data are costly. Restarts
-are therefore tried on a small weighted sample, a lightweight coreset (Bachem, Lucic and Krause,
-2018). The best of them starts Lloyd's iteration over all subjects, one aggregation per step.
+One run of k-means can end in a poor local optimum. Several runs therefore go side by side, each on all
+profiles and all in the same aggregation per step, and the best of them is iterated until it is settled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cytolake.models.linear import array_sql, cross_products, mean_and_scatter
+from cytolake.models.linear import NotConverged, array_sql
 from cytolake.operators.frequencies import as_shares
 from cytolake.schema import DOUBLE, LONG, POPULATIONS, struct_of
 from cytolake.session import cached, small_table
 from cytolake.sources.scratch import stage
 
-CORESET_SIZE = 4_096
 RESTARTS = 24
 MAX_STEPS = 300
+# The runs are compared when none lowers its cost by more than this part in a step.
+SLOW_PROGRESS = 0.02
 # The iteration ends when no more than this part of the subjects would change cluster.
 SETTLED = 0.005
 
@@ -67,9 +69,9 @@ def _iterate(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[R
             means = np.vstack([means, farthest[: len(POPULATIONS)]])
         following = _assign(points, means, centres)
         if complete and sum(each.moved for each in following) <= SETTLED * sum(each.size for each in following):
-            break
+            return centres, clusters
         centres, clusters = means, following
-    return centres, clusters
+    raise NotConverged(f"the clusters are unsettled after {MAX_STEPS} steps")
 
 
 def _assign(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
@@ -86,52 +88,50 @@ def _assign(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> lis
 
 
 def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means runs on a coreset, in which far-out profiles are likelier to be drawn."""
-    products = cross_products(points, [f"sqrt(weight) * {term}" for term in ("1", *POPULATIONS)]).get(())
-    if products is None:
-        return np.empty((0, len(POPULATIONS)))
-    mean, scatter = mean_and_scatter(products)
-    # Both are cut short, so that the last digits of a distributed sum can't change the draw.
-    mean, variance = np.round(mean, 3), max(float(f"{np.trace(scatter) / products[0, 0]:.3g}"), 1e-12)
-    importance = f"1 + ({_squared_distance_sql(array_sql(mean))}) / {array_sql(variance)}"
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, first_id), 11) + 1) / {2**53}"
-    ranked = points.selectExpr(
-        "weight", f"weight * ({importance}) as mass", f"mass / ({uniform}) as priority", *POPULATIONS
-    )
-    drawn = np.array(ranked.orderBy(F.desc("priority")).take(CORESET_SIZE + 1))
-
-    # Priority sampling: the first priority that was left out tells each drawn point's chance.
-    threshold = drawn[CORESET_SIZE, 2] if len(drawn) > CORESET_SIZE else 0.0
-    weight, mass, sample = drawn[:CORESET_SIZE, 0], drawn[:CORESET_SIZE, 1], drawn[:CORESET_SIZE, 3:]
-    weight = weight * np.maximum(1.0, threshold / mass)
-    random = np.random.default_rng(seed)
-    runs = [_weighted_k_means(sample, weight, min(k, len(sample)), random) for _ in range(RESTARTS)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _weighted_k_means(
-    sample: np.ndarray, weight: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run with k-means++ seeding."""
-    columns = np.ascontiguousarray(sample.T)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((columns - centres[:, :, None]) ** 2).sum(axis=1)
-
-    centres, chance = sample[:0], weight
-    for _ in range(k):
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=chance / chance.sum())]])
-        chance = weight * squares(centres).min(axis=0)
-    cost = np.inf
+    """The centres of the best run, once no run gains much from a further step."""
+    runs, costs = _seeds(points, k, seed), np.full(RESTARTS, np.inf)
+    if runs.size == 0:
+        return runs[0]
+    means = [F.expr(f"sum({name} * weight) / sum(weight)") for name in POPULATIONS]
     for _ in range(MAX_STEPS):
-        distances = squares(centres)
-        cost, previous = distances.min(axis=0) @ weight, cost
-        if cost >= previous * (1 - 1e-4):
+        previous, costs = costs, np.zeros(RESTARTS)
+        clusters = _beside_runs(points, runs).groupBy("run", F.expr("array_position(squares, array_min(squares)) - 1"))
+        for run, cluster, cost, *mean in clusters.agg(F.expr("sum(weight * array_min(squares))"), *means).collect():
+            costs[run] += cost
+            runs[run, cluster] = _significant(mean)
+        if (costs >= previous * (1 - SLOW_PROGRESS)).all():
+            return runs[np.argmin(_significant(costs))]
+    raise NotConverged(f"the k-means runs still improve after {MAX_STEPS} steps")
+
+
+def _seeds(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """For each run, up to ``k`` different points by k-means++.
+
+    A point is drawn in proportion to its weight and squared distance by giving each an exponential
+    waiting time at that rate, and taking the first to arrive.
+    """
+    runs = np.empty((RESTARTS, 0, len(POPULATIONS)))
+    for number in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, run, {number}, first_id), 11) + 1) / {2**53}"
+        rated = _beside_runs(points, runs).withColumn("rate", F.expr("weight * coalesce(array_min(squares), 1)"))
+        first = F.min_by(F.array(*POPULATIONS), F.expr(f"struct(-ln({uniform}) / rate, first_id)"))
+        drawn = sorted(rated.where("rate > 0").groupBy("run").agg(first).collect())
+        if len(drawn) < RESTARTS:
             break
-        membership = (distances.argmin(axis=0) == np.arange(k)[:, None]) * weight
-        sizes = membership.sum(axis=1, keepdims=True)
-        np.divide(membership @ sample, sizes, out=centres, where=sizes > 0)
-    return cost, centres
+        runs = np.concatenate([runs, np.array([[point] for _, point in drawn])], axis=1)
+    return runs
+
+
+def _beside_runs(points: DataFrame, runs: np.ndarray) -> DataFrame:
+    """Each point once per ``run``, with the ``squares`` of its distances to that run's centres."""
+    each_run = f"posexplode(cast({array_sql(runs)} as array<array<array<double>>>)) as (run, centres)"
+    squares = f"transform(centres, centre -> {_squared_distance_sql('centre')}) as squares"
+    return points.selectExpr("*", each_run).selectExpr("*", squares)
+
+
+def _significant(numbers: Iterable[float]) -> list[float]:
+    """Without the last digits, which vary with the order of a distributed sum."""
+    return [float(f"{number:.8g}") for number in numbers]
 
 
 def _squared_distance_sql(centre: str) -> str:

@@ -15,6 +15,10 @@ from cytolake.schema import POPULATIONS
 ROOT_SHARES = {name: f"sqrt(least(greatest({name}, 0), 100))" for name in POPULATIONS}
 
 
+class NotConverged(RuntimeError):
+    """An iteration reached its limit of steps, so it has no result to give."""
+
+
 def cross_products(rows: DataFrame, terms: Sequence[str], keys: Sequence[str] = ()) -> dict[tuple, np.ndarray]:
     """Per value of ``keys``, the matrix of summed products of the SQL ``terms``, in one pass.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cytolake.models.linear import array_sql, cross_products, dot_sql, is_singular
+from cytolake.models.linear import NotConverged, array_sql, cross_products, dot_sql, is_singular
 
 MAX_PASSES = 50
 # Beyond this log-odds a row's weight is nil, and the exponentials would overflow.
@@ -40,10 +40,11 @@ def fit_logistic(
     ridge: float = 0.0,
     tolerance: float = 1e-8,
 ) -> list[LogisticFit | None]:
-    """Regress the 0 or 1 in ``label`` on an intercept and the SQL ``features``.
+    """Regress the 0 or 1 in ``label`` on an intercept and the SQL ``features``, which may use the ``model`` number.
 
     One model is fitted for each SQL condition in ``training_sets``. It is ``None`` if its rows lack
     either label or have no unique finite maximum. ``rows`` are read once per step, so cache them.
+    If the passes run out before either is certain, ``NotConverged`` is raised.
     """
     terms = ["1", *features]
     searches = [_NewtonSearch(len(terms), ridge, tolerance) for _ in training_sets]
@@ -55,8 +56,8 @@ def fit_logistic(
             if not search.ended:
                 search.advance(products.get((model,)))
         if all(search.ended for search in searches):
-            break
-    return [search.fit for search in searches]
+            return [search.fit for search in searches]
+    raise NotConverged(f"the logistic fit is unfinished after {MAX_PASSES} passes")
 
 
 def _weighted_products(per_model: DataFrame, terms: Sequence[str], trials: np.ndarray) -> dict[tuple, np.ndarray]:
@@ -103,10 +104,15 @@ class _NewtonSearch:
         if is_singular(information) or (loss < np.log(2) and not self.penalty.any()):
             self.ended = True
             return
+        stalled, last_stride = loss > self.loss * (1 - 1e-12), np.abs(self.step * self.term_sizes).max()
         self.best, self.loss = trial, loss
         self.step = np.linalg.solve(information, products[:-2, -2] - self.penalty @ trial)
-        if np.abs(self.step * self.term_sizes).max() < self.tolerance * max(1, np.abs(trial * self.term_sizes).max()):
+        stride = np.abs(self.step * self.term_sizes).max()
+        if stride < self.tolerance * max(1, np.abs(trial * self.term_sizes).max()):
             self.ended, self.fit = True, LogisticFit(self.trial, information, self.n)
+        elif stalled and stride > last_stride / 2:
+            # Steps that gain nothing and yet don't shrink are on their way to infinity.
+            self.ended = True
 
     def _start(self, products: np.ndarray) -> bool:
         """Read the first pass, in which every weight is a quarter, and say whether both labels occur."""

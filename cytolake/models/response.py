@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from cytolake.models.linear import ROOT_SHARES, array_sql, dot_sql, steady
 from cytolake.models.logistic import fit_logistic
 from cytolake.operators.comparisons import mann_whitney, response_histogram
 from cytolake.operators.frequencies import as_shares
+from cytolake.operators.joins import join_lookup
 from cytolake.schema import DOUBLE, LONG, POPULATIONS, STRING, struct_of
 from cytolake.session import cached, small_table
 from cytolake.sources.exports import write_parquet
@@ -22,8 +23,8 @@ from cytolake.study import MALE, NON_RESPONDER, RESPONDER
 FOLDS = 5
 # The shares add up to 100, so the last one tells a model nothing new.
 FREE_POPULATIONS = POPULATIONS[:-1]
-# The most common treatments get a coefficient each, and the rest share the intercept.
-MAX_TREATMENTS = 3
+# Each treatment starts with this many imagined subjects of either response, which keeps a rare one near even odds.
+PRIOR_SUBJECTS = 5
 
 _ODDS = struct_of(term=STRING, n=LONG, estimate=DOUBLE, std_error=DOUBLE)
 _SAVED_MODEL = struct_of(position=LONG, term=STRING, treatment=STRING, coefficient=DOUBLE)
@@ -49,27 +50,28 @@ def response_odds(baselines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ResponseModel:
-    """A logistic model of the response on baseline counts, age, sex and treatment."""
+    """A logistic model of the response on baseline counts, age, sex and the ``effect`` of each ``treatment``."""
 
-    treatments: tuple[str, ...]
     coefficients: tuple[float, ...]
+    treatments: DataFrame = field(compare=False)
 
     def score(self, baselines: DataFrame) -> DataFrame:
-        """Each subject's ``probability`` of responding."""
-        scored = _score(_encode(as_shares(baselines), self.treatments), array_sql(self.coefficients), self.treatments)
+        """Each subject's ``probability`` of responding. An unknown treatment has no effect."""
+        scored = _score(_by_treatment(as_shares(baselines), self.treatments), array_sql(self.coefficients), "effect")
         return scored.select("subject_id", "probability")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a table with one row per term."""
-        terms = [(name, None) for name in ("intercept", *_FEATURES)] + [("treatment", each) for each in self.treatments]
-        rows = [(i, *term, weight) for i, (term, weight) in enumerate(zip(terms, self.coefficients))]
-        write_parquet(small_table(spark, rows, _SAVED_MODEL), path)
+        """Write the model as a table with one row per term, and one without a position per treatment."""
+        terms = enumerate(zip(("intercept", *_FEATURES, "treatment"), self.coefficients))
+        rows = small_table(spark, [(i, term, None, weight) for i, (term, weight) in terms], _SAVED_MODEL)
+        write_parquet(rows.union(self.treatments.selectExpr("null", "'effect'", "treatment", "effect")), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ResponseModel:
-        terms = sorted(spark.read.schema(_SAVED_MODEL).parquet(path).collect())
-        treatments = tuple(row.treatment for row in terms if row.term == "treatment")
-        return cls(treatments, tuple(row.coefficient for row in terms))
+        saved = spark.read.schema(_SAVED_MODEL).parquet(path)
+        terms = sorted(saved.where("position is not null").collect())
+        treatments = saved.where("position is null").selectExpr("treatment", "coefficient as effect")
+        return cls(tuple(row.coefficient for row in terms), treatments)
 
 
 def cross_validate(baselines: DataFrame, ridge: float = 1.0) -> tuple[ResponseModel, DataFrame]:
@@ -84,15 +86,16 @@ def cross_validate(baselines: DataFrame, ridge: float = 1.0) -> tuple[ResponseMo
             "subject_id", f"pmod(project_id, {FOLDS}) as fold", label, "age", "sex", "treatment", *FREE_POPULATIONS
         )
     )
-    usage = subjects.dropna(subset="treatment").groupBy("treatment").count()
-    treatments = tuple(row.treatment for row in usage.orderBy(F.desc("count"), "treatment").take(MAX_TREATMENTS))
-    encoded, features = _encode(subjects, treatments), _features(treatments)
-
     training_sets = [*(f"fold != {fold}" for fold in range(FOLDS)), "true"]
-    fits = fit_logistic(encoded.dropna(subset="label"), features, training_sets, ridge=ridge, tolerance=1e-2)
+    treatments = stage(_treatment_effects(subjects, training_sets))
+    encoded = _by_treatment(subjects, treatments)
+
+    labelled, features = encoded.dropna(subset="label"), _features("effects[model]")
+    fits = fit_logistic(labelled, features, training_sets, ridge=ridge, tolerance=1e-2)
     *held_out, final = (steady(fit.coefficients) if fit else np.zeros(len(features) + 1) for fit in fits)
-    scored = _score(encoded, f"{array_sql(held_out)}[fold]", treatments)
-    return ResponseModel(treatments, tuple(final.tolist())), scored.select("subject_id", "fold", "label", "probability")
+    scored = _score(encoded, f"{array_sql(held_out)}[fold]", "effects[fold]")
+    model = ResponseModel(tuple(final.tolist()), treatments.selectExpr("treatment", f"effects[{FOLDS}] as effect"))
+    return model, scored.select("subject_id", "fold", "label", "probability")
 
 
 def fold_quality(predictions: DataFrame) -> DataFrame:
@@ -110,17 +113,22 @@ def fold_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _features(treatments: Sequence[str]) -> list[str]:
-    return [f"feature_{name}" for name in (*_FEATURES, *range(len(treatments)))]
+def _treatment_effects(subjects: DataFrame, training_sets: Sequence[str]) -> DataFrame:
+    """Per treatment, null included, its ``effects``: the smoothed log-odds of responding within each training set."""
+    tally = "(count_if(label = {} and {}) + {})"
+    odds = (" / ".join(tally.format(label, each, PRIOR_SUBJECTS) for label in (1, 0)) for each in training_sets)
+    return subjects.groupBy("treatment").agg(F.array(*(F.ln(F.expr(each)) for each in odds)).alias("effects"))
+
+
+def _by_treatment(subjects: DataFrame, treatments: DataFrame) -> DataFrame:
+    return join_lookup(subjects, treatments, ["treatment"], "left", spread_by="subject_id", nulls_match=True)
 
 
-def _encode(subjects: DataFrame, treatments: Sequence[str]) -> DataFrame:
-    indicators = [F.col("treatment").eqNullSafe(each).cast("int") for each in treatments]
-    values = [*map(F.expr, _FEATURES.values()), *indicators]
-    return subjects.withColumns(dict(zip(_features(treatments), values)))
+def _features(effect: str) -> list[str]:
+    return [*_FEATURES.values(), f"coalesce({effect}, 0)"]
 
 
-def _score(encoded: DataFrame, weights: str, treatments: Sequence[str]) -> DataFrame:
-    log_odds = dot_sql("weights", ["1", *_features(treatments)])
+def _score(encoded: DataFrame, weights: str, effect: str) -> DataFrame:
+    log_odds = dot_sql("weights", ["1", *_features(effect)])
     weighted = encoded.selectExpr("*", f"{weights} as weights")
     return weighted.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) as probability")

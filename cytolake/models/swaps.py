@@ -1,13 +1,13 @@
 """Finding samples that were filed under the wrong subject.
 
-A subject's profile, the centred log-ratios of the counts less the effect of the specimen type,
-varies far less between draws than between subjects. A sample that is far from its own subject's
-profile is suspect, unless a wrong type label or one faulty count explains the distance.
+A subject's profile, the centred log-ratios of the counts less the effect of the specimen type, varies
+less between draws than between subjects. Five counts rarely single out one subject among thousands,
+though. What does is an exchange: two samples that each fit the other's subject instead of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cytolake.models.components import LOG_RATIOS, with_log_ratios
 from cytolake.models.linear import array_sql, cross_products, mean_and_scatter, steady
+from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.neighbors import nearest
 from cytolake.operators.tuning import filter_in_place
@@ -22,58 +23,66 @@ from cytolake.schema import POPULATIONS
 from cytolake.sources.scratch import stage
 from cytolake.study import SPECIMEN_TYPES
 
-# A misfit is a squared distance in units of the noise between draws. Honest ones follow a chi-squared
-# law with four degrees of freedom, which passes the first limit once in 100,000 and the second once in 1,000.
+# A misfit is a squared distance in units of the noise between draws. Honest ones follow a chi-squared law with
+# four degrees of freedom, which passes these limits once in 100,000, once in 1,000 and once in 100.
 SUSPECT_ABOVE = 28.5
 PLAUSIBLE_BELOW = 18.5
-# With fewer draws, there is no telling which of them is the odd one.
-MIN_DRAWS = 3
+DOUBTFUL_ABOVE = 13.3
+# How unlikely an explanation is beforehand, in the same units: a wrong type label or one faulty count, and an exchange.
+EXCUSE_COST = 12
+EXCHANGE_COST = 25
+CANDIDATES = 16
+PSEUDO_COUNT = 0.5
 MIN_NOISE = 1e-6
+_OTHERS = tuple(f"others_{axis}" for axis in LOG_RATIOS)
 
 
 def detect_swaps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Suspect samples that fit another subject better than their own, with the likeliest ``owner_id``.
+    """The samples that don't fit their subject, with the likely ``owner_id`` and a ``confidence`` from 0 to 1.
 
-    ``evidence`` is ``identical_counts`` if the owner has an unsuspected sample with the very same
-    counts, ``mutual`` if one of the owner's samples points back, and else ``profile``. Among many
-    subjects some stranger always fits, so a match on the profile alone is a lead and no proof.
-    """
-    profiles, offsets = _type_adjusted(samples)
-    centres = stage(_subject_centres(profiles).join(subjects, "subject_id", "left_semi"))
-    suspects = stage(_suspects(profiles, centres, offsets, _noise(centres)))
+    ``evidence`` says what the row rests on:
 
-    owners = centres.selectExpr("subject_id as point_id", *(f"centre_{axis} as {axis}" for axis in LOG_RATIOS))
-    # The two nearest subjects include the nearest one other than the sample's own.
-    by_profile = nearest(suspects.withColumn("query_id", F.col("sample_id")), owners, LOG_RATIOS, k=2).withColumn(
-        "other", F.expr("get(filter(nearest, each -> each.point_id != subject_id), 0)")
-    )
-    sources = stage(_copy_sources(samples, subjects, suspects))
-    copied = "source_id != subject_id"
-    proposals = stage(
-        join_lookup(by_profile, sources, POPULATIONS, "left", spread_by="sample_id")
-        .selectExpr(
-            *("sample_id", "subject_id", "own_misfit"),
-            f"if({copied}, source_id, other.point_id) as owner_id",
-            f"if({copied}, 0, pow(other.distance, 2) / scale) as owner_misfit",
-            f"{copied} as copied",
-        )
-        .where("owner_misfit < own_misfit")
+    - ``identical_counts``: the owner has an unsuspected sample with the very same counts;
+    - ``mutual``: one of the owner's samples fits this one's subject in return;
+    - ``profile``: the sample fits the owner better than all other subjects together;
+    - ``no_owner``: the sample is suspect, but no owner is likelier than not, so none is named;
+    - ``unscored``: it lacks a count, a stored subject or another draw of that subject to be held against.
+
+    The confidence is the owner's share of the likelihood among the closest candidates and "none of them".
+    """
+    profiles, offsets = _type_adjusted(known_samples(samples, subjects))
+    centres = stage(_subject_centres(profiles))
+    measured = _measure(profiles, centres, offsets, _noise(centres))
+    doubtful = stage(filter_in_place(measured, F.col("doubt") > DOUBTFUL_ABOVE))
+    suspects = doubtful.where("suspect")
+
+    leads = {
+        "identical_counts": _copies(samples, subjects, suspects),
+        "mutual": _exchanges(doubtful),
+        "profile": _lookalikes(suspects, centres),
+    }
+    verdicts = suspects.selectExpr("sample_id", "'no_owner' as evidence", f"{len(leads)} as rank")
+    for rank, (evidence, rows) in enumerate(leads.items()):
+        marked = rows.withColumns({"evidence": F.lit(evidence), "rank": F.lit(rank)})
+        verdicts = verdicts.unionByName(marked, allowMissingColumns=True)
+    strongest = F.min_by(F.struct("owner_id", "owner_misfit", "confidence", "evidence"), "rank").alias("strongest")
+    found = doubtful.join(verdicts.groupBy("sample_id").agg(strongest), "sample_id")
+    unscored = samples.join(measured, "sample_id", "left_anti").withColumn("evidence", F.lit("unscored"))
+    return found.select("sample_id", "subject_id", "own_misfit", "strongest.*").unionByName(
+        unscored.select("sample_id", "subject_id", "evidence"), allowMissingColumns=True
     )
-    reverse = proposals.selectExpr("owner_id as subject_id", "subject_id as owner_id", "true as mutual").distinct()
-    evidence = "case when copied then 'identical_counts' when mutual then 'mutual' else 'profile' end as evidence"
-    paired = join_lookup(proposals, reverse, ["subject_id", "owner_id"], "left", spread_by="sample_id")
-    return paired.selectExpr("sample_id", "subject_id", "own_misfit", "owner_id", "owner_misfit", evidence)
 
 
-def _type_adjusted(samples: DataFrame) -> tuple[DataFrame, dict[int, np.ndarray]]:
-    """Samples of a known type with that type's mean taken off their log-ratios, and those means by ``kind``."""
-    kind = F.array_position(F.array(*map(F.lit, SPECIMEN_TYPES)), F.upper(F.trim("sample_type"))) - 1
-    typed = with_log_ratios(samples).withColumn("kind", kind).where("kind >= 0")
+def _type_adjusted(samples: DataFrame) -> tuple[DataFrame, list[np.ndarray]]:
+    """Samples with their type's mean taken off their log-ratios, and those means. All other types share one."""
+    kind = F.array_position(F.array(*map(F.lit, SPECIMEN_TYPES)), F.upper(F.trim("sample_type")))
+    positive = samples.withColumns({name: F.expr(f"if({name} <= 0, {PSEUDO_COUNT}, {name})") for name in POPULATIONS})
+    typed = with_log_ratios(positive).withColumn("kind", F.coalesce(kind, F.lit(0)))
     products = cross_products(typed, ["1", *LOG_RATIOS], ["kind"])
-    offsets = {each: steady(mean_and_scatter(matrix)[0]) for (each,), matrix in products.items()}
-    table = [offsets.get(each, np.zeros(len(LOG_RATIOS))) for each in range(len(SPECIMEN_TYPES))]
-    adjusted = typed.selectExpr("*", f"{array_sql(table)}[kind] as offset")
-    return adjusted.withColumns({axis: F.expr(f"{axis} - offset[{i}]") for i, axis in enumerate(LOG_RATIOS)}), offsets
+    offsets = {each: steady(mean_and_scatter(matrix)[0]) for (each,), matrix in sorted(products.items())}
+    table = [offsets.get(each, np.zeros(len(LOG_RATIOS))) for each in range(len(SPECIMEN_TYPES) + 1)]
+    adjusted = {axis: F.expr(f"{axis} - offset[{i}]") for i, axis in enumerate(LOG_RATIOS)}
+    return typed.selectExpr("*", f"{array_sql(table)}[kind] as offset").withColumns(adjusted), [*offsets.values()]
 
 
 def _subject_centres(profiles: DataFrame) -> DataFrame:
@@ -83,42 +92,85 @@ def _subject_centres(profiles: DataFrame) -> DataFrame:
         F.count("*").alias("draws"),
         F.expr(" + ".join(f"var_samp({axis})" for axis in LOG_RATIOS)).alias("spread"),
         *(F.expr(trimmed.format(axis)) for axis in LOG_RATIOS),
+        *(F.sum(axis).alias(f"sum_{axis}") for axis in LOG_RATIOS),
     )
 
 
 def _noise(centres: DataFrame) -> float:
     """The variance per free axis between the draws of a typical subject, to the two digits that it is good for."""
-    (spread,) = centres.where(F.col("draws") >= MIN_DRAWS).agg(F.percentile_approx("spread", 0.5)).first()
+    (spread,) = centres.agg(F.percentile_approx("spread", 0.5)).first()
     return max(float(f"{spread or 0:.2g}") / (len(LOG_RATIOS) - 1), MIN_NOISE)
 
 
-def _suspects(profiles: DataFrame, centres: DataFrame, offsets: Mapping[int, np.ndarray], noise: float) -> DataFrame:
-    """The samples that are far from their subject's centre and stay so under every innocent explanation."""
+def _measure(profiles: DataFrame, centres: DataFrame, offsets: Sequence[np.ndarray], noise: float) -> DataFrame:
+    """Each sample's ``own_misfit``, the ``doubt`` that innocent explanations leave, and the mean of the other draws."""
     gaps = [f"gap_{name}" for name in POPULATIONS]
     squares = [f"pow({gap}, 2)" for gap in gaps]
     as_other_type = [
         " + ".join(f"pow({gap} + offset[{i}] - {array_sql(offset[i])}, 2)" for i, gap in enumerate(gaps))
-        for offset in offsets.values()
+        for offset in offsets
     ]
     # Leaving one count out removes its gap, and with it the shift that it gave the other four.
     without_worst = f"{' + '.join(squares)} - greatest({', '.join(squares)}) * {len(gaps)} / {len(gaps) - 1}"
-    unexplained = " and ".join(f"({excuse}) / scale > {PLAUSIBLE_BELOW}" for excuse in (without_worst, *as_other_type))
-    measured = (
-        join_lookup(profiles, centres.where(F.col("draws") >= MIN_DRAWS), ["subject_id"], spread_by="sample_id")
+    return (
+        join_lookup(profiles, centres.where("draws > 1"), ["subject_id"], spread_by="sample_id")
+        .selectExpr("*", *(f"(sum_{axis} - {axis}) / (draws - 1) as others_{axis}" for axis in LOG_RATIOS))
         .selectExpr(
             "*",
-            *(f"{axis} - centre_{axis} as {gap}" for axis, gap in zip(LOG_RATIOS, gaps)),
+            *(f"{axis} - if(draws > 2, centre_{axis}, others_{axis}) as {gap}" for axis, gap in zip(LOG_RATIOS, gaps)),
             f"{array_sql(noise)} * (1 + 1 / (draws - 1)) as scale",
         )
-        .selectExpr("*", f"({' + '.join(squares)}) / scale as own_misfit")
+        .selectExpr(
+            *("sample_id", "subject_id", "scale", *LOG_RATIOS, *_OTHERS),
+            f"({' + '.join(squares)}) / scale as own_misfit",
+            f"array_min(array({', '.join([without_worst, *as_other_type])})) / scale as excused",
+        )
+        .selectExpr(
+            "*",
+            f"least(own_misfit, excused + {EXCUSE_COST}, {SUSPECT_ABOVE}) as doubt",
+            f"own_misfit > {SUSPECT_ABOVE} and excused > {PLAUSIBLE_BELOW} as suspect",
+        )
+    )
+
+
+def _exchanges(doubtful: DataFrame) -> DataFrame:
+    """A sample beside its subject's other draws looks like its partner in an exchange, with the two halves swapped."""
+    axes, swapped = [*LOG_RATIOS, *_OTHERS], [*_OTHERS, *LOG_RATIOS]
+    mirrored = doubtful.select("sample_id", *swapped).toDF("point_id", *axes)
+    partners = doubtful.selectExpr("sample_id as point_id", "subject_id as owner_id", "doubt as partner_doubt")
+    paired = join_lookup(_closest(doubtful, mirrored, axes), partners, ["point_id"], spread_by="sample_id")
+    gains = paired.withColumn("gain", F.expr(f"doubt + partner_doubt - misfit - {EXCHANGE_COST}"))
+    return _likeliest(gains.withColumn("misfit", F.col("misfit") / 2))
+
+
+def _lookalikes(suspects: DataFrame, centres: DataFrame) -> DataFrame:
+    owners = centres.selectExpr("subject_id as point_id", *(f"centre_{axis} as {axis}" for axis in LOG_RATIOS))
+    closest = _closest(suspects, owners, LOG_RATIOS).withColumnRenamed("point_id", "owner_id")
+    return _likeliest(closest.withColumn("gain", DOUBTFUL_ABOVE - F.col("misfit")))
+
+
+def _closest(samples: DataFrame, points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    found = nearest(samples.withColumn("query_id", F.col("sample_id")), points, axes, k=CANDIDATES)
+    return found.select("*", F.inline("nearest")).withColumn("misfit", F.expr("pow(distance, 2) / scale"))
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """The owner who is likelier than not, if any. ``gain`` is twice the log of a candidate's odds against none."""
+    owners = candidates.where("owner_id != subject_id and misfit < own_misfit").groupBy("sample_id", "owner_id")
+    odds = owners.agg(F.expr("sum(exp(gain / 2)) as odds"), F.min("misfit").alias("owner_misfit"))
+    best = odds.groupBy("sample_id").agg(
+        F.expr("max(struct(odds, owner_id, owner_misfit)) as best"), F.expr("max(odds) / (1 + sum(odds)) as confidence")
     )
-    suspects = filter_in_place(measured, F.expr(f"own_misfit > {SUSPECT_ABOVE} and {unexplained}"))
-    return suspects.select("sample_id", "subject_id", "own_misfit", "scale", *LOG_RATIOS, *POPULATIONS)
+    return best.where("confidence > 0.5").select("sample_id", "best.owner_id", "best.owner_misfit", "confidence")
 
 
-def _copy_sources(samples: DataFrame, subjects: DataFrame, suspects: DataFrame) -> DataFrame:
-    """For the counts of suspects, the lowest of the ``subjects`` that has them on an unsuspected sample."""
-    wanted = suspects.select(*POPULATIONS).distinct()
+def _copies(samples: DataFrame, subjects: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects whose counts another subject has on an unsuspected sample, with the lowest such subject."""
+    counted = samples.join(suspects, "sample_id", "left_semi")
+    wanted = stage(counted.select(*POPULATIONS).distinct())
     twins = join_lookup(samples, wanted, POPULATIONS, "left_semi", spread_by="sample_id")
     holders = twins.join(suspects, "sample_id", "left_anti").select("subject_id", *POPULATIONS).distinct()
-    return holders.join(subjects, "subject_id").groupBy(*POPULATIONS).agg(F.min("subject_id").alias("source_id"))
+    stored = holders.join(subjects, "subject_id", "left_semi").groupBy(*POPULATIONS)
+    sources = stage(stored.agg(F.min("subject_id").alias("owner_id"), F.expr("1 / count(*) as confidence")))
+    copied = join_lookup(counted, sources, POPULATIONS, spread_by="sample_id").where("owner_id != subject_id")
+    return copied.selectExpr("sample_id", "owner_id", "0D as owner_misfit", "confidence")

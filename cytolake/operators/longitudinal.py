@@ -153,15 +153,19 @@ def drift(loadable: DataFrame, history: int = 20, sigmas: float = 3, block_rows:
     )
     values = to_long(blocks.repartition("block"), ["block", "row_no", "sample_id", *series], "hundredths")
     before = Window.partitionBy("block", *series, "population").orderBy("row_no").rowsBetween(-history, -1)
-    value, n, total, squares = F.col("hundredths"), F.col("n"), F.col("total"), F.col("squares")
-    sums = {"n": F.count("*"), "total": F.sum(value), "squares": F.sum(value * value)}
-    charted = values.withColumns({name: each.over(before) for name, each in sums.items()})
+    value, origin, n, total, squares = map(F.col, ("hundredths", "origin", "n", "total", "squares"))
+    # Counting from one of the window's own values keeps the squares exact, however large the percentages are.
+    charted = values.withColumn("recent", F.collect_list(value).over(before)).selectExpr(
+        *("*", "get(recent, 0) as origin", "size(recent) as n"),
+        "aggregate(recent, 0D, (so_far, each) -> so_far + (each - recent[0])) as total",
+        "aggregate(recent, 0D, (so_far, each) -> so_far + pow(each - recent[0], 2)) as squares",
+    )
     # Squared and multiplied out, the test needs no division and is exact on a limit.
-    flagged = F.pow(n * value - total, 2) * (n - 1) > sigmas**2 * n * scatter(n, total, squares)
+    flagged = F.pow(n * (value - origin) - total, 2) * (n - 1) > sigmas**2 * n * scatter(n, total, squares)
     return charted.where(f"n = {history} and block = {own_block}").select(
         *("sample_id", "population", *series),
         (value / 100).alias("percentage"),
-        (total / (n * 100)).alias("mean_before"),
+        ((n * origin + total) / (n * 100)).alias("mean_before"),
         (sample_std(n, total, squares) / 100).alias("std_before"),
         flagged.alias("flagged"),
     )

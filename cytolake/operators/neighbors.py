@@ -51,9 +51,10 @@ def nearest(
     copy_no = F.row_number().over(Window.partitionBy(*axes).orderBy("point_id"))
     offered = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).select("point_id", place)
 
-    cells, landmarks = _cut_space(asked.select(*axes), points.select(*axes), cell_points)
+    cells, landmarks, shards = _cut_space(asked.select(*axes), points.select(*axes), cell_points)
     cell_of = F.pandas_udf(lambda places: pd.Series(cells.leaf_of(_matrix(places))), "bigint")
-    by_cell = offered.withColumn("cell", cell_of("place"))
+    by_cell = offered.withColumns({"cell": cell_of("place"), "shard": F.pmod(F.hash("point_id"), shards)})
+    own_shard, every_shard = F.pmod(F.hash("asker"), shards), F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
 
     def address(askers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if askers.empty:
@@ -73,14 +74,16 @@ def nearest(
         return pd.concat(cell.search(requests.iloc[start : start + QUERIES_AT_ONCE]) for start in starts)
 
     requests = (
-        asked.select("asker", place, cell_of(place).alias("cell"))
-        .groupBy("cell")
-        .cogroup(by_cell.groupBy("cell"))
-        .applyInPandas(address, "asker bigint, place array<double>, cell bigint, reach double")
+        asked.select("asker", place, cell_of(place).alias("cell"), own_shard.alias("shard"))
+        .groupBy("cell", "shard")
+        .cogroup(by_cell.groupBy("cell", "shard"))
+        .applyInPandas(address, "asker bigint, place array<double>, cell bigint, shard int, reach double")
     )
     answers = (
-        requests.groupBy("cell")
-        .cogroup(by_cell.groupBy("cell"))
+        requests.withColumnRenamed("shard", "lane")
+        .withColumn("shard", every_shard)
+        .groupBy("cell", "shard", "lane")
+        .cogroup(by_cell.withColumn("lane", every_shard).groupBy("cell", "shard", "lane"))
         .applyInPandas(answer, "asker bigint, distance double, point_id bigint")
     )
     # A query gets at most k answers from each of the cells it reached.
@@ -99,17 +102,19 @@ def most_similar(profiles: DataFrame, axes: Sequence[str], k: int = 5, cell_poin
     )
 
 
-def _cut_space(queries: DataFrame, points: DataFrame, cell_points: int) -> tuple[_MedianCuts, np.ndarray]:
-    """Cuts for at least one cell per shuffle partition, and the points in the sample that they are made from.
+def _cut_space(queries: DataFrame, points: DataFrame, cell_points: int) -> tuple[_MedianCuts, np.ndarray, int]:
+    """Cuts for at least one cell per shuffle partition, the sampled points, and the shards per cell.
 
     The sample has at most 2^20 distinct places. It covers the queries too, so the cuts share out both sides.
+    Where that leaves cells too large, the queries and the points of each are dealt into shards that meet in pairs.
     """
     places = queries.withColumn("is_point", F.lit(0.0)).union(points.withColumn("is_point", F.lit(1.0)))
     count = places.count()
     wanted = SAMPLED_PER_CELL * min(MAX_CELLS, max(shuffle_partitions(places), math.ceil(count / cell_points)))
     drawn = places.sample(min(1.0, 2 * wanted / max(count, 1)), seed=0).distinct().take(wanted)
     sample = np.array(drawn).reshape(-1, len(places.columns))
-    return _MedianCuts(sample[:, :-1], SAMPLED_PER_CELL), sample[sample[:, -1] == 1, :-1]
+    shards = max(1, math.ceil(count / (MAX_CELLS * cell_points)))
+    return _MedianCuts(sample[:, :-1], SAMPLED_PER_CELL), sample[sample[:, -1] == 1, :-1], shards
 
 
 def _matrix(places: pd.Series) -> np.ndarray:

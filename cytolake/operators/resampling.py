@@ -22,8 +22,6 @@ from cytolake.operators.tuning import shuffle_partitions
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# numpy draws without replacement only from urns smaller than this.
-LARGEST_URN = 10**9
 CELLS_AT_ONCE = 2**20
 
 
@@ -125,19 +123,24 @@ def _resampled_medians(values: np.ndarray, at_most: np.ndarray, size: int, rando
 
 
 def _drawn_sums(values: np.ndarray, weights: np.ndarray, drawn: int, size: int, random: Generator) -> np.ndarray:
-    """``size`` sums of ``drawn`` values taken without replacement from a histogram."""
-    n, total = int(weights.sum()), values @ weights
-    if drawn > n - drawn:
-        return total - _drawn_sums(values, weights, n - drawn, size, random)
+    """``size`` sums of ``drawn`` values taken without replacement from a histogram of any weight, exactly.
+
+    Every candidate tosses the same coin. If too few win, they are taken and the others toss again for
+    the places left; if too many, only they toss again. Nothing favours any candidate, so all subsets
+    are equally likely, and each toss leaves only about the square root of the error before it.
+    """
 
     def sums(count: int) -> np.ndarray:
-        if n < LARGEST_URN:
-            method = "count" if drawn < 10 * len(weights) and n < CELLS_AT_ONCE else "marginals"
-            return np.einsum("sv,v->s", random.multivariate_hypergeometric(weights, drawn, count, method), values)
-        # From so large an urn, drawing with replacement differs only in variance, which is corrected.
-        expected = total * drawn / n
-        with_replacement = np.einsum("sv,v->s", random.multinomial(drawn, weights / n, count), values)
-        return np.rint(expected + (with_replacement - expected) * np.sqrt((n - drawn) / (n - 1)))
+        taken, unfinished = np.zeros(count), np.arange(count)
+        candidates, places = np.tile(weights, (count, 1)), np.full(count, drawn)
+        while len(unfinished):
+            winners = random.binomial(candidates, (places / candidates.sum(axis=1))[:, None])
+            fit = winners.sum(axis=1) <= places
+            taken[unfinished] += fit * np.einsum("sv,v->s", winners, values)
+            places -= fit * winners.sum(axis=1)
+            candidates = np.where(fit[:, None], candidates - winners, winners)
+            unfinished, candidates, places = (each[places > 0] for each in (unfinished, candidates, places))
+        return taken
 
     step = max(1, CELLS_AT_ONCE // len(values))
     return np.concatenate([sums(min(step, size - done)) for done in range(0, size, step)])

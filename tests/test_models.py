@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytolake import Store
-from cytolake.models import clusters
+from cytolake.models import clusters, logistic
 from cytolake.models.components import principal_components
 from cytolake.models.imputation import impute_counts
+from cytolake.models.linear import NotConverged
 from cytolake.models.logistic import fit_logistic
 from cytolake.models.mixed import fit_trends
 from cytolake.models.response import ResponseModel, cross_validate, fold_quality
@@ -115,6 +116,7 @@ def test_no_fold_sees_its_own_labels_and_the_saved_model_scores_alike(spark, dat
 
     model.save(spark, str(tmp_path))
     assert ResponseModel.load(spark, str(tmp_path)) == model
+    assert tuples(ResponseModel.load(spark, str(tmp_path)).score(patients)) == tuples(model.score(patients))
     assert frame(model.score(patients)).probability.mean() == pytest.approx(before.label.mean(), abs=1e-3)
     areas = [auc(fold.probability.round(4).to_numpy(), fold.label.to_numpy()) for _, fold in before.groupby("fold")]
     assert [row[1] for row in tuples(fold_quality(predictions), "fold", "auc")] == pytest.approx(areas)
@@ -127,6 +129,22 @@ def test_probability_is_a_half_if_the_other_folds_lack_a_label(spark):
     assert probabilities[:2] == [0.5, 0.5] and probabilities[2] < 0.5
 
 
+def test_the_rarest_of_six_treatments_moves_the_prediction(spark):
+    arms = [(f"drug {n % 5}", ("yes", "no")[n // 25 % 2]) for n in range(200)] + [("rare drug", "yes")] * 20
+    subjects = [subject(n, project_id=n // 5, treatment=drug, response=label) for n, (drug, label) in enumerate(arms)]
+    _, predictions = cross_validate(baselines_of(spark, subjects, [sample(n, n) for n in range(220)]))
+    probabilities = [row[3] for row in tuples(predictions)]
+    assert min(probabilities[200:]) > max(probabilities[:200]) + 0.2
+
+
+def test_iterations_that_run_out_of_steps_say_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    monkeypatch.setattr(clusters, "MAX_STEPS", 1)
+    for query in (modelling.response_prediction, modelling.immune_profile_clusters):
+        with pytest.raises(NotConverged):
+            query(spark, awkward_dir)
+
+
 def mixed_deviance(rows, values, parameters):
     """Minus twice the log-likelihood, from every subject's full covariance matrix."""
     *coefficients, subject_var, residual_var = parameters

@@ -6,13 +6,15 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from cytolake import Store
 from cytolake.models.swaps import detect_swaps
 from cytolake.operators.graphs import connected_components
 from cytolake.operators.neighbors import most_similar, nearest
 from cytolake.plans import modelling, quality
-from cytolake.schema import LONG, struct_of
+from cytolake.schema import LONG, SUBJECT, struct_of
 from cytolake.session import small_table
 from tests.support import COUNTS, fetch, frame, sample, subject, table, tuples
 
@@ -35,8 +37,9 @@ def test_similar_subjects_are_the_true_nearest(case):
     np.testing.assert_allclose(found.distance, np.sort(distances)[:, :5].ravel(), rtol=1e-12)
 
 
-@pytest.mark.parametrize("count", [1, 4, 1500])
-def test_ties_go_to_the_lower_id_across_many_cells(spark, count):
+@pytest.mark.parametrize(("count", "max_cells"), [(1, 2**15), (4, 2**15), (1500, 2**15), (300, 4)])
+def test_ties_go_to_the_lower_id_across_many_cells(spark, monkeypatch, count, max_cells):
+    monkeypatch.setattr("cytolake.operators.neighbors.MAX_CELLS", max_cells)
     places = np.random.default_rng(0).integers(-9, 9, (count, 3)).astype(float) ** 3
     places[::3] = 0
     profiles = spark.createDataFrame(pd.DataFrame(places, columns=list("xyz")).assign(subject_id=range(count)))
@@ -87,6 +90,11 @@ def test_planted_swaps_are_found_and_innocent_oddities_are_not(spark):
     draws[5, 2] |= {name: draws[6, 0][name] for name in COUNTS}
     draws[7, 0]["sample_type"] = "WB"
     draws[8, 1]["nk_cell"] *= 10
+    # Subject 9 has two draws, one of them exchanged. Subject 11 has a single draw, and one of subject 12 lacks a count.
+    draws[9, 0]["subject_id"], draws[10, 0]["subject_id"] = 10, 9
+    for unused in ((9, 2), (9, 3), (11, 1), (11, 2), (11, 3)):
+        del draws[unused]
+    draws[12, 0]["b_cell"] = None
 
     found = detect_swaps(table(spark, "samples", draws.values()), table(spark, "subjects", map(subject, range(60))))
     assert tuples(found, "sample_id", "subject_id", "owner_id", "evidence") == [
@@ -94,11 +102,29 @@ def test_planted_swaps_are_found_and_innocent_oddities_are_not(spark):
         (21, 1, 2, "mutual"),
         (33, 4, 3, "profile"),
         (52, 5, 6, "identical_counts"),
+        (90, 10, 9, "mutual"),
+        (91, 9, None, "no_owner"),
+        (100, 9, 10, "mutual"),
+        (110, 11, None, "unscored"),
+        (120, 12, None, "unscored"),
     ]
 
 
+def test_swaps_planted_in_realistic_tables_are_mostly_found_with_their_owner(spark, trial_dir):
+    samples = fetch(trial_dir, "SELECT * FROM samples ORDER BY sample_id")
+    chosen = np.random.default_rng(0).choice(len(samples), 200, replace=False)
+    owners = samples.iloc[chosen].set_index("sample_id").subject_id.copy()
+    samples.loc[chosen, "subject_id"] = owners.to_numpy()[::-1]
+    swapped = spark.createDataFrame(pa.Table.from_pandas(samples))
+    found = frame(detect_swaps(swapped, Store(spark, trial_dir).read(SUBJECT))).query("evidence != 'unscored'")
+    right = found.owner_id == found.sample_id.map(owners)
+    assert found.sample_id.isin(owners.index).sum() >= 120 and right.sum() >= 75 and len(found) < 300
+
+
 def test_swap_proposals_are_few_and_name_another_stored_subject(case):
     found, stored = frame(quality.sample_swap_detection(*case)), fetch(case[1], "SELECT subject_id FROM subjects")
-    assert found.sample_id.is_unique and len(found) < len(stored) / 4
+    assert found.sample_id.is_unique and found.evidence.isin(["no_owner", "unscored"]).equals(found.owner_id.isna())
+    found = found.dropna(subset="owner_id")
+    assert len(found) < len(stored) / 4 and found.confidence.between(0, 1).all()
     assert found.owner_id.isin(stored.subject_id).all() and (found.owner_id != found.subject_id).all()
     assert (found.owner_misfit < found.own_misfit).all()

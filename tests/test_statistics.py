@@ -21,7 +21,7 @@ from cytolake.operators.sketches import weekly_enrolment
 from cytolake.operators.trends import medians_over_time
 from cytolake.plans import analyses, dashboard, quality
 from cytolake.plans.statements import statement
-from cytolake.schema import SUBJECT, TIME
+from cytolake.schema import POPULATIONS, SUBJECT, TIME
 from cytolake.sources.inputs import read_cell_counts
 from tests.support import assert_same_rows, fetch, frame, line, run_sql, sample, table, tuples
 
@@ -202,3 +202,13 @@ def test_after_a_flat_history_any_change_is_flagged(spark):
     charted = frame(drift(loadable_rows(table(spark, "cell_counts", lines))))
     assert len(charted) == 10 and (charted.std_before == 0).all()
     assert sorted(charted[charted.flagged].population) == ["b_cell", "monocyte"]
+
+
+@pytest.mark.parametrize("counts", [(9001, -9000, -0.7), (1000001, -1000000, 0.7)])
+def test_flat_history_of_huge_percentages_has_no_spread(spark, counts):
+    cells, hundredth = dict(zip(POPULATIONS, map(str, (*counts, 0, 0)))), sum(counts) / 10_000
+    nudged = cells | {"monocyte": str(hundredth), "nk_cell": str(-hundredth)}
+    lines = [*(line(number, **cells) for number in range(21)), line(21, **nudged)]
+    charted = drift(loadable_rows(table(spark, "cell_counts", lines)))
+    assert tuples(charted, "std_before") == [(0,)] * 10
+    assert tuples(charted.where("flagged"), "sample_id", "population") == [(21, "monocyte"), (21, "nk_cell")]
