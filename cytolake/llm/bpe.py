@@ -29,7 +29,7 @@ from cytolake.sources.scratch import share_file
 MAX_LEXICON_WORD_BYTES = 64
 # How many words outside the lexicon a task remembers, and how many counts it holds before passing them on.
 REMEMBERED_WORDS = 2**16
-PENDING_COUNTS = 2**20
+PENDING_COUNTS = 2**19
 # A chunk's distinct words are looked up once, so chunks are larger here than elsewhere.
 _CHUNK_BYTES = 2**22
 _DECODED_IDS = 2**20
@@ -143,8 +143,11 @@ class Decoder:
 
 
 def _chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Each chunk is handed back as soon as it is done, since ids take several times the room of their text."""
-    return (texts[rows] for texts in batches for rows in chunk_slices(texts, _CHUNK_BYTES))
+    """Each chunk is handed back as soon as it is done, and its memory with it: ids take more room than text."""
+    for texts in batches:
+        for rows in chunk_slices(texts, _CHUNK_BYTES):
+            pa.default_memory_pool().release_unused()
+            yield texts[rows]
 
 
 def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.llm.arrays import WHITE_SPACE
@@ -14,6 +14,17 @@ from cytolake.llm.arrays import WHITE_SPACE
 DIGEST_BYTES = 12
 # A set of 64-bit keys is broadcast up to this many keys, about 100 MB as a hash table, and shuffled beyond.
 MAX_BROADCAST_KEYS = 2_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless it has chosen a size. No result depends on it.
+
+    The JVM and the worker each hold a batch several times over, all outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def digest(text: Column) -> Column:

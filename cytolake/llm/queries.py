@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cytolake.llm.bpe import build_codec, encode_documents
 from cytolake.llm.chat import rotate_perspectives
 from cytolake.llm.decontamination import find_contamination
-from cytolake.llm.frames import words_of
+from cytolake.llm.frames import use_small_batches, words_of
 from cytolake.llm.html_extraction import extract_main_text
 from cytolake.llm.jaccard_join import similar_groups
 from cytolake.llm.line_dedup import dedup_lines
@@ -114,6 +114,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
