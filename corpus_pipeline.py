@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cytolake.llm.bpe import build_codec, encode_documents
 from cytolake.llm.decontamination import find_contamination
+from cytolake.llm.frames import use_small_batches
 from cytolake.llm.jaccard_join import drop_near_duplicates
 from cytolake.llm.line_dedup import dedup_lines
 from cytolake.llm.quality_rules import apply_quality_rules, learn_quality_rules
@@ -33,21 +34,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five or more documents have only in the last of them, and recount ``n_chars``."""
+    use_small_batches(spark)
     return _documents(dedup_lines(docs, keep="last").withColumn("n_chars", F.length("text").cast("bigint")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the lowest id."""
+    use_small_batches(spark)
     return _documents(drop_near_duplicates(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
+    use_small_batches(spark)
     return _documents(find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("not contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, and say whether decoding them gives it back."""
+    use_small_batches(spark)
     encoded = encode_documents(_documents(docs), build_codec(docs, load_vocabulary()), decode=True)
     return encoded.withColumn("round_trip", F.expr("decoded = coalesce(text, '')")).drop("text", "decoded")
 
