@@ -1,4 +1,4 @@
-"""How large cohorts are: filter by filter, in pairs, and for every possible selection."""
+"""How large cohorts are: filter by filter, choice by choice, in pairs, and for every possible selection."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import in_range, label_nulls
+from cytolake.operators.browsing import facets, with_page_bounds
 from cytolake.operators.cohorts import itself_and_any, match_subjects, saved_filters
 from cytolake.operators.hierarchy import with_projects
 from cytolake.schema import SUBJECT_TRAITS, TIME
 from cytolake.sources.store import Tables
-from cytolake.study import ANY_VALUE, ENROLMENT_AGES
+from cytolake.study import ANY_VALUE, ENROLMENT_AGES, NOT_ASSESSED
 
 SAMPLE_FILTERS = ("sample_type", TIME)
 SIZES = ["sample_count", "subject_count"]
@@ -29,6 +30,12 @@ ATTRITION_STEPS = {
     "age": {"min_age": "null", "max_age": "null"},
     "sex": {"sex": f"'{ANY_VALUE}'"},
 }
+# The drop-down filters, each with its step.
+FACET_STEPS = {
+    "project_name": "project",
+    **{name: name for name in ("condition", "treatment", "response", "sex", "sample_type")},
+    TIME: "time",
+}
 
 
 def attrition(tables: Tables, cohorts: DataFrame) -> DataFrame:
@@ -55,6 +62,49 @@ def attrition(tables: Tables, cohorts: DataFrame) -> DataFrame:
     return steps.withColumn("step", F.col("step").cast("bigint")).fillna(0, SIZES)
 
 
+def choice_preview(tables: Tables, cohorts: DataFrame) -> DataFrame:
+    """Each saved cohort's size and first page caption if one drop-down filter were set to each value that it offers.
+
+    A cohort is matched once per filter, with that filter off, and what it finds is grouped by the filter's column.
+    The work therefore doesn't grow with the number of values.
+    """
+    facet = F.explode(F.array(*map(F.lit, FACET_STEPS))).alias("facet")
+    without_own = {
+        column: F.expr(f"if(facet = '{name}', {off}, {column})")
+        for name, step in FACET_STEPS.items()
+        for column, off in ATTRITION_STEPS[step].items()
+    }
+    filters = saved_filters(cohorts.select("*", facet).withColumns(without_own), carry=["facet"])
+    choices = " ".join(f"when '{name}' then {_choices_that_accept(name)}" for name in FACET_STEPS)
+    keys = ["cohort_id", "facet", "value"]
+    sizes = (
+        match_subjects(_segments(tables, ["project_name", *SUBJECT_TRAITS]), filters, spread_by="age")
+        .where("facet = 'sample_type' or want_sample_type <=> sample_type")
+        .where(f"facet = '{TIME}' or want_time <=> {TIME}")
+        .withColumn("value", F.expr(f"explode(array_compact(case facet {choices} end))"))
+        .groupBy(keys)
+        .agg(*(F.sum(size).alias(size) for size in SIZES))
+    )
+    menus = cohorts.select("cohort_id", facet)
+    values = facets(tables).where(F.col("value") != ANY_VALUE)
+    offered = menus.join(values, "facet").select(keys).union(menus.withColumn("value", F.lit(ANY_VALUE)))
+    sized = offered.join(sizes, keys, "left").fillna(0, SIZES)
+    return with_page_bounds(sized.withColumn("page", F.lit(1).cast("bigint"))).drop("page")
+
+
+def _choices_that_accept(facet: str) -> str:
+    """SQL for the values of a drop-down filter that select a segment, with nulls to be skipped.
+
+    Stored text that reads like the entry for "any" or "not assessed" can't be asked for.
+    """
+    itself = f"nullif(string({facet}), '{ANY_VALUE}')"
+    if facet in SAMPLE_FILTERS:
+        return f"array(if({facet} is null, '{ANY_VALUE}', {itself}))"
+    if facet == "response":
+        itself = f"if(response is null, '{NOT_ASSESSED}', nullif({itself}, '{NOT_ASSESSED}'))"
+    return f"array('{ANY_VALUE}', {itself})"
+
+
 def selection_cube(
     tables: Tables, population: str = "b_cell", ages: tuple[int, int] | None = ENROLMENT_AGES
 ) -> DataFrame:

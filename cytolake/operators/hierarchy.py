@@ -6,12 +6,15 @@ so both steps go through ``join_lookup``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.predicates import label_nulls
 from cytolake.operators.joins import join_lookup
-from cytolake.schema import POPULATIONS, SUBJECT_TRAITS, TIME
+from cytolake.schema import ENTITIES, POPULATIONS, SUBJECT_TRAITS, TIME, Entity
 from cytolake.sources.store import Tables
 
 
@@ -46,6 +49,17 @@ def sample_view(tables: Tables) -> DataFrame:
     )
 
 
+def stacked_rows(tables: Tables | Mapping[Entity, DataFrame]) -> DataFrame:
+    """All rows of all tables, orphans too, as ``table_name``, ``row_id``, ``row_name``, ``parent_id`` and more."""
+
+    def listed(entity: Entity) -> DataFrame:
+        names = {entity.key: "row_id", entity.label: "row_name"}
+        names |= {entity.parent.key: "parent_id"} if entity.parent else {}
+        return tables[entity].withColumnsRenamed(names).select(F.lit(entity.table).alias("table_name"), "*")
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(listed, ENTITIES))
+
+
 def roster(tables: Tables) -> DataFrame:
     """Every enrolled subject with its sampling history, including those never sampled."""
     visits = tables.samples.groupBy("subject_id", TIME).agg(F.count("*").alias("draws"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytolake.plans import analyses, dashboard, loading, modelling, quality, reports, streams, views
+from cytolake.plans import analyses, dashboard, loading, modelling, quality, reports, streams, upkeep, views
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: member
-        for module in (loading, reports, dashboard, views, quality, analyses, modelling, streams)
+        for module in (loading, upkeep, reports, dashboard, views, quality, analyses, modelling, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

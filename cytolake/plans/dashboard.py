@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.jobs.dashboard import PER_COHORT, export_downloads, refresh_dashboard
 from cytolake.operators.browsing import facets, page_index, page_rows
-from cytolake.operators.cohort_sizes import attrition, overlap, selection_cube
+from cytolake.operators.cohort_sizes import attrition, choice_preview, overlap, selection_cube
 from cytolake.operators.cohorts import Cohort, cohort_members, cohort_samples
 from cytolake.operators.distributions import box_outliers
 from cytolake.operators.frequencies import wide_counts
@@ -82,6 +82,11 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition(*_inputs(spark, data_dir))
 
 
+def cohort_choice_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and page caption that each drop-down choice would give from each saved cohort, empty ones included."""
+    return choice_preview(*_inputs(spark, data_dir))
+
+
 def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subjects each pair of saved cohorts shares."""
     tables, cohorts = _inputs(spark, data_dir)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import suppress
 from functools import reduce
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytolake.jobs.incremental import PublishedMedians, median_moves, refresh_frequencies
-from cytolake.jobs.load import backfill_responses, load, load_uploads
+from cytolake.jobs.load import backfill_responses, load, load_uploads, stop_after
 from cytolake.operators.cleaning import clean, coerce_numbers, loadable_rows
 from cytolake.operators.frequencies import FREQUENCY_COLUMNS
 from cytolake.operators.hierarchy import project_holdings
@@ -141,7 +140,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = new_location(spark, "quarantine")
     for last_written in (SUBJECT, SAMPLE):
         with suppress(InterruptedError):
-            load(flat, store, quarantine, sample_commits=2, on_commit=_stop_after(last_written))
+            load(flat, store, quarantine, sample_commits=2, on_commit=stop_after(last_written))
     load(flat, store, quarantine)
     return project_holdings(store.tables())
 
@@ -178,11 +177,3 @@ def _table_after_load(spark: SparkSession, data_dir: str, entity: Entity) -> Dat
     store = original.working_copy([entity])
     load(read_cell_counts(spark, data_dir), store, new_location(spark, "quarantine"), entities=[entity])
     return mark_added(store.read(entity), original.read(entity), entity.key)
-
-
-def _stop_after(last: Entity) -> Callable[[Entity], None]:
-    def on_commit(entity: Entity) -> None:
-        if entity is last:
-            raise InterruptedError(f"stopped after a commit of {entity.table}")
-
-    return on_commit

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cytolake.jobs import batch
 from cytolake.operators.cohorts import MALE_RESPONDERS_AT_BASELINE, MELANOMA_PATIENTS
 from cytolake.operators.distributions import box_outliers, box_plot
 from cytolake.operators.frequencies import frequencies
-from cytolake.operators.hierarchy import known_samples, roster, sample_view
+from cytolake.operators.hierarchy import known_samples, roster, sample_view, stacked_rows
 from cytolake.operators.summaries import population_summary, subset_mean
 from cytolake.operators.trends import medians_over_time, rank_trend_gaps
-from cytolake.schema import ENTITIES, PROJECT, SAMPLE, SUBJECT, Entity
+from cytolake.schema import PROJECT, SAMPLE, SUBJECT
 from cytolake.sources.exports import write_parquet
 from cytolake.sources.scratch import new_location
 from cytolake.sources.store import Store
@@ -29,14 +26,7 @@ def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_store_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three tables as CSV, and return all their rows as they read back."""
-    exported = batch.export_store(Store(spark, data_dir), new_location(spark, "export"))
-
-    def listed(entity: Entity) -> DataFrame:
-        names = {entity.key: "row_id", entity.label: "row_name"}
-        names |= {entity.parent.key: "parent_id"} if entity.parent else {}
-        return exported[entity].withColumnsRenamed(names).select(F.lit(entity.table).alias("table_name"), "*")
-
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(listed, ENTITIES))
+    return stacked_rows(batch.export_store(Store(spark, data_dir), new_location(spark, "export")))
 
 
 def frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:

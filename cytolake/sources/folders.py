@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileSizes(NamedTuple):
+    """How many data files a table has, and their total and largest size in bytes."""
+
+    files: int
+    total: int
+    largest: int
+
+
 class Folder:
     """A path on a Hadoop-compatible file system."""
 
@@ -31,6 +40,18 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
+    def file_sizes(self) -> FileSizes:
+        """A summary of the files that Spark would read here: all but markers and checksums."""
+        sizes = [entry.getLen() for entry in self._data_files()]
+        return FileSizes(len(sizes), sum(sizes), max(sizes, default=0))
+
+    def move_files_to(self, target: Folder, label: str) -> None:
+        """Move the data files into ``target``, with ``label`` in their names to keep those distinct."""
+        for entry in self._data_files():
+            name = entry.getPath().getName().replace("part-", f"part-{label}-", 1)
+            if not self._files.rename(entry.getPath(), target._handle.suffix(f"/{name}")):
+                raise OSError(f"cannot move {name} to {target.path}")
+
     def add_file(self, name: str, content: bytes) -> str:
         """Write a new small file, such as a model, and return its full URI."""
         stream = self._files.create(self._handle.suffix(f"/{name}"), False)
@@ -47,20 +68,31 @@ class Folder:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def _data_files(self) -> list:
+        entries = self._files.listStatus(self._handle)
+        return [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
 
-class TemporaryFolder(Folder):
-    """A folder that is created here and now, and removed when the application ends at the latest.
 
-    It refuses a path that exists, so it can never remove anything but its own.
-    """
+class OwnFolder(Folder):
+    """A folder that this run is about to make. It refuses a path that exists, so it can only remove its own."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._handle, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that is created here and now, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.create()
         self._files.deleteOnExit(self._handle)
 
     def remove(self) -> None:
-        self._files.delete(self._handle, True)
+        super().remove()
         self._files.cancelDeleteOnExit(self._handle)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytolake.schema import ENTITIES, Entity
 from cytolake.session import run_together
-from cytolake.sources.folders import Folder
-from cytolake.sources.scratch import temporary_folder
+from cytolake.sources.exports import write_parquet
+from cytolake.sources.folders import FileSizes, Folder, OwnFolder, TemporaryFolder
+from cytolake.sources.scratch import temporary_folder, unique_name
 from cytolake.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -41,12 +46,13 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | os.PathLike[str]):
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
+        self._made: dict[str, OwnFolder] = {}
 
     def location(self, entity: Entity) -> str:
         """Where the entity's current table lies."""
         revisions = self._revisions(entity)
         latest = revisions.latest()
-        return f"{self.root}/{entity.table}.parquet" if latest is None else revisions.location(latest)
+        return self._original(entity) if latest is None else revisions.location(latest)
 
     def has(self, entity: Entity) -> bool:
         return Folder(self.spark, self.location(entity)).exists()
@@ -65,23 +71,68 @@ class Store:
 
     def append(self, entity: Entity, rows: DataFrame) -> None:
         """Add ``rows`` as they are. Keeping keys unique is the task of the load."""
-        if Folder(self.spark, self.location(entity)).is_file():
-            # A table that another tool wrote as a single file can't grow, so it first becomes a folder.
-            self.replace(entity, self.read(entity))
-        rows.select(entity.columns).to(entity.schema).write.mode("append").parquet(self.location(entity))
+        rows.select(entity.columns).to(entity.schema).write.mode("append").parquet(self._growing(entity).path)
         log.info("appended to %s in %s", entity.table, self.root)
 
+    def append_apart(self, entity: Entity, rows: DataFrame, by: str) -> None:
+        """Like ``append``, but rows that differ in the date or number ``by`` never share a file."""
+        table, pending = self._growing(entity), TemporaryFolder(self.spark, f"{self.root}/_{unique_name('pending')}")
+        try:
+            rows.select(*entity.columns, by).hint("rebalance", by).write.parquet(pending.path, "append", by)
+            table.create()
+            for name in pending.names():
+                if name.startswith(f"{by}="):
+                    Folder(self.spark, f"{pending.path}/{name}").move_files_to(table, name.partition("=")[2])
+        finally:
+            pending.remove()
+
     def replace(self, entity: Entity, rows: DataFrame) -> None:
         """Swap the table for ``rows``. If this stops part-way, readers still get the old table."""
-        self._revisions(entity).publish(rows.select(entity.columns).to(entity.schema))
+        self._draft(entity, rows)
+        self._commit_draft(entity)
 
-    def compact(self) -> None:
-        """Rewrite the tables in key order, to merge the many small files that frequent loads leave.
+    def file_sizes(self, entity: Entity) -> FileSizes:
+        return Folder(self.spark, self.location(entity)).file_sizes()
 
-        Each file then covers one range of ids, so a scan for certain ids can skip the others.
+    def compact(
+        self, target_bytes: int = TARGET_FILE_BYTES, on_commit: Callable[[Entity], None] = lambda entity: None
+    ) -> None:
+        """Merge the small files that frequent loads leave into files of about ``target_bytes``.
+
+        A table is left alone if its files, less one, average half the target, so a repeat rewrites nothing and a
+        rerun after a stop does only the rest. Each merged file covers one range of ids, which lets scans skip it,
+        unless rows differ too much in size for that. Readers of the old files are not disturbed.
+        """
+        if target_bytes < 1:
+            raise ValueError(f"the target file size must be positive, not {target_bytes}")
+        for entity in ENTITIES:
+            # Tiny files are mostly metadata, so merging can shrink a table enough to call for a second pass.
+            while (sizes := self.file_sizes(entity)).files > 1 + 2 * sizes.total / target_bytes:
+                rows, files = self.read(entity), math.ceil(sizes.total / target_bytes)
+                for deal in (rows.repartitionByRange, rows.repartition):
+                    draft = self._draft(entity, deal(files, entity.key).sortWithinPartitions(entity.key))
+                    if draft.file_sizes().largest <= 2 * target_bytes:
+                        break
+                self._commit_draft(entity)
+                on_commit(entity)
+                if self.file_sizes(entity).files >= sizes.files:
+                    # The session limits the rows of a file, and another pass would do no better.
+                    break
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the replaced tables that this object wrote itself. Call it when no reader needs them any more.
+
+        Those of earlier runs or other tools are never removed; their paths are returned for their owner to decide.
         """
+        others = []
         for entity in ENTITIES:
-            self.replace(entity, self.read(entity).orderBy(entity.key))
+            revisions = self._revisions(entity)
+            for path in [self._original(entity), *map(revisions.location, revisions.committed())][:-1]:
+                if path in self._made:
+                    self._made.pop(path).remove()
+                elif Folder(self.spark, path).exists():
+                    others.append(path)
+        return others
 
     def working_copy(self, entities: Sequence[Entity] = ENTITIES) -> Store:
         """A copy in the shared scratch folder, on which a change can be tried out. It goes with the application."""
@@ -107,5 +158,32 @@ class Store:
             else:
                 catalog.createTable(name, path, "parquet", entity.schema)
 
+    def _growing(self, entity: Entity) -> Folder:
+        """The folder that takes the entity's new files."""
+        if Folder(self.spark, self.location(entity)).is_file():
+            # A table that another tool wrote as a single file can't grow, so it first becomes a folder.
+            self.replace(entity, self.read(entity))
+        return self._claim(self.location(entity))
+
+    def _draft(self, entity: Entity, rows: DataFrame) -> Folder:
+        """Write the next revision, which no reader sees until it is committed."""
+        revisions = self._revisions(entity)
+        draft = self._claim(revisions.location(revisions.next_version()))
+        write_parquet(rows.select(entity.columns).to(entity.schema), draft.path)
+        return draft
+
+    def _commit_draft(self, entity: Entity) -> None:
+        revisions = self._revisions(entity)
+        revisions.commit(revisions.next_version())
+
+    def _claim(self, path: str) -> Folder:
+        """A folder that is about to be written. If it is new, it is remembered as made here."""
+        with suppress(FileExistsError):
+            self._made[path] = OwnFolder(self.spark, path)
+        return Folder(self.spark, path)
+
+    def _original(self, entity: Entity) -> str:
+        return f"{self.root}/{entity.table}.parquet"
+
     def _revisions(self, entity: Entity) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{entity.table}.revisions")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cytolake.session import small_table
 from cytolake.sources.exports import write_parquet
 from cytolake.sources.folders import Folder
 
@@ -21,9 +22,12 @@ class VersionedTable:
         self.spark = spark
         self.root = root
 
+    def committed(self) -> list[int]:
+        return sorted(map(int, Folder(self.spark, f"{self.root}/_commits").names()))
+
     def latest(self) -> int | None:
         """The number of the version in force, or ``None`` before the first commit."""
-        return max(map(int, Folder(self.spark, f"{self.root}/_commits").names()), default=None)
+        return max(self.committed(), default=None)
 
     def next_version(self) -> int:
         latest = self.latest()
@@ -49,3 +53,8 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.root} has no committed version")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.location(latest))
+
+    def read_all(self, schema: StructType, part: str = "") -> DataFrame:
+        """The rows of all committed versions, or of their subfolder ``part``, for a table that is kept as a log."""
+        paths = [f"{self.location(version)}/{part}" for version in self.committed()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)

@@ -53,7 +53,7 @@ def replay(job: StreamJob, table: DataFrame, order: str, runs: Sequence[int] = (
     spark = table.sparkSession
     folder = temporary_folder(spark, "inbox")
     inbox = Inbox(spark, folder.path)
-    deliveries = {f"{number:05d}": rows for number, rows in enumerate(_consecutive_parts(table, order, sum(runs)))}
+    deliveries = {f"{number:05d}": rows for number, rows in enumerate(consecutive_parts(table, order, sum(runs)))}
     run_together(spark, {name: partial(inbox.prepare, name, rows) for name, rows in deliveries.items()})
     waiting = iter(deliveries)
     for batches in runs:
@@ -68,7 +68,7 @@ def replay(job: StreamJob, table: DataFrame, order: str, runs: Sequence[int] = (
     return job.read()
 
 
-def _consecutive_parts(table: DataFrame, order: str, count: int) -> list[DataFrame]:
+def consecutive_parts(table: DataFrame, order: str, count: int) -> list[DataFrame]:
     """The table cut into ``count`` ranges of ``order`` of about equal size."""
     if count == 1:
         return [table]

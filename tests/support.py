@@ -113,6 +113,7 @@ def data_files(folder):
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table):
     """Equal columns, types and rows in any order. Doubles may differ in their last digits."""
+    actual, expected = _in_utc(actual), _in_utc(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -125,3 +126,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table):
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-10, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
+
+
+def _in_utc(rows: pa.Table) -> pa.Table:
+    """Each engine labels instants with its session's time zone."""
+    instant = pa.timestamp("us", "UTC")
+    fields = (field.with_type(instant) if pa.types.is_timestamp(field.type) else field for field in rows.schema)
+    return rows.cast(pa.schema(fields))
