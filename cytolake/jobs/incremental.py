@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,14 @@ from cytolake.operators.distributions import percentage_histogram
 from cytolake.operators.frequencies import frequencies
 from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
+from cytolake.operators.pruning import near_ids
 from cytolake.operators.trends import medians
 from cytolake.operators.tuning import broadcast_if_small
 from cytolake.schema import DOUBLE, LONG, POPULATIONS, SAMPLE, STRING, SUBJECT, TIME, struct_of
 from cytolake.session import small_table
 from cytolake.sources.exports import write_outputs, write_parquet
 from cytolake.sources.folders import Folder
-from cytolake.sources.scratch import stage
+from cytolake.sources.scratch import Stage, staging
 from cytolake.sources.store import Store, Tables
 from cytolake.sources.versions import VersionedTable
 from cytolake.study import MELANOMA
@@ -26,6 +26,8 @@ from cytolake.study import MELANOMA
 FREQUENCY_TABLE = struct_of(
     sample=LONG, total_count=DOUBLE, population=STRING, count=DOUBLE, percentage=DOUBLE, refresh=STRING
 )
+# Up to this many new files are picked by name before the scan. More are picked by a join, with the same result.
+MAX_NAMED_FILES = 10_000
 
 
 def refresh_frequencies(store: Store, path: str, label: str) -> DataFrame:
@@ -36,14 +38,15 @@ def refresh_frequencies(store: Store, path: str, label: str) -> DataFrame:
     """
     reader = store.spark.read.schema(FREQUENCY_TABLE)
     samples = store.read(SAMPLE)
-    if Folder(store.spark, path).exists():
-        listed = reader.parquet(path).where(F.col("population") == POPULATIONS[0]).selectExpr("sample as sample_id")
-        # Only ids are shuffled to find the unlisted samples, which are few after a routine load.
-        unlisted = stage(samples.select("sample_id").join(listed, "sample_id", "left_anti"))
-        samples = samples.join(broadcast_if_small(unlisted), "sample_id", "left_semi")
-    lacking = frequencies(known_samples(samples, store.read(SUBJECT))).withColumn("refresh", F.lit(label))
-    # Without a limit on rows per file, a sample's five rows share a file and are committed together.
-    lacking.write.mode("append").option("maxRecordsPerFile", 0).parquet(path)
+    with staging(store.spark) as keep:
+        if Folder(store.spark, path).exists():
+            listed = reader.parquet(path).where(F.col("population") == POPULATIONS[0]).selectExpr("sample as sample_id")
+            # Only ids are shuffled to find the unlisted samples, which are few after a routine load.
+            unlisted = keep(samples.select("sample_id").join(listed, "sample_id", "left_anti"))
+            samples = samples.join(broadcast_if_small(unlisted), "sample_id", "left_semi")
+        lacking = frequencies(known_samples(samples, store.read(SUBJECT))).withColumn("refresh", F.lit(label))
+        # Without a limit on rows per file, a sample's five rows share a file and are committed together.
+        lacking.write.mode("append").option("maxRecordsPerFile", 0).parquet(path)
     return reader.parquet(path)
 
 
@@ -51,8 +54,9 @@ class PublishedMedians:
     """Melanoma medians per study, population, response and time, refreshed from new sample files only.
 
     Medians can't be merged but histograms can, so a version keeps the ``histogram`` beside the
-    ``medians``. It also lists the sample ``files`` already read, and the samples ``waiting`` for
-    their subject, project or response to be stored. The four are committed together.
+    ``medians``. It also has tables of the sample ``files`` already read and of the subjects ``waiting`` for
+    their row, project or response to be stored. Their samples are ``held`` in the version that first
+    met them, and are read again only when a wait ends. All five are committed together.
     """
 
     _GROUP = {"project_name": STRING, "population": STRING, "response": STRING, TIME: LONG}
@@ -60,9 +64,11 @@ class PublishedMedians:
     _PARTS = {
         "medians": struct_of(**_GROUP, n=LONG, median_pct=DOUBLE),
         "histogram": struct_of(**_GROUP, value=DOUBLE, weight=LONG),
-        "waiting": SAMPLE.schema,
-        "files": struct_of(path=STRING),
+        "waiting": struct_of(subject_id=LONG, held_in=LONG),
+        "files": struct_of(file=STRING),
     }
+    _HELD = struct_of(**{field.name: field.dataType for field in SAMPLE.schema}, held_in=LONG)
+    _UNDECIDED = "project_name is null or response is null"
 
     def __init__(self, store: Store, path: str):
         self.spark, self.store = store.spark, store
@@ -74,43 +80,49 @@ class PublishedMedians:
 
     def refresh(self) -> DataFrame:
         """Merge the groups that have gained samples into the published medians, and return them all."""
-        tables = self.store.tables()
-        files = set(tables.samples.inputFiles())
-        version, unread = self._starting_point(files)
-        candidates = self._part("waiting", version)
-        if unread:
-            candidates = candidates.union(self.spark.read.schema(SAMPLE.schema).parquet(*map(unquote, unread)))
-        placed = _maybe_melanoma(candidates, tables)
-        gained = percentage_histogram(placed, self.KEYS)
-        if version is None or unread or not gained.isEmpty():
-            waiting = placed.where("project_name is null or response is null").select(SAMPLE.columns)
-            self._publish(version, gained, waiting, files)
+        with staging(self.spark) as keep:
+            listing = self.spark.read.format("binaryFile").load(self.store.location(SAMPLE))
+            files, tables = keep(listing.selectExpr("_metadata.file_name as file")), self.store.tables()
+            base, unread = self._starting_point(files, keep)
+            waiting = _maybe_melanoma(self._part("waiting", base), tables, "subject_id")
+            released = keep(waiting.where(f"not ({self._UNDECIDED})").select("subject_id", "held_in"))
+            samples = _in_files(tables.samples, unread)
+            if not released.isEmpty():
+                held = near_ids(self.versions.read_all(self._HELD, "held"), released, "subject_id")
+                freed = join_lookup(held, released, released.columns, "left_semi", spread_by="sample_id")
+                samples = samples.union(freed.select(SAMPLE.columns))
+            elif base is not None and unread.isEmpty():
+                return self.read()
+            self._publish(base, _maybe_melanoma(samples, tables, "sample_id"), waiting.where(self._UNDECIDED), files)
         return self.read()
 
-    def _starting_point(self, files: set[str]) -> tuple[int | None, list[str]]:
+    def _starting_point(self, files: DataFrame, keep: Stage) -> tuple[int | None, DataFrame]:
         """The version to build on, if any, and the sample files that it hasn't read."""
         version = self.versions.latest()
-        already_read = {row.path for row in self._part("files", version).collect()}
-        if not already_read <= files:
-            # The samples were rewritten, by a compaction say, so file names no longer tell what is new.
-            return None, sorted(files)
-        return version, sorted(files - already_read)
-
-    def _publish(self, base: int | None, gained: DataFrame, waiting: DataFrame, files: set[str]) -> None:
-        """Commit version ``base`` plus the ``gained`` histogram. Only the groups in that get new medians."""
+        already_read = self._part("files", version)
+        if version is None or not already_read.join(files, "file", "left_anti").isEmpty():
+            # Once the samples are rewritten, by a compaction say, file names no longer tell what is new.
+            return None, files
+        return version, keep(files.join(already_read, "file", "left_anti"))
+
+    def _publish(self, base: int | None, placed: DataFrame, waiting: DataFrame, files: DataFrame) -> None:
+        """Commit version ``base`` plus the newly ``placed`` samples. Only their groups get new medians."""
         version = self.versions.next_version()
         folder = self.versions.location(version)
-        earlier = self._part("histogram", base)
+        earlier, gained = self._part("histogram", base), percentage_histogram(placed, self.KEYS)
         bins = earlier.selectExpr("*", "false as new").union(gained.selectExpr("*", "true as new"))
         merged = bins.groupBy(*self.KEYS, "value").agg(F.sum("weight").alias("weight"), F.bool_or("new").alias("grew"))
         histogram = write_parquet(merged, f"{folder}/histogram")
         touched = histogram.where("grew").select(self.KEYS).distinct()
         changed = medians(histogram.join(touched, self.KEYS, "left_semi"), self.KEYS)
         unchanged = self._part("medians", base).join(touched, self.KEYS, "left_anti")
+        undecided = placed.where(self._UNDECIDED).withColumn("held_in", F.lit(version))
+        held = write_parquet(undecided.to(self._HELD), f"{folder}/held")
+        waits = self._PARTS["waiting"].names
         parts = {
             "medians": unchanged.union(changed.withColumn("median", F.col("median") / 100)),
-            "waiting": waiting,
-            "files": small_table(self.spark, [(path,) for path in sorted(files)], self._PARTS["files"]),
+            "waiting": waiting.select(waits).union(held.select(waits).distinct()),
+            "files": files,
         }
         write_outputs(self.spark, {name: partial(write_parquet, rows) for name, rows in parts.items()}, folder)
         self.versions.commit(version)
@@ -128,8 +140,17 @@ def median_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.join(after, keys, "right").fillna({"n_before": 0})
 
 
-def _maybe_melanoma(samples: DataFrame, tables: Tables) -> DataFrame:
-    """The samples whose subject has melanoma or isn't stored yet, with what is known of subject and project."""
-    described = join_lookup(samples, tables.subjects, ["subject_id"], "left", spread_by="sample_id")
+def _in_files(samples: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``samples`` that lie in one of the ``files``."""
+    names = [row.file for row in files.take(MAX_NAMED_FILES + 1)]
+    if len(names) <= MAX_NAMED_FILES:
+        return samples.where(F.col("_metadata.file_name").isin(names))
+    located = samples.withColumn("file", F.col("_metadata.file_name"))
+    return join_lookup(located, files, ["file"], "left_semi", spread_by="sample_id").select(samples.columns)
+
+
+def _maybe_melanoma(rows: DataFrame, tables: Tables, spread_by: str) -> DataFrame:
+    """The rows whose subject has melanoma or isn't stored yet, with what is known of subject and project."""
+    described = join_lookup(rows, tables.subjects, ["subject_id"], "left", spread_by=spread_by)
     undecided_or_melanoma = described.where(F.isnull("project_id") | (F.col("condition") == MELANOMA))
-    return join_lookup(undecided_or_melanoma, tables.projects, ["project_id"], "left", spread_by="sample_id")
+    return join_lookup(undecided_or_melanoma, tables.projects, ["project_id"], "left", spread_by=spread_by)

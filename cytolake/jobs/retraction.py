@@ -68,7 +68,8 @@ class Ledger:
 
             new = run_together(self.spark, {entity: partial(successors, entity) for entity in ENTITIES})
             changes = stage(affected.join(_listed(new), ROW_KEY, "left"))
-            touched = [entity for entity in reversed(ENTITIES) if not _ids(affected, entity).isEmpty()]
+            # The samples are rewritten even if only their parents change, which tells refreshes to start afresh.
+            touched = () if affected.isEmpty() else ENTITIES[::-1]
             for entity in touched:
                 kept = self.store.read(entity).join(broadcast_if_small(_ids(affected, entity)), entity.key, "left_anti")
                 self.store.replace(entity, kept.unionByName(new[entity].drop("src_row")))

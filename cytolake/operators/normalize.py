@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cytolake.operators.pruning import near_ids
 from cytolake.operators.tuning import fits_broadcast
 from cytolake.schema import SUBJECT, SUBJECT_TRAITS, Entity
 
@@ -33,9 +34,10 @@ def entity_rows(loadable: DataFrame, entity: Entity) -> DataFrame:
 def new_rows(loadable: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:
     """The rows that a load adds to the ``stored`` table: those whose id it doesn't hold.
 
-    A small input first picks its own ids out of a large table, which is then scanned but not shuffled.
+    A large table is scanned only near the input's ids. A small input picks its own out of those without a shuffle.
     """
     ids = loadable.select(entity.key).distinct()
+    stored = near_ids(stored, loadable, entity.key)
     if not fits_broadcast(stored.select(entity.key)) and fits_broadcast(ids):
         stored = stored.join(F.broadcast(ids), entity.key, "left_semi")
     return entity_rows(loadable, entity).join(stored, entity.key, "left_anti")

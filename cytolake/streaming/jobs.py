@@ -18,6 +18,7 @@ from cytolake.operators.cleaning import clean, loadable_rows
 from cytolake.operators.distributions import fences, outside_limits
 from cytolake.operators.frequencies import FREQUENCY_COLUMNS, as_hundredths, frequencies, to_long
 from cytolake.operators.normalize import entity_rows, first_rows, new_rows
+from cytolake.operators.pruning import near_ids
 from cytolake.operators.responders import response_counts, with_totals
 from cytolake.operators.summaries import STATISTICS, merge_moments, population_moments, with_statistics
 from cytolake.operators.tuning import broadcast_if_small
@@ -195,8 +196,8 @@ class VisitCompletion(StreamJob):
         return planned.writeStream.outputMode("update").foreachBatch(self._announce)
 
     def _announce(self, samples: DataFrame, batch_id: int) -> None:
-        arrived = self.visits.append(self._earliest(samples, "cd4"), batch_id)
-        history = self.visits.read().join(arrived, self.SERIES, "left_semi")
+        arrived = self.visits.append(self._earliest(samples, "cd4").sortWithinPartitions("subject_id"), batch_id)
+        history = near_ids(self.visits.read(), arrived, "subject_id").join(arrived, self.SERIES, "left_semi")
         baseline, *later = (f"max(if({TIME} = {time}, cd4, null))" for time in PLANNED_TIMES)
         series = (
             self._earliest(history, "cd4", "batch")
