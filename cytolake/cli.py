@@ -12,16 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cytolake.functions.predicates import MISSING
 from cytolake.jobs.batch import run_batch
 from cytolake.jobs.dashboard import COHORT_SECTIONS, cohort_section, refresh_dashboard
+from cytolake.jobs.history import SampleHistory
 from cytolake.jobs.load import backfill_responses, load_uploads
+from cytolake.jobs.retraction import Ledger
 from cytolake.operators.cohorts import Cohort
 from cytolake.operators.constraints import audit
+from cytolake.operators.hierarchy import project_holdings
 from cytolake.plans.catalog import named_queries
-from cytolake.schema import CELL_COUNTS, COHORTS, COUNT_FILES, SAMPLE
-from cytolake.session import build_session
+from cytolake.schema import CELL_COUNTS, COHORTS, COUNT_FILES, LONG, SAMPLE, struct_of
+from cytolake.session import build_session, small_table
 from cytolake.sources.exports import write_csv, write_parquet
 from cytolake.sources.folders import Folder
 from cytolake.sources.inputs import read_flat, read_upload_files
-from cytolake.sources.store import Store
+from cytolake.sources.scratch import unique_name
+from cytolake.sources.store import TARGET_FILE_BYTES, Store
 from cytolake.streaming import jobs
 from cytolake.streaming.inbox import Inbox
 from cytolake.study import ENROLMENT_AGES, NOT_ASSESSED, PAGE_SIZE
@@ -76,10 +80,32 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return backfill_responses(read_flat(spark, args.input), Store(spark, args.store))
 
 
+def _load(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load a Parquet table of delivered lines so that deliveries can be retracted, and sum up each project."""
+    store = Store(spark, args.store)
+    Ledger(store).load(spark.read.parquet(args.input), f"{store.root}/{unique_name('quarantine')}")
+    return project_holdings(store.tables())
+
+
+def _retract(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take deliveries back out of the store. The input must hold all lines that the load command was given."""
+    deliveries = small_table(spark, [(each,) for each in args.delivery], struct_of(delivery_id=LONG))
+    return Ledger(Store(spark, args.store)).retract(spark.read.parquet(args.input), deliveries)
+
+
+def _history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Record the sample versions that a Parquet table of delivered lines brings. Run it before loading them."""
+    store = Store(spark, args.store)
+    store.create()
+    history = SampleHistory(store)
+    history.update(spark.read.parquet(args.input))
+    return history.read()
+
+
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the store's small files, and audit its constraints."""
     store = Store(spark, args.store)
-    store.compact()
+    store.compact(args.target_bytes)
     return audit(store.tables())
 
 
@@ -149,7 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--strict", action="store_true", help="load nothing if any line is unloadable")
     command("uploads", _uploads, "input", "store")
     command("backfill", _backfill, "input", "store")
-    command("compact", _compact, "store")
+    command("load", _load, "input", "store")
+    command("retract", _retract, "input", "store").add_argument("delivery", type=int, nargs="+", help="a delivery id")
+    command("history", _history, "input", "store")
+    compact = command("compact", _compact, "store")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a merged file")
     command("dashboard", _dashboard, "store", "cohorts", "output")
 
     cohort = command("cohort", _cohort, "store")

@@ -91,3 +91,12 @@ def test_stream_on_an_empty_inbox_says_so(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         run(f"stream summary --inbox {tmp_path}/inbox --output {tmp_path}/job")
     assert not stop.value.code and "nothing has arrived" in capsys.readouterr().out
+
+
+def test_loaded_delivery_can_be_retracted(spark, run, tmp_path):
+    lines = [line(1), line(2, sample="sample1", b_cell="7", delivery_id=2)]
+    folder = write_data_folder(tmp_path / "data", cell_counts=lines)
+    paths = f"--input {folder}/cell_counts.parquet --store {tmp_path}/store"
+    assert sorted(run(f"history {paths}")["b_cell"].to_pylist()) == [7, 100]
+    assert run(f"load {paths}")["sample_count"].to_pylist() == [1]
+    assert run(f"retract 1 {paths}")["new_src_row"].to_pylist() == [2, 2, 2]
