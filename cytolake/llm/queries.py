@@ -79,11 +79,23 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawl policy's verdict on each page. ``rule`` is the site that decided, and ``reason`` any rule that did."""
+    """The crawl policy's verdict on each page.
+
+    ``rule`` is the site that the URL names as it is written, which decides. Any other URL is judged in its
+    canonical form, by the sites and the blocked words and file types. ``reason`` is whatever decided.
+    """
+    sites = site_rules(SITES)
     blocked = host_word_rules("block", BLOCKED_HOST_WORDS) + file_type_rules("block", BLOCKED_FILE_TYPES)
-    judged = filter_urls(read_table(spark, data_dir, "pages"), site_rules(SITES) + blocked)
-    site = F.when(F.col("rule").isin([name for _, name in SITES]), F.col("rule"))
-    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", F.col("rule").alias("reason"))
+    named = filter_urls(read_table(spark, data_dir, "pages"), sites, as_written=True)
+    judged = filter_urls(named.selectExpr("page_id", "url", "rule as site", "verdict as by_site"), sites + blocked)
+    return judged.selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "site as rule",
+        "if(site is null, verdict, by_site) as verdict",
+        "coalesce(site, rule) as reason",
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

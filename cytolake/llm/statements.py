@@ -62,6 +62,7 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
 
+# Where no site fits, this states the verdict only for a URL that is written in its canonical form.
 URL_VERDICTS = f"""
 WITH urls AS (
     SELECT page_id, translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_A_TO_Z}) AS host,
@@ -76,7 +77,8 @@ WITH urls AS (
         arg_max(verdict, length(domain || prefix)) AS by_site,
         coalesce(
             'host word ' || [w FOR w IN {list(BLOCKED_HOST_WORDS)} IF w IN regexp_split_to_array(host, '[.-]')[:-2]][1],
-            'file type ' || [t FOR t IN {list(BLOCKED_FILE_TYPES)} IF ends_with(path, '.' || t)][1]
+            'file type ' || [t FOR t IN {list(BLOCKED_FILE_TYPES)}
+                IF path SIMILAR TO '.*[.](' || t || '|' || upper(t) || ')'][1]
         ) AS objection
     FROM urls LEFT JOIN sites ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     GROUP BY page_id, host, path

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +19,18 @@ from cytolake.llm.wildcards import GlobAutomaton
 
 Verdict = Literal["allow", "block"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# The characters that mean the same whether or not they are percent-encoded (RFC 3986, 2.3).
+_UNRESERVED = frozenset(string.ascii_letters + string.digits + "-._~")
+# An address is canonical as it stands unless it has a login, a port or a closing dot in its host, or no path,
+# or an escape, a backslash, an empty segment or a dot segment.
+_IRREGULAR = r"^[^/]*([@:]|\./|$)|[%\\]|//|/\.\.?(/|$)"
 
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A ``verdict`` for the URLs whose canonical form matches a ``GlobAutomaton`` pattern.
+    """A ``verdict`` for the URLs whose address matches a ``GlobAutomaton`` pattern.
 
-    The canonical form is a dot, the host and the path: ``.www.example.com/en/1``. With the leading dot,
+    The address is a dot, the host and the path: ``.www.example.com/en/1``. With the leading dot,
     ``*.example.com/**`` covers the domain itself as well as its subdomains.
     """
 
@@ -56,27 +64,59 @@ def host_word_rules(verdict: Verdict, words: Iterable[str]) -> list[UrlRule]:
 
 
 def file_type_rules(verdict: Verdict, extensions: Iterable[str]) -> list[UrlRule]:
-    """Rules for the paths that end in one of the file name extensions."""
-    return [UrlRule(verdict, f"*/**.{extension}", f"file type {extension}") for extension in extensions]
+    """Rules for the paths that end in one of the file name extensions, in lower case or in capitals."""
+    return [
+        UrlRule(verdict, f"*/**.{spelling}", f"file type {extension}")
+        for extension in extensions
+        for spelling in (extension.lower(), extension.upper())
+    ]
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], *, default: Verdict = "allow") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], *, default: Verdict = "allow", as_written: bool = False
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the name of the first ``rule`` that fits, and the ``verdict``.
 
     The host follows the first ``://`` and ends at ``/``, ``?`` or ``#``; A to Z are lower-cased in it. The
-    path runs from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Where no
-    rule fits, ``rule`` is null and the verdict is ``default``. All rules are tried in one pass over the
-    URL, however long it is, and nothing is shuffled.
+    path runs from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. The rules
+    see their ``canonical_address``, so that no other spelling of a page slips past, unless ``as_written``.
+
+    Where no rule fits, ``rule`` is null and the verdict is ``default``. All rules are tried in one pass
+    over the address, however long it is, and nothing is shuffled.
     """
     automaton = GlobAutomaton([rule.pattern for rule in rules])
     names = pa.array([rule.name for rule in rules], pa.string())
     verdicts = pa.array([rule.verdict for rule in rules], pa.string())
 
-    def judge(canonical: pa.Array) -> pa.Array:
-        winner = automaton.first_match(canonical)
+    def judge(addresses: pa.Array) -> pa.Array:
+        winner = automaton.first_match(addresses if as_written else _canonical_addresses(addresses))
         fields = {"rule": names.take(winner), "verdict": verdicts.take(winner).fill_null(default)}
         return pa.record_batch(fields).to_struct_array()
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = with_fields(pages, F.struct(ascii_lower(host).alias("host"), path.alias("path")))
     return with_fields(parsed, F.arrow_udf(judge, "rule string, verdict string")(F.concat(F.lit("."), "host", "path")))
+
+
+def canonical_address(address: str) -> str:
+    """The one spelling of all the addresses that lead to the same page, after RFC 3986, 6.2.
+
+    Needless escapes are decoded and the others written in capitals. The host loses its login, its port and
+    closing dots. The path starts with a slash and has no empty or dot segments; a backslash counts as a slash.
+    """
+
+    def unescaped(escape: re.Match[str]) -> str:
+        character = chr(int(escape[1], 16))
+        return character if character in _UNRESERVED else escape[0].upper()
+
+    authority, _, path = re.sub("%([0-9A-Fa-f]{2})", unescaped, address[1:]).replace("\\", "/").partition("/")
+    host = re.sub(r":[0-9]*\Z", "", authority.rpartition("@")[2]).rstrip(".")
+    resolved = posixpath.normpath("/" + path.lstrip("/")).rstrip("/")
+    closing = "/" if path.rpartition("/")[2] in ("", ".", "..") else ""
+    return f".{host.encode().lower().decode()}{resolved}{closing}"
+
+
+def _canonical_addresses(addresses: pa.Array) -> pa.Array:
+    irregular = pc.match_substring_regex(addresses, _IRREGULAR)
+    respelled = [canonical_address(address) for address in addresses.filter(irregular).to_pylist()]
+    return pc.replace_with_mask(addresses, irregular, pa.array(respelled, addresses.type))

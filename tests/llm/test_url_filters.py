@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cytolake.llm.queries import SITES
-from cytolake.llm.url_filters import file_type_rules, filter_urls, host_word_rules, site_rules
+from cytolake.llm import url_filters
+from cytolake.llm.queries import SITES, url_verdicts
+from cytolake.llm.url_filters import canonical_address, file_type_rules, filter_urls, host_word_rules, site_rules
 from cytolake.llm.wildcards import GlobAutomaton
 from tests.llm.corpus import frame_of, in_order
 from tests.support import tuples
@@ -35,7 +36,7 @@ def test_thousands_of_patterns_across_word_boundaries():
     assert automaton.first_match(pa.array(urls)).to_pylist() == expected
 
 
-def test_verdicts(spark):
+def test_verdicts_on_urls_as_written(spark):
     # Made-up addresses, each with its host, path, rule and verdict.
     cases = [
         ("https://WWW.Example.com/en/1?x#y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
@@ -56,6 +57,47 @@ def test_verdicts(spark):
     ]
     rules = site_rules(SITES) + host_word_rules("block", ["casino"]) + file_type_rules("block", ["exe"])
     pages = frame_of(spark, cases, url=pa.string()).withColumns({"host": F.lit(1), "_fields": F.lit(2)})
-    assert tuples(filter_urls(pages, rules), "url", "host", "path", "rule", "verdict") == in_order(cases)
+    judged = filter_urls(pages, rules, as_written=True)
+    assert tuples(judged, "url", "host", "path", "rule", "verdict") == in_order(cases)
     assert tuples(filter_urls(pages, [], default="block").select("rule", "verdict").distinct()) == [(None, "block")]
     assert tuples(filter_urls(pages.limit(0), rules)) == []
+
+
+def test_no_spelling_of_a_blocked_page_slips_past(strained):
+    # Made-up addresses; the login in one of them is made up too.
+    same_page = [
+        "http://example.com/en/1",
+        "https://EXAMPLE.com.:443/en/1",
+        "http://www.example.com:nothing@example.com/en/1",
+        "http://%45xample.com/%65%6e/1",
+        "http://example.com//en/./1",
+        "http://example.com/de/%2E%2E/../en/1",
+        "http://example.com\\en\\1",
+        f"http://example.com/{'a/../' * 50_000}en/1",
+    ]
+    other_pages = ["http://example.com", "http://example.com/en%2F1", "http://example.com/en/..", "x://example.com/en"]
+    cases = [(url, "example.com/en/") for url in same_page] + [(url, "com/") for url in other_pages]
+    cases += [("http://[::1]:80/A.EXE", "file type exe"), ("http://example.com@a.org/en/", None), (None, None)]
+    rules = site_rules(SITES) + file_type_rules("block", ["exe"])
+    assert tuples(filter_urls(frame_of(strained, cases, url=pa.string()), rules), "url", "rule") == in_order(cases)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("aé2e./\\%:@\n", max_size=9).map(".".__add__), max_size=9))
+def test_only_canonical_addresses_are_passed_over(addresses):
+    found = url_filters._canonical_addresses(pa.array(addresses, pa.string()))
+    assert found.to_pylist() == [canonical_address(address) for address in addresses]
+
+
+def test_the_report_names_a_site_only_if_the_url_does(spark, tmp_path):
+    # Made-up addresses.
+    urls = ["http://a.net/es/", "http://a.net:80/es/", "http://casino.com/", "http://c%61sino.org", None]
+    pages = frame_of(spark, list(enumerate(urls)), page_id=pa.int64(), url=pa.string())
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert tuples(url_verdicts(spark, str(tmp_path))) == [
+        (0, "a.net", "/es/", "net/es/", "block", "net/es/"),
+        (1, "a.net:80", "/es/", None, "block", "net/es/"),
+        (2, "casino.com", "/", "com/", "allow", "com/"),
+        (3, "c%61sino.org", "", None, "block", "host word casino"),
+        (4, "", "", None, "allow", None),
+    ]
