@@ -25,12 +25,14 @@ _PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 # Line breaks in an armoured block may be spelled as in JSON, and an encrypted one starts with header lines.
-_ARMOUR = r"-----BEGIN [A-Z0-9 ]+-----((?:[^-]|-[^-])*)-----END [A-Z0-9 ]+-----"
+_ARMOUR = r"-----BEGIN [A-Z0-9 ]+-----((?:[^-]++|-(?!-))*+)-----END [A-Z0-9 ]+-----"
 _LINE_BREAK = r"\\[rn]|\s"
 _CIPHER_HEADER = r"Proc-Type: 4,ENCRYPTED\s+DEK-Info: [\w-]+,[0-9A-Fa-f]+\s"
 _DOTTED = r"(?:ey|ew)[\w-]{10,}(?:\.[\w-]*){2,}"
 _BASIC = r"(?i:basic) +([A-Za-z0-9+/]{8,}={0,2})"
 _ENCODED = r"[A-Za-z0-9+/_-]{40,}={0,2}"
+# Encoders fold their output into full lines and a shorter rest, and configuration files indent them.
+_FOLDED = r"(?<![\w+/-])([\w+/-]{40,}+(?:\r?\n[ \t]*+[\w+/-]{40,}+)*+={0,2})(?:\r?\n[ \t]*+[\w+/-]++={0,2})?"
 # Whatever the scan can report holds one of these, so a text without any is passed over in Arrow.
 _TELLTALE = "|".join([*(pattern for pattern, _ in _PATTERNS.values()), "-----BEGIN ", _DOTTED, _BASIC, _ENCODED])
 _SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string()})
@@ -51,7 +53,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     - ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key;
     - ``access``: a cloud access key id, ``AKIA`` and 14 or more capitals and digits;
     - ``hex``: 16 or more lower-case hexadecimal digits;
-    - ``private_key``: an armoured block, or bare base64 or hex, that decodes to a whole private key;
+    - ``private_key``: an armoured block, or base64 or hex on one or more lines, that decodes to a whole private key;
     - ``web_token``: a token whose header names an algorithm and whose signature has that algorithm's size;
     - ``login``: HTTP basic credentials that decode to a name and a password.
 
@@ -98,9 +100,17 @@ def _confirmed(text: str, wrappings: int) -> Iterator[Secret]:
     for match in re.finditer(_BASIC, text, re.ASCII):
         if name := login_format(from_base64(match[1])):
             yield Secret("login", *match.span(1), name)
-    for match in re.finditer(_ENCODED, text):
-        if inner := _encoded_secret(match[0], wrappings):
-            yield inner._replace(start=match.start(), end=match.end())
+    for start, end in _encoded_spans(text):
+        if inner := _encoded_secret("".join(text[start:end].split()), wrappings):
+            yield inner._replace(start=start, end=end)
+
+
+def _encoded_spans(text: str) -> list[tuple[int, int]]:
+    """Each run of hex or base64, and each block of such lines with and without the short one that may end it."""
+    spans = {match.span() for match in re.finditer(_ENCODED, text)}
+    if spans:
+        spans |= {match.span(group) for match in re.finditer(_FOLDED, text, re.ASCII) for group in (0, 1)}
+    return sorted(spans)
 
 
 def _armoured_format(body: str) -> str | None:

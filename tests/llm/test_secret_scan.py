@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import tracemalloc
 from random import Random
 
 import pytest
@@ -109,3 +110,28 @@ def test_scan_passes_over_no_secret(strained):
     scanned = scan_secrets(documents(strained, rows).withColumnRenamed("key", "secrets"))
     assert tuples(scanned, "doc_id", "secrets") == in_order((doc_id, find_secrets(text or "")) for doc_id, text in rows)
     assert tuples(scan_secrets(documents(strained, []))) == []
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n    "])
+@pytest.mark.parametrize("width", [40, 64, 76])
+def test_a_key_is_found_when_its_encoding_is_folded_into_lines(width, line_break):
+    for encoded in (b64(RSA), RSA.hex().upper(), b64(armoured(RSA).encode())):
+        (whole,) = find_secrets(encoded)
+        folded = line_break.join(encoded[at : at + width] for at in range(0, len(encoded), width))
+        assert find_secrets(f"key: |\n{folded}\n\nnext") == [whole._replace(start=7, end=7 + len(folded))]
+
+
+def test_a_word_on_the_line_after_a_folded_key_is_no_part_of_it():
+    encoded = RSA.hex().upper()
+    folded = f"{encoded[:64]}\n{encoded[64:]}"
+    assert [secret[:3] for secret in find_secrets(f"{folded}\nThanks")] == [("private_key", 0, len(folded))]
+
+
+def test_an_armour_that_never_ends_costs_no_memory():
+    text = "-----BEGIN PRIVATE KEY-----\n" + "well-known words " * 100_000
+    tracemalloc.start()
+    try:
+        assert find_secrets(text) == []
+        assert tracemalloc.get_traced_memory()[1] < len(text)
+    finally:
+        tracemalloc.stop()
