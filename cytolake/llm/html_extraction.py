@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
 )
 ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# After one of these, a name says what an element has or is about, not what it is: ``has-sidebar``, ``tag-social``.
+DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
 # These hold the paragraphs of a text but are never its container.
 PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 
@@ -147,7 +150,7 @@ class _ScoredTree:
 def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
     """The elements that are marked as something else than the article.
 
-    Layouts also put such names on the wrapper of a whole page (``has-sidebar``), or wrap it in a form.
+    Layouts also put such names on the wrapper of a whole page (``sidebar-left``), or wrap it in a form.
     A marked element is therefore spared if it holds most of the text and the article's own landmarks.
     """
     prose = _subtree_sums(elements, ((block.element, len(block.text) - block.link_chars) for block in blocks))
@@ -166,15 +169,28 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Elem
         landmarks = titles[element] or (articles[element] and not words & COMMENT_WORDS)
         return not (landmarks and 2 * prose[element] > prose[elements[0]])
 
-    return set(filter(is_furniture, elements))
+    return set(filter(is_furniture, elements)) | _replies(elements, blocks, titles)
+
+
+def _replies(elements: Sequence[Element], blocks: Sequence[Block], titles: Counter[Element]) -> set[Element]:
+    """The untitled articles within one that has paragraphs of its own, which is how HTML marks reader comments."""
+    owner: dict[Element | None, Element | None] = {None: None}
+    for element in elements:
+        owner[element] = element if element.tag == "article" else owner[element.parent]
+    prose = (block for block in blocks if block.element.tag == "p" and len(block.text) >= MIN_PARAGRAPH_CHARS)
+    paragraphs = Counter(owner[block.element] for block in prose)
+    nested = (element for element in elements if element.tag == "article" and owner[element.parent])
+    return {element for element in nested if paragraphs[owner[element.parent]] > 1 and not titles[element]}
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words in an element's class and id, which hyphens, underscores, digits and capitals divide."""
-    if "class" not in element.attributes and "id" not in element.attributes:
-        return set()
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
+    """The words in an element's class, id and microdata property, divided by punctuation, digits and capitals."""
+    found = set()
+    for attribute in ("class", "id", "itemprop"):
+        for name in (element.attributes.get(attribute) or "").split():
+            words = map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name))
+            found.update(takewhile(lambda word: word not in DESCRIBING_WORDS, words))
+    return found
 
 
 def _subtree_sums(elements: Sequence[Element], amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:

@@ -27,6 +27,12 @@ LAYOUTS = {
     "inserts": f"<article><p>{ONE}<div class=ad>{NOISE}</div>{LINKS}<form>{NOISE}</form><p>{TWO}<aside>{NOISE}",
     "siblings": f"<div><div><p>{ONE}</div><div class=promo>{NOISE}</div><div><p>{TWO}</div><div>Top</div></div>",
     "wrapped": f"<body class=nav-open><form><div class=has-sidebar><main>{STORY}</main><aside>{NOISE[:99]}</aside>",
+    "layout name": f"<div class=sidebar-left><main>{STORY}</main><aside>{NOISE[:99]}</aside></div>",
+    "described": f"<div class='content-with-sidebar no-ads'>{STORY}</div><div class=sidebar>{NOISE}</div>",
+    "tagged": f"<article class='post tag-social category-advertising'>{STORY}</article><footer>{NOISE}</footer>",
+    "microdata": f"<div><div itemprop=articleBody>{STORY}</div><div itemprop=comment><p>{NOISE}</div></div>",
+    "nested replies": f"<article>{STORY}<section>{f'<article><p>{NOISE}</article>' * 9}</section></article>",
+    "nested story": f"<article><article>{STORY}</article></article>",
     "hidden": f"<div><p>{ONE}<span hidden>x</span><p style='display: none'>{NOISE}<p>{TWO}<button>Like</button></div>",
     "scripts": f"<title>{NOISE}</title><style>p{{}}</style><p>{ONE}<script>'</p>'</script><!-- <p>x --><p>{TWO}",
     "unclosed": f"<article><p><b>{ONE}<br><p>{TWO}</i></article><div>{NOISE}",
