@@ -79,9 +79,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     census = stage(texts.select("doc_id", "key", _text_digest(), set_size("text").alias("n_shingles")))
 
-    pairs, crowd = _candidates(_buckets(texts, similarity, total(census, F.col("n_shingles"))))
-    wanted = stage(pairs.selectExpr("explode(array(a, b)) as key").union(crowd).distinct())
-    sets = stage(_sets(filter_by_keys(texts, [F.col("key")], wanted, "semi"), similarity))
+    candidates, crowd = _candidates(_buckets(texts, similarity, total(census, F.col("n_shingles"))))
+    sets = stage(_sets(filter_by_keys(texts, [F.col("key")], candidates.select("key"), "semi"), similarity))
+    pairs = candidates.selectExpr("key as a", "explode(partners) as b")
     roots = stars(stage(_verify(pairs, sets, similarity)))
     if not crowd.isEmpty():
         roots = _complete_crowd(sets.join(crowd, "key", "semi"), roots, similarity)
@@ -120,7 +120,7 @@ def _buckets(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFra
 
 
 def _candidates(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a``, ``b`` of keys to verify, and the *crowd*: the keys that are in a quorum of crowded buckets.
+    """The ``_partners`` to verify, and the *crowd*: the keys that are in a quorum of crowded buckets.
 
     A linked pair shares ``2 * quorum - 1`` buckets, so it is a candidate here or lies wholly in the crowd.
     """
@@ -130,26 +130,41 @@ def _candidates(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
     inside = sized.where("members is not null")
     standing = inside.groupBy("key").agg(F.expr("sum(members) as company"), F.expr("count(*) >= min(quorum) as joins"))
     crowd = stage(standing.where("joins").drop("joins"))
-    pairs = _neighbours(sized.where("members is null")).union(_followers(inside, crowd))
-    return stage(pairs), crowd.select("key")
+    meetings = _neighbours(sized.where("members is null")).union(_leaders(inside, crowd))
+    return stage(_partners(meetings)), crowd.select("key")
 
 
 def _neighbours(small_buckets: DataFrame) -> DataFrame:
-    """The pairs that meet in a quorum of small buckets. Buckets with the same members are paired up once."""
+    """Each ``key`` meets every ``other`` of its small buckets. Buckets with the same members are paired up once."""
     gathered = small_buckets.groupBy("signature", "quorum").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    alike = gathered.groupBy("keys", "quorum").agg(F.count("*").alias("votes"))
-    firsts = alike.select("*", F.posexplode("keys").alias("place", "a"))
-    pairs = firsts.selectExpr("a", "explode(slice(keys, place + 2, size(keys))) as b", "quorum", "votes")
-    return pairs.groupBy("a", "b").agg(F.expr("sum(votes) >= min(quorum) as enough")).where("enough").drop("enough")
+    alike = gathered.groupBy("keys", "quorum").agg(F.count("*").alias("votes")).withColumn("key", F.explode("keys"))
+    return alike.selectExpr("key", "explode(array_remove(keys, key)) as other", "false as crowded", "quorum", "votes")
 
 
-def _followers(crowded_buckets: DataFrame, crowd: DataFrame) -> DataFrame:
-    """Each text of the crowd with the one that leads most of its buckets. A leader has the most ``company``."""
-    typical = F.max(F.struct("company", "key"))["key"].alias("leader")
+def _leaders(crowded_buckets: DataFrame, crowd: DataFrame) -> DataFrame:
+    """In a crowded bucket, each ``key`` meets one ``other``: the leader, which has the most ``company``."""
+    typical = F.max(F.struct("company", "key"))["key"].alias("other")
     leaders = crowded_buckets.join(crowd, "key").groupBy("signature").agg(typical)
-    led = join_lookup(crowded_buckets, leaders, ["signature"], spread_by="key").where("key != leader")
-    votes = led.groupBy("key", "leader").count().join(crowd, "key", "semi")
-    return votes.groupBy(F.col("key").alias("a")).agg(F.max(F.struct("count", "leader"))["leader"].alias("b"))
+    led = join_lookup(crowded_buckets, leaders, ["signature"], spread_by="key")
+    return led.selectExpr("key", "other", "true as crowded", "quorum", "1L as votes")
+
+
+def _partners(meetings: DataFrame) -> DataFrame:
+    """Every ``key`` that is in the crowd or in a candidate pair, once, with the ``partners`` to verify it against.
+
+    Those are the higher keys that it meets in a quorum of small buckets and, in the crowd, its most frequent leader.
+    """
+    tallies = meetings.groupBy("key", "other", "crowded").agg(
+        F.sum("votes").alias("votes"), F.min("quorum").alias("quorum")
+    )
+    frequent = tallies.where("crowded or votes >= quorum")
+    per_key = frequent.groupBy("key").agg(
+        F.expr("collect_list(other) filter (where not crowded) as neighbours"),
+        F.expr("sum(votes) filter (where crowded) >= min(quorum) filter (where crowded) as in_crowd"),
+        F.expr("max_by(other, struct(votes, other)) filter (where crowded and other != key) as leader"),
+    )
+    partners = "array_union(filter(neighbours, other -> other > key), array(if(in_crowd, leader, null)))"
+    return per_key.where("in_crowd or size(neighbours) > 0").selectExpr("key", f"array_compact({partners}) as partners")
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
