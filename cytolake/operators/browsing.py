@@ -17,6 +17,8 @@ from cytolake.sources.store import Tables
 from cytolake.study import PAGE_SIZE
 
 ROWS_PER_SAMPLE = len(POPULATIONS)
+# A page that lies within this many samples from the start is served by a top-k, in one pass.
+MAX_TOP_SAMPLES = 10_000
 
 
 def timepoints(samples: DataFrame) -> DataFrame:
@@ -74,6 +76,12 @@ def one_page(samples: DataFrame, page: int, page_size: int = PAGE_SIZE) -> DataF
     """A page of the samples' sorted frequency table, counted from 1. It is empty past the end."""
     if page < 1:
         raise ValueError(f"pages are counted from 1, not {page}")
+    needed = -(-page * page_size // ROWS_PER_SAMPLE)
+    if needed <= MAX_TOP_SAMPLES:
+        # The window has no partitions, but it only sees the top-k.
+        first = samples.select("sample_id", *POPULATIONS).orderBy("sample_id").limit(needed)
+        numbered = first.withColumns({"row_no": F.row_number().over(Window.orderBy("sample_id")), "page": F.lit(page)})
+        return _page_of_numbered(numbered, [], page_size).orderBy("position")
     slices = count_slices(samples, [], by_id("sample_id")).withColumn("page", F.lit(page))
     return _rows_on_page(samples, slices, [], page_size).orderBy("position")
 
@@ -109,7 +117,11 @@ def _rows_on_page(samples: DataFrame, slices: DataFrame, keys: Sequence[str], pa
     touched = broadcast_if_small(stage(slices.where(f"page between {first_page} and {last_page}")))
     # This semi-join needs only the sample id, so Catalyst moves it below the joins that made `samples`.
     nearby = samples.join(touched.selectExpr("slice as touched"), order.slice == F.col("touched"), "left_semi")
-    rows = frequencies(number_rows(nearby, keys, order, touched), [*keys, "page", "row_no"])
+    return _page_of_numbered(number_rows(nearby, keys, order, touched), keys, page_size)
+
+
+def _page_of_numbered(numbered: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+    rows = frequencies(numbered, [*keys, "page", "row_no"])
     within_sample = F.array_position(F.array(*map(F.lit, sorted(POPULATIONS))), F.col("population"))
     return (
         rows.withColumn("position", (F.col("row_no") - 1) * ROWS_PER_SAMPLE + within_sample)

@@ -15,8 +15,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cytolake.operators.frequencies import long_hundredths
+from cytolake.operators.frequencies import long_hundredths, usable
 from cytolake.operators.joins import join_lookup
+from cytolake.schema import POPULATIONS
 from cytolake.sources.scratch import stage
 
 # Hyndman and Fan's types 5 and 7. Box plots use the first, Spark's `percentile` the second.
@@ -123,8 +124,12 @@ def outside_limits(values: DataFrame) -> DataFrame:
 
 
 def box_outliers(samples: DataFrame, keys: Sequence[str], method: Method = "hazen") -> DataFrame:
-    """The samples that a ``box_plot`` with the same keys draws as points beyond the whiskers."""
+    """The samples that a ``box_plot`` with the same keys draws as points beyond the whiskers.
+
+    That takes two passes, so the samples' counts and keys are staged and whatever joins made them run once.
+    """
     carry = [key for key in keys if key != "population"]
-    values = long_hundredths(samples, ["sample_id", *carry])
-    fenced = join_lookup(values, stage(fences(samples, keys, method)), keys, spread_by="sample_id")
+    plotted = stage(usable(samples).dropna(subset=carry).select("sample_id", *carry, *POPULATIONS))
+    values = long_hundredths(plotted, ["sample_id", *carry])
+    fenced = join_lookup(values, stage(fences(plotted, keys, method)), keys, spread_by="sample_id")
     return outside_limits(fenced).select(F.col("sample_id").alias("sample"), "population", *carry, "percentage", "side")

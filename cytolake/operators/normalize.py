@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cytolake.operators.pruning import near_ids
-from cytolake.operators.tuning import fits_broadcast
+from cytolake.operators.tuning import broadcast_if_small, fits_broadcast
 from cytolake.schema import SUBJECT, SUBJECT_TRAITS, Entity
 
 
@@ -43,10 +43,10 @@ def new_rows(loadable: DataFrame, stored: DataFrame, entity: Entity) -> DataFram
     return entity_rows(loadable, entity).join(stored, entity.key, "left_anti")
 
 
-def mark_added(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """The table ``after`` a change, with ``added`` true where the key wasn't there ``before``."""
-    known = before.select(key, F.lit(False).alias("added"))
-    return after.join(known, key, "left").fillna({"added": True})
+def mark_added(table: DataFrame, new_ids: DataFrame, key: str) -> DataFrame:
+    """The ``table`` with ``added`` true for the staged ``new_ids``. While those are few, it isn't shuffled."""
+    marks = broadcast_if_small(new_ids.select(key, F.lit(True).alias("added")))
+    return table.join(marks, key, "left").fillna({"added": False})
 
 
 def subject_versions(loadable: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import suppress
 from functools import reduce
 
@@ -173,7 +174,11 @@ def incremental_median_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_after_load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    original = Store(spark, data_dir)
-    store = original.working_copy([entity])
-    load(read_cell_counts(spark, data_dir), store, new_location(spark, "quarantine"), entities=[entity])
-    return mark_added(store.read(entity), original.read(entity), entity.key)
+    flat, store = read_cell_counts(spark, data_dir), Store(spark, data_dir).working_copy([entity])
+    new_ids = {}
+
+    def note_ids(new: Mapping[Entity, DataFrame]) -> None:
+        new_ids[entity] = stage(new[entity].select(entity.key))
+
+    load(flat, store, new_location(spark, "quarantine"), entities=[entity], before_append=note_ids)
+    return mark_added(store.read(entity), new_ids[entity], entity.key)

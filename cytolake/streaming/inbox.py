@@ -50,22 +50,26 @@ def replay(job: StreamJob, table: DataFrame, order: str, runs: Sequence[int] = (
     This is how a new job catches up on history. ``runs`` gives the number of batches in each run:
     between runs the query is stopped, and the next one resumes from the job's checkpoint.
     """
-    spark = table.sparkSession
-    folder = temporary_folder(spark, "inbox")
-    inbox = Inbox(spark, folder.path)
-    deliveries = {f"{number:05d}": rows for number, rows in enumerate(consecutive_parts(table, order, sum(runs)))}
-    run_together(spark, {name: partial(inbox.prepare, name, rows) for name, rows in deliveries.items()})
+    folder = temporary_folder(table.sparkSession, "inbox")
+    try:
+        _feed(job, Inbox(table.sparkSession, folder.path), consecutive_parts(table, order, sum(runs)), runs)
+    finally:
+        folder.remove()
+    return job.read()
+
+
+def _feed(job: StreamJob, inbox: Inbox, parts: Sequence[DataFrame], runs: Sequence[int]) -> None:
+    deliveries = {f"{number:05d}": rows for number, rows in enumerate(parts)}
+    run_together(inbox.spark, {name: partial(inbox.prepare, name, rows) for name, rows in deliveries.items()})
     waiting = iter(deliveries)
     for batches in runs:
-        query = job.start(inbox.stream(table.schema))
+        query = job.start(inbox.stream(parts[0].schema))
         try:
             for _ in range(batches):
                 inbox.release(next(waiting))
                 query.processAllAvailable()
         finally:
             query.stop()
-    folder.remove()
-    return job.read()
 
 
 def consecutive_parts(table: DataFrame, order: str, count: int) -> list[DataFrame]:

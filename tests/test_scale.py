@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cytolake import Cohort, Store
-from cytolake.operators import numbering
+from cytolake.operators import browsing, numbering
 from cytolake.operators.browsing import one_page, page_index, with_page_bounds
 from cytolake.operators.cleaning import loadable_rows, unloadable_lines
 from cytolake.operators.cohorts import tagged_samples
@@ -22,7 +22,7 @@ from cytolake.operators.frequencies import sorted_frequencies
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.normalize import new_rows
 from cytolake.operators.tuning import TINY_TABLE_SETTING
-from cytolake.plans import analyses, dashboard, reports
+from cytolake.plans import analyses, dashboard, loading, reports
 from cytolake.schema import DOUBLE, LONG, SAMPLE, struct_of
 from cytolake.session import small_table
 from cytolake.sources.inputs import read_cell_counts
@@ -92,7 +92,9 @@ def test_sorted_numbering_equals_one_global_window(strained):
     assert tuples(numbering.number_sorted(skewed(strained), ["key", "id"])) == tuples(wanted)
 
 
-def test_pages_concatenate_to_the_sorted_table_and_the_index_finds_them(spark):
+@pytest.mark.parametrize("top_samples", [0, browsing.MAX_TOP_SAMPLES])
+def test_pages_concatenate_to_the_sorted_table_and_the_index_finds_them(spark, monkeypatch, top_samples):
+    monkeypatch.setattr(browsing, "MAX_TOP_SAMPLES", top_samples)
     samples = table(spark, "samples", [sample(number**9) for number in (3, -2, 10, 0, 7)])
     pages = [one_page(samples, number, page_size=7).collect() for number in range(1, 6)]
     assert [len(rows) for rows in pages] == [7, 7, 7, 4, 0]
@@ -177,6 +179,18 @@ def test_page_fetch_drops_distant_samples_before_it_joins_subjects(spark, trial_
     assert plan.index("Join Inner, (subject_id") < plan.index("Join LeftSemi")
 
 
+def test_outliers_are_picked_without_joining_subjects_again(spark, trial_dir):
+    assert "subject_id" not in plan_of(reports.melanoma_box_outliers(spark, trial_dir))
+
+
+def test_added_rows_are_marked_without_shuffling_the_table(spark, trial_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    marked = loading.append_subjects(session, trial_dir)
+    assert "hashpartitioning" not in plan_of(marked)
+    assert not any(trial_dir in path for path in marked.inputFiles())
+
+
 def test_staged_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stage(spark.range(3)).inputFiles())
 
