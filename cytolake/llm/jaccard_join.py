@@ -144,7 +144,7 @@ def _neighbours(small_buckets: DataFrame) -> DataFrame:
 def _leaders(crowded_buckets: DataFrame, crowd: DataFrame) -> DataFrame:
     """In a crowded bucket, each ``key`` meets one ``other``: the leader, which has the most ``company``."""
     typical = F.max(F.struct("company", "key"))["key"].alias("other")
-    leaders = crowded_buckets.join(crowd, "key").groupBy("signature").agg(typical)
+    leaders = stage(crowded_buckets.join(crowd, "key").groupBy("signature").agg(typical))
     led = join_lookup(crowded_buckets, leaders, ["signature"], spread_by="key")
     return led.selectExpr("key", "other", "true as crowded", "quorum", "1L as votes")
 
