@@ -7,9 +7,10 @@ though. What does is an exchange: two samples that each fit the other's subject
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from cytolake.models.components import LOG_RATIOS, with_log_ratios
 from cytolake.models.linear import array_sql, cross_products, mean_and_scatter, steady
 from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
-from cytolake.operators.neighbors import nearest
+from cytolake.operators.neighbors import Batches, RadiusSearch
 from cytolake.operators.tuning import filter_in_place
 from cytolake.schema import POPULATIONS
 from cytolake.sources.scratch import stage
@@ -31,7 +32,6 @@ DOUBTFUL_ABOVE = 13.3
 # How unlikely an explanation is beforehand, in the same units: a wrong type label or one faulty count, and an exchange.
 EXCUSE_COST = 12
 EXCHANGE_COST = 25
-CANDIDATES = 16
 PSEUDO_COUNT = 0.5
 MIN_NOISE = 1e-6
 _OTHERS = tuple(f"others_{axis}" for axis in LOG_RATIOS)
@@ -48,7 +48,8 @@ def detect_swaps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     - ``no_owner``: the sample is suspect, but no owner is likelier than not, so none is named;
     - ``unscored``: it lacks a count, a stored subject or another draw of that subject to be held against.
 
-    The confidence is the owner's share of the likelihood among the closest candidates and "none of them".
+    The confidence is the owner's share of the likelihood among "none of them" and all candidates that
+    the sample fits better than its own subject.
     """
     profiles, offsets = _type_adjusted(known_samples(samples, subjects))
     centres = stage(_subject_centres(profiles))
@@ -136,32 +137,62 @@ def _measure(profiles: DataFrame, centres: DataFrame, offsets: Sequence[np.ndarr
 def _exchanges(doubtful: DataFrame) -> DataFrame:
     """A sample beside its subject's other draws looks like its partner in an exchange, with the two halves swapped."""
     axes, swapped = [*LOG_RATIOS, *_OTHERS], [*_OTHERS, *LOG_RATIOS]
-    mirrored = doubtful.select("sample_id", *swapped).toDF("point_id", *axes)
-    partners = doubtful.selectExpr("sample_id as point_id", "subject_id as owner_id", "doubt as partner_doubt")
-    paired = join_lookup(_closest(doubtful, mirrored, axes), partners, ["point_id"], spread_by="sample_id")
-    gains = paired.withColumn("gain", F.expr(f"doubt + partner_doubt - misfit - {EXCHANGE_COST}"))
-    return _likeliest(gains.withColumn("misfit", F.col("misfit") / 2))
+    partners = doubtful.select("sample_id", "subject_id", "doubt", *swapped).toDF("point_id", "owner_id", "gain", *axes)
+    return _likeliest(doubtful.withColumn("gain", F.col("doubt") - EXCHANGE_COST), partners, axes)
 
 
 def _lookalikes(suspects: DataFrame, centres: DataFrame) -> DataFrame:
-    owners = centres.selectExpr("subject_id as point_id", *(f"centre_{axis} as {axis}" for axis in LOG_RATIOS))
-    closest = _closest(suspects, owners, LOG_RATIOS).withColumnRenamed("point_id", "owner_id")
-    return _likeliest(closest.withColumn("gain", DOUBTFUL_ABOVE - F.col("misfit")))
+    places = (f"centre_{axis} as {axis}" for axis in LOG_RATIOS)
+    owners = centres.selectExpr("subject_id as point_id", "subject_id as owner_id", "0D as gain", *places)
+    return _likeliest(suspects.withColumn("gain", F.lit(DOUBTFUL_ABOVE)), owners, LOG_RATIOS)
 
 
-def _closest(samples: DataFrame, points: DataFrame, axes: Sequence[str]) -> DataFrame:
-    found = nearest(samples.withColumn("query_id", F.col("sample_id")), points, axes, k=CANDIDATES)
-    return found.select("*", F.inline("nearest")).withColumn("misfit", F.expr("pow(distance, 2) / scale"))
+def _likeliest(samples: DataFrame, candidates: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """The owner who is likelier than not, if any, among all candidates that fit better than the sample's subject.
 
+    The ``gain`` of both sides less their misfit is twice the log of a candidate's odds against none.
 
-def _likeliest(candidates: DataFrame) -> DataFrame:
-    """The owner who is likelier than not, if any. ``gain`` is twice the log of a candidate's odds against none."""
-    owners = candidates.where("owner_id != subject_id and misfit < own_misfit").groupBy("sample_id", "owner_id")
-    odds = owners.agg(F.expr("sum(exp(gain / 2)) as odds"), F.min("misfit").alias("owner_misfit"))
-    best = odds.groupBy("sample_id").agg(
-        F.expr("max(struct(odds, owner_id, owner_misfit)) as best"), F.expr("max(odds) / (1 + sum(odds)) as confidence")
+    Odds are summed in two searches, so that no row per sample and owner is shuffled. In the first, each
+    cell votes for the owner with most of its odds, by the lead over all its others. An owner with most of the
+    odds overall gets more of these votes than all others together. The second sums that nominee's odds.
+    """
+    profiles = len(axes) // len(LOG_RATIOS)
+
+    def weigh(askers: pd.DataFrame, residents: pd.DataFrame, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        subject, scale, own_misfit, gain = (
+            askers[name].to_numpy()[:, None] for name in ("subject_id", "scale", "own_misfit", "gain")
+        )
+        misfit = squares / scale
+        misfit[(residents.owner_id.to_numpy() == subject) | (misfit / profiles >= own_misfit)] = np.inf
+        return misfit, np.exp((gain + residents.gain.to_numpy() - misfit) / 2)
+
+    def vote(residents: pd.DataFrame, batches: Batches) -> Iterator[pd.DataFrame]:
+        order = np.argsort(residents.owner_id.to_numpy())
+        owners, firsts = np.unique(residents.owner_id.to_numpy()[order], return_index=True)
+        for askers, squares in batches:
+            odds = np.add.reduceat(weigh(askers, residents, squares)[1][:, order], firsts, axis=1)
+            yield askers[["query_id"]].assign(owner_id=owners[odds.argmax(1)], lead=2 * odds.max(1) - odds.sum(1))
+
+    def tally(residents: pd.DataFrame, batches: Batches) -> Iterator[pd.DataFrame]:
+        for askers, squares in batches:
+            misfit, odds = weigh(askers, residents, squares)
+            owned = residents.owner_id.to_numpy() == askers.owner_id.to_numpy()[:, None]
+            yield askers[["query_id", "owner_id"]].assign(
+                misfit=misfit.min(1, where=owned, initial=np.inf), odds=odds.sum(1, where=owned), all_odds=odds.sum(1)
+            )
+
+    search = RadiusSearch(candidates, axes)
+    reach = f"{profiles} * own_misfit * scale as reach"
+    asked = samples.selectExpr("sample_id as query_id", "subject_id", "scale", "own_misfit", "gain", reach, *axes)
+    votes = search.summarise(asked, vote, "query_id bigint, owner_id bigint, lead double").where("lead > 0")
+    leads = votes.groupBy("query_id", "owner_id").agg(F.sum("lead").alias("lead"))
+    nominees = leads.groupBy("query_id").agg(F.max_by("owner_id", "lead").alias("owner_id"))
+    sums = "query_id bigint, owner_id bigint, misfit double, odds double, all_odds double"
+    tallies = search.summarise(stage(asked.join(nominees, "query_id")), tally, sums)
+    best = tallies.groupBy(F.col("query_id").alias("sample_id"), "owner_id").agg(
+        F.expr(f"min(misfit) / {profiles} as owner_misfit"), F.expr("sum(odds) / (1 + sum(all_odds)) as confidence")
     )
-    return best.where("confidence > 0.5").select("sample_id", "best.owner_id", "best.owner_misfit", "confidence")
+    return best.where("confidence > 0.5")
 
 
 def _copies(samples: DataFrame, subjects: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
-"""An exact k-nearest-neighbour join for points of a few dimensions.
+"""An exact k-nearest-neighbour join and a radius search for points of a few dimensions.
 
 Space is cut at medians of a sample into cells that hold about equally many points, however dense or
 sparse the region. Two shuffles by cell do the rest. In the first, each query learns from its own
 cell a radius that is sure to hold k points, and is addressed to every cell within that radius. In
 the second, each cell answers the queries addressed to it. No step compares all pairs.
+
+In a radius search the queries bring their own radius, and its cost grows with the cells that they reach.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.tuning import shuffle_partitions
+from cytolake.session import small_table
 from cytolake.sources.scratch import stage
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -27,12 +30,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_POINTS = 250_000
 MAX_CELLS = 2**15
+# A wide radius costs a shuffled row for every cell, so cells aren't cut smaller than this just to fill partitions.
+SMALL_CELL_POINTS = 1_024
 SAMPLED_PER_CELL = 32
 LEAF_POINTS = 32
 QUERIES_AT_ONCE = 1_024
+PAIRS_AT_ONCE = 2**19
 # Radii are widened by a hair, so that rounding never cuts off a point that lies exactly on one.
 SLACK = 1 + 1e-9
 
+# Some queries at a time, each time with their squared distances: a row per query and a column per point.
+Batches = Iterator[tuple[pd.DataFrame, np.ndarray]]
+
 
 def nearest(
     queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, cell_points: int = CELL_POINTS
@@ -102,15 +111,79 @@ def most_similar(profiles: DataFrame, axes: Sequence[str], k: int = 5, cell_poin
     )
 
 
-def _cut_space(queries: DataFrame, points: DataFrame, cell_points: int) -> tuple[_MedianCuts, np.ndarray, int]:
+class RadiusSearch:
+    """Points with a unique ``point_id``, dealt into cells once so that several searches can use them.
+
+    A cell of more than ``cell_points`` points, such as copies that no cut separates, is dealt into shards,
+    and that many queries make a lane. A task holds one shard and one lane at a time.
+    """
+
+    def __init__(self, points: DataFrame, axes: Sequence[str], cell_points: int = CELL_POINTS):
+        places = points.select(*axes)
+        cells, _, _ = _cut_space(places.limit(0), places, cell_points, SMALL_CELL_POINTS)
+        cell_of = F.pandas_udf(lambda places: pd.Series(cells.leaf_of(_matrix(places))), "bigint")
+        placed = stage(points.withColumn("cell", cell_of(F.array(*axes))))
+        shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / cell_points).alias("shards"))
+        self.axes, self.cells, self.cell_points = list(axes), cells, cell_points
+        self.shards = F.broadcast(small_table(points.sparkSession, shards.collect(), shards.schema))
+        self.points = placed.join(self.shards, "cell").withColumn("shard", F.pmod(F.hash("point_id"), "shards"))
+
+    def summarise(
+        self, queries: DataFrame, summary: Callable[[pd.DataFrame, Batches], Iterator[pd.DataFrame]], schema: str
+    ) -> DataFrame:
+        """The rows that ``summary`` makes of each shard's points and the queries that reach its cell.
+
+        ``queries`` need a unique ``query_id`` and a ``reach``, a squared distance, and are read twice. A query
+        meets every point within its reach exactly once, along with the rest of that point's shard. Only the
+        summaries leave a task, never the pairs.
+        """
+        axes, cells = self.axes, self.cells
+        lanes = max(1, math.ceil(queries.count() / self.cell_points))
+
+        def address(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for askers in _few_at_once(frame, len(cells.leaves)):
+                    asker, cell = cells.leaves_within(askers[axes].to_numpy(), askers.reach.to_numpy() * SLACK)
+                    yield askers.iloc[asker].assign(cell=cell)
+
+        def answer(requests: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+            if requests.empty or residents.empty:
+                return pd.DataFrame()
+            batches = (
+                (askers, sum((askers[axis].to_numpy()[:, None] - residents[axis].to_numpy()) ** 2 for axis in axes))
+                for askers in _few_at_once(requests, len(residents))
+            )
+            return pd.concat(summary(residents, batches))
+
+        asked = queries.selectExpr("*", f"pmod(hash(query_id), {lanes}) as lane", "0L as cell")
+        requests = asked.mapInPandas(address, asked.schema).join(self.shards, "cell")
+        offered = self.points.selectExpr("*", f"explode(sequence(0, {lanes - 1})) as lane").drop("shards")
+        return (
+            requests.selectExpr("*", "explode(sequence(0L, shards - 1)) as shard")
+            .groupBy("cell", "shard", "lane")
+            .cogroup(offered.groupBy("cell", "shard", "lane"))
+            .applyInPandas(answer, schema)
+        )
+
+
+def _few_at_once(rows: pd.DataFrame, pairs_per_row: int) -> Iterator[pd.DataFrame]:
+    step = max(1, PAIRS_AT_ONCE // pairs_per_row)
+    return (rows.iloc[start : start + step] for start in range(0, len(rows), step))
+
+
+def _cut_space(
+    queries: DataFrame, points: DataFrame, cell_points: int, smallest: int | None = None
+) -> tuple[_MedianCuts, np.ndarray, int]:
     """Cuts for at least one cell per shuffle partition, the sampled points, and the shards per cell.
 
+    Some partitions go without a cell if there aren't ``smallest`` places for each.
     The sample has at most 2^20 distinct places. It covers the queries too, so the cuts share out both sides.
     Where that leaves cells too large, the queries and the points of each are dealt into shards that meet in pairs.
     """
     places = queries.withColumn("is_point", F.lit(0.0)).union(points.withColumn("is_point", F.lit(1.0)))
     count = places.count()
-    wanted = SAMPLED_PER_CELL * min(MAX_CELLS, max(shuffle_partitions(places), math.ceil(count / cell_points)))
+    least_cells = min(shuffle_partitions(places), count // smallest + 1) if smallest else shuffle_partitions(places)
+    wanted = SAMPLED_PER_CELL * min(MAX_CELLS, max(least_cells, math.ceil(count / cell_points)))
     drawn = places.sample(min(1.0, 2 * wanted / max(count, 1)), seed=0).distinct().take(wanted)
     sample = np.array(drawn).reshape(-1, len(places.columns))
     shards = max(1, math.ceil(count / (MAX_CELLS * cell_points)))

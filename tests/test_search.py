@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pytest
 
 from cytolake import Store
+from cytolake.models import swaps
+from cytolake.models.components import LOG_RATIOS
 from cytolake.models.swaps import detect_swaps
 from cytolake.operators.graphs import connected_components
 from cytolake.operators.neighbors import most_similar, nearest
@@ -110,6 +113,49 @@ def test_planted_swaps_are_found_and_innocent_oddities_are_not(spark):
     ]
 
 
+def assert_owners_of_all_candidates(found, samples, owners, misfits, gains):
+    """``misfits`` and ``gains`` have a row per sample and a column per candidate."""
+    fits = (owners != samples[["subject_id"]].to_numpy()) & (misfits < samples[["own_misfit"]].to_numpy())
+    odds = pd.DataFrame(np.exp(gains / 2) * fits).T.groupby(owners).sum()
+    wanted = samples[["sample_id"]].assign(
+        owner_id=odds.idxmax(),
+        owner_misfit=np.where(owners == odds.idxmax().to_numpy()[:, None], misfits, np.inf).min(1),
+        confidence=odds.max() / (1 + odds.sum()),
+    )
+    np.testing.assert_allclose(tuples(found, *wanted.columns), wanted.query("confidence > 0.5"), rtol=1e-9)
+    assert 0 < (wanted.confidence > 0.5).sum() < len(wanted)
+
+
+@pytest.mark.parametrize("cell_points", [None, 40])
+def test_exchanges_weigh_every_partner_of_a_hot_subject(strained, monkeypatch, cell_points):
+    if cell_points:
+        monkeypatch.setattr(swaps, "RadiusSearch", partial(swaps.RadiusSearch, cell_points=cell_points))
+        monkeypatch.setattr("cytolake.operators.neighbors.MAX_CELLS", 4)
+        monkeypatch.setattr("cytolake.operators.neighbors.PAIRS_AT_ONCE", 1000)
+    random, ids = np.random.default_rng(0), np.arange(300)
+    places, doubts = random.normal(0, 0.8, (300, 10)), random.uniform(20, 24, 300)
+    owners = np.where(ids % 2, -1, ids // 4)
+    doubtful = pd.DataFrame(places, columns=[*LOG_RATIOS, *(f"others_{axis}" for axis in LOG_RATIOS)]).assign(
+        sample_id=ids, subject_id=owners, scale=1.5, own_misfit=random.uniform(1, 8, 300), doubt=doubts
+    )
+    misfits = ((places[:, None] - np.roll(places, 5, axis=1)) ** 2).sum(2) / 1.5
+    gains = doubts[:, None] + doubts - misfits - swaps.EXCHANGE_COST
+    found = swaps._exchanges(strained.createDataFrame(doubtful))
+    assert_owners_of_all_candidates(found, doubtful, owners, misfits / 2, gains)
+
+
+def test_a_crowd_of_distant_lookalikes_outweighs_the_closest(strained):
+    directions = np.random.default_rng(0).normal(size=(200, 5))
+    crowd = 3 * directions / np.linalg.norm(directions, axis=1, keepdims=True)
+    asked = np.array([[0.0] * 5, [50.0] * 5])
+    places, owners = np.vstack([asked + 0.1, crowd]), np.arange(202)
+    centres = pd.DataFrame(places, columns=[f"centre_{axis}" for axis in LOG_RATIOS]).assign(subject_id=owners)
+    suspects = pd.DataFrame(asked, columns=LOG_RATIOS).assign(sample_id=[1, 2], subject_id=9, scale=1.0, own_misfit=40)
+    misfits = ((asked[:, None] - places) ** 2).sum(2)
+    found = swaps._lookalikes(strained.createDataFrame(suspects), strained.createDataFrame(centres))
+    assert_owners_of_all_candidates(found, suspects, owners, misfits, swaps.DOUBTFUL_ABOVE - misfits)
+
+
 def test_swaps_planted_in_realistic_tables_are_mostly_found_with_their_owner(spark, trial_dir):
     samples = fetch(trial_dir, "SELECT * FROM samples ORDER BY sample_id")
     chosen = np.random.default_rng(0).choice(len(samples), 200, replace=False)
