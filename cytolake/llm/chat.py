@@ -58,44 +58,58 @@ def rotate_perspectives(turns: DataFrame, template: ChatTemplate = CHATML, *, pa
       each time with the end marker; and ``n_loss_chars``, their total length.
 
     A conversation of more than ``part_turns`` turns continues in further parts, so that no example is
-    unbounded and no turn is lost. Turns are ordered by number, nulls first, then by role and text; a
-    repeated row is said twice. A null text is empty. A null role is a user called ``unknown`` who never
-    gets a perspective, and a part without participants is rendered once, with a null perspective and an
-    empty mask. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    unbounded and no turn is lost. Each later part first repeats the system messages that precede the first
+    speaker, and the turn before its own. These are context only: they are outside the mask, aren't counted
+    in ``n_turns`` and give nobody a perspective.
+
+    Turns are ordered by number, nulls first, then by role and text; a repeated row is said twice. A null
+    text is empty. A null role is a user called ``unknown`` who never gets a perspective, and a part without
+    participants is rendered once, with a null perspective and an empty mask. Rows without a ``conv_id`` are
+    one conversation. Other columns are ignored.
     """
     turns = turns.select("conv_id", "turn", "role", template.defused(F.coalesce("text", F.lit(""))).alias("text"))
-    dialogue = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    dialogue = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "own"))).alias("turns")
     parts = _with_part(turns, part_turns).groupBy("conv_id", "part").agg(dialogue)
-    speakers = F.array_distinct(F.array_compact(F.array_remove("turns.role", SYSTEM_ROLE)))
-    counted = parts.withColumn("n_turns", F.size("turns").cast("bigint"))
+    own_turns = F.filter("turns", lambda turn: turn["own"])
+    speakers = F.array_distinct(F.array_compact(F.array_remove(own_turns["role"], SYSTEM_ROLE)))
+    counted = parts.withColumn("n_turns", F.size(own_turns).cast("bigint"))
     rotated = counted.withColumn("perspective", F.explode_outer(speakers))
 
     def message(turn: Column) -> Column:
         return F.struct(
             template.header(turn["role"], F.col("perspective")).alias("header"),
             F.concat(turn["text"], F.lit(template.end)).alias("body"),
-            (turn["role"] == F.col("perspective")).alias("trained"),
+            (turn["own"] & (turn["role"] == F.col("perspective"))).alias("trained"),
         )
 
     return with_fields(rotated, let(F.transform("turns", message), _example)).drop("turns")
 
 
 def _with_part(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``part``. Only the turns of long conversations are numbered for it, by a sort over all tasks."""
+    """Add ``part``, and copy turns into the later parts that need them as context, where they aren't ``own``.
+
+    Only the turns of long conversations are numbered for it, by a sort over all tasks.
+    """
     lengths = turns.groupBy("conv_id").count()
     long = stage(lengths.where(F.col("count") > part_turns).select("conv_id"))
     if long.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("bigint"))
+        return turns.selectExpr("*", "0L as part", "true as own")
 
     def by_conversation(rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
         return join_lookup(rows, lookup, ["conv_id"], how, spread_by=spread_by, nulls_match=True)
 
     spread = turns.withColumn("lot", F.xxhash64(*_TURN_ORDER))
     numbered = number_sorted(by_conversation(spread, long, "semi", "lot"), ["conv_id", *_TURN_ORDER])
-    firsts = numbered.groupBy("conv_id").agg(F.min("row_no").alias("first_no"))
-    split = by_conversation(numbered, firsts, "inner", "row_no")
-    whole = by_conversation(spread, long, "anti", "lot").selectExpr(*turns.columns, "0L as part")
-    return whole.union(split.selectExpr(*turns.columns, f"(row_no - first_no) div {part_turns}"))
+    bounds = numbered.groupBy("conv_id").agg(
+        F.min("row_no").alias("first_no"),
+        F.max("row_no").alias("last_no"),
+        F.min(F.when(~F.col("role").eqNullSafe(SYSTEM_ROLE), F.col("row_no"))).alias("first_spoken_no"),
+    )
+    needed_until = "if(row_no < first_spoken_no, last_no, least(row_no + 1, last_no))"
+    parts = f"sequence((row_no - first_no) div {part_turns}, ({needed_until} - first_no) div {part_turns})"
+    split = by_conversation(numbered, bounds, "inner", "row_no").selectExpr("*", f"posexplode({parts}) as (copy, part)")
+    whole = by_conversation(spread, long, "anti", "lot").selectExpr(*turns.columns, "0L as part", "true as own")
+    return whole.union(split.selectExpr(*turns.columns, "part", "copy = 0"))
 
 
 def _example(messages: Column) -> Column:

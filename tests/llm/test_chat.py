@@ -64,5 +64,24 @@ def test_a_long_conversation_continues_in_parts_and_trains_on_every_turn_once(st
     assert spoken == sorted([*(row[3] for row in rows), "short"])
 
 
+def test_later_parts_repeat_the_opening_and_the_turn_before_outside_the_mask(strained):
+    roles = {1: ["system", "system", "a", "b", "system", "a", "b"], None: ["a", "system", "b", "b"]}
+    roles[2] = ["system", "system", "system", "a", "a", "a"]
+    rows = [(conv, turn, role, f"t{turn}") for conv in roles for turn, role in enumerate(roles[conv])]
+    examples = rotate_perspectives(turns(strained, rows), BRIEF, part_turns=3).where("part > 0").collect()
+    found = {(each.conv_id, each.part, each.perspective): (each.text, trained(each)) for each in examples}
+    opening = "<s>system\nt0</s>\n<s>system\nt1</s>\n"
+    assert found == {
+        (1, 1, "a"): (f"{opening}<s>me\nt2</s>\n<s>@b\nt3</s>\n<s>system\nt4</s>\n<s>me\nt5</s>\n", ["t5</s>"]),
+        (1, 1, "b"): (f"{opening}<s>@a\nt2</s>\n<s>me\nt3</s>\n<s>system\nt4</s>\n<s>@a\nt5</s>\n", ["t3</s>"]),
+        (1, 2, "b"): (f"{opening}<s>@a\nt5</s>\n<s>me\nt6</s>\n", ["t6</s>"]),
+        (None, 1, "b"): ("<s>me\nt2</s>\n<s>me\nt3</s>\n", ["t3</s>"]),
+        (2, 1, "a"): (
+            f"{opening}<s>system\nt2</s>\n<s>me\nt3</s>\n<s>me\nt4</s>\n<s>me\nt5</s>\n",
+            ["t3</s>", "t4</s>", "t5</s>"],
+        ),
+    }
+
+
 def test_empty_table(spark):
     assert tuples(rotate_perspectives(turns(spark, []))) == []
