@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cytolake.llm import bloom
 from cytolake.llm.arrays import WHITE_SPACE, in_chunks, lists, mix, split_words
-from cytolake.llm.frames import let, row_key, with_findings
+from cytolake.llm.frames import digest, let, row_key, with_findings
 from cytolake.operators.joins import join_lookup
 from cytolake.sources.scratch import stage
 
@@ -75,23 +75,31 @@ DEFAULT_OVERLAP = Overlap()
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = DEFAULT_OVERLAP) -> DataFrame:
     """Add ``contaminated``, ``n_overlap_tokens`` and ``item_ids`` for a benchmark of ``item_id`` and ``text``.
 
-    ``n_overlap_tokens`` counts the document's tokens that lie in any overlap. ``item_ids`` lists the
-    overlapping items in order; of items that have the same passage, the lowest stands for all.
+    ``n_overlap_tokens`` counts the document's tokens that lie in any overlap. ``item_ids`` lists all
+    overlapping items in order, also where several have the same passage.
 
     A null or empty text overlaps nothing, on either side. An item without an id contaminates all the
     same but isn't listed. An empty benchmark leaves every document clean.
     """
     item_seeds = benchmark.select("item_id", F.inline(_seeds_column(overlap, None)))
-    needles = stage(
+    # Items that share a passage share its needle, which carries only a digest of their ids through the join.
+    passages = stage(
         item_seeds.where(F.col("n_tokens") >= overlap.min_tokens)
         .groupBy("seed", F.col("context").alias("wanted"), F.least("n_tokens", F.lit(overlap.window)).alias("length"))
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        .withColumn("holders", digest(F.to_json("items")))
     )
+    needles, members = passages.drop("items"), stage(passages.select("holders", "items").distinct())
     probed = docs.select(row_key().alias("row"), F.inline(_seeds_column(overlap, _bloom_test(needles))))
     met = join_lookup(stage(probed.drop("n_tokens")), needles, ["seed"], spread_by="row")
-    windows = met.select("row", "item_id", "length", F.explode(_verified_starts(overlap)).alias("start")).distinct()
+    windows = met.select("row", "holders", "length", F.explode(_verified_starts(overlap)).alias("start")).distinct()
     tokens = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))
-    finding = F.struct(F.size(F.array_distinct(tokens)).alias("tokens"), F.collect_set("item_id").alias("items"))
+    overlaps = windows.groupBy("row").agg(
+        F.size(F.array_distinct(tokens)).alias("tokens"), F.collect_set("holders").alias("holders")
+    )
+    held = stage(overlaps).withColumn("holders", F.explode("holders"))
+    named = join_lookup(held, members, ["holders"], spread_by="row").withColumn("item_id", F.explode_outer("items"))
+    finding = F.struct(F.max("tokens").alias("tokens"), F.collect_set("item_id").alias("items"))
 
     def report(found: Column) -> Column:
         return F.struct(
@@ -100,7 +108,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
             F.sort_array(F.coalesce(found["items"], F.array())).alias("item_ids"),
         )
 
-    return with_findings(docs, stage(windows.groupBy("row").agg(finding.alias("finding"))), report)
+    return with_findings(docs, stage(named.groupBy("row").agg(finding.alias("finding"))), report)
 
 
 def _bloom_test(needles: DataFrame) -> Callable[[np.ndarray], np.ndarray]:

@@ -50,11 +50,19 @@ def test_equals_brute_force(strained):
     assert tuples(result, *COLUMNS, "seed") == expected
 
 
-def test_an_overfull_filter_changes_nothing_and_the_lowest_of_equal_items_is_named(spark, monkeypatch):
+def test_an_overfull_filter_changes_nothing_and_equal_items_are_each_named_once(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BLOCKS", 1)
     docs = documents(spark, [(1, f"a b {prose(1, 30)}"), (2, prose(2, 30))])
     result = find_contamination(docs, benchmark(spark, [(8, prose(1, 30)), (5, prose(1, 30)), (5, prose(1, 30))]))
-    assert tuples(result, *COLUMNS) == [(1, True, 30, [5]), (2, False, 0, [])]
+    assert tuples(result, *COLUMNS) == [(1, True, 30, [5, 8]), (2, False, 0, [])]
+
+
+def test_every_item_that_shares_a_quoted_passage_is_named(strained):
+    passage = prose("reading", 60)
+    items = [(item_id, f"{passage} {prose(f'question {item_id}', 20)}") for item_id in (3, 4, 9, None)]
+    rows = [(1, " ".join(words(passage)[10:40])), (2, prose("question 4", 20)), (3, prose("question None", 20))]
+    result = find_contamination(documents(strained, rows), benchmark(strained, items))
+    assert tuples(result, *COLUMNS) == [(1, True, 30, [3, 4, 9]), (2, True, 20, [4]), (3, True, 20, [])]
 
 
 def test_empty_tables(spark):
