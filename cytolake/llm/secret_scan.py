@@ -18,7 +18,7 @@ KINDS = (*PATTERN_KINDS, "private_key", "web_token", "login")
 # How often a secret may have been wrapped in base64 or hex again, as configuration stores do.
 MAX_WRAPPINGS = 2
 
-# By kind: a pattern whose group is the secret, and the length from which a match counts.
+# By kind: a pattern whose whole match is the span, and the length of its group from which a match counts.
 _PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -50,7 +50,8 @@ class Secret(NamedTuple):
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: structs of ``kind``, ``start``, ``end`` and ``format``, by start and then by kind as listed.
 
-    - ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key;
+    - ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key,
+      with the span starting at that word;
     - ``access``: a cloud access key id, ``AKIA`` and 14 or more capitals and digits;
     - ``hex``: 16 or more lower-case hexadecimal digits;
     - ``private_key``: an armoured block, or base64 or hex on one or more lines, that decodes to a whole private key;
@@ -74,7 +75,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 def find_secrets(text: str) -> list[Secret]:
     """The secrets of one text, as ``scan_secrets`` defines and orders them."""
     by_pattern = (
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span())
         for kind, (pattern, min_length) in _PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= min_length

@@ -83,7 +83,7 @@ def test_secret_report(spark, tmp_path):
     # Made-up credentials.
     folder = write_corpus(tmp_path, [(1, "Basic bm9ib2R5Om5v token=0123456789abcdef"), (2, None)])
     assert tuples(queries.secret_spans(spark, folder)) == [
-        (1, 1, 0, 1, sha256("assign:25:41,hex:25:41"), "login:6:18,assign:25:41,hex:25:41"),
+        (1, 1, 0, 1, sha256("assign:19:41,hex:25:41"), "login:6:18,assign:19:41,hex:25:41"),
         (2, 0, 0, 0, sha256(""), ""),
     ]
 

@@ -90,8 +90,8 @@ def test_looks_alone_are_not_reported(text):
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        ('é API_KEY" : "0123456789abcdef"', [("assign", 14, 30), ("hex", 14, 30)]),
-        ("passwd=elevenchars secret=twelve_chars", [("assign", 26, 38)]),
+        ('é API_KEY" : "0123456789abcdef"', [("assign", 2, 30), ("hex", 14, 30)]),
+        ("passwd=elevenchars secret=twelve_chars", [("assign", 19, 38)]),
         ("token=secret =abcdefghijklmnop", []),
         ("to\u212aen=abcdefghijklmnop token\t=abcdefghijklmnop", []),
         ("AKIA0123456789XYZ xAKIA0123456789WXYZx", [("access", 19, 37)]),
@@ -103,6 +103,11 @@ def test_patterns_at_their_limits(text, spans):
     assert [secret[:3] for secret in find_secrets(text)] == spans
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value():
+    text = "😀 db_password = 'made-up-value' password = elevenchars"
+    assert [text[secret.start : secret.end] for secret in find_secrets(text)] == ["password = 'made-up-value"]
+
+
 def test_scan_passes_over_no_secret(strained):
     texts = [*(secret for secret, *_ in CONFIRMED), *LOOKALIKES, "PASSWORD:abcdefghijkl", "AKIA" + "Z" * 14]
     texts += [f"basic {b64(b'nobody:x')}", "word " * 200_000 + SIGNED, "ey" * 200_000, "-----BEGIN A-----" * 20_000]
