@@ -7,7 +7,8 @@ though. What does is an exchange: two samples that each fit the other's subject
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from cytolake.models.components import LOG_RATIOS, with_log_ratios
 from cytolake.models.linear import array_sql, cross_products, mean_and_scatter, steady
 from cytolake.operators.hierarchy import known_samples
 from cytolake.operators.joins import join_lookup
-from cytolake.operators.neighbors import Batches, RadiusSearch
+from cytolake.operators.neighbors import SLACK, RadiusSearch, squared_distances
 from cytolake.operators.tuning import filter_in_place
 from cytolake.schema import POPULATIONS
 from cytolake.sources.scratch import stage
@@ -34,6 +35,8 @@ EXCUSE_COST = 12
 EXCHANGE_COST = 25
 PSEUDO_COUNT = 0.5
 MIN_NOISE = 1e-6
+# Below this exponent, odds are lost in any sum with 1, and underflow would only slow their computation.
+_LEAST_EXPONENT = -600.0
 _OTHERS = tuple(f"others_{axis}" for axis in LOG_RATIOS)
 
 
@@ -152,41 +155,60 @@ def _likeliest(samples: DataFrame, candidates: DataFrame, axes: Sequence[str]) -
 
     The ``gain`` of both sides less their misfit is twice the log of a candidate's odds against none.
 
-    Odds are summed in two searches, so that no row per sample and owner is shuffled. In the first, each
-    cell votes for the owner with most of its odds, by the lead over all its others. An owner with most of the
-    odds overall gets more of these votes than all others together. The second sums that nominee's odds.
+    Odds are summed in two searches, so that no row per sample and owner is shuffled. In the first, each cell
+    within the ``_deciding_reach`` votes for the owner with most of its odds, by the lead over all its others, or
+    against everybody if that lead is negative. An owner with most of the odds overall gets more than half of
+    these votes. Only a sample with such a nominee needs the second search, which sums over all its candidates.
     """
-    profiles = len(axes) // len(LOG_RATIOS)
-
-    def weigh(askers: pd.DataFrame, residents: pd.DataFrame, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        subject, scale, own_misfit, gain = (
-            askers[name].to_numpy()[:, None] for name in ("subject_id", "scale", "own_misfit", "gain")
+    axes, profiles = list(axes), len(axes) // len(LOG_RATIOS)
+
+    def weigh(askers: pd.DataFrame, residents: pd.DataFrame) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some askers at a time, with the odds of each resident before the asker's own gain."""
+        subject, scale, own = (askers[name].to_numpy()[:, None] for name in ("subject_id", "scale", "own_misfit"))
+        owners, weights = residents.owner_id.to_numpy(), np.exp(residents.gain.to_numpy() / 2)
+        limit, slope = profiles * own * scale / SLACK, -0.5 / scale
+        for rows, squares in squared_distances(askers[axes].to_numpy(), residents[axes].to_numpy()):
+            fits = (squares < limit[rows]) & (owners != subject[rows])
+            odds = np.multiply(squares, slope[rows], out=squares)
+            np.exp(odds.clip(_LEAST_EXPONENT, 0, out=odds), out=odds)
+            odds *= weights
+            odds *= fits
+            yield rows, odds
+
+    def vote(askers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        # Owners with several candidates come first, and the first column of each takes the sum of them all.
+        residents = residents.assign(lone=~residents.owner_id.duplicated(keep=False)).sort_values(["lone", "owner_id"])
+        owners, shared = residents.owner_id.to_numpy(), (~residents.lone).sum()
+        firsts = np.unique(owners[:shared], return_index=True)[1]
+        best, most, total = np.zeros(len(askers), dtype=int), np.zeros(len(askers)), np.zeros(len(askers))
+        for rows, odds in weigh(askers, residents):
+            total[rows] = odds.sum(1)
+            if shared:
+                odds[:, firsts] = np.add.reduceat(odds[:, :shared], firsts, axis=1)
+            best[rows] = odds.argmax(1)
+            most[rows] = odds[np.arange(len(odds)), best[rows]]
+        factor, rest = np.exp(askers.gain.to_numpy() / 2), total - most
+        return askers[["query_id"]].assign(owner_id=owners[best], lead=factor * (most - rest), rivals=factor * rest)
+
+    def tally(askers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        owners, nominees = residents.owner_id.to_numpy(), askers.owner_id.to_numpy()[:, None]
+        asked, offered = askers[axes].to_numpy(), residents[axes].to_numpy()
+        closest, owned, total = np.full(len(askers), np.inf), np.zeros(len(askers)), np.zeros(len(askers))
+        for rows, odds in weigh(askers, residents):
+            total[rows] = odds.sum(1)
+            row, column = np.divmod(np.flatnonzero((owners == nominees[rows]) & (odds > 0)), len(owners))
+            owned[rows] = np.bincount(row, odds[row, column], len(odds))
+            np.minimum.at(closest[rows], row, ((asked[rows][row] - offered[column]) ** 2).sum(1))
+        factor = np.exp(askers.gain.to_numpy() / 2)
+        return askers[["query_id", "owner_id"]].assign(
+            misfit=closest / askers.scale.to_numpy(), odds=factor * owned, all_odds=factor * total
         )
-        misfit = squares / scale
-        misfit[(residents.owner_id.to_numpy() == subject) | (misfit / profiles >= own_misfit)] = np.inf
-        return misfit, np.exp((gain + residents.gain.to_numpy() - misfit) / 2)
-
-    def vote(residents: pd.DataFrame, batches: Batches) -> Iterator[pd.DataFrame]:
-        order = np.argsort(residents.owner_id.to_numpy())
-        owners, firsts = np.unique(residents.owner_id.to_numpy()[order], return_index=True)
-        for askers, squares in batches:
-            odds = np.add.reduceat(weigh(askers, residents, squares)[1][:, order], firsts, axis=1)
-            yield askers[["query_id"]].assign(owner_id=owners[odds.argmax(1)], lead=2 * odds.max(1) - odds.sum(1))
-
-    def tally(residents: pd.DataFrame, batches: Batches) -> Iterator[pd.DataFrame]:
-        for askers, squares in batches:
-            misfit, odds = weigh(askers, residents, squares)
-            owned = residents.owner_id.to_numpy() == askers.owner_id.to_numpy()[:, None]
-            yield askers[["query_id", "owner_id"]].assign(
-                misfit=misfit.min(1, where=owned, initial=np.inf), odds=odds.sum(1, where=owned), all_odds=odds.sum(1)
-            )
 
     search = RadiusSearch(candidates, axes)
+    poll = partial(search.summarise, summary=vote, schema="query_id long, owner_id long, lead double, rivals double")
     reach = f"{profiles} * own_misfit * scale as reach"
     asked = samples.selectExpr("sample_id as query_id", "subject_id", "scale", "own_misfit", "gain", reach, *axes)
-    votes = search.summarise(asked, vote, "query_id bigint, owner_id bigint, lead double").where("lead > 0")
-    leads = votes.groupBy("query_id", "owner_id").agg(F.sum("lead").alias("lead"))
-    nominees = leads.groupBy("query_id").agg(F.max_by("owner_id", "lead").alias("owner_id"))
+    nominees = _nominees(poll(_deciding_reach(asked, search.points, poll)))
     sums = "query_id bigint, owner_id bigint, misfit double, odds double, all_odds double"
     tallies = search.summarise(stage(asked.join(nominees, "query_id")), tally, sums)
     best = tallies.groupBy(F.col("query_id").alias("sample_id"), "owner_id").agg(
@@ -195,6 +217,31 @@ def _likeliest(samples: DataFrame, candidates: DataFrame, axes: Sequence[str]) -
     return best.where("confidence > 0.5")
 
 
+def _deciding_reach(asked: DataFrame, candidates: DataFrame, poll: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The samples that may have a likely owner, with a ``reach`` within which that owner has most of the odds.
+
+    A likely owner leads all others by more than 1, and beyond this reach no owner's odds add up to 1. Where each
+    owner is a single candidate, that one must also outweigh the rivals in the sample's own cell. So the
+    more crowded a place is, the shorter the reach, until nobody could be close enough.
+    """
+    owners = candidates.groupBy("owner_id").agg(F.count("*").alias("points"), F.expr("sum(exp(gain / 2)) as weight"))
+    points, weight = owners.agg(F.max("points"), F.max("weight")).first()
+    needed = F.lit(1.0)
+    if points == 1:
+        at_home = poll(asked.withColumn("reach", F.lit(0.0))).groupBy("query_id").agg(F.max("rivals").alias("rivals"))
+        asked, needed = stage(asked.join(at_home, "query_id", "left")), F.expr("1 + coalesce(rivals, 0)")
+    deciding = (F.col("gain") + 2 * F.log((weight or 1.0) / needed)) * F.col("scale")
+    return asked.withColumn("reach", F.least("reach", deciding)).where("reach >= 0").drop("rivals")
+
+
+def _nominees(votes: DataFrame) -> DataFrame:
+    """Per sample, the owner with more than half of the votes, if any. A negative lead is a vote for nobody."""
+    choice = F.expr("if(lead > 0, owner_id, null) as owner_id")
+    leads = votes.groupBy("query_id", choice).agg(F.sum(F.abs("lead")).alias("lead"))
+    top = leads.groupBy("query_id").agg(F.expr("if(2 * max(lead) >= sum(lead), max_by(owner_id, lead), null) as top"))
+    return top.dropna().toDF("query_id", "owner_id")
+
+
 def _copies(samples: DataFrame, subjects: DataFrame, suspects: DataFrame) -> DataFrame:
     """The suspects whose counts another subject has on an unsuspected sample, with the lowest such subject."""
     counted = samples.join(suspects, "sample_id", "left_semi")

@@ -32,16 +32,16 @@ CELL_POINTS = 250_000
 MAX_CELLS = 2**15
 # A wide radius costs a shuffled row for every cell, so cells aren't cut smaller than this just to fill partitions.
 SMALL_CELL_POINTS = 1_024
+# A radius meets all points of each cell that it touches, so cells are cut down to about this size.
+RADIUS_CELL_POINTS = 16_384
 SAMPLED_PER_CELL = 32
 LEAF_POINTS = 32
 QUERIES_AT_ONCE = 1_024
-PAIRS_AT_ONCE = 2**19
+# So many distances fit in a processor's cache.
+PAIRS_AT_ONCE = 2**17
 # Radii are widened by a hair, so that rounding never cuts off a point that lies exactly on one.
 SLACK = 1 + 1e-9
 
-# Some queries at a time, each time with their squared distances: a row per query and a column per point.
-Batches = Iterator[tuple[pd.DataFrame, np.ndarray]]
-
 
 def nearest(
     queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, cell_points: int = CELL_POINTS
@@ -120,7 +120,7 @@ class RadiusSearch:
 
     def __init__(self, points: DataFrame, axes: Sequence[str], cell_points: int = CELL_POINTS):
         places = points.select(*axes)
-        cells, _, _ = _cut_space(places.limit(0), places, cell_points, SMALL_CELL_POINTS)
+        cells, _, _ = _cut_space(places.limit(0), places, min(cell_points, RADIUS_CELL_POINTS), SMALL_CELL_POINTS)
         cell_of = F.pandas_udf(lambda places: pd.Series(cells.leaf_of(_matrix(places))), "bigint")
         placed = stage(points.withColumn("cell", cell_of(F.array(*axes))))
         shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / cell_points).alias("shards"))
@@ -129,9 +129,9 @@ class RadiusSearch:
         self.points = placed.join(self.shards, "cell").withColumn("shard", F.pmod(F.hash("point_id"), "shards"))
 
     def summarise(
-        self, queries: DataFrame, summary: Callable[[pd.DataFrame, Batches], Iterator[pd.DataFrame]], schema: str
+        self, queries: DataFrame, summary: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
     ) -> DataFrame:
-        """The rows that ``summary`` makes of each shard's points and the queries that reach its cell.
+        """The rows that ``summary`` makes of the queries that reach a cell and the points of each of its shards.
 
         ``queries`` need a unique ``query_id`` and a ``reach``, a squared distance, and are read twice. A query
         meets every point within its reach exactly once, along with the rest of that point's shard. Only the
@@ -149,21 +149,30 @@ class RadiusSearch:
         def answer(requests: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
             if requests.empty or residents.empty:
                 return pd.DataFrame()
-            batches = (
-                (askers, sum((askers[axis].to_numpy()[:, None] - residents[axis].to_numpy()) ** 2 for axis in axes))
-                for askers in _few_at_once(requests, len(residents))
-            )
-            return pd.concat(summary(residents, batches))
+            return summary(requests, residents)
 
         asked = queries.selectExpr("*", f"pmod(hash(query_id), {lanes}) as lane", "0L as cell")
         requests = asked.mapInPandas(address, asked.schema).join(self.shards, "cell")
         offered = self.points.selectExpr("*", f"explode(sequence(0, {lanes - 1})) as lane").drop("shards")
-        return (
-            requests.selectExpr("*", "explode(sequence(0L, shards - 1)) as shard")
-            .groupBy("cell", "shard", "lane")
-            .cogroup(offered.groupBy("cell", "shard", "lane"))
-            .applyInPandas(answer, schema)
-        )
+        requests = requests.selectExpr("*", "explode(sequence(0L, shards - 1)) as shard")
+        # Few bytes stand for much arithmetic here, so the partitions are fixed and not merged by their size.
+        group = ["cell", "shard", "lane"]
+        left, right = (side.repartition(shuffle_partitions(side), *group) for side in (requests, offered))
+        return left.groupBy(group).cogroup(right.groupBy(group)).applyInPandas(answer, schema)
+
+
+def squared_distances(asked: np.ndarray, offered: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some rows of ``asked`` at a time, with their squared distances to all ``offered`` places as columns.
+
+    Each batch is one matrix product. Places are centred first, which keeps its rounding errors small.
+    """
+    asked, offered = (places - np.median(offered, axis=0) for places in (asked, offered))
+    left = np.column_stack([-2 * asked, (asked**2).sum(1), np.ones(len(asked))])
+    right = np.vstack([offered.T, np.ones(len(offered)), (offered**2).sum(1)])
+    left, right, step = np.ascontiguousarray(left), np.ascontiguousarray(right), max(1, PAIRS_AT_ONCE // len(offered))
+    for start in range(0, len(asked), step):
+        rows = slice(start, start + step)
+        yield rows, left[rows] @ right
 
 
 def _few_at_once(rows: pd.DataFrame, pairs_per_row: int) -> Iterator[pd.DataFrame]:

@@ -156,6 +156,23 @@ def test_a_crowd_of_distant_lookalikes_outweighs_the_closest(strained):
     assert_owners_of_all_candidates(found, suspects, owners, misfits, swaps.DOUBTFUL_ABOVE - misfits)
 
 
+def test_samples_in_a_crowd_are_settled_without_a_wide_search(spark, monkeypatch):
+    searched, summarise = [], swaps.RadiusSearch.summarise
+
+    def recording(search, queries, summary, schema):
+        searched.extend(tuples(queries.where("reach > 0"), "query_id"))
+        return summarise(search, queries, summary, schema)
+
+    monkeypatch.setattr(swaps.RadiusSearch, "summarise", recording)
+    places = np.vstack([[50.0] * 5, np.random.default_rng(0).normal(0, 0.01, (1000, 5))])
+    centres = pd.DataFrame(places, columns=[f"centre_{axis}" for axis in LOG_RATIOS]).reset_index(names="subject_id")
+    suspects = pd.DataFrame(places[:20], columns=LOG_RATIOS).reset_index(names="sample_id")
+    suspects = suspects.assign(subject_id=-1, scale=1.0, own_misfit=40)
+    found = swaps._lookalikes(spark.createDataFrame(suspects), spark.createDataFrame(centres))
+    assert tuples(found, "sample_id", "owner_id") == [(0, 0)]
+    assert set(searched) == {(0,)}
+
+
 def test_swaps_planted_in_realistic_tables_are_mostly_found_with_their_owner(spark, trial_dir):
     samples = fetch(trial_dir, "SELECT * FROM samples ORDER BY sample_id")
     chosen = np.random.default_rng(0).choice(len(samples), 200, replace=False)
