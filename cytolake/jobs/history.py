@@ -38,9 +38,12 @@ class SampleHistory:
         """
         with staging(self.spark) as keep:
             lines = keep(loadable_rows(flat).select("sample_id", *SAMPLE.attributes, "src_row", "received_at"))
-            mentioned, tracked = lines.select("sample_id").distinct(), self.corrected()
-            current = tracked.union(first_versions(self.store.read(SAMPLE).join(tracked, "sample_id", "left_anti")))
-            versions = with_valid_to(keep(continue_versions(current.join(mentioned, "sample_id", "left_semi"), lines)))
+            # The planner takes ids from compressed files for far smaller than they are, and would broadcast them.
+            mentioned, tracked = lines.select("sample_id").distinct().hint("merge"), self.corrected()
+            untracked = self.store.read(SAMPLE).join(tracked.hint("merge"), "sample_id", "left_anti")
+            current = tracked.union(first_versions(untracked))
+            touched = current.join(mentioned, "sample_id", "left_semi")
+            versions = with_valid_to(keep(continue_versions(touched, lines, keep)))
             untouched = current.join(mentioned, "sample_id", "left_anti")
             parts = {
                 "corrected": untouched.union(versions.where("is_current").select(VERSION.names)),

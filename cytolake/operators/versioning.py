@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cytolake.operators.joins import join_lookup
 from cytolake.schema import LONG, SAMPLE, TIMESTAMP, struct_of
+from cytolake.sources.scratch import Stage, stage
 
 VERSION = struct_of(
     sample_id=LONG,
@@ -25,13 +26,16 @@ def first_versions(stored: DataFrame) -> DataFrame:
     return stored.withColumn("version_no", F.lit(1)).to(VERSION)
 
 
-def continue_versions(current: DataFrame, loadable: DataFrame) -> DataFrame:
+def continue_versions(current: DataFrame, loadable: DataFrame, keep: Stage = stage) -> DataFrame:
     """The ``current`` versions, followed by each later line that differs from the row of its sample just before it.
 
     Lines up to the one that brought the current version were seen before and are skipped. Each block of lines
     is reduced to its changes. A row per block then tells whether its first line changes anything, and how many
     versions came before, so a sample that is sent over and over never lands in one task.
+
+    The steps are staged apart, so that no task holds the sorts of several of them and none runs twice.
     """
+    current = keep(current)
     lines = loadable.withColumnRenamed("received_at", "valid_from").to(VERSION)
     reached = current.select("sample_id", F.col("src_row").alias("reached"))
     unseen = join_lookup(lines, reached, ["sample_id"], "left", spread_by="src_row")
@@ -39,7 +43,7 @@ def continue_versions(current: DataFrame, loadable: DataFrame) -> DataFrame:
 
     block_keys, values = ["sample_id", "block"], F.struct(*SAMPLE.attributes)
     in_block = Window.partitionBy(*block_keys).orderBy("src_row")
-    changes = (
+    changes = keep(
         rows.withColumn("block", F.coalesce(F.shiftright("src_row", BLOCK_BITS), F.lit(_BEFORE_ALL_BLOCKS)))
         .withColumn("repeats", values.eqNullSafe(F.lag(values).over(in_block)))
         .where("not repeats")
@@ -58,7 +62,7 @@ def continue_versions(current: DataFrame, loadable: DataFrame) -> DataFrame:
         "continues",
         (F.sum(F.expr("versions - int(continues)")).over(in_sample) - F.col("places")).alias("offset"),
     )
-    started = changes.join(numbered, block_keys).where("place > 1 or not continues")
+    started = changes.join(numbered.hint("merge"), block_keys).where("place > 1 or not continues")
     return started.withColumn("version_no", F.col("offset") + F.col("place")).select(VERSION.names)
 
 
@@ -67,4 +71,4 @@ def with_valid_to(versions: DataFrame) -> DataFrame:
     successors = versions.selectExpr(
         "sample_id", "version_no - 1 as version_no", "valid_from as valid_to", "false as is_current"
     ).where("version_no > 0")
-    return versions.join(successors, ["sample_id", "version_no"], "left").fillna({"is_current": True})
+    return versions.join(successors.hint("merge"), ["sample_id", "version_no"], "left").fillna({"is_current": True})

@@ -17,6 +17,7 @@ from cytolake.operators.versioning import BLOCK_BITS
 from cytolake.plans.dashboard import cohort_choice_preview
 from cytolake.plans.upkeep import compact_store
 from cytolake.schema import ENTITIES, SAMPLE, SUBJECT
+from cytolake.sources import scratch
 from tests.support import (
     MONDAY,
     cohort,
@@ -135,6 +136,21 @@ def test_versions_run_on_across_blocks_loads_and_replays(spark, tmp_path, spacin
     assert tuples(history.corrected(), "sample_id", "b_cell") == [(1, 0)]
 
 
+def test_an_update_sorts_its_lines_once_and_broadcasts_no_list_of_ids(spark, tmp_path, monkeypatch):
+    plans, write = [], scratch._write_into
+
+    def recording(folder, rows, *options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(folder, rows, *options)
+
+    monkeypatch.setattr(scratch, "_write_into", recording)
+    SampleHistory(small_store(spark, tmp_path)).update(table(spark, "cell_counts", [line(1, b_cell="7")]))
+    steps = "\n".join(plans).splitlines()
+    assert sum("Window [row_number()" in step for step in steps) == 1
+    assert not any("Broadcast" in step and "LeftSemi" in step for step in steps)
+    assert not any("Window" in plan and "LeftSemi" in plan for plan in plans)
+
+
 def test_preview_is_not_misled_by_values_spelled_like_its_own_choices(spark, tmp_path):
     folder = write_data_folder(
         tmp_path,
