@@ -6,7 +6,7 @@ import pytest
 
 from cytolake import build_session
 from cytolake.operators.joins import HOT_KEY_ROWS_SETTING
-from cytolake.operators.tuning import TINY_TABLE_SETTING
+from cytolake.operators.tuning import ROWS_PER_TASK_SETTING, TINY_TABLE_SETTING
 from tests.awkward import awkward_tables
 from tests.support import write_data_folder
 
@@ -44,6 +44,15 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session in which a task holds only twenty rows, and ten rows make a key hot."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "20")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "10")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
