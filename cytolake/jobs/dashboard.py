@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.operators.browsing import facets, one_page, page_rows, with_page_bounds
-from cytolake.operators.cohorts import Cohort, cohort_samples, tagged_samples
-from cytolake.operators.frequencies import sorted_frequencies, wide_counts
+from cytolake.operators.cohorts import Cohort, tagged_samples
+from cytolake.operators.frequencies import frequencies, sorted_frequencies, wide_counts
 from cytolake.operators.responders import dashboard_panels, response_counts
 from cytolake.operators.summaries import population_moments, population_summary, summary_of
 from cytolake.operators.trends import boxes_over_time
+from cytolake.operators.tuning import in_ranges
+from cytolake.schema import POPULATIONS
 from cytolake.session import cached
 from cytolake.sources.exports import write_csv, write_outputs, write_parquet
-from cytolake.sources.scratch import staging
+from cytolake.sources.scratch import DENSE, staging
 from cytolake.sources.store import Store, Tables
 
 PER_COHORT = ("cohort_id",)
@@ -73,8 +75,16 @@ def refresh_dashboard(store: Store, cohorts: DataFrame, output: str) -> DataFram
 
 
 def export_downloads(tables: Tables, cohorts: DataFrame, output: str) -> DataFrame:
-    """Write each cohort's whole sorted frequency table as CSV under ``output/cohort_id=N``, and read it back."""
-    return write_csv(sorted_frequencies(cohort_samples(tables, cohorts), PER_COHORT), output, split_by=PER_COHORT)
+    """Write each cohort's whole sorted frequency table as CSV under ``output/cohort_id=N``, and read it back.
+
+    A sample is shuffled once, however many cohorts it is in. Each task writes its range of ids to all of them.
+    """
+    with staging(cohorts.sparkSession, DENSE) as keep:
+        tagged = keep(tagged_samples(tables, cohorts, keep).select("sample_id", *POPULATIONS, "cohort_ids"))
+        (matches,) = tagged.agg(F.sum(F.size("cohort_ids"))).first()
+        samples = in_ranges(tagged, matches or 0, "sample_id").withColumn("cohort_id", F.explode("cohort_ids"))
+        rows = frequencies(samples, PER_COHORT).sortWithinPartitions(*PER_COHORT, "sample", "population")
+        return write_csv(rows, output, split_by=PER_COHORT)
 
 
 def _sizes(cohorts: DataFrame, moments: DataFrame, counts: DataFrame) -> DataFrame:

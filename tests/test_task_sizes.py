@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from cytolake import Store
-from cytolake.jobs import batch
+from cytolake.jobs import batch, dashboard
 from tests import support
 from tests.support import COUNTS, data_files, project, sample, subject
 
@@ -26,3 +26,10 @@ def test_the_batch_sorts_its_frequencies_in_small_parts(cramped, tmp_path):
     store = store_of(cramped, tmp_path / "store", 300)
     batch.run_batch(cramped, f"{store.root}/cell_counts.parquet", store.root, f"{tmp_path}/out")
     assert_sorted_in_small_files(tmp_path / "out/frequency_report", 300)
+
+
+def test_downloads_of_overlapping_cohorts_are_sorted_in_small_parts(cramped, tmp_path):
+    cohorts = support.table(cramped, "cohorts", map(support.cohort, (1, 2)))
+    dashboard.export_downloads(store_of(cramped, tmp_path / "store", 150).tables(), cohorts, f"{tmp_path}/out")
+    for number in (1, 2):
+        assert_sorted_in_small_files(tmp_path / f"out/cohort_id={number}", 150)
