@@ -6,9 +6,10 @@ profiles and all in the same aggregation per step, and the best of them is itera
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ SETTLED = 0.005
 
 _CLUSTERS = struct_of(cluster_no=LONG, size=LONG, **dict.fromkeys(POPULATIONS, DOUBLE))
 
+# Some points, as an array per column.
+Batch = dict[str, np.ndarray]
+
 
 def cluster_profiles(baselines: DataFrame, k: int = 4, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Each subject's cluster and distance from its mean, and each cluster's size and mean shares.
@@ -92,11 +96,18 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     runs, costs = _seeds(points, k, seed), np.full(RESTARTS, np.inf)
     if runs.size == 0:
         return runs[0]
-    means = [F.expr(f"sum({name} * weight) / sum(weight)") for name in POPULATIONS]
+
+    def sums(run: int, batch: Batch, squares: np.ndarray) -> Iterator[tuple]:
+        nearest, weight = squares.argmin(0), batch["weight"]
+        terms = (1, squares.min(0), *(batch[name] for name in POPULATIONS))
+        totals = np.array([np.bincount(nearest, weight * term) for term in terms])
+        return ((cluster, *totals[:, cluster]) for cluster in np.flatnonzero(totals[0]))
+
+    means = [F.sum(name) / F.sum("weight") for name in POPULATIONS]
     for _ in range(MAX_STEPS):
         previous, costs = costs, np.zeros(RESTARTS)
-        clusters = _beside_runs(points, runs).groupBy("run", F.expr("array_position(squares, array_min(squares)) - 1"))
-        for run, cluster, cost, *mean in clusters.agg(F.expr("sum(weight * array_min(squares))"), *means).collect():
+        clusters = _per_run(points, runs, sums, "cluster long, weight double, cost double").groupBy("run", "cluster")
+        for run, cluster, cost, *mean in clusters.agg(F.sum("cost"), *means).collect():
             costs[run] += cost
             runs[run, cluster] = _significant(mean)
         if (costs >= previous * (1 - SLOW_PROGRESS)).all():
@@ -110,23 +121,44 @@ def _seeds(points: DataFrame, k: int, seed: int) -> np.ndarray:
     A point is drawn in proportion to its weight and squared distance by giving each an exponential
     waiting time at that rate, and taking the first to arrive.
     """
+
+    def earliest(run: int, batch: Batch, squares: np.ndarray) -> Iterator[tuple]:
+        rate = batch["weight"] * (squares.min(0) if len(squares) else 1)
+        wait = np.divide(batch[f"wait_{run}"], rate, out=np.full(len(rate), np.inf), where=rate > 0)
+        for row in np.flatnonzero((wait == wait.min()) & (rate > 0)):
+            yield wait[row], *(batch[name][row] for name in ("first_id", *POPULATIONS))
+
     runs = np.empty((RESTARTS, 0, len(POPULATIONS)))
+    first = F.min_by(F.array(*POPULATIONS), F.struct("wait", "first_id"))
     for number in range(k):
-        uniform = f"(shiftrightunsigned(xxhash64({seed}, run, {number}, first_id), 11) + 1) / {2**53}"
-        rated = _beside_runs(points, runs).withColumn("rate", F.expr("weight * coalesce(array_min(squares), 1)"))
-        first = F.min_by(F.array(*POPULATIONS), F.expr(f"struct(-ln({uniform}) / rate, first_id)"))
-        drawn = sorted(rated.where("rate > 0").groupBy("run").agg(first).collect())
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, {{}}, {number}, first_id), 11) + 1) / {2**53}"
+        timed = points.selectExpr("*", *(f"-ln({uniform.format(run)}) as wait_{run}" for run in range(RESTARTS)))
+        arrivals = _per_run(timed, runs, earliest, "wait double, first_id long")
+        drawn = sorted(arrivals.groupBy("run").agg(first).collect())
         if len(drawn) < RESTARTS:
             break
         runs = np.concatenate([runs, np.array([[point] for _, point in drawn])], axis=1)
     return runs
 
 
-def _beside_runs(points: DataFrame, runs: np.ndarray) -> DataFrame:
-    """Each point once per ``run``, with the ``squares`` of its distances to that run's centres."""
-    each_run = f"posexplode(cast({array_sql(runs)} as array<array<array<double>>>)) as (run, centres)"
-    squares = f"transform(centres, centre -> {_squared_distance_sql('centre')}) as squares"
-    return points.selectExpr("*", each_run).selectExpr("*", squares)
+def _per_run(
+    points: DataFrame, runs: np.ndarray, summary: Callable[[int, Batch, np.ndarray], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """For each ``run`` and batch of points, the few rows of its ``summary``: these ``columns``, then the populations.
+
+    The summary is given the squared distances, with a row per centre of the run and a column per point.
+    """
+
+    def summarise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            batch, rows = {name: values.to_numpy() for name, values in frame.items()}, []
+            for run, centres in enumerate(runs):
+                squares = sum((batch[name] - centres[:, [i]]) ** 2 for i, name in enumerate(POPULATIONS))
+                rows += [(run, *row) for row in summary(run, batch, squares)]
+            if rows:
+                yield pd.DataFrame(rows)
+
+    return points.mapInPandas(summarise, ", ".join(["run long", columns, *(f"{name} double" for name in POPULATIONS)]))
 
 
 def _significant(numbers: Iterable[float]) -> list[float]:

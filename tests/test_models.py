@@ -221,6 +221,21 @@ def test_every_different_profile_gets_a_cluster_while_there_are_few(spark, disti
     assert [row[1] for row in tuples(described)] == [1] * (distinct - 1) + [301 - distinct]
 
 
+def test_restarts_do_not_multiply_the_points(spark, monkeypatch):
+    places = [(100 * (n % 2) + n // 2, 0, 0, 0, 0) for n in range(6)]
+    points = table(spark, "samples", [sample(n, n, place) for n, place in enumerate(places)])
+    plans, collect = [], type(points).collect
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(type(points), "collect", recording)
+    centres = clusters._starting_centres(points.selectExpr(*COUNTS, "1 as weight", "subject_id as first_id"), 2, 0)
+    assert sorted(centres[:, 0]) == [1, 101]
+    assert plans and not any("Generate" in plan for plan in plans)
+
+
 def test_cluster_that_runs_empty_is_started_again(spark):
     points = table(spark, "samples", [sample(n, n, (n**2, 0, 0, 0, 0)) for n in range(6)])
     weighted = points.selectExpr(*COUNTS, "1 as weight", "subject_id as first_id")
