@@ -38,7 +38,7 @@ def join_lookup(
     join = join_matching_nulls if nulls_match else _join_plainly
     if fits_broadcast(lookup):
         return join(rows, F.broadcast(lookup), keys, how)
-    salts = _salts_of_hot_keys(rows, keys)
+    salts = salts_of_hot_keys(rows, keys)
     if not salts:
         return join(rows, lookup, keys, how)
     hot = F.broadcast(small_table(rows.sparkSession, salts.items(), struct_of(_hot_key=LONG, _ways=LONG)))
@@ -60,7 +60,7 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each hot key, into how many parts its rows are dealt.
 
     A key gets a part for each of its rows in a small sample, so its copies in the lookup are always

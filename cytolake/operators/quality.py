@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cytolake.functions.cells import is_whole, parse_id, parse_number, unless_missing
 from cytolake.functions.reshape import stack
 from cytolake.operators.frequencies import usable
+from cytolake.operators.grouping import group_in_parts
 from cytolake.operators.joins import join_lookup
 from cytolake.operators.normalize import first_rows
 from cytolake.operators.tuning import filter_in_place
@@ -93,9 +94,15 @@ def spelling_collisions(loadable: DataFrame, tables: Tables) -> DataFrame:
     def names_of(*entities: Entity) -> Column:
         return stack([f"'{each.name}', {each.key}, {each.label}" for each in entities], "entity", "entity_id", "name")
 
-    mentions = loadable.select(names_of(*ENTITIES), "src_row")
+    lines = stage(loadable.select("src_row", *(column for each in ENTITIES for column in (each.key, each.label))))
+    mentions = lines.select(names_of(*ENTITIES), "src_row")
     for entity in ENTITIES:
         mentions = mentions.unionByName(tables[entity].select(names_of(entity)), allowMissingColumns=True)
+    count = len(ENTITIES) * lines.count() + sum(tables[entity].count() for entity in ENTITIES)
+    return group_in_parts(mentions, count, ["entity", "entity_id"], _colliding_names)
+
+
+def _colliding_names(mentions: DataFrame) -> DataFrame:
     # Only a stored name has a mention without a line. It comes first, and then the earliest line's.
     precedence = F.struct(F.every(F.isnotnull("src_row")), F.min("src_row"))
     spellings = mentions.groupBy("entity", "entity_id", "name").agg(

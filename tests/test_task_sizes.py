@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 
 from cytolake import Store
 from cytolake.jobs import batch, dashboard
+from cytolake.plans import quality
 from cytolake.schema import SAMPLE
 from tests import support
 from tests.support import COUNTS, data_files, project, sample, subject
@@ -50,3 +53,15 @@ def test_a_merged_file_is_made_of_sorted_runs_and_never_sorted_whole(cramped, tm
     assert sorted(ids) == list(range(200))
     assert (ids.diff() != 1).sum() <= max(10, cramped.sparkContext.defaultParallelism)
     assert plans and not any("Sort" in plan for plan in plans)
+
+
+def fixed_partitions(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)), default=0)
+
+
+def test_spellings_are_gathered_in_small_parts_beside_a_hot_id(cramped, tmp_path):
+    lines = [*map(support.line, range(100)), support.line(100, subject="sbj01", sample="sample07")]
+    found = quality.id_spelling_collisions(cramped, store_of(cramped, tmp_path, 100, cell_counts=lines).root)
+    assert fixed_partitions(found) >= 20
+    assert support.tuples(found) == [("sample", 7, 2, "sample7", 1), ("subject", 1, 2, "sbj1", 1)]
