@@ -65,3 +65,9 @@ def test_spellings_are_gathered_in_small_parts_beside_a_hot_id(cramped, tmp_path
     found = quality.id_spelling_collisions(cramped, store_of(cramped, tmp_path, 100, cell_counts=lines).root)
     assert fixed_partitions(found) >= 20
     assert support.tuples(found) == [("sample", 7, 2, "sample7", 1), ("subject", 1, 2, "sbj1", 1)]
+
+
+def test_the_frequency_report_is_written_in_small_files(cramped, tmp_path):
+    tables = store_of(cramped, tmp_path / "store", 300).tables()
+    assert batch.export_frequencies(tables.samples, tables.subjects, f"{tmp_path}/out").count() == 1500
+    assert_sorted_in_small_files(tmp_path / "out", 300)
