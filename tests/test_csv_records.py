@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from cytolake.sources.csv_records import read_records
+from cytolake.sources.inputs import read_flat_csv
 from cytolake.sources.scratch import stage
-from tests.support import tuples
+from tests.support import csv_text, data_files, line, tuples
 
 
 def test_lines_are_placed_without_a_shuffle_across_batches_splits_and_files(spark, tmp_path):
@@ -24,3 +27,11 @@ def test_lines_are_placed_without_a_shuffle_across_batches_splits_and_files(spar
     assert tuples(read_records(session, str(tmp_path), keep), "line", "record") == sorted(wanted * 2)
     (scan,) = (plan for plan in plans if "FileScan text" in plan)
     assert "Exchange" not in scan and "Sort" not in scan
+
+
+def test_the_lines_of_a_flat_file_are_staged_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cytolake.sources.scratch.shared_folder", lambda spark: f"{tmp_path}/shared")
+    monkeypatch.setattr("cytolake.sources.folders.TemporaryFolder.remove", lambda folder: None)
+    (tmp_path / "flat.csv").write_text(csv_text(map(line, range(200))))
+    assert tuples(read_flat_csv(spark, f"{tmp_path}/flat.csv"), "sample") == sorted((f"sample{n}",) for n in range(200))
+    assert 200 < sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "shared")) < 220
