@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytolake.functions.reshape import stack
+from cytolake.operators.grouping import group_in_parts
 from cytolake.schema import ENTITIES, STRING, Entity, struct_of
 from cytolake.session import small_table
+from cytolake.sources.scratch import stage
 from cytolake.sources.store import Tables
 
 # What can be wrong with one id, in SQL over the numbers of rows that hold it, lack a name, or point to it.
@@ -30,20 +32,17 @@ def audit(tables: Tables, cleaned: DataFrame | None = None) -> DataFrame:
     shows what appending its every line to all three tables, unchecked, would do.
 
     Every use of an id, as a row's own key or as its parent's, goes through one aggregation by that
-    id. All ten rules are read off the result, so each table is scanned once and none are joined.
+    id. All ten rules of both scopes are read off the result, so no tables are joined.
     """
     scopes = ["stored"] if cleaned is None else ["stored", "staged"]
-    uses = [_id_uses(tables[entity], [entity], scopes) for entity in ENTITIES]
+    uses = [_id_uses(_ids(tables[entity], [entity]), [entity], stored=True) for entity in ENTITIES]
+    count = 2 * sum(tables[entity].count() for entity in ENTITIES)
     if cleaned is not None:
-        uses.append(_id_uses(cleaned, ENTITIES, ["staged"]))
+        lines = stage(_ids(cleaned, ENTITIES))
+        uses.append(_id_uses(lines, ENTITIES, stored=False))
+        count += len(ENTITIES) * lines.count()
     faults = (
-        reduce(DataFrame.union, uses)
-        .groupBy("scope", "entity", "id")
-        .agg(
-            F.count_if("own").alias("holders"),
-            F.count_if("unnamed").alias("unnamed_holders"),
-            F.count_if(~F.col("own")).alias("children"),
-        )
+        group_in_parts(reduce(DataFrame.union, uses), count, ["entity", "id"], _count_uses)
         .groupBy("scope", "entity")
         .agg(*(F.expr(f"sum({count}) as {fault}") for fault, count in _FAULTS.items()))
         .unpivot(["scope", "entity"], list(_FAULTS), "fault", "violations")
@@ -63,9 +62,25 @@ def _rules() -> Iterator[tuple[str, ...]]:
             yield entity.table, parent.key, "foreign_key", parent.name, "orphaned"
 
 
-def _id_uses(rows: DataFrame, entities: Sequence[Entity], scopes: Sequence[str]) -> DataFrame:
-    """Per scope, a row for each id that ``rows`` hold or point to when read as tables of the ``entities``."""
-    own = [f"'{each.name}', {each.key}, true, {each.label} is null" for each in entities]
-    parents = [f"'{each.parent.name}', {each.parent.key}, false, false" for each in entities if each.parent]
-    uses = stack(own + parents, "entity", "id", "own", "unnamed")
-    return rows.select(uses).withColumn("scope", F.explode(F.lit(list(scopes))))
+def _ids(rows: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """All that the audit needs of ``rows``: their ids, and which of the ``entities`` they leave without a name."""
+    keys = [entity.key for entity in ENTITIES if entity.key in rows.columns]
+    return rows.select(*keys, *(F.isnull(entity.label).alias(f"unnamed_{entity.name}") for entity in entities))
+
+
+def _id_uses(ids: DataFrame, entities: Sequence[Entity], stored: bool) -> DataFrame:
+    """A row for each id that a row holds, points to or both, when read as a row of each of the ``entities``."""
+    parents = [entity.parent for entity in entities]
+    held = {each: f"true, unnamed_{each.name}" for each in entities}
+    used = (each for each in ENTITIES if each in held or each in parents)
+    uses = [f"'{each.name}', {each.key}, {held.get(each, 'false, false')}, {each in parents}" for each in used]
+    return ids.select(stack(uses, "entity", "id", "own", "unnamed", "child"), F.lit(stored).alias("stored"))
+
+
+def _count_uses(uses: DataFrame) -> DataFrame:
+    """Per id and scope, the rows that hold it, lack a name, or point to it. Both scopes share one group."""
+    flags, scopes = ("own", "unnamed", "child"), {"stored": "stored", "staged": "true"}
+    counts = (f"count_if({flag} and {test}) as {scope}_{flag}" for scope, test in scopes.items() for flag in flags)
+    rows = [", ".join([f"'{scope}'", *(f"{scope}_{flag}" for flag in flags)]) for scope in scopes]
+    counted = uses.groupBy("entity", "id").agg(*map(F.expr, counts))
+    return counted.select("entity", "id", stack(rows, "scope", "holders", "unnamed_holders", "children"))

@@ -71,3 +71,16 @@ def test_the_frequency_report_is_written_in_small_files(cramped, tmp_path):
     tables = store_of(cramped, tmp_path / "store", 300).tables()
     assert batch.export_frequencies(tables.samples, tables.subjects, f"{tmp_path}/out").count() == 1500
     assert_sorted_in_small_files(tmp_path / "out", 300)
+
+
+def test_constraints_are_audited_in_small_parts_beside_a_hot_id(cramped, tmp_path):
+    samples, lines = [*map(sample, range(99)), sample(99, 2)], map(support.line, range(90, 190))
+    found = quality.constraint_audit(cramped, support.write_data_folder(tmp_path, samples=samples, cell_counts=lines))
+    assert fixed_partitions(found) >= 20
+    assert support.tuples(found.where("violations > 0")) == [
+        ("staged", "projects", "project_id", "primary_key", 99),
+        ("staged", "samples", "sample_id", "primary_key", 10),
+        ("staged", "samples", "subject_id", "foreign_key", 1),
+        ("staged", "subjects", "subject_id", "primary_key", 99),
+        ("stored", "samples", "subject_id", "foreign_key", 100),
+    ]
