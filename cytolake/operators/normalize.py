@@ -28,7 +28,11 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str = "src_row") ->
 
 def entity_rows(loadable: DataFrame, entity: Entity) -> DataFrame:
     """The entity's table as the input alone would make it, with each row's ``src_row``."""
-    return first_rows(loadable.select(*entity.columns, "src_row"), [entity.key])
+    rows = loadable.select(*entity.columns, "src_row")
+    if not entity.attributes and isinstance(rows.schema["src_row"].dataType, NumericType):
+        # Such lines differ only in spelling. A hash table reduces them to a few, so they needn't all be sorted.
+        rows = rows.groupBy(entity.columns).agg(F.min("src_row").alias("src_row"))
+    return first_rows(rows, [entity.key])
 
 
 def new_rows(loadable: DataFrame, stored: DataFrame, entity: Entity) -> DataFrame:

@@ -20,10 +20,10 @@ from cytolake.operators.cohorts import tagged_samples
 from cytolake.operators.distributions import box_statistics, histogram, quantiles
 from cytolake.operators.frequencies import sorted_frequencies
 from cytolake.operators.joins import join_lookup
-from cytolake.operators.normalize import new_rows
+from cytolake.operators.normalize import entity_rows, new_rows
 from cytolake.operators.tuning import TINY_TABLE_SETTING
 from cytolake.plans import analyses, dashboard, loading, reports
-from cytolake.schema import DOUBLE, LONG, SAMPLE, struct_of
+from cytolake.schema import DOUBLE, LONG, PROJECT, SAMPLE, struct_of
 from cytolake.session import small_table
 from cytolake.sources.inputs import read_cell_counts
 from cytolake.sources.scratch import shared_folder, stage
@@ -78,6 +78,13 @@ def test_small_load_does_not_shuffle_a_large_table(spark):
     assert tuples(added, "sample_id") == [(1,), (3,)]
 
 
+def test_lines_are_reduced_to_their_spellings_before_projects_are_sorted(spark):
+    lines = table(spark, "cell_counts", [line(3), line(1, project="prj01"), line(2), line(4, project="prj01")])
+    projects = entity_rows(loadable_rows(lines), PROJECT)
+    assert re.findall(r"^\(\d+\) (Sort|HashAggregate)", plan_of(projects), re.MULTILINE)[0] == "HashAggregate"
+    assert tuples(projects) == [(1, "prj01", 1)]
+
+
 @pytest.mark.parametrize("order", [lambda: numbering.by_id("id"), lambda: numbering.at_random("id", seed=3)])
 @pytest.mark.parametrize("ids", ["id - 4500", "xxhash64(id)"])
 def test_sliced_numbering_equals_one_window_per_group(strained, monkeypatch, order, ids):
